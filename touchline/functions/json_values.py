@@ -22,9 +22,10 @@ def parse(json_text: str, sql_type: str = "variant") -> str:
     return f"try_element_at({typed}, -2).value"
 
 
-def canonical(json_text: str) -> str:
-    """One spelling per JSON value: spacing, escapes and key order no longer matter."""
-    return f"coalesce(to_json({parse(json_text)}), 'null')"
+def same_value(left: str, right: str) -> str:
+    """Whether two texts hold the same JSON value, spacing, escapes and key order aside."""
+    spelled = [f"coalesce(to_json({parse(json_text)}), 'null')" for json_text in (left, right)]
+    return f"({left} <=> {right} OR {' = '.join(spelled)})"
 
 
 def list_length(json_text: str) -> str:
@@ -54,8 +55,9 @@ def _matching(variant: str, pattern: str, sql_type: str) -> str:
 
 
 def _as_integer(variant: str) -> str:
-    whole = f"""schema_of_variant({variant}) = 'BIGINT' OR to_json({variant}) RLIKE '^"-?[0-9]+"$'"""
-    return f"if({whole}, try_cast({variant} AS bigint), NULL)"
+    # Going through the value's text is several times faster than Spark's cast of a variant.
+    digits = f"""regexp_extract(to_json({variant}), '^"(-?[0-9]+)"$')"""
+    return f"try_cast(if(schema_of_variant({variant}) = 'BIGINT', to_json({variant}), {digits}) AS bigint)"
 
 
 def _as_text(variant: str) -> str:

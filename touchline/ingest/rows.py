@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from touchline.functions import json_values
-from touchline.functions.json_values import canonical, parse, struct_type
-from touchline.functions.keys import fingerprint
+from touchline.functions.json_values import parse, same_value, struct_type
 from touchline.ingest.resources import PER_SEASON, TOP_SCORERS, Resource, source_field
 from touchline.ingest.responses import records
 from touchline.ingest.scopes import in_seasons
@@ -88,10 +87,9 @@ def changed_rows(latest: DataFrame, resource: Resource, stored: DataFrame) -> Da
     """Those of :func:`latest_rows` that are new, or newer than and unlike what is stored.
 
     JSON is compared by value, so a response that only orders its keys differently adds nothing.
+    It is parsed only where all scalars agree and the texts do not.
     """
-    content = fingerprint(
-        canonical(column) if kind in JSON_TYPES else column
-        for column, kind in RAW[resource.table].items()
-        if column not in (*resource.key, "_ingested_at")
-    )
-    return new_or_changed(latest, stored, resource.key, content)
+    compared = {name: kind for name, kind in RAW[resource.table].items() if name not in (*resource.key, "_ingested_at")}
+    scalars = [f"{name} <=> stored.{name}" for name, kind in compared.items() if kind not in JSON_TYPES]
+    nested = [same_value(name, f"stored.{name}") for name, kind in compared.items() if kind in JSON_TYPES]
+    return new_or_changed(latest, stored, resource.key, " AND ".join(scalars + nested))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from touchline.operators.frames import aggregate
-from touchline.operators.joins import excluding, join_on, matching
+from touchline.operators.joins import excluding, join_on
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -28,22 +28,18 @@ def newest(rows: DataFrame, *keys: str, ties: Sequence[str] = ()) -> DataFrame:
     return last_per_key(rows, keys, ["_ingested_at", *ties])
 
 
-def new_or_changed(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], content: str) -> DataFrame:
+def new_or_changed(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], is_same: str) -> DataFrame:
     """The incoming rows, one per key, that add something to the stored versions.
 
     A row does if its key is not stored, or if it is strictly newer than the key's newest stored
-    rows and differs from each of them in ``content``, an expression. That is evaluated only for
-    stored rows of incoming keys. ``incoming`` is read several times, so pass a saved table.
+    rows and unlike each of them. ``is_same`` compares its columns with those of the struct
+    ``stored``. ``incoming`` is read twice, so pass a saved table.
     """
-    rivals = matching(stored, incoming.selectExpr(*keys)).selectExpr(
-        *keys, "_ingested_at AS stored_at", f"{content} AS stored_content"
-    )
-    offers = incoming.selectExpr(*keys, "_ingested_at", f"{content} AS content")
     verdicts = aggregate(
-        join_on(rivals, offers, keys),
+        join_on(stored.selectExpr(*keys, "struct(*) AS stored"), incoming, keys),
         keys,
-        stored_at="max(stored_at)",
-        covered_at="max(stored_at) FILTER (WHERE stored_at >= _ingested_at OR stored_content = content)",
+        stored_at="max(stored._ingested_at)",
+        covered_at=f"max(if(stored._ingested_at >= _ingested_at OR {is_same}, stored._ingested_at, NULL))",
     )
     return excluding(incoming, verdicts.where("covered_at = stored_at").selectExpr(*keys))
 

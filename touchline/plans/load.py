@@ -154,7 +154,8 @@ class _Load:
         if resource.name == "persons":
             listed = self._wanted_details(listed, table.read())
         if resource.tracks_changes or resource.name in self.options.track_changes:
-            rows = changed_rows(self.run.scratch.save(latest_rows(listed, resource)), resource, table.read())
+            latest = self.run.scratch.save(latest_rows(listed, resource))
+            rows = changed_rows(latest, resource, table.scan_near(latest.selectExpr(*resource.key)))
         else:
             rows = unseen_rows(listed, resource, table.read())
         self.result.appended[table.name] = table.append(as_stored(table.name, rows, self.result.load_id))

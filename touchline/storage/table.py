@@ -62,6 +62,15 @@ class Table:
         """The declared columns."""
         return self.scan().selectExpr(*self.spec.declared)
 
+    def scan_near(self, keys: DataFrame) -> DataFrame:
+        """Only the partitions that have a row matching ``keys``, found by reading those columns alone.
+
+        A join with the wide rows then leaves out the rest of the table, such as all past seasons.
+        """
+        if not self._partition_names:
+            return self.scan()
+        return self._scan_partitions(self._partitions_of([matching(self.scan(), keys)]))
+
     def is_empty(self) -> bool:
         return not self._root.modified_times(f"{self.spec.namespace}/{self.name}") or self.scan().isEmpty()
 
@@ -93,8 +102,7 @@ class Table:
             partitions = self._partitions_of([rows, *(matching(stored, keys) for keys in replaced)])
             if not partitions:
                 return
-            wanted = ", ".join(f"array({literals(partition)})" for partition in partitions)
-            stored = stored.where(f"{text_array(self._partition_names)} IN ({wanted})")
+            stored = self._scan_partitions(partitions)
         for keys in replaced:
             stored = excluding(stored, keys)
         self._rewrite(union_all(part.selectExpr(*self._stored) for part in (stored, rows)), partitions)
@@ -136,6 +144,10 @@ class Table:
         found = union_all(frame.selectExpr(f"{values} AS partition") for frame in frames).distinct()
         return [row["partition"] for row in found.collect()]
 
+    def _scan_partitions(self, partitions: list[Partition]) -> DataFrame:
+        wanted = ", ".join(f"array({literals(partition)})" for partition in partitions)
+        return self.scan().where(f"{text_array(self._partition_names)} IN ({wanted})" if partitions else "false")
+
     def _insert(self, mode: str, rows: DataFrame, whole_table: bool = True) -> int:
         rows = rows.selectExpr(
             *_typed(self._in_files),

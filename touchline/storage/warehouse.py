@@ -63,6 +63,11 @@ class Warehouse:
                 rows = rows.where(f"_bucket = {self.layout.bucket_of(literal(competition_id))}")
         return rows.selectExpr(*table.spec.declared)
 
+    def expose(self) -> None:
+        """Register each existing table as a temporary view of its declared columns, under its plain name."""
+        for name in filter(self.has, self._specs):
+            self.read(name).createOrReplaceTempView(name)
+
     def create_namespaces(self) -> None:
         for namespace in NAMESPACES:
             self._database(namespace)
