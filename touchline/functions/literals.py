@@ -5,13 +5,16 @@ from datetime import date, datetime
 
 Value = str | int | float | date | None
 
+# Spark would also substitute ${name} inside a literal.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def literal(value: Value) -> str:
     """``value`` as a SQL literal, with text escaped."""
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     if isinstance(value, datetime):
         return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
     if isinstance(value, date):

@@ -30,7 +30,8 @@ def setup_raw_store(spark: SparkSession, data_dir: str) -> DataFrame:
     with start_run(warehouse, "setup") as run:
         create_raw_store(run)
         import_raw(run, dataset.table)
-    return aggregate(_stacked(warehouse, RAW, "partition_day"), ["table_name", "partition_day"], row_count="count(*)")
+    days = _stacked(warehouse, RAW, "try_cast(_day AS date) AS partition_day")
+    return aggregate(days, ["table_name", "partition_day"], row_count="count(*)")
 
 
 def ingest_areas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ WITH teams AS (
 ), members AS (
     SELECT json_integer(member, '$.id') AS id FROM (SELECT unnest(json_items(record, '$.squad')) AS member FROM teams)
 ), unseen AS (
-    SELECT * FROM teams ANTI JOIN raw_teams USING (id)
+    SELECT * FROM teams ANTI JOIN raw_teams USING (id) WHERE id IS NOT NULL
     UNION ALL
     SELECT * FROM landed_records SEMI JOIN members USING (id) ANTI JOIN raw_persons USING (id)
     WHERE resource = 'persons' AND id <> 0

@@ -14,11 +14,19 @@ _MOST_BUCKETS = 2048
 
 @dataclass(frozen=True)
 class PartitionColumn:
-    """A folder level of a table. Its type is a number or a date."""
+    """A folder level of a table, worked out from its ``source`` column by ``rule``.
+
+    It is never null, because Spark cannot name a null partition in order to empty it.
+    """
 
     name: str
     type: str
-    expression: str
+    source: str
+    rule: str = "{}"
+
+    @property
+    def expression(self) -> str:
+        return self.rule.format(self.source)
 
 
 @dataclass(frozen=True)
@@ -36,7 +44,7 @@ _BY_LOAD = (PartitionColumn("_load_id", "bigint", "_load_id"),)
 
 
 def _by_day(time_column: str) -> tuple[PartitionColumn, ...]:
-    return (PartitionColumn("partition_day", "date", f"to_date({time_column})"),)
+    return (PartitionColumn("_day", "string", time_column, "coalesce(CAST(to_date({}) AS string), 'unknown')"),)
 
 
 def _journal(namespace: str, declared: Schema) -> TableSpec:
@@ -64,10 +72,6 @@ class Layout:
         """A layout with about one bucket per GiB of input."""
         return cls(min(size_in_bytes // _BYTES_PER_BUCKET + 1, _MOST_BUCKETS), raw_by_day)
 
-    def bucket_of(self, competition_id: str) -> str:
-        """The SQL that gives a competition's ``_bucket``."""
-        return f"pmod(hash(CAST({competition_id} AS bigint)), {self.buckets})"
-
     def tables(self) -> dict[str, TableSpec]:
         """Every table of the warehouse, by name."""
         specs = {name: self._raw(name) for name in schemas.RAW}
@@ -78,8 +82,8 @@ class Layout:
 
     def _by_scope(self) -> tuple[PartitionColumn, ...]:
         return (
-            PartitionColumn("season_year", "bigint", "season_year"),
-            PartitionColumn("_bucket", "int", self.bucket_of("competition_id")),
+            PartitionColumn("_season", "int", "season_year", "if({0} BETWEEN 1850 AND 2150, {0}, 0)"),
+            PartitionColumn("_bucket", "int", "competition_id", f"pmod(hash(CAST({{}} AS bigint)), {self.buckets})"),
         )
 
     def _raw(self, name: str) -> TableSpec:

@@ -21,7 +21,7 @@ from touchline.storage.layout import TableSpec
 from touchline.storage.state import State
 
 # The values of a table's partition columns, as text.
-Partition = list[str | None]
+Partition = list[str]
 
 
 class Table:
@@ -119,9 +119,7 @@ class Table:
         rows = self._spark.read.schema(ddl(self._stored)).parquet(self._root.path(pending["rows"]))
         self._insert("OVERWRITE", rows, whole_table=pending["whole_table"])
         for partition in pending["emptied"]:
-            values = ", ".join(f"{name} = {literal(value)}" for name, value in zip(self._partition_names, partition))
-            nothing = self._no_rows().selectExpr(*self._in_files)
-            self._spark.sql(f"INSERT OVERWRITE {self.identifier} PARTITION ({values}) TABLE {{rows}}", rows=nothing)
+            self._empty(partition)
         self._state.clear(f"pending/{self.name}")
         return True
 
@@ -168,6 +166,12 @@ class Table:
         self._spark.sql(f"INSERT {mode} {self.identifier} WITH ({options}) TABLE {{rows}}", rows=rows)
         return written.get["row_count"]
 
+    def _empty(self, partition: Partition) -> None:
+        """A dynamic overwrite skips a partition that gets no rows, so that one has to be named."""
+        named = ", ".join(f"{name} = {literal(value)}" for name, value in zip(self._partition_names, partition))
+        nothing = self._no_rows().selectExpr(*self._in_files)
+        self._spark.sql(f"INSERT OVERWRITE {self.identifier} PARTITION ({named}) TABLE {{rows}}", rows=nothing)
+
     def _no_rows(self) -> DataFrame:
         nulls = (f"CAST(NULL AS {spark_type(kind)}) AS {name}" for name, kind in self._stored.items())
         return self._spark.sql(f"SELECT {', '.join(nulls)} WHERE false")

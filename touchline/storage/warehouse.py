@@ -8,7 +8,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.files import Folder
-from touchline.functions.literals import literal
+from touchline.functions.literals import Value, literal
 from touchline.storage.layout import NAMESPACES, Layout
 from touchline.storage.state import State
 from touchline.storage.table import Table
@@ -51,17 +51,19 @@ class Warehouse:
         """Whether a table was ever created."""
         return self.root.exists(f"{self._specs[name].namespace}/{name}")
 
-    def read(self, name: str, competition_id: int | None = None, season_year: int | None = None) -> DataFrame:
-        """The declared columns of a table. Naming a competition or season skips other partitions."""
+    def read(self, name: str, /, **wanted: Value) -> DataFrame:
+        """The declared columns of a table, optionally only where columns have the ``wanted`` values.
+
+        Asking for a ``competition_id``, a ``season_year`` or a ``_day`` skips all other partitions.
+        """
         table = self.table(name)
-        rows = table.scan()
-        if season_year is not None:
-            rows = rows.where(f"season_year = {literal(season_year)}")
-        if competition_id is not None:
-            rows = rows.where(f"competition_id = {literal(competition_id)}")
-            if "_bucket" in rows.columns:
-                rows = rows.where(f"_bucket = {self.layout.bucket_of(literal(competition_id))}")
-        return rows.selectExpr(*table.spec.declared)
+        tests = [f"{column} = {literal(value)}" for column, value in wanted.items()]
+        tests += [
+            f"{level.name} = {level.rule.format(literal(wanted[level.source]))}"
+            for level in table.spec.partition_by
+            if level.source in wanted
+        ]
+        return table.scan().where(" AND ".join(tests)).selectExpr(*table.spec.declared) if tests else table.read()
 
     def expose(self) -> None:
         """Register each existing table as a temporary view of its declared columns, under its plain name."""
