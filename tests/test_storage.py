@@ -47,7 +47,7 @@ def test_an_empty_append_writes_nothing(spark, table):
 
 
 def test_a_merge_moves_rows_empties_partitions_and_leaves_the_others_alone(spark, table):
-    untouched = {file for file in data_files(table) if "_season=2022" in str(file)}
+    untouched = {file for file in data_files(table) if "partition_season=2022" in str(file)}
     table.merge(totals(spark, (2023, 2, None), (2024, 4, 44), (2024, 5, 50)), teams(spark, 2, 4, 5))
     assert values(table.read(), *SHOWN) == [(2022, 1, 10), (2023, 2, None), (2023, 3, 30), (2024, 4, 44), (2024, 5, 50)]
     assert untouched and untouched < data_files(table)
@@ -67,13 +67,13 @@ def test_a_stop_in_the_middle_of_an_overwrite_is_repaired_by_the_next_run(spark,
     with pytest.raises(Stopped):
         table.merge(totals(spark, (2023, 2, 22)), teams(spark, 2, 4))
     # The worst moment: the old files are gone, and the new ones are not in place.
-    shutil.rmtree(local(table.location) / "_season=2023")
+    shutil.rmtree(local(table.location) / "partition_season=2023")
     with start_run(Warehouse(spark, warehouse.root.location), "next") as run:
         assert values(run.table("team_totals").read(), *SHOWN) == [(2022, 1, 10), (2023, 2, 22), (2023, 3, 30)]
 
 
 def test_task_output_of_a_killed_append_is_never_committed(spark, table):
-    file = next(file for file in data_files(table) if "_season=2022" in str(file))
+    file = next(file for file in data_files(table) if "partition_season=2022" in str(file))
     left_over = local(table.location) / "_temporary/0/task_1_0000_m_000000" / file.parent.relative_to(local(table.location))
     left_over.mkdir(parents=True)
     shutil.copy(file, left_over / "part-killed.parquet")
@@ -109,11 +109,11 @@ def test_setup_by_day_is_clustered_prunable_and_repeatable(spark, new_warehouse)
     files = data_files(warehouse.table("raw_matches"))
     assert set_up() == {"raw_matches": 0}
     assert data_files(warehouse.table("raw_matches")) == files and len(files) == 3
-    one_day = next(file for file in files if "_day=2024-02-03" in str(file))
+    one_day = next(file for file in files if "partition_day=2024-02-03" in str(file))
     assert [row.id for row in spark.read.parquet(str(one_day)).collect()] == [1, 1, 3]
     for file in files - {one_day}:
         file.write_bytes(b"unreadable, so that scanning it would fail")
-    assert values(warehouse.read("raw_matches", _day="2024-02-03"), "id") == [1, 1, 3]
+    assert values(warehouse.read("raw_matches", partition_day="2024-02-03"), "id") == [1, 1, 3]
     assert all(spark.catalog.databaseExists(f"{warehouse.name}_{namespace}") for namespace in NAMESPACES)
     assert all(warehouse.read(name).columns == list(RAW[name]) for name in RAW)
 

@@ -19,6 +19,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 
+    def is_empty(self, name: str) -> bool:
+        """Whether a folder has no entries, or does not exist."""
+        return not self.exists(name) or len(self._system.listStatus(self._path(name))) == 0
+
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(name)).getLength()

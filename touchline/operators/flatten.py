@@ -15,13 +15,12 @@ def flatten(rows: DataFrame, /, **fields: Field) -> DataFrame:
     paths: dict[str, list[str]] = {}
     for column, field in located.values():
         paths.setdefault(column, []).append(field.path)
-    parsed = rows.selectExpr(
-        "*", *(f"{parse(column, struct_type(inner))} AS _{column}" for column, inner in paths.items())
-    )
-    dropped = [f"_{column}" for column in paths] + [column for column in rows.columns if column in fields]
-    return parsed.selectExpr(
+    parsed = {column: f"_parsed_{column}" for column in paths}
+    opened = rows.selectExpr("*", *(f"{parse(each, struct_type(paths[each]))} AS {parsed[each]}" for each in paths))
+    dropped = [*parsed.values(), *(column for column in rows.columns if column in fields)]
+    return opened.selectExpr(
         f"* EXCEPT ({', '.join(dropped)})",
-        *(f"{field.read(f'_{column}')} AS {name}" for name, (column, field) in located.items()),
+        *(f"{field.read(parsed[column])} AS {name}" for name, (column, field) in located.items()),
     )
 
 

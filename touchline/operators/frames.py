@@ -40,12 +40,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a scan of few files among all cores before heavy parsing. Large scans are left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
-
-
 def summary_table(spark: SparkSession, declaration: str, rows: Iterable[Sequence[Value]]) -> DataFrame:
     """One or more rows of Python values, such as a job's counts per table, as a DataFrame."""
     casts = (f"CAST(col{n} AS {kind}) AS {name}" for n, (name, kind) in enumerate(columns(declaration).items(), 1))

@@ -1,6 +1,7 @@
 """Connected components and ancestor closure, in a number of passes logarithmic in the data."""
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,9 @@ from touchline.operators.frames import aggregate
 from touchline.operators.joins import join_on
 from touchline.scratch import Scratch, checkpoint
 
+# A task holds this many Arrow batches of links at a time, two million links by default.
+_BATCHES_PER_CONTRACTION = 200
+
 
 def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with its least reachable node.
@@ -35,20 +39,18 @@ def _contract(links: DataFrame, within: Sequence[str]) -> DataFrame:
     graph = list(within)
 
     def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        ends = pd.concat(frames).melt(id_vars=graph, value_vars=["node", "parent"], value_name="id")
-        grouped = ends.groupby([*graph, "id"])
-        nodes = grouped.size().index.to_frame(index=False)
-        left, right = np.split(grouped.ngroup().to_numpy(), 2)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
-        stars = nodes.rename(columns={"id": "node"}).assign(parent=nodes["id"].to_numpy()[root])
-        yield stars[stars["node"] != stars["parent"]]
+        while frames := list(islice(batches, _BATCHES_PER_CONTRACTION)):
+            ends = pd.concat(frames).melt(id_vars=graph, value_vars=["node", "parent"], value_name="id")
+            grouped = ends.groupby([*graph, "id"])
+            nodes = grouped.size().index.to_frame(index=False)
+            left, right = np.split(grouped.ngroup().to_numpy(), 2)
+            root = np.arange(len(nodes))
+            while (root[left] != root[right]).any():
+                np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+                while (root[root] != root).any():
+                    root = root[root]
+            stars = nodes.rename(columns={"id": "node"}).assign(parent=nodes["id"].to_numpy()[root])
+            yield stars[stars["node"] != stars["parent"]]
 
     return links.repartitionByRange(*graph, "parent", "node").mapInPandas(contract, links.schema)
 

@@ -102,7 +102,4 @@ def _merge(
     versions = [rows_of(recent, touched), *([] if removed is None else [rows_of(raw, removed)])]
     candidates = run.scratch.save(_build(name, union_all(versions)))
     replaced = [touched if fact.key in fact.unit else candidates.selectExpr(fact.key), *([] if removed is None else [removed])]
-    merge_into(run, name, candidates, replaced, quarantine)
-    merged = candidates.count()
-    run.log("mart_merged", model=name, rows=merged)
-    return merged
+    return merge_into(run, name, candidates, replaced, quarantine)

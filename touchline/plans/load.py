@@ -15,7 +15,7 @@ from touchline.ingest.responses import of_resource, parse_responses
 from touchline.ingest.rows import changed_rows, keyed_records, latest_rows, requested, unseen_rows
 from touchline.ingest.scopes import competition_ids, planned_competitions
 from touchline.ingest.squads import squad_listings
-from touchline.operators.frames import aggregate, derive, spread, summary_table, union_all
+from touchline.operators.frames import aggregate, derive, summary_table, union_all
 from touchline.operators.joins import excluding, matching
 from touchline.operators.versions import first_per_key
 from touchline.plans.run import Run
@@ -117,7 +117,7 @@ class _Load:
         if options.competition is not None:
             self.asked = summary_table(run.spark, "code string", [[options.competition]])
             plan_codes = plan_codes.where(f"code = {literal(options.competition)}")
-        parsed = parse_responses(spread(self._in_scope(responses)))
+        parsed = parse_responses(self._in_scope(responses))
         if options.carry_over:
             parsed = parsed.unionByName(run.warehouse.read("deferred_responses"))
         self.parsed = run.scratch.save(parsed, partition_by="resource")

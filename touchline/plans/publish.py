@@ -41,17 +41,19 @@ def publish(run: Run, mart: str, candidates: DataFrame, quarantine: bool = False
     return published + screened.held_back_rows
 
 
-def merge_into(run: Run, mart: str, candidates: DataFrame, replaced: Sequence[DataFrame], quarantine: bool) -> None:
-    """Replace some keys of a fact by saved candidates.
+def merge_into(run: Run, mart: str, candidates: DataFrame, replaced: Sequence[DataFrame], quarantine: bool) -> int:
+    """Replace some keys of a fact by saved candidates, and return their number.
 
     The keys leave both the fact and its quarantine, so a row moves when a new version breaks or
     mends it.
     """
+    held_back = 0
     if quarantine:
         screened = _screen(run, mart, candidates)
-        run.table(quarantine_of(mart)).merge(screened.held_back, *replaced)
-        candidates = screened.admitted
-    run.table(mart).merge(candidates, *replaced)
+        held_back, candidates = run.table(quarantine_of(mart)).merge(screened.held_back, *replaced), screened.admitted
+    published = run.table(mart).merge(candidates, *replaced)
+    run.log("mart_merged", model=mart, rows=published)
+    return published + held_back
 
 
 def _screen(run: Run, mart: str, candidates: DataFrame) -> _Screened:

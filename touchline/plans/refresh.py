@@ -14,7 +14,7 @@ from touchline.ingest.responses import of_resource, parse_responses
 from touchline.ingest.rows import keyed_records, latest_rows, requested
 from touchline.ingest.scopes import planned_competitions
 from touchline.models.lineage import Models
-from touchline.operators.frames import aggregate, derive, spread, summary_table, union_all
+from touchline.operators.frames import aggregate, derive, summary_table, union_all
 from touchline.operators.joins import excluding, matching
 from touchline.plans.load import keep_rejects, report_unknown_codes
 from touchline.plans.run import Run
@@ -54,7 +54,7 @@ def refresh_raw(
 
     lists = parse_responses(of_resource(responses, "competitions"))
     known = run.scratch.save(planned_competitions(lists, matching(plan_codes, asked)).where("competition_id IS NOT NULL"))
-    landed = requested(spread(of_resource(responses, *names)), known, season)
+    landed = requested(of_resource(responses, *names), known, season)
     parsed = run.scratch.save(parse_responses(landed), partition_by="resource")
     report_unknown_codes(run, asked, known)
     keep_rejects(run, parsed)

@@ -19,7 +19,7 @@ def build_marts_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the 18 models in order. Returns which were built, failed or skipped."""
     dataset = Dataset(spark, data_dir)
     with start_run(trial_warehouse(dataset), "build") as run:
-        outcomes = build_gated(run, dataset.table)
+        outcomes = build_gated(run, dataset.for_parsing)
     return summary_table(
         spark,
         "model string, status string, failed_checks bigint, row_count bigint",
@@ -32,7 +32,7 @@ def build_marts_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     warehouse = trial_warehouse(dataset)
     with start_run(warehouse, "build") as run:
-        candidates = build_marts(run, dataset.table, full=True)
+        candidates = build_marts(run, dataset.for_parsing, full=True)
     published = union_all(warehouse.table(mart).scan().selectExpr(f"'{mart}' AS model") for mart in MARTS)
     counts = summary_table(spark, "model string, candidate_rows bigint", candidates.items())
     counts = counts.join(aggregate(published, ["model"], published_rows="count(*)"), "model", "left")

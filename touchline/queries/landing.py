@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.ingest import scopes, squads
 from touchline.ingest.responses import of_resource, parse_responses, response_statuses
-from touchline.operators.frames import spread
 from touchline.operators.joins import matching
 from touchline.plans.load import keep_rejects
 from touchline.plans.run import start_run
@@ -23,7 +22,7 @@ def scan_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     warehouse = trial_warehouse(dataset)
     landing = warehouse.root.path("landing")
-    land(spread(dataset.responses()), landing)
+    land(dataset.responses(), landing)
     judged = checkpoint(parse_responses(read_landed(spark, landing)).drop("records"))
     with start_run(warehouse, "scan") as run:
         keep_rejects(run, judged)
@@ -32,13 +31,13 @@ def scan_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasons from 2022 on that the source offers for each competition."""
-    return scopes.offered_seasons(parse_responses(Dataset(spark, data_dir).responses()))
+    return scopes.offered_seasons(parse_responses(Dataset(spark, data_dir).table("api_responses")))
 
 
 def resolve_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned codes as an ordered list of competition ids and seasons, unknown codes marked."""
     dataset = Dataset(spark, data_dir)
-    return scopes.work_list(parse_responses(dataset.responses()), dataset.plan_codes())
+    return scopes.work_list(parse_responses(dataset.table("api_responses")), dataset.plan_codes())
 
 
 def squad_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +54,7 @@ def missing_person_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the source sends, their JSON types, and which of them the raw tables drop."""
-    return profiles.field_drift(parse_responses(spread(Dataset(spark, data_dir).responses())))
+    return profiles.field_drift(parse_responses(Dataset(spark, data_dir).responses()))
 
 
 def _planned_listings(dataset: Dataset) -> DataFrame:

@@ -17,7 +17,7 @@ from touchline.plans.daily import refresh_and_build
 from touchline.plans.load import LoadOptions, LoadResult, load_raw
 from touchline.plans.run import start_run
 from touchline.plans.setup import create_raw_store, import_raw
-from touchline.queries.trial import appended_rows, trial_warehouse
+from touchline.queries.trial import trial_warehouse
 from touchline.schemas import FACTS, RAW, SCOPE, SCOPED_RAW
 from touchline.sources.dataset import Dataset
 from touchline.storage.warehouse import Warehouse
@@ -30,7 +30,7 @@ def setup_raw_store(spark: SparkSession, data_dir: str) -> DataFrame:
     with start_run(warehouse, "setup") as run:
         create_raw_store(run)
         import_raw(run, dataset.table)
-    days = _stacked(warehouse, RAW, "try_cast(_day AS date) AS partition_day")
+    days = _stacked(warehouse, RAW, "try_cast(partition_day AS date) AS partition_day")
     return aggregate(days, ["table_name", "partition_day"], row_count="count(*)")
 
 
@@ -78,7 +78,7 @@ def ingest_match_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(dataset, ["raw_matches"])
     load = _load(warehouse, dataset, LoadOptions(("matches",), track_changes=("matches",)))
     earlier = newest(warehouse.table("raw_matches").scan().where(f"_load_id < {load.load_id}"), "id")
-    versions = stg_matches(appended_rows(warehouse, "raw_matches", load))
+    versions = stg_matches(warehouse.read("raw_matches", _load_id=load.load_id))
     return look_up(versions, "match_id", earlier, "id", change_kind="'changed'", old_status="status").selectExpr(
         "match_id AS id", "coalesce(change_kind, 'new') AS change_kind", "old_status", "status", "utc_date",
         "home_score_full", "away_score_full", "_ingested_at",
@@ -94,7 +94,7 @@ def load_raw_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(dataset)
     _load(warehouse, dataset, LoadOptions(("areas", "competitions", "standings")))
     _load(warehouse, dataset)
-    requests = dataset.responses().where(f"resource IN ({literals(PER_SEASON)})")
+    requests = dataset.table("api_responses").where(f"resource IN ({literals(PER_SEASON)})")
     requests = requests.selectExpr("response_id", "competition_code", "season_year").distinct()
     stored = _stacked(warehouse, RAW, "_response_id", "_ingested_at")
     return aggregate(
@@ -176,7 +176,7 @@ def _load(warehouse: Warehouse, dataset: Dataset, options: LoadOptions = LoadOpt
 def _ingest(spark: SparkSession, data_dir: str, resource: str) -> DataFrame:
     dataset, table = Dataset(spark, data_dir), RESOURCES[resource].table
     warehouse = trial_warehouse(dataset, [table])
-    return appended_rows(warehouse, table, _load(warehouse, dataset, LoadOptions((resource,))))
+    return warehouse.read(table, _load_id=_load(warehouse, dataset, LoadOptions((resource,))).load_id)
 
 
 def _stacked(warehouse: Warehouse, tables: Iterable[str], *columns: str) -> DataFrame:

@@ -138,7 +138,7 @@ def _as_table(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     warehouse = trial_warehouse(dataset)
     with start_run(warehouse, "build") as run:
-        publish(run, mart, Models(dataset.table)[mart])
+        publish(run, mart, Models(dataset.for_parsing)[mart])
     return warehouse.read(mart)
 
 
@@ -148,9 +148,9 @@ def _built_then_merged(spark: SparkSession, data_dir: str, fact: str, split: dat
     warehouse = trial_warehouse(dataset)
     columns = [*FACTS[fact], "_ingested_at"]
     with start_run(warehouse, "build") as run:
-        update_fact(run, fact, lambda name: dataset.table(name).where(f"_ingested_at < {literal(split)}"))
+        update_fact(run, fact, lambda name: dataset.for_parsing(name).where(f"_ingested_at < {literal(split)}"))
     before = checkpoint(warehouse.table(fact).scan().selectExpr(*columns))
     with start_run(warehouse, "build") as run:
-        update_fact(run, fact, dataset.table)
+        update_fact(run, fact, dataset.for_parsing)
     after = warehouse.table(fact).scan().selectExpr(*columns)
     return merge_actions(before, after, key=columns[0]).drop("_ingested_at")

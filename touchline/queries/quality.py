@@ -17,7 +17,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     warehouse = trial_warehouse(dataset)
     with start_run(warehouse, "check") as run:
-        run_checks(run, Models(dataset.table))
+        run_checks(run, Models(dataset.for_parsing))
     return warehouse.read("check_results").drop("row_count")
 
 
@@ -38,7 +38,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match values that typing turns into nulls, such as the minute ``"45+2"``."""
-    return integrity.unreadable_values(Dataset(spark, data_dir).table("raw_matches"))
+    return integrity.unreadable_values(Dataset(spark, data_dir).for_parsing("raw_matches"))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +66,8 @@ def reconcile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each offered season has reached the facts, and which stored ones are not offered."""
     dataset = Dataset(spark, data_dir)
-    models = Models(dataset.table)
-    offered = planned_scopes(parse_responses(dataset.responses()), dataset.plan_codes())
+    models = Models(dataset.for_parsing)
+    offered = planned_scopes(parse_responses(dataset.table("api_responses")), dataset.plan_codes())
     return reconcile.season_coverage(offered, models.fct_matches, models.fct_standings, models.fct_top_scorers)
 
 

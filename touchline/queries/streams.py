@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.operators.frames import aggregate, spread
+from touchline.operators.frames import aggregate
 from touchline.operators.joins import look_up
 from touchline.queries.trial import trial_warehouse
 from touchline.schemas import FACTS, RAW
@@ -69,8 +69,8 @@ def stream_fetch_sessions(spark: SparkSession, data_dir: str, deliveries: int =
 
 def _replay_responses(dataset: Dataset, warehouse: Warehouse, job: _Job, deliveries: int) -> None:
     landing = warehouse.root.path("landing")
-    for delivery in time_slices(dataset.responses(), "fetched_at", deliveries):
-        land(spread(delivery), landing)
+    for delivery in time_slices(dataset.table("api_responses"), "fetched_at", deliveries):
+        land(delivery, landing)
         job(warehouse, stream_landed(dataset.spark, landing)).awaitTermination()
 
 

@@ -2,10 +2,9 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from touchline.models.lineage import Models
-from touchline.plans.load import LoadResult
 from touchline.plans.run import start_run
 from touchline.plans.setup import import_raw
 from touchline.scratch import fresh_location
@@ -16,7 +15,7 @@ from touchline.storage.warehouse import Warehouse
 
 def models_of(spark: SparkSession, data_dir: str) -> Models:
     """The models, straight over the exported raw tables."""
-    return Models(Dataset(spark, data_dir).table)
+    return Models(Dataset(spark, data_dir).for_parsing)
 
 
 def trial_warehouse(dataset: Dataset, raw_tables: Iterable[str] = (), raw_by_day: bool = False) -> Warehouse:
@@ -27,9 +26,3 @@ def trial_warehouse(dataset: Dataset, raw_tables: Iterable[str] = (), raw_by_day
         with start_run(warehouse, "import") as run:
             import_raw(run, dataset.table, raw_tables)
     return warehouse
-
-
-def appended_rows(warehouse: Warehouse, table_name: str, load: LoadResult) -> DataFrame:
-    """The rows that a load added to a raw table, read back from it."""
-    table = warehouse.table(table_name)
-    return table.scan().where(f"_load_id = {load.load_id}").selectExpr(*table.spec.declared)

@@ -7,28 +7,48 @@ from touchline.files import Folder
 
 _SCHEMAS = {"api_responses": schemas.RESPONSES, "plan_codes": schemas.PLAN_CODES, **schemas.RAW}
 
+# The tables that are mostly JSON, each with columns that all steps after parsing group on.
+_SPREAD_BY = {
+    "api_responses": ("response_id",),
+    "raw_matches": ("id",),
+    "raw_standings": ("competition_id", "season_year", "matchday"),
+}
+
+# A table of this many bytes takes seconds to parse, yet Spark reads it in only a few tasks.
+_SPREAD_SIZES = range(2**19, 2**24)
+
 
 class Dataset:
     """Read-only access to exported raw tables, landed responses and the plan's codes."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = str(location)
+        self._folder = Folder(spark, str(location))
 
     def table(self, name: str) -> DataFrame:
         """A table, read with its declared schema."""
-        return self.spark.read.schema(schemas.ddl(_SCHEMAS[name])).parquet(f"{self.location}/{name}.parquet")
+        return self.spark.read.schema(schemas.ddl(_SCHEMAS[name])).parquet(self._folder.path(f"{name}.parquet"))
+
+    def for_parsing(self, name: str) -> DataFrame:
+        """A table whose JSON is about to be parsed.
+
+        A small one is first shared among the cores, which only moves its model's shuffle ahead. A
+        large one is parsed where it is read, so that less is shuffled.
+        """
+        rows = self.table(name)
+        if name in _SPREAD_BY and self._folder.size(f"{name}.parquet") in _SPREAD_SIZES:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, *_SPREAD_BY[name])
+        return rows
 
     def responses(self) -> DataFrame:
         """The landed responses, with the request each one answers."""
-        return self.table("api_responses")
+        return self.for_parsing("api_responses")
 
     def plan_codes(self) -> DataFrame:
         """The codes of the competitions to load."""
         return self.table("plan_codes")
 
     def size(self) -> int:
-        """The bytes of all tables that are present."""
-        folder = Folder(self.spark, self.location)
-        files = [f"{name}.parquet" for name in _SCHEMAS]
-        return sum(folder.size(file) for file in files if folder.exists(file))
+        """The bytes of the large tables that are present."""
+        files = [f"{name}.parquet" for name in _SPREAD_BY]
+        return sum(self._folder.size(file) for file in files if self._folder.exists(file))

@@ -40,11 +40,11 @@ class TableSpec:
     sort_by: tuple[str, ...] = ()
 
 
-_BY_LOAD = (PartitionColumn("_load_id", "bigint", "_load_id"),)
+_BY_LOAD = (PartitionColumn("partition_load", "bigint", "_load_id"),)
 
 
 def _by_day(time_column: str) -> tuple[PartitionColumn, ...]:
-    return (PartitionColumn("_day", "string", time_column, "coalesce(CAST(to_date({}) AS string), 'unknown')"),)
+    return (PartitionColumn("partition_day", "string", time_column, "coalesce(CAST(to_date({}) AS string), 'unknown')"),)
 
 
 def _journal(namespace: str, declared: Schema) -> TableSpec:
@@ -82,8 +82,8 @@ class Layout:
 
     def _by_scope(self) -> tuple[PartitionColumn, ...]:
         return (
-            PartitionColumn("_season", "int", "season_year", "if({0} BETWEEN 1850 AND 2150, {0}, 0)"),
-            PartitionColumn("_bucket", "int", "competition_id", f"pmod(hash(CAST({{}} AS bigint)), {self.buckets})"),
+            PartitionColumn("partition_season", "int", "season_year", "if({0} BETWEEN 1850 AND 2150, {0}, 0)"),
+            PartitionColumn("partition_bucket", "int", "competition_id", f"pmod(hash(CAST({{}} AS bigint)), {self.buckets})"),
         )
 
     def _raw(self, name: str) -> TableSpec:

@@ -6,6 +6,8 @@ noted as pending first. If the run stops after that, the next one repeats the ov
 """
 
 import random
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from touchline.files import Folder
 from touchline.functions.keys import text_array
 from touchline.functions.literals import literal, literals
-from touchline.operators.frames import union_all
+from touchline.operators.frames import aggregate, union_all
 from touchline.operators.joins import excluding, matching
 from touchline.schemas import Schema, ddl, spark_type
 from touchline.scratch import unique_name
@@ -21,7 +23,7 @@ from touchline.storage.layout import TableSpec
 from touchline.storage.state import State
 
 # The values of a table's partition columns, as text.
-Partition = list[str]
+Partition = tuple[str, ...]
 
 
 class Table:
@@ -31,25 +33,28 @@ class Table:
         self.name = name
         self.spec = spec
         self.identifier = f"{database}.{name}"
-        self.location = root.path(f"{spec.namespace}/{name}")
         self._spark = spark
         self._root = root
         self._state = State(root)
+        self._folder = f"{spec.namespace}/{name}"
         self._stored = spec.declared | spec.bookkeeping
-        self._partition_names = [column.name for column in spec.partition_by]
-        self._in_files = {name: kind for name, kind in self._stored.items() if name not in self._partition_names}
+        self._levels = [level.name for level in spec.partition_by]
+
+    @property
+    def location(self) -> str:
+        return self._root.path(self._folder)
 
     def attach(self) -> None:
         """Create the table if the catalog lacks it, and register the files that are already there."""
-        has_files = self._root.exists(f"{self.spec.namespace}/{self.name}")
-        partitions = ddl({column.name: column.type for column in self.spec.partition_by})
+        is_new = not self._root.exists(self._folder)
+        levels = ddl({level.name: level.type for level in self.spec.partition_by})
         self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.identifier} ({ddl(self._in_files)}) USING parquet "
-            f"{f'PARTITIONED BY ({partitions})' if partitions else ''} LOCATION {literal(self.location)}"
+            f"CREATE TABLE IF NOT EXISTS {self.identifier} ({ddl(self._stored)}) USING parquet "
+            f"{f'PARTITIONED BY ({levels})' if levels else ''} LOCATION {literal(self.location)}"
         )
-        if not has_files:
-            self._root.make_folder(f"{self.spec.namespace}/{self.name}")
-        elif partitions:
+        if is_new:
+            self._root.make_folder(self._folder)
+        elif levels:
             self._spark.catalog.recoverPartitions(self.identifier)
         else:
             self._spark.catalog.refreshTable(self.identifier)
@@ -67,12 +72,10 @@ class Table:
 
         A join with the wide rows then leaves out the rest of the table, such as all past seasons.
         """
-        if not self._partition_names:
-            return self.scan()
-        return self._scan_partitions(self._partitions_of([matching(self.scan(), keys)]))
+        return self._scan_partitions(list(self._survey(self._no_rows(), [keys])))
 
     def is_empty(self) -> bool:
-        return not self._root.modified_times(f"{self.spec.namespace}/{self.name}") or self.scan().isEmpty()
+        return self._root.is_empty(self._folder) or self.scan().isEmpty()
 
     def append(self, rows: DataFrame) -> int:
         """Add rows and return how many. No rows add no file to a partitioned table."""
@@ -90,22 +93,19 @@ class Table:
         """Replace the content with rows that may come from it. A stop loses nothing."""
         self._rewrite(rows, None)
 
-    def merge(self, rows: DataFrame, *replaced: DataFrame) -> None:
-        """Delete the stored rows that match a row of any ``replaced`` frame, and add ``rows``.
+    def merge(self, rows: DataFrame, *replaced: DataFrame) -> int:
+        """Delete the stored rows that match a row of any ``replaced`` frame, add ``rows``, and count them.
 
         For an upsert, pass the keys of ``rows``. The frames are read twice, so they should be saved
         tables. Partitions that neither lose nor gain a row keep their files.
         """
-        stored = self.scan()
-        partitions = None
-        if self._partition_names:
-            partitions = self._partitions_of([rows, *(matching(stored, keys) for keys in replaced)])
-            if not partitions:
-                return
-            stored = self._scan_partitions(partitions)
-        for keys in replaced:
-            stored = excluding(stored, keys)
-        self._rewrite(union_all(part.selectExpr(*self._stored) for part in (stored, rows)), partitions)
+        if self._root.is_empty(self._folder):
+            return self.append(rows)
+        touched = self._survey(rows, replaced)
+        if touched:
+            kept = reduce(excluding, replaced, self._scan_partitions(list(touched)))
+            self._rewrite(union_all(part.selectExpr(*self._stored) for part in (kept, rows)), list(touched))
+        return sum(touched.values())
 
     def delete(self, keys: DataFrame) -> None:
         """Delete the stored rows that match a row of ``keys``."""
@@ -123,39 +123,41 @@ class Table:
         self._state.clear(f"pending/{self.name}")
         return True
 
-    def _rewrite(self, rows: DataFrame, partitions: list[Partition] | None) -> None:
-        """Make ``rows`` the content of ``partitions``, or of the whole table."""
-        staged = f"_staged/{unique_name(self.name)}"
-        rows.selectExpr(*_typed(self._stored)).write.parquet(self._root.path(staged))
-        emptied = []
-        if partitions:
-            written = self._spark.read.schema(ddl(self._stored)).parquet(self._root.path(staged))
-            filled = set(map(tuple, self._partitions_of([written])))
-            emptied = [partition for partition in partitions if tuple(partition) not in filled]
-        self._state.set(f"pending/{self.name}", {"rows": staged, "whole_table": not partitions, "emptied": emptied})
-        self.finish_pending()
-        self._root.discard(staged)
+    def _survey(self, rows: DataFrame, replaced: Sequence[DataFrame]) -> dict[Partition, int]:
+        """The partitions that gain or lose rows, with how many each gains. The layout bounds their number."""
+        gains = [(rows, 1), *((matching(self.scan(), keys), 0) for keys in replaced)]
+        placed = union_all(part.selectExpr(f"{self._partition} AS partition", f"{gain} AS gain") for part, gain in gains)
+        return {tuple(row.partition): row.gain for row in aggregate(placed, ["partition"], gain="sum(gain)").collect()}
 
-    def _partitions_of(self, frames: list[DataFrame]) -> list[Partition]:
-        """The partitions that the rows fall in. The layout bounds their number."""
-        values = text_array(column.expression for column in self.spec.partition_by)
-        found = union_all(frame.selectExpr(f"{values} AS partition") for frame in frames).distinct()
-        return [row["partition"] for row in found.collect()]
+    @property
+    def _partition(self) -> str:
+        return text_array(level.expression for level in self.spec.partition_by)
 
     def _scan_partitions(self, partitions: list[Partition]) -> DataFrame:
         wanted = ", ".join(f"array({literals(partition)})" for partition in partitions)
-        return self.scan().where(f"{text_array(self._partition_names)} IN ({wanted})" if partitions else "false")
+        return self.scan().where(f"{text_array(self._levels)} IN ({wanted})" if partitions else "false")
+
+    def _rewrite(self, rows: DataFrame, partitions: list[Partition] | None) -> None:
+        """Make ``rows`` the content of ``partitions``, or of the whole table."""
+        staged, written = f"_staged/{unique_name(self.name)}", Observation()
+        rows = rows.selectExpr(*_typed(self._stored)).observe(written, F.expr(f"collect_set({self._partition}) AS filled"))
+        rows.write.parquet(self._root.path(staged))
+        whole_table = partitions is None or not self._levels
+        emptied = [] if whole_table else sorted(set(partitions) - set(map(tuple, written.get["filled"])))
+        self._state.set(f"pending/{self.name}", {"rows": staged, "whole_table": whole_table, "emptied": emptied})
+        self.finish_pending()
+        self._root.discard(staged)
 
     def _insert(self, mode: str, rows: DataFrame, whole_table: bool = True) -> int:
         rows = rows.selectExpr(
-            *_typed(self._in_files),
-            *(f"CAST({column.expression} AS {column.type}) AS {column.name}" for column in self.spec.partition_by),
+            *_typed(self._stored),
+            *(f"CAST({level.expression} AS {level.type}) AS {level.name}" for level in self.spec.partition_by),
         )
-        if self._partition_names:
+        if self._levels:
             # Rebalancing gives a small partition one file, and shares a hot one among many tasks.
-            rows = rows.hint("rebalance", *self._partition_names)
+            rows = rows.hint("rebalance", *self._levels)
         if self.spec.sort_by:
-            rows = rows.sortWithinPartitions(*self._partition_names, *self.spec.sort_by)
+            rows = rows.sortWithinPartitions(*self._levels, *self.spec.sort_by)
         # With an attempt id of its own, a write cannot commit task output left by a killed one.
         options = (
             f"'partitionOverwriteMode' = '{'static' if whole_table else 'dynamic'}', "
@@ -168,9 +170,8 @@ class Table:
 
     def _empty(self, partition: Partition) -> None:
         """A dynamic overwrite skips a partition that gets no rows, so that one has to be named."""
-        named = ", ".join(f"{name} = {literal(value)}" for name, value in zip(self._partition_names, partition))
-        nothing = self._no_rows().selectExpr(*self._in_files)
-        self._spark.sql(f"INSERT OVERWRITE {self.identifier} PARTITION ({named}) TABLE {{rows}}", rows=nothing)
+        named = ", ".join(f"{level} = {literal(value)}" for level, value in zip(self._levels, partition))
+        self._spark.sql(f"INSERT OVERWRITE {self.identifier} PARTITION ({named}) TABLE {{rows}}", rows=self._no_rows())
 
     def _no_rows(self) -> DataFrame:
         nulls = (f"CAST(NULL AS {spark_type(kind)}) AS {name}" for name, kind in self._stored.items())

@@ -54,7 +54,8 @@ class Warehouse:
     def read(self, name: str, /, **wanted: Value) -> DataFrame:
         """The declared columns of a table, optionally only where columns have the ``wanted`` values.
 
-        Asking for a ``competition_id``, a ``season_year`` or a ``_day`` skips all other partitions.
+        Asking for a column that the layout partitions on, such as ``competition_id``, ``season_year``
+        or ``partition_day``, skips all other partitions.
         """
         table = self.table(name)
         tests = [f"{column} = {literal(value)}" for column, value in wanted.items()]

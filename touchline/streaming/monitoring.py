@@ -4,12 +4,16 @@ Each response counts once. Its id is remembered until the stream has moved ``lat
 a response that lands later than that is not counted. :func:`late_rows` tells if there were any.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.times import to_instant, to_utc_time
 from touchline.ingest.responses import parse_responses
+from touchline.operators.frames import derive
 from touchline.plans.run import Run
 from touchline.storage.warehouse import Warehouse
 from touchline.streaming.sink import start_stream
@@ -74,7 +78,14 @@ def late_rows(query: StreamingQuery) -> int:
 
 def _once_each(responses: DataFrame, lateness: str, *columns: str) -> DataFrame:
     complete = responses.where("response_id IS NOT NULL AND resource IS NOT NULL AND fetched_at IS NOT NULL")
-    timed = complete.selectExpr("response_id", "resource", "fetched_at", f"{to_instant('fetched_at')} AS event_time", *columns)
+    narrow = complete.selectExpr("response_id", "resource", "fetched_at", *columns)
+
+    # Streaming deduplication combines nothing before its shuffle, so all copies would meet in one task.
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    timed = derive(narrow.mapInArrow(thin_out, narrow.schema), event_time=to_instant("fetched_at"))
     return timed.withWatermark("event_time", lateness).dropDuplicates(["response_id", "event_time"])
 
 
