@@ -53,6 +53,14 @@ def test_a_merge_moves_rows_empties_partitions_and_leaves_the_others_alone(spark
     assert untouched and untouched < data_files(table)
 
 
+def test_compaction_merges_small_files_and_changes_no_row(spark, table):
+    table.append(totals(spark, (2023, 2, 20), (2024, 5, 50)))
+    rows, files = values(table.read(), *SHOWN), data_files(table)
+    assert table.compact(small_files=2) == 1
+    assert values(table.read(), *SHOWN) == rows
+    assert (len(files), len(data_files(table)), len(files & data_files(table))) == (5, 4, 3)
+
+
 def test_a_stop_before_the_rewrite_is_noted_changes_nothing(spark, warehouse, table, monkeypatch):
     before = values(table.read(), *SHOWN)
     stop_at(monkeypatch, State, "set", lambda _, name, value: name.startswith("pending"))

@@ -21,7 +21,7 @@ from touchline.plans.daily import load_and_build, refresh_and_build
 from touchline.plans.load import LoadOptions, load_raw
 from touchline.plans.refresh import REFRESHABLE, delete_scope
 from touchline.plans.run import Run, Status, start_run
-from touchline.plans.setup import create_raw_store, import_raw
+from touchline.plans.setup import compact_raw, create_raw_store, import_raw
 from touchline.queries.index import all_queries
 from touchline.session import get_session
 from touchline.sources.dataset import Dataset
@@ -103,6 +103,11 @@ def _check(run: Run, options: argparse.Namespace) -> None:
     run_checks(run, Models(run.warehouse.read))
 
 
+def _compact(run: Run, options: argparse.Namespace) -> None:
+    """Merge the small files that daily loads leave in the raw tables."""
+    compact_raw(run)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load and build from the landed files that no earlier stream has seen."""
     start_loading(
@@ -191,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("delete", _in_run(_delete), *target, "season").add_argument("competition", help="competition code")
     add("check", _in_run(_check), *target)
+    add("compact", _in_run(_compact), *target)
 
     stream = add("stream", _stream, *target, *inputs, "track-changes", "no-quarantine")
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '10 minutes'")

@@ -95,6 +95,11 @@ def text(path: str) -> Field:
     return Field(path, _as_text)
 
 
+def flag(path: str) -> Field:
+    """A JSON ``true`` or ``false``."""
+    return Field(path, lambda variant: f"CASE to_json({variant}) WHEN 'true' THEN true WHEN 'false' THEN false END")
+
+
 def day(path: str) -> Field:
     """A valid ``YYYY-MM-DD``."""
     return Field(path, lambda variant: _matching(variant, rf"^({_DAY})\z", "date"))

@@ -13,6 +13,9 @@ DEFAULT_PLAN = ("PL", "ELC", "BL1", "PD", "SA", "FL1", "DED", "PPL", "BSA", "CL"
 # How many entries of a scorer list count as the season's top scorers.
 TOP_SCORERS = 50
 
+# The most requests that the source allows in any 60 seconds.
+REQUESTS_PER_MINUTE = 10
+
 # The array that holds the records of each list response. A persons response is one bare record.
 LIST_FIELDS = {
     "areas": "areas",

@@ -1,7 +1,6 @@
 """Writing a mart's candidate rows, after setting aside those that fail its checks."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -11,15 +10,6 @@ from touchline.quality.rules import admission_checks
 from touchline.storage.layout import quarantine_of
 
 
-@dataclass(frozen=True)
-class _Screened:
-    """Candidates, split by whether they pass."""
-
-    admitted: DataFrame
-    held_back: DataFrame
-    held_back_rows: int
-
-
 def watermark_of(fact: str) -> str:
     """The name under which the warehouse remembers how far a fact has got."""
     return f"watermarks/{fact}"
@@ -31,14 +21,13 @@ def publish(run: Run, mart: str, candidates: DataFrame, quarantine: bool = False
     A fact's watermark is dropped first. Until a build sets it again, the next one starts afresh.
     """
     run.warehouse.state.clear(watermark_of(mart))
-    screened = _screen(run, mart, run.scratch.save(candidates)) if quarantine else _Screened(candidates, candidates, 0)
-    if screened.held_back_rows:
-        run.table(quarantine_of(mart)).overwrite(screened.held_back)
+    held_back = 0
+    if quarantine:
+        candidates, failing = _screen(mart, run.scratch.save(candidates))
+        held_back = run.table(quarantine_of(mart)).overwrite(failing)
     elif run.warehouse.has(quarantine_of(mart)):
         run.table(quarantine_of(mart)).clear()
-    published = run.table(mart).overwrite(screened.admitted)
-    run.log("mart_rebuilt", model=mart, rows=published)
-    return published + screened.held_back_rows
+    return _report(run, "mart_rebuilt", mart, run.table(mart).overwrite(candidates), held_back)
 
 
 def merge_into(run: Run, mart: str, candidates: DataFrame, replaced: Sequence[DataFrame], quarantine: bool) -> int:
@@ -49,20 +38,25 @@ def merge_into(run: Run, mart: str, candidates: DataFrame, replaced: Sequence[Da
     """
     held_back = 0
     if quarantine:
-        screened = _screen(run, mart, candidates)
-        held_back, candidates = run.table(quarantine_of(mart)).merge(screened.held_back, *replaced), screened.admitted
-    published = run.table(mart).merge(candidates, *replaced)
-    run.log("mart_merged", model=mart, rows=published)
-    return published + held_back
+        candidates, failing = _screen(mart, candidates)
+        held_back = run.table(quarantine_of(mart)).merge(failing, *replaced)
+    return _report(run, "mart_merged", mart, run.table(mart).merge(candidates, *replaced), held_back)
 
 
-def _screen(run: Run, mart: str, candidates: DataFrame) -> _Screened:
+def _screen(mart: str, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The candidates that pass, and those that fail with the checks they failed."""
     # Keys seldom repeat. Testing for that on the key alone spares the whole rows a join.
     checks = [
-        check for check in admission_checks(mart) if not (check.is_uniqueness and duplicates(candidates, check).isEmpty())
+        check
+        for check in admission_checks(mart)
+        if not (check.is_uniqueness and duplicates(candidates, check).isEmpty())
     ]
     marked = with_failed_checks(candidates, checks)
-    held_back = marked.where("size(failed_checks) > 0")
-    if held_back_rows := held_back.count():
-        run.warn("rows_quarantined", model=mart, rows=held_back_rows)
-    return _Screened(marked.where("size(failed_checks) = 0"), held_back, held_back_rows)
+    return marked.where("size(failed_checks) = 0"), marked.where("size(failed_checks) > 0")
+
+
+def _report(run: Run, event: str, mart: str, published: int, held_back: int) -> int:
+    run.log(event, model=mart, rows=published)
+    if held_back:
+        run.warn("rows_quarantined", model=mart, rows=held_back)
+    return published + held_back

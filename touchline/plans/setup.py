@@ -1,4 +1,4 @@
-"""Creating the raw store, and moving exported raw tables into it."""
+"""Creating the raw store, moving exported raw tables into it, and keeping its files tidy."""
 
 from collections.abc import Callable, Iterable
 
@@ -43,3 +43,10 @@ def import_raw(run: Run, source: Callable[[str], DataFrame], tables: Iterable[st
     imported = run.for_each(tables, copy)
     run.log("raw_imported", rows=imported)
     return imported
+
+
+def compact_raw(run: Run) -> dict[str, int]:
+    """Merge the small files that daily loads leave. No row changes. Returns the partitions rewritten."""
+    rewritten = run.for_each(RAW, lambda name: run.table(name).compact())
+    run.log("raw_compacted", partitions=rewritten)
+    return rewritten

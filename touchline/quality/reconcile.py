@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from touchline.functions.literals import literal, literals
 from touchline.models.results import FINISHED, played, team_totals
 from touchline.operators.frames import aggregate, derive, union_all
 from touchline.operators.joins import join_on
@@ -9,6 +10,7 @@ from touchline.operators.versions import last_per_key
 from touchline.schemas import SCOPE
 
 _TEAM_SEASON = (*SCOPE, "team_id")
+_UNSETTLED = ("SCHEDULED", "TIMED", "LIVE", "IN_PLAY", "PAUSED")
 _HAS_SCOPE = "competition_id IS NOT NULL AND season_year IS NOT NULL"
 
 
@@ -72,6 +74,18 @@ def scores_against_events(current_matches: DataFrame) -> DataFrame:
     ).where("problem IS NOT NULL")
 
 
+def overdue_results(fct_matches: DataFrame, raw_matches: DataFrame, grace_days: int = 2) -> DataFrame:
+    """Per season, the matches still shown as upcoming or under way well after their kick-off.
+
+    A default load never takes a stored match again, so these stay without a score until their
+    season is refreshed or changes are tracked. Time is measured up to the newest load.
+    """
+    newest_load = raw_matches.selectExpr("max(_ingested_at)").first()[0]
+    unsettled = fct_matches.where(f"status IN ({literals(_UNSETTLED)})")
+    overdue = unsettled.where(f"utc_date + INTERVAL {grace_days} DAYS < {literal(newest_load)}")
+    return aggregate(overdue, SCOPE, matches="count(*)", oldest_kickoff="min(utc_date)", newest_kickoff="max(utc_date)")
+
+
 def season_coverage(
     planned_scopes: DataFrame, fct_matches: DataFrame, fct_standings: DataFrame, fct_top_scorers: DataFrame
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.ingest import scopes, squads
+from touchline.ingest import requests, scopes, squads
 from touchline.ingest.responses import of_resource, parse_responses, response_statuses
 from touchline.operators.joins import matching
 from touchline.plans.load import keep_rejects
@@ -52,6 +52,18 @@ def missing_person_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return squads.missing_details(_planned_listings(dataset), parsed, dataset.table("raw_persons"))
 
 
+def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planned requests that have no readable response yet: the next ones to make or retry."""
+    dataset = Dataset(spark, data_dir)
+    planned = scopes.planned_scopes(parse_responses(dataset.table("api_responses")), dataset.plan_codes())
+    return requests.pending_requests(planned, parse_responses(dataset.responses()))
+
+
+def rate_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, how many responses were fetched faster than the source's ten requests a minute."""
+    return requests.rate_limit_breaches(Dataset(spark, data_dir).table("api_responses"))
+
+
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the source sends, their JSON types, and which of them the raw tables drop."""
     return profiles.field_drift(parse_responses(Dataset(spark, data_dir).responses()))

@@ -63,6 +63,12 @@ def reconcile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.scores_against_events(models_of(spark, data_dir).current_matches)
 
 
+def overdue_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasons that need a refresh, because matches long past are still stored as unplayed."""
+    dataset = Dataset(spark, data_dir)
+    return reconcile.overdue_results(Models(dataset.for_parsing).fct_matches, dataset.table("raw_matches"))
+
+
 def season_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each offered season has reached the facts, and which stored ones are not offered."""
     dataset = Dataset(spark, data_dir)

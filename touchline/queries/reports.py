@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.queries.trial import models_of
-from touchline.reports import areas, matches, people, standings, teams
+from touchline.reports import areas, matches, people, standings, teams, unmodelled
 
 
 def match_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +116,21 @@ def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.active_players(models_of(spark, data_dir).current_matches)
 
 
+def season_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real start and end of every season, and its first and last kick-off."""
+    return unmodelled.season_calendar(models_of(spark, data_dir).raw("raw_matches"))
+
+
+def shootout_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score of every penalty shoot-out."""
+    return unmodelled.shootout_results(models_of(spark, data_dir).raw("raw_matches"))
+
+
+def player_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every move of a person from one team to another, and the two loads it fell between."""
+    return unmodelled.player_transfers(models_of(spark, data_dir).stg_persons)
+
+
 def area_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every area with each of its ancestors, to any depth."""
     return areas.area_hierarchy(models_of(spark, data_dir).stg_areas)

@@ -1,7 +1,7 @@
 WITH RECURSIVE tree AS (
-    SELECT DISTINCT ON (area_id) area_id, name,
+    SELECT area_id, name,
         if(parent_area_id IN (SELECT id FROM raw_areas), parent_area_id, NULL) AS parent
-    FROM stg_areas ORDER BY area_id, _ingested_at DESC
+    FROM stg_areas QUALIFY row_number() OVER (PARTITION BY area_id ORDER BY _ingested_at DESC) = 1
 ), climbed AS (
     SELECT [area_id] AS path FROM tree
     UNION ALL

@@ -1,9 +1,14 @@
-WITH last_areas AS (SELECT DISTINCT ON (id) * FROM raw_areas ORDER BY id, _ingested_at DESC),
-last_competitions AS (SELECT DISTINCT ON (id) * FROM raw_competitions ORDER BY id, _ingested_at DESC),
-last_matches AS (SELECT DISTINCT ON (id) * FROM raw_matches ORDER BY id, _ingested_at DESC),
-last_teams AS (SELECT DISTINCT ON (id) * FROM raw_teams ORDER BY id, _ingested_at DESC),
-last_persons AS (SELECT DISTINCT ON (id) * FROM raw_persons ORDER BY id, _ingested_at DESC),
-tested AS (
+WITH last_areas AS (
+    SELECT * FROM raw_areas QUALIFY row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC) = 1
+), last_competitions AS (
+    SELECT * FROM raw_competitions QUALIFY row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC) = 1
+), last_matches AS (
+    SELECT * FROM raw_matches QUALIFY row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC) = 1
+), last_teams AS (
+    SELECT * FROM raw_teams QUALIFY row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC) = 1
+), last_persons AS (
+    SELECT * FROM raw_persons QUALIFY row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC) = 1
+), tested AS (
     WITH raw_areas AS (FROM last_areas), raw_competitions AS (FROM last_competitions),
         raw_matches AS (FROM last_matches), raw_teams AS (FROM last_teams), raw_persons AS (FROM last_persons)
     SELECT * FROM afresh(checked_rows)

@@ -1,2 +1,2 @@
-SELECT DISTINCT ON (person_id) person_id, name, date_of_birth, nationality, position
-FROM stg_persons ORDER BY person_id, _ingested_at DESC
+SELECT person_id, name, date_of_birth, nationality, position
+FROM stg_persons QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY _ingested_at DESC) = 1

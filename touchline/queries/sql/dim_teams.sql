@@ -1,2 +1,2 @@
-SELECT DISTINCT ON (team_id) * EXCLUDE (area_name, last_updated, _ingested_at)
-FROM stg_teams ORDER BY team_id, _ingested_at DESC
+SELECT * EXCLUDE (area_name, last_updated, _ingested_at)
+FROM stg_teams QUALIFY row_number() OVER (PARTITION BY team_id ORDER BY _ingested_at DESC) = 1

@@ -1,3 +1,3 @@
-SELECT DISTINCT ON (match_id) * EXCLUDE (competition_code, season_start_date, home_team_name, away_team_name,
+SELECT * EXCLUDE (competition_code, season_start_date, home_team_name, away_team_name,
     goals, bookings, substitutions, referees, _ingested_at)
-FROM stg_matches ORDER BY match_id, _ingested_at DESC
+FROM stg_matches QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY _ingested_at DESC) = 1

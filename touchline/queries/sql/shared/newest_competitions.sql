@@ -1,2 +1,2 @@
 -- The newest staging row of each competition.
-SELECT DISTINCT ON (competition_id) * FROM stg_competitions ORDER BY competition_id, _ingested_at DESC
+SELECT * FROM stg_competitions QUALIFY row_number() OVER (PARTITION BY competition_id ORDER BY _ingested_at DESC) = 1

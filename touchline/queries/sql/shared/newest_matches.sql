@@ -1,2 +1,2 @@
 -- The newest raw row of each match.
-SELECT DISTINCT ON (id) * FROM raw_matches ORDER BY id, _ingested_at DESC
+SELECT * FROM raw_matches QUALIFY row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC) = 1

@@ -72,7 +72,7 @@ class Table:
 
         A join with the wide rows then leaves out the rest of the table, such as all past seasons.
         """
-        return self._scan_partitions(list(self._survey(self._no_rows(), [keys])))
+        return self._scan_partitions(list(self._touched(self._no_rows(), [keys])))
 
     def is_empty(self) -> bool:
         return self._root.is_empty(self._folder) or self.scan().isEmpty()
@@ -101,7 +101,7 @@ class Table:
         """
         if self._root.is_empty(self._folder):
             return self.append(rows)
-        touched = self._survey(rows, replaced)
+        touched = self._touched(rows, replaced)
         if touched:
             kept = reduce(excluding, replaced, self._scan_partitions(list(touched)))
             self._rewrite(union_all(part.selectExpr(*self._stored) for part in (kept, rows)), list(touched))
@@ -111,6 +111,16 @@ class Table:
         """Delete the stored rows that match a row of ``keys``."""
         self.merge(self._no_rows(), keys)
 
+    def compact(self, small_files: int = 8, small_bytes: int = 2**24) -> int:
+        """Rewrite the partitions in which appends have left many small files. Returns how many."""
+        files = self.scan().where(f"_metadata.file_size < {small_bytes}")
+        files = files.selectExpr(f"{text_array(self._levels)} AS partition", "_metadata.file_path AS file")
+        counts = aggregate(files, ["partition"], files="count(DISTINCT file)")
+        crowded = [tuple(row.partition) for row in counts.where(f"files >= {small_files}").collect()]
+        if crowded:
+            self._rewrite(self._scan_partitions(crowded), crowded)
+        return len(crowded)
+
     def finish_pending(self) -> bool:
         """Complete a rewrite that was staged, and tell whether there was one."""
         pending = self._state.get(f"pending/{self.name}")
@@ -123,7 +133,7 @@ class Table:
         self._state.clear(f"pending/{self.name}")
         return True
 
-    def _survey(self, rows: DataFrame, replaced: Sequence[DataFrame]) -> dict[Partition, int]:
+    def _touched(self, rows: DataFrame, replaced: Sequence[DataFrame]) -> dict[Partition, int]:
         """The partitions that gain or lose rows, with how many each gains. The layout bounds their number."""
         gains = [(rows, 1), *((matching(self.scan(), keys), 0) for keys in replaced)]
         placed = union_all(part.selectExpr(f"{self._partition} AS partition", f"{gain} AS gain") for part, gain in gains)
