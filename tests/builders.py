@@ -32,7 +32,9 @@ def day(number: float) -> datetime:
 def arrow_table(schema: Schema, rows: list) -> pa.Table:
     """Rows, as dicts or tuples, under a declared schema. Missing values are null."""
     named = [row if isinstance(row, dict) else dict(zip(schema, row)) for row in rows]
-    return pa.Table.from_pylist(named, pa.schema({name: _ARROW_TYPES[spark_type(kind)] for name, kind in schema.items()}))
+    return pa.Table.from_pylist(
+        named, pa.schema({name: _ARROW_TYPES[spark_type(kind)] for name, kind in schema.items()})
+    )
 
 
 def frame(spark, schema: str, rows: list):
@@ -50,7 +52,9 @@ def write_tables(folder: Path, **rows: list) -> str:
 
 
 def goal(minute, scorer, team=1, **fields) -> dict:
-    return {"minute": minute, "type": "REGULAR", "team": {"id": team}, "scorer": {"id": scorer}, "assist": None, **fields}
+    return {
+        "minute": minute, "type": "REGULAR", "team": {"id": team}, "scorer": {"id": scorer}, "assist": None, **fields
+    }
 
 
 def match(match_id, score=(1, 0), teams=(1, 2), competition=LEAGUE, season=2023, **fields) -> dict:

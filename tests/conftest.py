@@ -11,6 +11,9 @@ from touchline.session import get_session
 from touchline.storage.layout import Layout
 from touchline.storage.warehouse import Warehouse
 
+# Tests run thousands of tiny plans once each, so the optimising compiler only takes cores from them.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,6 +25,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.log.level": "OFF",
         },
     )

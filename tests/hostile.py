@@ -16,7 +16,9 @@ from touchline.schemas import JSON_TYPES, RAW
 _CODES = ["PL", "PL", "PL", "CL", "CL", "ELC", "XX", "pl", "Ü1"]
 _SEASONS = [2021, 2023, 2023, 2024, 2025]
 _NAMES = ["Northbridge", " São Telmo ", 'The "Owls"', "{}", "[1]", "null", "", "Ωmega", "𝔘nited", "ｚ", "a\\b'c"]
-_JUNK = [None, "45+2", "", " 7", "+7", "7\n", "-3", "007", 1.5, True, 2**70, "2023-02-30", "2023", [], [1], {}, {"id": 1}]
+_JUNK = [
+    None, "45+2", "", " 7", "+7", "7\n", "-3", "007", 1.5, True, 2**70, "2023-02-30", "2023", [], [1], {}, {"id": 1}
+]
 _SCALAR_TYPES = {"bigint": int, "string": str}
 
 
@@ -36,7 +38,9 @@ class _Source:
     def time(self) -> datetime:
         """Around the merge split, and in the hour that New York's clocks skip."""
         start = self.pick(datetime(2025, 3, 9, 1, 30), datetime(2025, 11, 30, 23), datetime(2026, 3, 8, 1, 30))
-        return start + timedelta(minutes=self.pick(0, 20, 40, 60, 80, 100, 121, 151, 200), microseconds=self.pick(0, 0, 1))
+        return start + timedelta(
+            minutes=self.pick(0, 20, 40, 60, 80, 100, 121, 151, 200), microseconds=self.pick(0, 0, 1)
+        )
 
     def named(self, most: int) -> dict:
         return {"id": self.number(most), "name": self.pick(*_NAMES)}
@@ -69,6 +73,9 @@ class _Source:
         def event(**fields) -> dict:
             return {"minute": self.pick(10, 45, 80), "team": self.pick(home, home, away, away, self.named(9)), **fields}
 
+        def goal() -> dict:
+            return event(type=self.pick("REGULAR", "PENALTY", "OWN"), scorer=self.named(3), assist=self.named(3))
+
         return {
             "id": self.number(220),
             "utcDate": f"{self.time():%Y-%m-%dT%H:%M:%S}Z",
@@ -84,10 +91,10 @@ class _Source:
                 "winner": self.pick("HOME_TEAM", "HOME_TEAM", "AWAY_TEAM", "DRAW", "home"),
                 **{part: {"home": self.number(2), "away": self.number(2)} for part in ("fullTime", "halfTime")},
             },
-            "goals": self.some(
-                lambda: event(type=self.pick("REGULAR", "PENALTY", "OWN"), scorer=self.named(3), assist=self.named(3)), 4
+            "goals": self.some(goal, 4),
+            "bookings": self.some(
+                lambda: event(card=self.pick("YELLOW", "RED", "YELLOW_RED"), player=self.named(3)), 3
             ),
-            "bookings": self.some(lambda: event(card=self.pick("YELLOW", "RED", "YELLOW_RED"), player=self.named(3)), 3),
             "substitutions": self.some(lambda: event(playerIn=self.named(3), playerOut=self.named(50)), 3),
             "penalties": self.some(lambda: event(player=self.named(3), scored=self.pick(True, True, False)), 3),
             "referees": self.some(lambda: self.named(3) | {"type": self.pick("REFEREE", "VAR")}, 3),
@@ -107,7 +114,9 @@ class _Source:
         }
 
     def standings(self) -> dict:
-        figures = ("position", "playedGames", "won", "draw", "lost", "points", "goalsFor", "goalsAgainst", "goalDifference")
+        figures = (
+            "position", "playedGames", "won", "draw", "lost", "points", "goalsFor", "goalsAgainst", "goalDifference"
+        )
         return {
             "type": self.pick("TOTAL", "TOTAL", "TOTAL", "HOME", "total"),
             "stage": self.pick("REGULAR_SEASON", "REGULAR_SEASON", "PLAYOFFS"),
@@ -116,7 +125,9 @@ class _Source:
         }
 
     def top_scorers(self) -> dict:
-        return {"player": {"id": self.number(8)}, "team": {"id": self.number(1)}, "goals": self.number(2), "assists": None}
+        return {
+            "player": {"id": self.number(8)}, "team": {"id": self.number(1)}, "goals": self.number(2), "assists": None
+        }
 
     def spoil(self, value):
         """The value with some of its parts dropped, reordered or replaced by junk."""
@@ -133,7 +144,9 @@ class _Source:
         whole = json.dumps(self.spoil(value), ensure_ascii=self.pick(True, False), indent=self.pick(None, None, 1))
         if self.random.random() > 0.05:
             return whole
-        return self.pick(None, "", "<html>busy</html>", whole[:-1], whole + "}", whole + whole, f"[{whole}]", '{"error": 429}')
+        return self.pick(
+            None, "", "<html>busy</html>", whole[:-1], whole + "}", whole + whole, f"[{whole}]", '{"error": 429}'
+        )
 
     def raw_rows(self, resource: str, count: int) -> list[dict]:
         rows = {}
@@ -155,13 +168,15 @@ class _Source:
         return self.with_copies(list(rows.values()))
 
     def responses(self) -> list[dict]:
-        counts = {"areas": 3, "competitions": 4, "competition_detail": 12, "persons": 40} | dict.fromkeys(PER_SEASON, 30)
+        counts = {"areas": 3, "competitions": 4, "competition_detail": 12, "persons": 40}
+        counts |= dict.fromkeys(PER_SEASON, 30)
         landed = []
         for resource, count in counts.items():
             for _ in range(count):
                 make = getattr(self, resource)
                 listed = {LIST_FIELDS.get(resource): self.some(make, 60 if resource == "top_scorers" else 9)}
-                body = make() if resource == "persons" else listed | {"season": {"currentMatchday": self.pick(None, 1, 2)}}
+                listed["season"] = {"currentMatchday": self.pick(None, 1, 2)}
+                body = make() if resource == "persons" else listed
                 landed.append(
                     {
                         "resource": self.pick(*[resource] * 30, resource.title(), "line/ups", ""),
@@ -181,7 +196,9 @@ class _Source:
 
 def write_hostile_tables(folder: Path, seed: int = 1) -> str:
     source = _Source(seed)
-    sizes = {"areas": 25, "competitions": 8, "matches": 330, "teams": 14, "persons": 45, "standings": 90, "top_scorers": 150}
+    sizes = {
+        "areas": 25, "competitions": 8, "matches": 330, "teams": 14, "persons": 45, "standings": 90, "top_scorers": 150
+    }
     return write_tables(
         folder,
         api_responses=source.responses(),

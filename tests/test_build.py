@@ -3,7 +3,20 @@
 import pytest
 
 from tests.builders import (
-    LEAGUE, Stopped, data_files, frame, goal, logged_events, match, raw_match, raw_row, response, scorer, stop_at, table_of, values,
+    LEAGUE,
+    Stopped,
+    data_files,
+    frame,
+    goal,
+    logged_events,
+    match,
+    raw_match,
+    raw_row,
+    response,
+    scorer,
+    stop_at,
+    table_of,
+    values,
 )
 from tests.comparison import bag
 from touchline.models.lineage import MODELS, Models
@@ -63,7 +76,9 @@ def test_merges_equal_a_rebuild_whatever_order_rows_arrive_in(spark, new_warehou
 def test_a_merge_takes_only_new_rows_withdraws_events_and_then_rests(warehouse):
     build(warehouse)
     build(warehouse, [raw_match(1, goals=[goal(5, 7), goal(9, 8)]), raw_match(2, goals=[goal(5, 7)]), raw_match(3)])
-    assert build(warehouse, [raw_match(1, at=1, goals=[goal(5, 7)]), raw_match(2, at=1)]) == {"fct_matches": 2, "fct_match_events": 1}
+    assert build(
+        warehouse, [raw_match(1, at=1, goals=[goal(5, 7)]), raw_match(2, at=1)]
+    ) == {"fct_matches": 2, "fct_match_events": 1}
     assert values(warehouse.read("fct_match_events"), "match_id", "minute") == [(1, 5)]
 
     files = [data_files(warehouse.table(fact)) for fact in MATCH_FACTS]
@@ -96,7 +111,9 @@ def test_the_gate_builds_clean_data_and_keeps_earlier_marts_when_a_check_fails(s
     assert values(spark.sql("SELECT * FROM int_match_events"), "minute") == [23]
 
     twice_in_a_minute = raw_match(3, goals=[goal(50, 7), goal(50, 7)])
-    faults = source(spark, raw_matches=[twice_in_a_minute], raw_persons=[raw_row("raw_persons", {"id": 8, "position": "Libero"})])
+    faults = source(
+        spark, raw_matches=[twice_in_a_minute], raw_persons=[raw_row("raw_persons", {"id": 8, "position": "Libero"})]
+    )
     with start_run(warehouse, "build") as run:
         outcomes = build_gated(run, faults)
     assert {name: outcome.status for name, outcome in outcomes.items() if outcome.status != "built"} == {
@@ -117,14 +134,18 @@ def test_each_kind_of_check_finds_a_planted_fault_and_its_rows(spark, warehouse)
     failures = {row.check_name: row.failures for row in results if not row.passed}
     assert failures == {"unique_combination": 1, "not_null": 2, "accepted_values": 1}
     assert run.status == Status.INCOMPLETE
-    assert sorted(offending_rows(planted, check).count() for check in checks_on("stg_standings")) == [0, 0, 0, 0, 2, 2, 2]
+    assert sorted(
+        offending_rows(planted, check).count() for check in checks_on("stg_standings")
+    ) == [0, 0, 0, 0, 2, 2, 2]
 
 
 def test_a_failed_load_stops_the_daily_job_and_the_next_run_catches_up(spark, warehouse, monkeypatch):
     def daily(*responses):
         options = LoadOptions(("matches",), track_changes=("matches",))
         with start_run(warehouse, "daily") as run:
-            load_and_build(run, frame(spark, "api_responses", responses), frame(spark, "plan_codes", [("PL",)]), options)
+            load_and_build(
+                run, frame(spark, "api_responses", responses), frame(spark, "plan_codes", [("PL",)]), options
+            )
 
     fixtures = response("matches", [match(1, score=None), match(2, score=None)])
     stop_at(monkeypatch, Table, "append", lambda table, rows: table.name == "raw_matches", after=True)

@@ -19,7 +19,9 @@ def test_exit_codes_tell_clean_from_incomplete_from_fatal(spark, tmp_path):
 
     statement = "SELECT match_id, season_key FROM stg_matches JOIN dim_seasons USING (competition_id, season_year)"
     assert main(["sql", *target, statement, "--output", str(tmp_path / "answer")], spark.newSession()) == 0
-    assert values(spark.read.parquet(str(tmp_path / "answer")), "match_id", "season_key") == [(1, "PL-2023"), (2, "PL-2023")]
+    assert values(
+        spark.read.parquet(str(tmp_path / "answer")), "match_id", "season_key"
+    ) == [(1, "PL-2023"), (2, "PL-2023")]
 
 
 def test_a_query_runs_by_name(spark, sample_dir, capsys):

@@ -5,7 +5,9 @@ from datetime import date, datetime
 import pytest
 
 from tests.builders import frame, values
-from touchline.functions.json_values import day, integer, leading_year, list_length, same_value, text, typed_list, utc_time
+from touchline.functions.json_values import (
+    day, integer, leading_year, list_length, same_value, text, typed_list, utc_time,
+)
 from touchline.functions.keys import surrogate_key
 from touchline.functions.literals import literal
 from touchline.functions.times import to_instant, to_utc_time
@@ -17,8 +19,16 @@ READINGS = {
         '"9223372036854775808"': None, "1.0": None, "1.5": None, "1e3": None, '"45+2"': None, '" 1"': None,
         '"+1"': None, '"1\\n"': None, '""': None, "true": None, "null": None, "[1]": None,
     },
-    text: {'" a "': " a ", '"\\u00e9"': "é", '"{}"': "{}", "12": "12", "true": "true", "{}": None, "[]": None, "null": None},
-    day: {'"2024-02-29"': date(2024, 2, 29), '"2023-02-29"': None, '"2023"': None, '"2023-1-1"': None, '"2023-01-01 "': None},
+    text: {
+        '" a "': " a ", '"\\u00e9"': "é", '"{}"': "{}", "12": "12", "true": "true", "{}": None, "[]": None, "null": None
+    },
+    day: {
+        '"2024-02-29"': date(2024, 2, 29),
+        '"2023-02-29"': None,
+        '"2023"': None,
+        '"2023-1-1"': None,
+        '"2023-01-01 "': None,
+    },
     utc_time: {
         '"2025-03-09T02:30:00Z"': datetime(2025, 3, 9, 2, 30),
         '"2025-03-09T02:30:00"': None,
@@ -30,12 +40,24 @@ READINGS = {
 
 @pytest.mark.parametrize("reader", READINGS)
 def test_values_are_read_strictly(spark, reader):
-    rows = frame(spark, "source string, document string", [(each, f'{{"a": {{"b": {each}}}}}') for each in READINGS[reader]])
+    rows = frame(
+        spark, "source string, document string", [(each, f'{{"a": {{"b": {each}}}}}') for each in READINGS[reader]]
+    )
     assert dict(values(flatten(rows, found=reader("document.a.b")), "source", "found")) == READINGS[reader]
 
 
 def test_text_that_is_not_exactly_one_value_has_no_fields(spark):
-    broken = [None, "", '{"id": 1', '{"id": 1}}', '{"id": 1}}]', '{"id": 1} x', '{"id": 1},{"id": 1}', "{'id': 1}", '[{"id": 1}]']
+    broken = [
+        None,
+        "",
+        '{"id": 1',
+        '{"id": 1}}',
+        '{"id": 1}}]',
+        '{"id": 1} x',
+        '{"id": 1},{"id": 1}',
+        "{'id': 1}",
+        '[{"id": 1}]',
+    ]
     rows = frame(spark, "document string", [(each,) for each in broken])
     assert set(values(flatten(rows, found=integer("document.id")), "found")) == {None}
 
@@ -45,7 +67,9 @@ def test_only_arrays_have_elements_and_odd_elements_stay(spark):
     rows = frame(spark, "document string", [(each,) for each in lists]).selectExpr(
         "document", f"{typed_list('document', id=integer('id'))}.id AS ids", f"{list_length('document')} AS length"
     )
-    assert {row.document: (row.ids, row.length) for row in rows.collect()} == {key: (ids, len(ids)) for key, ids in lists.items()}
+    assert {
+        row.document: (row.ids, row.length) for row in rows.collect()
+    } == {key: (ids, len(ids)) for key, ids in lists.items()}
 
 
 def test_json_compares_by_value(spark):
@@ -61,7 +85,9 @@ def test_json_compares_by_value(spark):
 
 
 def test_surrogate_keys_are_stable(spark):
-    keys = spark.sql(f"""SELECT {surrogate_key("1001", "'GOAL'", "23", "501")}, {surrogate_key("1001", "'BOOKING'", "90", "NULL")}""")
+    keys = spark.sql(
+        f"""SELECT {surrogate_key("1001", "'GOAL'", "23", "501")}, {surrogate_key("1001", "'BOOKING'", "90", "NULL")}"""
+    )
     assert tuple(keys.first()) == ("f44972e10f9999f4e673d6400f4f94e4", "1cd73670f93ddd49cfe8d9124450dd32")
 
 
@@ -73,4 +99,6 @@ def test_literals_survive_a_round_trip(spark):
 def test_times_keep_their_value_in_a_daylight_saving_gap(spark):
     moment = datetime(2025, 3, 9, 2, 30, 0, 1)
     instant = to_instant(literal(moment))
-    assert tuple(spark.sql(f"SELECT unix_micros({instant}), {to_utc_time(instant)}").first()) == (1741487400000001, moment)
+    assert tuple(
+        spark.sql(f"SELECT unix_micros({instant}), {to_utc_time(instant)}").first()
+    ) == (1741487400000001, moment)

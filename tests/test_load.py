@@ -6,7 +6,19 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.builders import (
-    CUP, Stopped, competition_list, data_files, frame, goal, logged_events, match, response, scorer, stop_at, table_of, values,
+    CUP,
+    Stopped,
+    competition_list,
+    data_files,
+    frame,
+    goal,
+    logged_events,
+    match,
+    response,
+    scorer,
+    stop_at,
+    table_of,
+    values,
 )
 from tests.comparison import bag
 from touchline.ingest.responses import parse_responses
@@ -33,7 +45,9 @@ ROWS_OF_EVERYTHING = dict.fromkeys(RAW, 1) | {"raw_competitions": 2, "raw_matche
 def load(warehouse, responses, options=LoadOptions()):
     spark = warehouse.spark
     with start_run(warehouse, "load") as run:
-        return load_raw(run, frame(spark, "api_responses", responses), frame(spark, "plan_codes", [("PL",), ("CL",)]), options)
+        return load_raw(
+            run, frame(spark, "api_responses", responses), frame(spark, "plan_codes", [("PL",), ("CL",)]), options
+        )
 
 
 def test_a_backfill_is_clean_and_later_loads_add_only_what_is_new(warehouse):
@@ -64,7 +78,9 @@ def test_overlapping_loads_add_each_row_once(spark, warehouse):
 
 
 def test_nested_values_are_stored_whole(warehouse):
-    record = match(1, goals=[goal(23, 501, note={"speed": 2.0, "by": "São"})], substitutions=None, area="Europe", extra=1)
+    record = match(
+        1, goals=[goal(23, 501, note={"speed": 2.0, "by": "São"})], substitutions=None, area="Europe", extra=1
+    )
     load(warehouse, [response("matches", [record])], LoadOptions.choose("matches"))
     stored = warehouse.read("raw_matches").first()
     assert json.dumps(json.loads(stored.goals)) == json.dumps(record["goals"])
@@ -73,7 +89,9 @@ def test_nested_values_are_stored_whole(warehouse):
 
 def test_what_is_skipped_is_recorded_once_and_does_not_stop_the_rest(warehouse):
     cut_off = response("teams", '{"teams": [{"id": 9}')
-    responses = [cut_off, cut_off, response("teams", [{"id": 1, "squad": [{"id": 0}, {"id": None}, {"id": 7}, {"id": 7}]}])]
+    responses = [
+        cut_off, cut_off, response("teams", [{"id": 1, "squad": [{"id": 0}, {"id": None}, {"id": 7}, {"id": 7}]}])
+    ]
     for _ in range(2):
         result = load(warehouse, responses, LoadOptions.choose("persons", "PL"))
     assert (result.rejected, result.unknown_codes, result.missing_details) == ({"teams": 1}, 1, 1)
@@ -97,10 +115,14 @@ def test_a_table_that_cannot_be_read_is_fatal_and_not_empty(warehouse):
 def test_totals_and_tables_are_appended_only_when_they_change(warehouse):
     groups = [table_of({1: 3}, group="GROUP_A"), table_of({2: 3}, group="GROUP_B")]
     for at, goals in ((1, 10), (3, 12), (4, 12), (2, 11)):
-        responses = [response("top_scorers", [scorer(7, goals)], at), response("standings", groups, at, "CL", matchday=None)]
+        responses = [
+            response("top_scorers", [scorer(7, goals)], at), response("standings", groups, at, "CL", matchday=None)
+        ]
         load(warehouse, [competition_list(), *responses], LoadOptions(("standings", "top_scorers")))
     assert values(warehouse.read("raw_top_scorers"), "goals") == [10, 12]
-    assert values(warehouse.read("raw_standings"), "competition_id", "group_name") == [(CUP, "GROUP_A"), (CUP, "GROUP_B")]
+    assert values(
+        warehouse.read("raw_standings"), "competition_id", "group_name"
+    ) == [(CUP, "GROUP_A"), (CUP, "GROUP_B")]
 
 
 def test_a_named_season_may_lie_before_the_first_default_one(warehouse):
@@ -117,7 +139,11 @@ def test_options_that_make_no_sense_are_refused():
 
 
 def test_landing_keeps_responses_exactly_and_survives_a_broken_line(spark, tmp_path):
-    responses = frame(spark, "api_responses", [response("areas", None, at=0.123456789), response("areas", '{"a":\n"é\\"'), *EVERYTHING])
+    responses = frame(
+        spark,
+        "api_responses",
+        [response("areas", None, at=0.123456789), response("areas", '{"a":\n"é\\"'), *EVERYTHING],
+    )
     land(responses, str(tmp_path))
     assert bag(read_landed(spark, str(tmp_path))) == bag(responses)
 

@@ -59,7 +59,9 @@ def test_components_of_a_long_chain_a_hub_and_a_sparse_graph(spark):
         2: [(2**62 + 50, 2**62 + spoke) for spoke in range(120) if spoke != 50] * 2,
         3: [tuple(shuffle.sample(range(300), 2)) for _ in range(170)],
     }
-    edges = frame(spark, "graph bigint, a bigint, b bigint", [(name, *edge) for name in graphs for edge in graphs[name]])
+    edges = frame(
+        spark, "graph bigint, a bigint, b bigint", [(name, *edge) for name in graphs for edge in graphs[name]]
+    )
     expected = sorted((name, *entry) for name in graphs for entry in least_reachable(graphs[name]).items())
     assert values(connected_components(edges, ["graph"]), "graph", "node", "component") == expected
 
@@ -78,8 +80,12 @@ def test_ancestors_of_a_deep_chain_a_cycle_and_a_loop(spark):
 
 
 def cluster(spark, points, count):
-    rows = frame(spark, "id bigint, x double, y double, z double", [(number, *point) for number, point in enumerate(points)])
-    return np.array([label for _, label in values(with_clusters(rows, ["x", "y", "z"], count, "id"), "id", "cluster_id")])
+    rows = frame(
+        spark, "id bigint, x double, y double, z double", [(number, *point) for number, point in enumerate(points)]
+    )
+    return np.array(
+        [label for _, label in values(with_clusters(rows, ["x", "y", "z"], count, "id"), "id", "cluster_id")]
+    )
 
 
 def spread_within(points, labels):

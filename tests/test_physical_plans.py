@@ -44,7 +44,9 @@ def test_the_resource_and_season_filters_reach_the_scan(spark, sample_dir):
     assert "EqualTo(resource,teams)" in plan and "GreaterThanOrEqual(season_year,2022)" in plan
 
 
-@pytest.mark.parametrize("query", [reports.match_results, reports.match_detail, reports.league_table, reports.scorer_leaderboard])
+@pytest.mark.parametrize(
+    "query", [reports.match_results, reports.match_detail, reports.league_table, reports.scorer_leaderboard]
+)
 def test_dashboards_force_no_broadcast_and_gather_nothing_in_one_task(spark, sample_dir, configure, query):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan_of(query(spark, sample_dir)))

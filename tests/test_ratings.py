@@ -38,7 +38,9 @@ def assert_is_elo_of(result, matches):
         home.append(home[-1] + gain)
         away.append(away[-1] - gain)
     found = {tuple(row[:2]): row[2:] for row in result.collect()}
-    assert found == {key: pytest.approx((len(held) - 1, held[-1], max(held)), abs=1e-9) for key, held in history.items()}
+    assert found == {
+        key: pytest.approx((len(held) - 1, held[-1], max(held)), abs=1e-9) for key, held in history.items()
+    }
 
 
 def test_elo_equals_a_replay_of_all_matches(spark, hostile_dir):
@@ -68,12 +70,17 @@ def test_strength_solves_its_equations(spark, hostile_dir):
 
 
 def test_styles_use_each_team_s_own_averages(spark, hostile_dir):
-    cards = [(event["match_id"], event["team_id"]) for event in rows_of("int_match_events", hostile_dir) if event["event_type"] == "BOOKING"]
+    bookings = [event for event in rows_of("int_match_events", hostile_dir) if event["event_type"] == "BOOKING"]
+    cards = [(event["match_id"], event["team_id"]) for event in bookings]
     figures = defaultdict(list)
     for side in rows_of("match_sides", hostile_dir):
-        figures[side["team_id"]].append((side["scored"], side["conceded"], cards.count((side["match_id"], side["team_id"]))))
+        figures[side["team_id"]].append(
+            (side["scored"], side["conceded"], cards.count((side["match_id"], side["team_id"])))
+        )
     styles = sorted(ratings.cluster_team_styles(spark, hostile_dir).collect())
-    assert {row[0]: row[1:4] for row in styles} == {team: pytest.approx(tuple(np.mean(each, axis=0))) for team, each in figures.items()}
+    assert {row[0]: row[1:4] for row in styles} == {
+        team: pytest.approx(tuple(np.mean(each, axis=0))) for team, each in figures.items()
+    }
     assert list(dict.fromkeys(row.cluster_id for row in styles)) == [0, 1, 2, 3]
 
 
@@ -95,7 +102,9 @@ def test_forecasts_beat_the_averages_on_later_matches(spark, tables):
     assert error < 0.95 * plain_error and loss < 0.97 * plain_loss
 
     reported = {row.metric: (row.model, row.baseline) for row in ratings.forecast_accuracy(spark, data_dir).collect()}
-    assert reported == {"mean_squared_error": pytest.approx((error, plain_error)), "log_loss": pytest.approx((loss, plain_loss))}
+    assert reported == {
+        "mean_squared_error": pytest.approx((error, plain_error)), "log_loss": pytest.approx((loss, plain_loss))
+    }
 
 
 def test_later_results_never_reach_a_forecast(spark, hostile_dir):
@@ -109,7 +118,8 @@ def test_later_results_never_reach_a_forecast(spark, hostile_dir):
 @pytest.mark.parametrize("history", [[], [(0, 0)], [(900, -4)] * 3])
 def test_forecasts_are_valid_for_unseen_teams_and_absurd_history(spark, history):
     earlier = [fixture(number, 1, 2, score, at=0) for number, score in enumerate(history)]
-    later = [fixture(10 + number, *teams, (None, None), at=5) for number, teams in enumerate([(1, 2), (2, 8), (3, 3), (3, None)])]
+    pairings = [(1, 2), (2, 8), (3, 3), (3, None)]
+    later = [fixture(10 + number, *teams, (None, None), at=5) for number, teams in enumerate(pairings)]
     matches = frame(spark, ddl(FACTS["fct_matches"]), earlier + later)
     forecasts = fit_goal_model(matches, day(5)).predict(matches).collect()
     assert sorted(row.match_id for row in forecasts) == [10, 11]

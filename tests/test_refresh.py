@@ -64,7 +64,9 @@ def assert_facts_follow_raw(warehouse):
 
 
 def assert_refreshed(warehouse):
-    assert values(warehouse.read("fct_matches"), "match_id", "season_year") == [(1, 2023), (3, 2022), (4, 2023), (5, 2023)]
+    assert values(
+        warehouse.read("fct_matches"), "match_id", "season_year"
+    ) == [(1, 2023), (3, 2022), (4, 2023), (5, 2023)]
     assert values(warehouse.read("fct_match_events"), "match_id", "minute") == [(1, 55), (3, 7), (4, 8)]
     assert values(warehouse.read("fct_standings"), "competition_id") == [CUP, CUP]
     assert values(warehouse.read("fct_top_scorers"), "competition_id") == [LEAGUE, CUP]

@@ -1,10 +1,10 @@
 """What the SQL comparison cannot show: row order, options, estimates, and results across task borders."""
 
 from collections import defaultdict
-from datetime import datetime
 
 import pytest
 
+from tests.builders import LEAGUE, raw_match, raw_row, write_tables
 from tests.comparison import assert_matches_sql, bag, connect
 from touchline.queries import plain_sql, quality, reports
 from touchline.queries.index import all_queries
@@ -15,22 +15,31 @@ def is_close(estimate, exact):
     return abs(estimate - exact) <= max(0.03 * exact, 1)
 
 
-def test_match_results_come_newest_first(spark, hostile_dir):
-    rows = reports.match_results(spark, hostile_dir).collect()
-    by_id = sorted(rows, key=lambda row: row.match_id)
-    assert rows == sorted(by_id, key=lambda row: row.utc_date or datetime.min, reverse=True)
-    assert rows[0].utc_date and rows[-1].utc_date is None
+def test_match_results_come_newest_first_and_only_for_known_teams(spark, tmp_path):
+    kickoffs = {1: None, 2: "2024-01-01T12:00:00Z", 4: "2024-05-01T12:00:00Z", 3: "2024-05-01T12:00:00Z"}
+    left_out = [raw_match(5, status="AWARDED"), raw_match(6, teams=(1, 99)), raw_match(7, competition=None)]
+    data_dir = write_tables(
+        tmp_path,
+        raw_matches=[raw_match(match_id, utcDate=kickoff) for match_id, kickoff in kickoffs.items()] + left_out,
+        raw_competitions=[raw_row("raw_competitions", {"id": LEAGUE})],
+        raw_teams=[raw_row("raw_teams", {"id": team}) for team in (1, 2)],
+    )
+    assert [row.match_id for row in reports.match_results(spark, data_dir).collect()] == [3, 4, 2, 1]
 
 
 def test_a_league_table_can_be_asked_for_at_any_matchday(spark, hostile_dir):
     chosen = reports.league_table(spark, hostile_dir, competition_id=0, season_year=2023, matchday=1)
-    fact = models_of(spark, hostile_dir).fct_standings.where("competition_id = 0 AND season_year = 2023 AND matchday = 1")
+    fact = models_of(spark, hostile_dir).fct_standings.where(
+        "competition_id = 0 AND season_year = 2023 AND matchday = 1"
+    )
     assert bag(chosen.select("type", "team_id", "points")) == bag(fact.select("type", "team_id", "points")) != {}
 
 
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize(
-    "name", ["match_history", "position_at_kickoff", "resolve_scopes", "standings_by_matchday", "team_form", "team_streaks"]
+    "name", [
+        "match_history", "position_at_kickoff", "resolve_scopes", "standings_by_matchday", "team_form", "team_streaks"
+    ]
 )
 def test_results_hold_when_groups_span_tasks(spark, hostile_dir, name):
     assert_matches_sql(all_queries()[name](spark, hostile_dir), name, hostile_dir)
@@ -66,8 +75,8 @@ def test_attendance_quantiles_are_real_values_near_their_rank(spark, data_dir):
     assert {key: row.matches for key, row in found.items()} == {key: len(each) for key, each in crowds.items()}
     for key, row in found.items():
         for share, estimate in ((0.1, row.p10), (0.5, row.p50), (0.9, row.p90)):
-            near = [value for rank, value in enumerate(crowds[key], 1) if abs(rank - share * row.matches) <= 0.002 * row.matches + 1]
-            assert estimate in near
+            target, slack = share * row.matches, 0.002 * row.matches + 1
+            assert estimate in [value for rank, value in enumerate(crowds[key], 1) if abs(rank - target) <= slack]
 
 
 def test_the_profile_counts_exactly_and_estimates_closely(spark, data_dir):

@@ -82,7 +82,9 @@ def test_a_stop_in_the_middle_of_an_overwrite_is_repaired_by_the_next_run(spark,
 
 def test_task_output_of_a_killed_append_is_never_committed(spark, table):
     file = next(file for file in data_files(table) if "partition_season=2022" in str(file))
-    left_over = local(table.location) / "_temporary/0/task_1_0000_m_000000" / file.parent.relative_to(local(table.location))
+    left_over = local(table.location) / "_temporary/0/task_1_0000_m_000000" / file.parent.relative_to(
+        local(table.location)
+    )
     left_over.mkdir(parents=True)
     shutil.copy(file, left_over / "part-killed.parquet")
     table.append(totals(spark, (2022, 9, 90)))
@@ -106,7 +108,13 @@ def test_a_warehouse_refuses_another_layout_or_a_name_in_use(spark, warehouse, t
 
 def test_setup_by_day_is_clustered_prunable_and_repeatable(spark, new_warehouse):
     warehouse = new_warehouse(Layout(raw_by_day=True))
-    rows = [raw_match(3), raw_match(1), raw_match(1), raw_match(2, utcDate=None), raw_match(4, utcDate="2024-02-04T00:00:00Z")]
+    rows = [
+        raw_match(3),
+        raw_match(1),
+        raw_match(1),
+        raw_match(2, utcDate=None),
+        raw_match(4, utcDate="2024-02-04T00:00:00Z"),
+    ]
 
     def set_up():
         with start_run(warehouse, "setup") as run:
@@ -129,7 +137,9 @@ def test_setup_by_day_is_clustered_prunable_and_repeatable(spark, new_warehouse)
 def test_an_import_that_stopped_is_made_again_without_duplicates(spark, warehouse, monkeypatch):
     def copy_in():
         with start_run(warehouse, "setup") as run:
-            import_raw(run, lambda name: frame(spark, name, [raw_match(1), raw_match(2, competition=CUP)]), ["raw_matches"])
+            import_raw(
+                run, lambda name: frame(spark, name, [raw_match(1), raw_match(2, competition=CUP)]), ["raw_matches"]
+            )
 
     stop_at(monkeypatch, Table, "append", after=True)
     with pytest.raises(Stopped):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import (
-    LEAGUE, Stopped, competition_list, data_files, day, frame, goal, match, raw_match, response, stop_at, table_of, values,
+    LEAGUE, competition_list, data_files, day, frame, goal, match, raw_match, response, stop_at, table_of, values,
 )
 from touchline.sources.landing import land, stream_landed
 from touchline.sources.match_versions import deliver_versions, stream_versions
@@ -34,7 +34,9 @@ def feed_versions(job, warehouse, versions):
 
 def test_loading_remembers_what_came_too_early_and_repeats_a_stopped_batch(spark, warehouse, monkeypatch):
     def feed(*responses):
-        feed_responses(start_loading, warehouse, responses, plan_codes=frame(spark, "plan_codes", [("PL",)]), quarantine=False)
+        feed_responses(
+            start_loading, warehouse, responses, plan_codes=frame(spark, "plan_codes", [("PL",)]), quarantine=False
+        )
 
     feed(
         response("standings", [table_of({1: 3})]),

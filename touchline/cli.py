@@ -40,7 +40,12 @@ _OPTIONS = {
     "resource": {"choices": list(RESOURCES), "help": "only this resource; persons include their teams"},
     "competition": {"help": "only this competition code"},
     "season": {"type": int, "help": "only the season that starts in this year"},
-    "track-changes": {"nargs": "+", "default": [], "choices": list(RESOURCES), "help": "append new versions of stored ids"},
+    "track-changes": {
+        "nargs": "+",
+        "default": [],
+        "choices": list(RESOURCES),
+        "help": "also append new versions of these resources' stored ids",
+    },
     "no-quarantine": {"action": "store_true", "help": "publish rows even if they fail a check"},
 }
 

@@ -31,7 +31,8 @@ def pending_requests(planned_scopes: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def rate_limit_breaches(responses: DataFrame, limit: int = REQUESTS_PER_MINUTE) -> DataFrame:
     """Per clock hour: the responses, and those that had ``limit`` others in the 60 seconds before."""
-    timeline = sort_groups(responses.selectExpr("fetched_at", "response_id").distinct(), [], ["fetched_at", "response_id"])
+    order = ["fetched_at", "response_id"]
+    timeline = sort_groups(responses.selectExpr(*order).distinct(), [], order)
     spaced = timeline.nearby(limit, window_opened=f"lag(fetched_at, {limit}) OVER ({{group}})").rows()
     hour = "CAST(to_date(fetched_at) AS timestamp_ntz) + make_dt_interval(0, hour(fetched_at))"
     return aggregate(

@@ -26,7 +26,9 @@ def requested(parsed: DataFrame, competitions: DataFrame, season: int | None = N
     return join_on(in_seasons(parsed, season), competitions, ["competition_code"])
 
 
-def keyed_records(parsed: DataFrame, resource: Resource, competitions: DataFrame, season: int | None = None) -> DataFrame:
+def keyed_records(
+    parsed: DataFrame, resource: Resource, competitions: DataFrame, season: int | None = None
+) -> DataFrame:
     """The records of a resource that may be loaded, each with its key columns.
 
     ``competitions`` has the planned codes and their ids. Records stay text where their key is
@@ -34,7 +36,9 @@ def keyed_records(parsed: DataFrame, resource: Resource, competitions: DataFrame
     """
     if resource.keyed_by_scope:
         competitions = competitions.where("competition_id IS NOT NULL")
-    listed = records(requested(parsed, competitions, season) if resource.name in PER_SEASON else parsed, resource.name)
+    if resource.name in PER_SEASON:
+        parsed = requested(parsed, competitions, season)
+    listed = records(parsed, resource.name)
     if resource.name == "standings":
         return shape(listed.withColumnRenamed("current_matchday", "matchday"), resource)
     listed = listed.where("id IS NOT NULL")
@@ -57,9 +61,8 @@ def shape(listed: DataFrame, resource: Resource) -> DataFrame:
         f"{parse('_record', struct_type(map(source_field, wanted)))} AS _values",
         f"from_json(_record, '{nested}') AS _texts",
     )
-    return opened.selectExpr(
-        "* EXCEPT (_values, _texts)", *(f"{_read(source_field(column), kind)} AS {column}" for column, kind in wanted.items())
-    )
+    columns = (f"{_read(source_field(column), kind)} AS {column}" for column, kind in wanted.items())
+    return opened.selectExpr("* EXCEPT (_values, _texts)", *columns)
 
 
 def _read(field: str, kind: str) -> str:

@@ -9,6 +9,9 @@ from touchline.models import intermediate, marts, staging
 from touchline.operators.versions import newest
 from touchline.schemas import MARTS, RAW
 
+# Gives a raw table by name, as Dataset.table and Warehouse.read do.
+RawSource = Callable[[str], DataFrame]
+
 STAGING = tuple(table.replace("raw_", "stg_") for table in RAW)
 INTERMEDIATE = ("int_match_events", "int_competition_seasons")
 VIEWS = (*STAGING, *INTERMEDIATE)
@@ -36,12 +39,12 @@ LAYERS = (
 
 
 class Models:
-    """Lazy DataFrames of the models. ``raw`` returns a raw table, given its name.
+    """Lazy DataFrames of the models.
 
     With ``current_only``, the staging models show the newest load of each id and not every load.
     """
 
-    def __init__(self, raw: Callable[[str], DataFrame], current_only: bool = False):
+    def __init__(self, raw: RawSource, current_only: bool = False):
         self.raw = raw
         self._current_only = current_only
 

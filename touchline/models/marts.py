@@ -67,11 +67,13 @@ def fct_match_events(current_matches: DataFrame) -> DataFrame:
     Sorting a match's own array puts such events next to each other, so they are numbered without
     a shuffle.
     """
+    # An inner explode would make Spark add a filter that sorts each array twice more.
     events = (
-        derive(current_matches, events=f"sort_array({EVENTS})")
+        current_matches.selectExpr("match_id", *SCOPE, "_ingested_at", f"sort_array({EVENTS}) AS events")
         .selectExpr("*", "arrays_zip(events.event_type, events.minute, events.person_id) AS hashed")
-        .selectExpr("match_id", *SCOPE, "_ingested_at", "hashed", "posexplode(slice(events, 1, size(events))) AS (place, event)")
-        .selectExpr("* EXCEPT (event)", "event.*")
+        .selectExpr("*", "posexplode_outer(events) AS (place, event)")
+        .where("place IS NOT NULL")
+        .selectExpr("*", "event.*")
     )
     suffix = """if(get(hashed, place - 1) = hashed[place],
         concat('-', CAST(place + 2 - array_position(hashed, hashed[place]) AS string)), '')"""

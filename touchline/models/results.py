@@ -8,11 +8,13 @@ from touchline.operators.frames import aggregate
 
 FINISHED = "status = 'FINISHED'"
 HAS_TWO_TEAMS = "home_team_id != away_team_id"
+HAS_SCORE = "home_score_full IS NOT NULL AND away_score_full IS NOT NULL"
+HAS_SCOPE = "competition_id IS NOT NULL AND season_year IS NOT NULL"
 
 
 def played(matches: DataFrame) -> DataFrame:
     """Finished matches between two different teams, with a full-time score. Awarded ones are out."""
-    return matches.where(f"{FINISHED} AND {HAS_TWO_TEAMS} AND home_score_full IS NOT NULL AND away_score_full IS NOT NULL")
+    return matches.where(f"{FINISHED} AND {HAS_TWO_TEAMS} AND {HAS_SCORE}")
 
 
 def sides(matches: DataFrame) -> DataFrame:

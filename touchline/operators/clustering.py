@@ -1,14 +1,14 @@
 """K-means for a few standardised features, with a start that does not depend on luck.
 
 One k-means run can settle far from the optimum, and restarts over all rows are dear. So the rows
-are first summed into a grid of bounded size. Many starts compete on that summary, and the winner is
+are first summed into a grid of at most 64,000 cells. Many starts compete on that summary, and the winner is
 refined by Lloyd's steps over all rows.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from touchline.functions.literals import literal, literals
 from touchline.operators.frames import aggregate, derive
@@ -17,17 +17,21 @@ from touchline.operators.frames import aggregate, derive
 _CELLS_PER_SIDE = 20
 _CELL_WIDTH = 0.2
 _MOST_FEATURES = 3
+
 _STARTS = 64
 _MOST_STEPS = 30
 _LEAST_GAIN = 1e-3
+_SAME_POINT = 1e-20
+
+Point = list[float]
 
 
 def standardise(rows: DataFrame, features: Sequence[str]) -> list[str]:
     """SQL for each feature scaled to mean 0 and variance 1. A constant feature becomes 0."""
-    moments = rows.selectExpr(*(f"array(avg({name}), stddev_pop({name}), max({name}) - min({name}))" for name in features))
+    moments = (f"array(avg({name}), stddev_pop({name}), max({name}) - min({name}))" for name in features)
     return [
         f"(({name} - {literal(mean)}) / {literal(deviation)})" if extent else "0D"
-        for name, (mean, deviation, extent) in zip(features, moments.first())
+        for name, (mean, deviation, extent) in zip(features, rows.selectExpr(*moments).first())
     ]
 
 
@@ -48,48 +52,61 @@ def with_clusters(rows: DataFrame, features: Sequence[str], clusters: int, key:
     previous_cost = float("inf")
     for _ in range(_MOST_STEPS):
         assigned = _assign(points, axes, centres)
-        found = aggregate(
-            assigned,
-            ["_cluster"],
-            centre=f"array({', '.join(f'avg({axis})' for axis in axes)})",
-            cost="sum(_distance)",
-            outlier=f"max(array(_distance, {', '.join(axes)}))",
-            least_key=f"min({key})",
-        ).collect()
-        found.sort(key=lambda cluster: cluster.least_key)
-        centres = [cluster.centre for cluster in found]
-        cost, (distance, *outlier) = sum(cluster.cost for cluster in found), max(cluster.outlier for cluster in found)
-        if len(found) < clusters and distance > 1e-20:
-            centres.append(outlier)
+        found = _describe_clusters(assigned, axes, key)
+        centres, cost = [each.centre for each in found], sum(each.cost for each in found)
+        distance, *farthest_point = max(each.farthest for each in found)
+        if len(found) < clusters and distance > _SAME_POINT:
+            centres.append(farthest_point)
         elif cost >= previous_cost * (1 - _LEAST_GAIN):
             break
         previous_cost = cost
-    numbering = f"array_position(array({literals(cluster['_cluster'] for cluster in found)}), _cluster) - 1"
+    numbering = f"array_position(array({literals(each.nearest for each in found)}), nearest) - 1"
     return assigned.selectExpr(*rows.columns, f"{numbering} AS cluster_id")
 
 
-def _assign(points: DataFrame, axes: list[str], centres: list[list[float]]) -> DataFrame:
-    distances = (" + ".join(f"pow({axis} - {literal(value)}, 2)" for axis, value in zip(axes, centre)) for centre in centres)
-    measured = derive(points, _distances=f"array({', '.join(distances)})")
-    return derive(measured, _distance="array_min(_distances)", _cluster="array_position(_distances, array_min(_distances))")
+def _assign(points: DataFrame, axes: list[str], centres: list[Point]) -> DataFrame:
+    """Add each point's ``nearest`` centre, counted from 1, and its squared ``distance`` from that."""
+
+    def squared_distance(centre: Point) -> str:
+        return " + ".join(f"pow({axis} - {literal(value)}, 2)" for axis, value in zip(axes, centre))
+
+    measured = derive(points, distances=f"array({', '.join(map(squared_distance, centres))})")
+    return derive(measured, distance="array_min(distances)", nearest="array_position(distances, array_min(distances))")
+
+
+def _describe_clusters(assigned: DataFrame, axes: list[str], key: str) -> list[Row]:
+    """The clusters that have points, in the order of their least key."""
+    found = aggregate(
+        assigned,
+        ["nearest"],
+        centre=_mean(axes),
+        cost="sum(distance)",
+        farthest=f"max(array(distance, {', '.join(axes)}))",
+        least_key=f"min({key})",
+    )
+    return sorted(found.collect(), key=lambda each: each.least_key)
+
+
+def _mean(axes: list[str]) -> str:
+    return f"array({', '.join(f'avg({axis})' for axis in axes)})"
 
 
-def _best_start(points: DataFrame, axes: list[str], clusters: int) -> list[list[float]]:
-    cells = {
-        f"_cell{axis}": f"least(greatest(floor(asinh({axis}) / {_CELL_WIDTH}), -{_CELLS_PER_SIDE}), {_CELLS_PER_SIDE - 1})"
-        for axis in axes
-    }
-    mean = f"array({', '.join(f'avg({axis})' for axis in axes)})"
-    summary = sorted(aggregate(derive(points, **cells), list(cells), mean=mean, weight="count(*)").collect())
+def _best_start(points: DataFrame, axes: list[str], clusters: int) -> list[Point]:
+    lowest, highest = -_CELLS_PER_SIDE, _CELLS_PER_SIDE - 1
+    cell = ", ".join(f"least(greatest(floor(asinh({axis}) / {_CELL_WIDTH}), {lowest}), {highest})" for axis in axes)
+    cells = aggregate(derive(points, cell=f"array({cell})"), ["cell"], mean=_mean(axes), weight="count(*)")
+    summary = sorted(cells.collect())
     if len(summary) <= clusters:
-        return [cell.mean for cell in summary]
-    means, weights = np.array([cell.mean for cell in summary]), np.array([cell.weight for cell in summary], dtype=float)
+        return [each.mean for each in summary]
+    means, weights = np.array([each.mean for each in summary]), np.array([each.weight for each in summary])
     random = np.random.default_rng(0)
     attempts = (_weighted_k_means(means, weights, clusters, random) for _ in range(_STARTS))
     return min(attempts, key=lambda attempt: attempt[0])[1].tolist()
 
 
-def _weighted_k_means(points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _weighted_k_means(
+    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """One k-means++ run on the summary. Returns its cost and centres."""
 
     def distances(centres: np.ndarray) -> np.ndarray:

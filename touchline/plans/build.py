@@ -4,13 +4,13 @@
 every model that has a bad row, and all that depend on it.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
 from touchline.models import intermediate
-from touchline.models.lineage import LAYERS, Models
+from touchline.models.lineage import LAYERS, Models, RawSource
 from touchline.models.marts import dim_seasons
 from touchline.operators.frames import summary_table, union_all
 from touchline.plans.facts import update_fact
@@ -33,7 +33,7 @@ class ModelOutcome:
 
 def build_marts(
     run: Run,
-    source: Callable[[str], DataFrame] | None = None,
+    source: RawSource | None = None,
     marts: Iterable[str] = MARTS,
     quarantine: bool = True,
     full: bool = False,
@@ -78,7 +78,7 @@ def run_checks(run: Run, models: ModelLookup, checks: Sequence[Check] = CHECKS)
     return results
 
 
-def build_gated(run: Run, source: Callable[[str], DataFrame] | None = None) -> dict[str, ModelOutcome]:
+def build_gated(run: Run, source: RawSource | None = None) -> dict[str, ModelOutcome]:
     """Build all 18 models layer by layer, testing each before anything that depends on it.
 
     Only the newest version of each id is judged. Staging and intermediate models become views. A

@@ -5,14 +5,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from touchline.plans.build import build_marts
-from touchline.plans.load import LoadOptions, LoadResult, load_raw
+from touchline.plans.load import EVERYTHING, LoadOptions, LoadResult, load_raw
 from touchline.plans.refresh import refresh_raw
 from touchline.plans.run import Run
 from touchline.schemas import MARTS
 
 
 def load_and_build(
-    run: Run, responses: DataFrame, plan_codes: DataFrame, options: LoadOptions = LoadOptions(), quarantine: bool = True
+    run: Run, responses: DataFrame, plan_codes: DataFrame, options: LoadOptions = EVERYTHING, quarantine: bool = True
 ) -> LoadResult:
     """The daily job: load what has landed, then bring the marts up to date.
 

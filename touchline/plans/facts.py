@@ -1,12 +1,11 @@
 """Bringing a fact up to date with work in proportion to what changed in its raw table."""
 
-from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from touchline.functions.literals import literal
-from touchline.models.lineage import Models
+from touchline.models.lineage import Models, RawSource
 from touchline.operators.frames import union_all
 from touchline.operators.joins import matching
 from touchline.plans.publish import merge_into, publish, watermark_of
@@ -16,90 +15,96 @@ from touchline.schemas import SCOPE
 
 @dataclass(frozen=True)
 class _Fact:
-    """``unit`` names the columns, in raw and in the fact, within which a fact row's versions lie.
+    """A fact, and the ``unit`` within which all raw versions of one of its rows lie.
 
-    New raw rows replace the fact rows with their ``key``. For events that is the match, so that a
-    goal which the source withdraws disappears.
+    New raw rows replace the fact rows with their ``key``. A fact without one has its whole unit
+    replaced, so that a goal which the source withdraws leaves the events of its match.
     """
 
+    name: str
     raw_table: str
     unit: tuple[str, ...]
-    key: str
+    key: str | None = None
+
+    def build(self, raw: DataFrame) -> DataFrame:
+        return Models(lambda _: raw)[self.name]
 
 
 _FACTS = {
-    "fct_matches": _Fact("raw_matches", ("match_id",), "match_id"),
-    "fct_standings": _Fact("raw_standings", SCOPE, "standing_id"),
-    "fct_top_scorers": _Fact("raw_top_scorers", SCOPE, "scorer_id"),
-    "fct_match_events": _Fact("raw_matches", ("match_id",), "match_id"),
+    fact.name: fact
+    for fact in (
+        _Fact("fct_matches", "raw_matches", ("match_id",)),
+        _Fact("fct_standings", "raw_standings", SCOPE, "standing_id"),
+        _Fact("fct_top_scorers", "raw_top_scorers", SCOPE, "scorer_id"),
+        _Fact("fct_match_events", "raw_matches", ("match_id",)),
+    )
 }
 
 
 @dataclass(frozen=True)
 class _Watermark:
-    """How far a fact has got, and how it was built. Built another way, it has to start again."""
+    """How a fact was built, and how far it has got by its ``clock``, a column of the raw table."""
 
     clock: str
     quarantine: bool
-    taken_until: str | None
-    removals_until: int
+    taken_until: str | None = None
+    removals_until: int = 0
+
+    def can_continue_as(self, other: "_Watermark") -> bool:
+        return self.taken_until is not None and (self.clock, self.quarantine) == (other.clock, other.quarantine)
 
 
 def update_fact(
-    run: Run, name: str, source: Callable[[str], DataFrame] | None = None, quarantine: bool = False, full: bool = False
+    run: Run, name: str, source: RawSource | None = None, quarantine: bool = False, full: bool = False
 ) -> int:
     """Merge new raw rows into a fact, or build it if it has no watermark. Returns the candidates.
 
-    The result always equals a full rebuild. The warehouse's own raw tables are followed by load id,
-    which also finds late and deleted rows. Raw tables from another ``source`` are followed by
-    ``_ingested_at``. The watermark moves last, so after a stop the same rows are merged again.
+    The warehouse's own raw tables are followed by load id, which also finds late and deleted rows,
+    so the result always equals a full rebuild. Raw tables from another ``source`` are followed by
+    ``_ingested_at``. The watermark moves last: after a stop, the same rows are merged again.
     """
     fact, state = _FACTS[name], run.warehouse.state
-    raw = source(fact.raw_table) if source else run.table(fact.raw_table).scan()
-    clock = "_ingested_at" if source else "_load_id"
+    if source:
+        raw, wanted = source(fact.raw_table), _Watermark("_ingested_at", quarantine)
+    else:
+        raw = run.table(fact.raw_table).scan()
+        wanted = _Watermark("_load_id", quarantine, removals_until=state.get("last_removal") or 0)
     saved = state.get(watermark_of(name))
-    mark = _Watermark(**saved) if saved and not full else None
-    if mark and ((mark.clock, mark.quarantine) != (clock, quarantine) or mark.taken_until is None):
-        mark = None
-
-    fresh = raw.where(f"{clock} > {literal(mark.taken_until)}") if mark else raw
-    taken_until, oldest = fresh.selectExpr(f"CAST(max({clock}) AS string)", "min(_ingested_at)").first()
-    removals_until = 0 if source else state.get("last_removal") or 0
-    if mark is None:
-        candidates = publish(run, name, _build(name, raw), quarantine)
-    elif taken_until is None and removals_until == mark.removals_until:
-        run.log("mart_current", model=name)
-        return 0
+    mark = _Watermark(**saved) if saved else None
+
+    if full or mark is None or not mark.can_continue_as(wanted):
+        taken_until, _ = _extent(raw, wanted.clock)
+        candidates = publish(run, name, fact.build(raw), quarantine)
     else:
-        removed = _removed_units(run, fact, mark.removals_until) if removals_until != mark.removals_until else None
-        # A stored row older than all fresh ones cannot beat any of them, so old files are skipped.
-        recent = raw.where(f"_ingested_at >= {literal(oldest)}")
-        candidates = _merge(run, name, raw, fresh, recent, removed, quarantine)
-        taken_until = taken_until or mark.taken_until
-    state.set(watermark_of(name), asdict(_Watermark(clock, quarantine, taken_until, removals_until)))
+        taken_until, candidates = _merge_changes(run, fact, raw, mark, mark.removals_until < wanted.removals_until)
+    state.set(watermark_of(name), asdict(replace(wanted, taken_until=taken_until)))
     return candidates
 
 
-def _build(name: str, raw: DataFrame) -> DataFrame:
-    return Models(lambda _: raw)[name]
-
-
-def _removed_units(run: Run, fact: _Fact, since: int) -> DataFrame:
-    removed = run.table("removed_keys").scan().where(f"table_name = '{fact.raw_table}' AND _load_id > {since}")
-    return removed.selectExpr(*fact.unit)
-
-
-def _merge(
-    run: Run, name: str, raw: DataFrame, fresh: DataFrame, recent: DataFrame, removed: DataFrame | None, quarantine: bool
-) -> int:
-    """Rebuild the units that gained rows from their recent rows, and those that lost some from all."""
-    fact = _FACTS[name]
-
-    def rows_of(rows: DataFrame, units: DataFrame) -> DataFrame:
-        return matching(rows, units.withColumnRenamed("match_id", "id"))
-
-    touched = run.scratch.save(fresh.withColumnRenamed("id", "match_id").selectExpr(*fact.unit).distinct())
-    versions = [rows_of(recent, touched), *([] if removed is None else [rows_of(raw, removed)])]
-    candidates = run.scratch.save(_build(name, union_all(versions)))
-    replaced = [touched if fact.key in fact.unit else candidates.selectExpr(fact.key), *([] if removed is None else [removed])]
-    return merge_into(run, name, candidates, replaced, quarantine)
+def _extent(raw: DataFrame, clock: str) -> Row:
+    """The latest clock value as text, and the oldest load time. Both are null without rows."""
+    return raw.selectExpr(f"CAST(max({clock}) AS string)", "min(_ingested_at)").first()
+
+
+def _merge_changes(run: Run, fact: _Fact, raw: DataFrame, mark: _Watermark, has_removals: bool) -> tuple[str, int]:
+    """Rebuild the units that gained raw rows from their recent rows, and those that lost some from all."""
+    fresh = raw.where(f"{mark.clock} > {literal(mark.taken_until)}")
+    taken_until, oldest = _extent(fresh, mark.clock)
+    if taken_until is None and not has_removals:
+        run.log("mart_current", model=fact.name)
+        return mark.taken_until, 0
+
+    gained = run.scratch.save(fresh.withColumnRenamed("id", "match_id").selectExpr(*fact.unit).distinct())
+    # A stored row older than all fresh ones cannot beat any of them, so old files are skipped.
+    versions = [matching(raw.where(f"_ingested_at >= {literal(oldest)}"), gained.withColumnRenamed("match_id", "id"))]
+    replaced = []
+    if has_removals:
+        removals = run.table("removed_keys").scan().where(f"_load_id > {mark.removals_until}")
+        lost = removals.where(f"table_name = '{fact.raw_table}'").selectExpr(*fact.unit)
+        raw_keys = lost.withColumnRenamed("match_id", "id")
+        versions.append(matching(run.table(fact.raw_table).scan_near(raw_keys), raw_keys))
+        replaced.append(lost)
+
+    candidates = run.scratch.save(fact.build(union_all(versions)))
+    replaced.append(candidates.selectExpr(fact.key) if fact.key else gained)
+    return taken_until or mark.taken_until, merge_into(run, fact.name, candidates, replaced, mark.quarantine)

@@ -10,16 +10,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from touchline.functions.literals import literal, literals
-from touchline.ingest.resources import KNOWN_RESOURCES, PER_SEASON, RESOURCES, Resource
+from touchline.ingest.resources import PER_SEASON, RESOURCES, Resource
 from touchline.ingest.responses import of_resource, parse_responses
 from touchline.ingest.rows import changed_rows, keyed_records, latest_rows, requested, unseen_rows
 from touchline.ingest.scopes import competition_ids, planned_competitions
 from touchline.ingest.squads import squad_listings
-from touchline.operators.frames import aggregate, derive, summary_table, union_all
+from touchline.operators.frames import derive, summary_table, union_all
 from touchline.operators.joins import excluding, matching
 from touchline.operators.versions import first_per_key
 from touchline.plans.run import Run
 from touchline.plans.setup import as_stored
+from touchline.plans.skips import keep_rejects, report_missing_details, report_unknown_codes
 
 
 @dataclass(frozen=True)
@@ -41,11 +42,13 @@ class LoadOptions:
         unknown = [name for name in (*self.resources, *self.track_changes) if name not in RESOURCES]
         if unknown or not self.resources:
             raise ValueError(f"Unknown resources {unknown}; choose from {', '.join(RESOURCES)}.")
-        if self.carry_over and not self.is_whole:
+        if self.carry_over and not (self.has_all_resources and self.competition is None and self.season is None):
             raise ValueError("Responses can be carried over only by a load of everything.")
 
     @classmethod
-    def choose(cls, resource: str | None = None, competition: str | None = None, season: int | None = None) -> "LoadOptions":
+    def choose(
+        cls, resource: str | None = None, competition: str | None = None, season: int | None = None
+    ) -> "LoadOptions":
         """Options for one resource, competition or season. Choosing persons also loads their teams."""
         resources = {None: tuple(RESOURCES), "persons": ("teams", "persons")}.get(resource, (resource,))
         return cls(resources, competition, season)
@@ -54,14 +57,28 @@ class LoadOptions:
     def chosen(self) -> list[Resource]:
         return [resource for name, resource in RESOURCES.items() if name in self.resources]
 
+    @property
+    def has_all_resources(self) -> bool:
+        return len(self.chosen) == len(RESOURCES)
+
     @property
     def follows_plan(self) -> bool:
         """Whether the planned competitions matter, as they do for everything but areas."""
         return set(self.resources) != {"areas"}
 
-    @property
-    def is_whole(self) -> bool:
-        return len(self.chosen) == len(RESOURCES) and self.competition is None and self.season is None
+    def select(self, responses: DataFrame) -> DataFrame:
+        """The responses that this load needs. The others are never parsed."""
+        if not self.has_all_resources:
+            id_lists = ["competitions"] if self.follows_plan else []
+            squads = ["teams"] if "persons" in self.resources else []
+            responses = of_resource(responses, *self.resources, *id_lists, *squads)
+        for column, value in (("competition_code", self.competition), ("season_year", self.season)):
+            if value is not None:
+                responses = responses.where(f"resource NOT IN ({literals(PER_SEASON)}) OR {column} = {literal(value)}")
+        return responses
+
+
+EVERYTHING = LoadOptions()
 
 
 @dataclass
@@ -75,84 +92,54 @@ class LoadResult:
     missing_details: int = 0
 
 
-def load_raw(run: Run, responses: DataFrame, plan_codes: DataFrame, options: LoadOptions = LoadOptions()) -> LoadResult:
+def load_raw(run: Run, responses: DataFrame, plan_codes: DataFrame, options: LoadOptions = EVERYTHING) -> LoadResult:
     """Append the new records of ``responses`` to the raw tables.
 
     Unreadable responses, unknown codes and squad members without details are recorded in tables
     of their own and skipped. Any other failure, such as a table that cannot be read, ends the run.
     """
-    return _Load(run, responses, plan_codes, options).execute()
-
-
-def keep_rejects(run: Run, parsed: DataFrame) -> dict[str, int]:
-    """Store each unreadable response once, with its reason and text. Returns counts by resource."""
-    identity = ["response_id", "body_hash"]
-    rejects = first_per_key(derive(parsed.where("status != 'readable'"), body_hash="md5(body)"), identity, ["fetched_at"])
-    named = derive(rejects, resource=f"if(resource IN ({literals(KNOWN_RESOURCES)}), resource, 'other')")
-    counts = dict(aggregate(named, ["resource"], responses="count(*)").collect())
-    if counts:
-        known = derive(run.warehouse.read("rejected_responses"), body_hash="md5(body)").selectExpr(*identity)
-        run.journal("rejected_responses", excluding(rejects, known))
-        run.warn("responses_rejected", responses=counts)
-    return counts
-
-
-def report_unknown_codes(run: Run, asked: DataFrame, competitions: DataFrame) -> int:
-    """Record the asked-for codes that are not planned or have no id. Returns how many."""
-    known = competitions.where("competition_id IS NOT NULL").selectExpr("competition_code")
-    unknown = run.journal("unknown_codes", excluding(asked.selectExpr("code AS competition_code"), known))
-    if unknown:
-        run.warn("codes_unknown", codes=unknown, listed_in=run.table("unknown_codes").identifier)
-    return unknown
+    asked = plan_codes
+    if options.competition is not None:
+        asked = summary_table(run.spark, "code string", [[options.competition]])
+        plan_codes = plan_codes.where(f"code = {literal(options.competition)}")
+
+    parsed = parse_responses(options.select(responses))
+    if options.carry_over:
+        parsed = parsed.unionByName(run.warehouse.read("deferred_responses"))
+    parsed = run.scratch.save(parsed, partition_by="resource")
+    competitions = run.scratch.save(planned_competitions(parsed, plan_codes))
+
+    load = _Load(run, options, parsed, competitions, LoadResult(run.warehouse.next_load_id()))
+    steps = [load.report_rejects, *(partial(load.append, resource) for resource in options.chosen)]
+    if options.follows_plan:
+        steps.append(partial(load.report_codes, asked))
+    run.for_each(steps, lambda step: step())
+    if options.carry_over:
+        load.defer()
+    return load.result
 
 
+@dataclass(frozen=True)
 class _Load:
-    """The steps of one load. Bodies are parsed once, into a table that all steps read."""
-
-    def __init__(self, run: Run, responses: DataFrame, plan_codes: DataFrame, options: LoadOptions):
-        self.run = run
-        self.options = options
-        self.result = LoadResult(run.warehouse.next_load_id())
-        self.asked = plan_codes
-        if options.competition is not None:
-            self.asked = summary_table(run.spark, "code string", [[options.competition]])
-            plan_codes = plan_codes.where(f"code = {literal(options.competition)}")
-        parsed = parse_responses(self._in_scope(responses))
-        if options.carry_over:
-            parsed = parsed.unionByName(run.warehouse.read("deferred_responses"))
-        self.parsed = run.scratch.save(parsed, partition_by="resource")
-        self.competitions = run.scratch.save(planned_competitions(self.parsed, plan_codes)) if options.follows_plan else None
-
-    def execute(self) -> LoadResult:
-        steps = [self._report_rejects, *(partial(self._append, resource) for resource in self.options.chosen)]
-        if self.options.follows_plan:
-            steps.append(self._report_codes)
-        self.run.for_each(steps, lambda step: step())
-        if self.options.carry_over:
-            self._defer()
-        return self.result
-
-    def _in_scope(self, responses: DataFrame) -> DataFrame:
-        if len(self.options.chosen) < len(RESOURCES):
-            id_lists = ["competitions"] if self.options.follows_plan else []
-            squads = ["teams"] if "persons" in self.options.resources else []
-            responses = of_resource(responses, *self.options.resources, *id_lists, *squads)
-        for column, value in (("competition_code", self.options.competition), ("season_year", self.options.season)):
-            if value is not None:
-                responses = responses.where(f"resource NOT IN ({literals(PER_SEASON)}) OR {column} = {literal(value)}")
-        return responses
+    """The steps of one load. They share ``parsed``, so each body is parsed once."""
 
-    def _report_rejects(self) -> None:
+    run: Run
+    options: LoadOptions
+    parsed: DataFrame
+    competitions: DataFrame
+    result: LoadResult
+
+    def report_rejects(self) -> None:
         self.result.rejected = keep_rejects(self.run, self.parsed)
 
-    def _report_codes(self) -> None:
-        self.result.unknown_codes = report_unknown_codes(self.run, self.asked, self.competitions)
+    def report_codes(self, asked: DataFrame) -> None:
+        self.result.unknown_codes = report_unknown_codes(self.run, asked, self.competitions)
 
-    def _append(self, resource: Resource) -> None:
+    def append(self, resource: Resource) -> None:
         table = self.run.table(resource.table)
         listed = keyed_records(self.parsed, resource, self.competitions, self.options.season)
         if resource.name == "persons":
-            listed = self._wanted_details(listed, table.read())
+            listed = self._of_squad_members(listed, table.read())
         if resource.tracks_changes or resource.name in self.options.track_changes:
             latest = self.run.scratch.save(latest_rows(listed, resource))
             rows = changed_rows(latest, resource, table.scan_near(latest.selectExpr(*resource.key)))
@@ -161,20 +148,7 @@ class _Load:
         self.result.appended[table.name] = table.append(as_stored(table.name, rows, self.result.load_id))
         self.run.log("rows_appended", table=table.name, rows=self.result.appended[table.name])
 
-    def _wanted_details(self, details: DataFrame, stored: DataFrame) -> DataFrame:
-        """The details of squad members. Members who have none yet are recorded."""
-        members = squad_listings(requested(self.parsed, self.competitions, self.options.season)).selectExpr("person_id")
-        reported = self.run.warehouse.read("missing_persons")
-        wanted = self.run.scratch.save((members.unionByName(reported) if self.options.carry_over else members).distinct())
-        known = union_all(rows.selectExpr("id AS person_id") for rows in (stored, details))
-        missing = excluding(wanted, known.distinct())
-        self.result.missing_details = missing.count()
-        if self.result.missing_details:
-            self.run.journal("missing_persons", excluding(missing, reported), self.result.load_id)
-            self.run.warn("person_details_missing", persons=self.result.missing_details)
-        return matching(details, wanted.selectExpr("person_id AS id"))
-
-    def _defer(self) -> None:
+    def defer(self) -> None:
         """Keep what a later load may need: id lists, unclaimed details, and tables that lack an id."""
         naming = competition_ids(self.parsed).selectExpr("_response_id AS response_id").distinct()
         stored_persons = self.run.warehouse.read("raw_persons").selectExpr("id").distinct()
@@ -186,3 +160,12 @@ class _Load:
             matching(of_resource(readable, "standings", "top_scorers"), unresolved),
         ]
         self.run.table("deferred_responses").replace(first_per_key(union_all(waiting), ["response_id"], ["fetched_at"]))
+
+    def _of_squad_members(self, details: DataFrame, stored: DataFrame) -> DataFrame:
+        members = squad_listings(requested(self.parsed, self.competitions, self.options.season)).selectExpr("person_id")
+        if self.options.carry_over:
+            members = members.unionByName(self.run.warehouse.read("missing_persons"))
+        wanted = self.run.scratch.save(members.selectExpr("person_id AS id").distinct())
+        known = union_all(rows.selectExpr("id") for rows in (stored, details)).distinct()
+        self.result.missing_details = report_missing_details(self.run, excluding(wanted, known).toDF("person_id"))
+        return matching(details, wanted)

@@ -16,10 +16,10 @@ from touchline.ingest.scopes import planned_competitions
 from touchline.models.lineage import Models
 from touchline.operators.frames import aggregate, derive, summary_table, union_all
 from touchline.operators.joins import excluding, matching
-from touchline.plans.load import keep_rejects, report_unknown_codes
 from touchline.plans.run import Run
 from touchline.plans.setup import as_stored
-from touchline.schemas import REFRESHED_SCOPES, SCOPE, SCOPED_RAW
+from touchline.plans.skips import keep_rejects, report_unknown_codes
+from touchline.schemas import SCOPE, SCOPED_RAW
 
 REFRESHABLE = tuple(table.removeprefix("raw_") for table in SCOPED_RAW)
 
@@ -52,8 +52,8 @@ def refresh_raw(
         raise ValueError(f"Cannot refresh {resource!r}; choose from {', '.join(REFRESHABLE)}.")
     names = REFRESHABLE if resource is None else (resource,)
 
-    lists = parse_responses(of_resource(responses, "competitions"))
-    known = run.scratch.save(planned_competitions(lists, matching(plan_codes, asked)).where("competition_id IS NOT NULL"))
+    planned = planned_competitions(parse_responses(of_resource(responses, "competitions")), matching(plan_codes, asked))
+    known = run.scratch.save(planned.where("competition_id IS NOT NULL"))
     landed = requested(of_resource(responses, *names), known, season)
     parsed = run.scratch.save(parse_responses(landed), partition_by="resource")
     report_unknown_codes(run, asked, known)
@@ -67,13 +67,9 @@ def refresh_raw(
         run.table(each.table).merge(as_stored(each.table, changes[each].rows, load_id), changes[each].scopes)
 
     run.for_each(changes, replace)
-    run.log("scopes_refreshed", scopes=run.journal("refreshed_scopes", report, load_id))
-    if kept := report.where("outcome = 'kept'").count():
-        run.warn("scopes_kept", scopes=kept, reason="no readable response")
-    answered = {row["table_name"] for row in report.selectExpr("table_name").distinct().collect()}
-    if unanswered := [each.table for each in changes if each.table not in answered]:
-        run.warn("tables_kept", tables=unanswered, reason="no response")
-    return run.table("refreshed_scopes").scan().where(f"_load_id = {load_id}").selectExpr(*REFRESHED_SCOPES)
+    run.journal("refreshed_scopes", report, load_id)
+    _log_outcomes(run, report, [each.table for each in changes])
+    return run.warehouse.read("refreshed_scopes", _load_id=load_id)
 
 
 def delete_scope(run: Run, competition: str, season: int | None = None) -> None:
@@ -124,15 +120,24 @@ def _prepare(run: Run, parsed: DataFrame, known: DataFrame, season: int | None,
     return _Replacement(scopes, rows, report)
 
 
+def _log_outcomes(run: Run, report: DataFrame, tables: list[str]) -> None:
+    counted = aggregate(report, ["table_name", "outcome"], scopes="count(*)").collect()
+    scopes = {(row.table_name, row.outcome): row.scopes for row in counted}
+    for table in tables:
+        replaced, kept = scopes.get((table, "replaced"), 0), scopes.get((table, "kept"), 0)
+        run.log("scopes_replaced", table=table, scopes=replaced)
+        if kept or not replaced:
+            run.warn("scopes_kept", table=table, unreadable_scopes=kept, reason="no readable response")
+
+
 def _record_removals(run: Run, scopes: dict[str, DataFrame]) -> int:
     """Note the matches and scopes that are about to lose raw rows. Returns the load id used."""
     load_id = run.warehouse.next_load_id()
-    removed = union_all(
-        matching(run.table(name).scan(), keys).selectExpr(
-            f"'{name}' AS table_name", f"{'id' if name == 'raw_matches' else 'CAST(NULL AS bigint)'} AS match_id", *SCOPE
-        )
-        for name, keys in scopes.items()
-    )
-    run.journal("removed_keys", removed.distinct(), load_id)
+    removed = []
+    for name, keys in scopes.items():
+        match_id = "id" if name == "raw_matches" else "CAST(NULL AS bigint)"
+        leaving = matching(run.table(name).scan(), keys)
+        removed.append(leaving.selectExpr(f"'{name}' AS table_name", f"{match_id} AS match_id", *SCOPE))
+    run.journal("removed_keys", union_all(removed).distinct(), load_id)
     run.warehouse.state.set("last_removal", load_id)
     return load_id

@@ -1,9 +1,10 @@
 """Creating the raw store, moving exported raw tables into it, and keeping its files tidy."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from touchline.models.lineage import RawSource
 from touchline.models.staging import with_scope
 from touchline.operators.frames import derive, summary_table
 from touchline.plans.run import Run
@@ -21,7 +22,7 @@ def as_stored(table_name: str, rows: DataFrame, load_id: int) -> DataFrame:
     return with_scope(table_name, rows.selectExpr(*RAW[table_name], "_response_id", f"{load_id}L AS _load_id"))
 
 
-def import_raw(run: Run, source: Callable[[str], DataFrame], tables: Iterable[str] = RAW) -> dict[str, int]:
+def import_raw(run: Run, source: RawSource, tables: Iterable[str] = RAW) -> dict[str, int]:
     """Copy raw tables in unchanged, repeated rows included. Returns the rows added per table.
 
     A table that already has rows is left alone, so a second import changes nothing. An import

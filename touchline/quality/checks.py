@@ -59,7 +59,8 @@ def repeated_keys(models: ModelLookup) -> DataFrame:
 def unexpected_values(models: ModelLookup) -> DataFrame:
     """Every value outside the accepted list of its column, with the number of rows that hold it."""
     checks = checks_named("accepted_values")
-    return _describe(_tally(models, checks), checks).selectExpr("model", "column_name", "value[0] AS bad_value", "row_count")
+    found = _describe(_tally(models, checks), checks)
+    return found.selectExpr("model", "column_name", "value[0] AS bad_value", "row_count")
 
 
 def null_counts(models: ModelLookup) -> DataFrame:

@@ -69,9 +69,8 @@ def orphaned_ids(marts: ModelLookup) -> DataFrame:
     uses = []
     for model, parents in FOREIGN_KEYS.items():
         entries = ", ".join(f"{literals([model, column, parent])}, {column}" for column, parent in parents.items())
-        uses.append(
-            marts[model].selectExpr(f"stack({len(parents)}, {entries}) AS (model, column_name, parent_model, missing_id)")
-        )
+        stacked = f"stack({len(parents)}, {entries}) AS (model, column_name, parent_model, missing_id)"
+        uses.append(marts[model].selectExpr(stacked))
     used = aggregate(
         union_all(uses).where("missing_id IS NOT NULL"),
         ["model", "column_name", "missing_id", "parent_model"],

@@ -1,22 +1,19 @@
 """Descriptions of what is stored and what the source sends, for the catalog and for monitoring."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.json_values import kind_of, parse
 from touchline.functions.literals import literals
+from touchline.functions.sketches import distinct_sketch
 from touchline.ingest.resources import RESOURCES, source_field
 from touchline.ingest.responses import of_resource
+from touchline.models.lineage import RawSource
 from touchline.models.staging import with_scope
 from touchline.operators.frames import aggregate, derive, union_all
 from touchline.operators.versions import first_per_key
 from touchline.schemas import RAW
 
-# Sketches with 2**14 registers have a standard error below 1%.
-SKETCH_PRECISION = 14
-
 # What identifies one load of a record within its competition.
 _LOAD_KEYS = {
     "raw_matches": ("id",),
@@ -25,7 +22,7 @@ _LOAD_KEYS = {
 }
 
 
-def load_progress(raw: Callable[[str], DataFrame]) -> DataFrame:
+def load_progress(raw: RawSource) -> DataFrame:
     """Per table and competition: rows, distinct keys, the latest season and the newest load."""
     progress, watermarks = [], []
     for name, key in _LOAD_KEYS.items():
@@ -37,7 +34,7 @@ def load_progress(raw: Callable[[str], DataFrame]) -> DataFrame:
             latest_season="max(season_year)",
             latest_load="max(_ingested_at)",
         )
-        progress.append(per_key.selectExpr(f"'{name}' AS table_name", "competition_id", "loads", "latest_season", "latest_load"))
+        progress.append(derive(per_key.drop(*key), table_name=f"'{name}'"))
         watermarks.append(table.selectExpr(f"'{name}' AS table_name", "max(_ingested_at) AS table_watermark"))
     competitions = aggregate(
         union_all(progress),
@@ -51,15 +48,13 @@ def load_progress(raw: Callable[[str], DataFrame]) -> DataFrame:
     return competitions.join(F.broadcast(union_all(watermarks)), "table_name")
 
 
-def column_profile(raw: Callable[[str], DataFrame]) -> DataFrame:
+def column_profile(raw: RawSource) -> DataFrame:
     """Rows, nulls and estimated distinct values of every raw column, in one scan per table."""
     profiles = []
     for name, schema in RAW.items():
-        # Sketches take no dates and skip empty text, so they are given a hash of each value.
-        sketches = (f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {SKETCH_PRECISION})" for column in schema)
         entries = ", ".join(
-            f"'{column}', count(*), count(*) - count({column}), hll_sketch_estimate({sketch})"
-            for column, sketch in zip(schema, sketches)
+            f"'{column}', count(*), count_if({column} IS NULL), hll_sketch_estimate({distinct_sketch(column)})"
+            for column in schema
         )
         stacked = f"stack({len(schema)}, {entries}) AS (column_name, row_count, null_count, distinct_values)"
         profiles.append(raw(name).selectExpr(f"'{name}' AS table_name", stacked))

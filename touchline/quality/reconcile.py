@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from touchline.functions.literals import literal, literals
-from touchline.models.results import FINISHED, played, team_totals
+from touchline.models.results import FINISHED, HAS_SCOPE, played, team_totals
 from touchline.operators.frames import aggregate, derive, union_all
 from touchline.operators.joins import join_on
 from touchline.operators.versions import last_per_key
@@ -11,7 +11,6 @@ from touchline.schemas import SCOPE
 
 _TEAM_SEASON = (*SCOPE, "team_id")
 _UNSETTLED = ("SCHEDULED", "TIMED", "LIVE", "IN_PLAY", "PAUSED")
-_HAS_SCOPE = "competition_id IS NOT NULL AND season_year IS NOT NULL"
 
 
 def standings_against_matches(fct_standings: DataFrame, fct_matches: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def standings_against_matches(fct_standings: DataFrame, fct_matches: DataFrame)
 
 def scorers_against_events(fct_top_scorers: DataFrame, current_matches: DataFrame) -> DataFrame:
     """Each scorer's reported goals beside those in finished matches. Own goals do not count."""
-    goals = current_matches.where(f"{FINISHED} AND {_HAS_SCOPE}").selectExpr(*SCOPE, "inline(goals)")
+    goals = current_matches.where(f"{FINISHED} AND {HAS_SCOPE}").selectExpr(*SCOPE, "inline(goals)")
     counted = goals.where("person_id IS NOT NULL AND NOT detail <=> 'OWN'").selectExpr(
         *SCOPE, "person_id", "false AS listed", "CAST(NULL AS bigint) AS goals"
     )
@@ -94,13 +93,12 @@ def season_coverage(
     origins = {"offered": planned_scopes.where("status = 'ready'"), **facts}
     seen = union_all(rows.selectExpr(*SCOPE, f"'{origin}' AS origin") for origin, rows in origins.items())
     seasons = aggregate(
-        seen.where(_HAS_SCOPE),
+        seen.where(HAS_SCOPE),
         SCOPE,
         offered="bool_or(origin = 'offered')",
         **{name: f"count_if(origin = '{name}')" for name in facts},
     )
     counts = ", ".join(facts)
-    return derive(
-        seasons,
-        coverage=f"CASE WHEN least({counts}) > 0 THEN 'complete' WHEN greatest({counts}) = 0 THEN 'missing' ELSE 'partial' END",
-    )
+    coverage = f"""CASE WHEN least({counts}) > 0 THEN 'complete'
+        WHEN greatest({counts}) = 0 THEN 'missing' ELSE 'partial' END"""
+    return derive(seasons, coverage=coverage)

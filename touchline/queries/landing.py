@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.ingest import requests, scopes, squads
 from touchline.ingest.responses import of_resource, parse_responses, response_statuses
 from touchline.operators.joins import matching
-from touchline.plans.load import keep_rejects
 from touchline.plans.run import start_run
+from touchline.plans.skips import keep_rejects
 from touchline.quality import profiles
 from touchline.queries.trial import trial_warehouse
 from touchline.scratch import checkpoint

@@ -9,12 +9,12 @@ from touchline.functions.literals import literals
 from touchline.ingest.resources import PER_SEASON, RESOURCES
 from touchline.models.staging import stg_matches
 from touchline.operators.frames import aggregate, derive, summary_table, union_all
-from touchline.operators.joins import look_up
+from touchline.operators.joins import join_on, look_up
 from touchline.operators.versions import newest
 from touchline.plans import refresh
 from touchline.plans.build import build_marts
 from touchline.plans.daily import refresh_and_build
-from touchline.plans.load import LoadOptions, LoadResult, load_raw
+from touchline.plans.load import EVERYTHING, LoadOptions, LoadResult, load_raw
 from touchline.plans.run import start_run
 from touchline.plans.setup import create_raw_store, import_raw
 from touchline.queries.trial import trial_warehouse
@@ -95,10 +95,9 @@ def load_raw_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     _load(warehouse, dataset, LoadOptions(("areas", "competitions", "standings")))
     _load(warehouse, dataset)
     requests = dataset.table("api_responses").where(f"resource IN ({literals(PER_SEASON)})")
-    requests = requests.selectExpr("response_id", "competition_code", "season_year").distinct()
-    stored = _stacked(warehouse, RAW, "_response_id", "_ingested_at")
+    requests = requests.selectExpr("response_id AS _response_id", "competition_code", "season_year").distinct()
     return aggregate(
-        look_up(stored, "_response_id", requests, "response_id", competition_code="competition_code", season_year="season_year"),
+        join_on(_stacked(warehouse, RAW, "_response_id", "_ingested_at"), requests, ["_response_id"], "left"),
         ["table_name", "competition_code", "season_year"],
         rows_loaded="count(*)",
         first_ingested_at="min(_ingested_at)",
@@ -120,7 +119,10 @@ def load_raw_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
     )
     stored = aggregate(
-        _stacked(warehouse, RAW, "_load_id"), ["table_name"], before=f"count_if(_load_id < {first.load_id})", after="count(*)"
+        _stacked(warehouse, RAW, "_load_id"),
+        ["table_name"],
+        before=f"count_if(_load_id < {first.load_id})",
+        after="count(*)",
     )
     return reported.join(stored, "table_name", "left").selectExpr(
         "table_name", "coalesce(before, 0) AS rows_before", "rows_appended", "rerun_appended",
@@ -146,7 +148,9 @@ def refresh_season(spark: SparkSession, data_dir: str, competition: str = "PL",
     with start_run(warehouse, "build") as run:
         build_marts(run, marts=FACTS, quarantine=False)
     with start_run(warehouse, "refresh") as run:
-        refresh_and_build(run, dataset.responses(), dataset.plan_codes(), [competition], season, marts=FACTS, quarantine=False)
+        refresh_and_build(
+            run, dataset.responses(), dataset.plan_codes(), [competition], season, marts=FACTS, quarantine=False
+        )
     return warehouse.read("fct_matches")
 
 
@@ -168,7 +172,7 @@ def delete_scope(
     return aggregate(_stacked(warehouse, SCOPED_RAW, *SCOPE), ["table_name", *SCOPE], rows_left="count(*)")
 
 
-def _load(warehouse: Warehouse, dataset: Dataset, options: LoadOptions = LoadOptions()) -> LoadResult:
+def _load(warehouse: Warehouse, dataset: Dataset, options: LoadOptions = EVERYTHING) -> LoadResult:
     with start_run(warehouse, "load") as run:
         return load_raw(run, dataset.responses(), dataset.plan_codes(), options)
 

@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, fetched_at >= lag(fetched_at) OVER (PARTITION BY resource ORDER BY fetched_at) + INTERVAL 30 MINUTE AS is_new
+    SELECT *,
+        fetched_at >= lag(fetched_at) OVER (PARTITION BY resource ORDER BY fetched_at) + INTERVAL 30 MINUTE AS is_new
     FROM (SELECT DISTINCT response_id, resource, fetched_at FROM api_responses)
 )
 SELECT resource, min(fetched_at) AS session_start, max(fetched_at) AS session_end, count(*) AS responses,

@@ -53,7 +53,7 @@ def _steps(games: DataFrame, limit: int) -> Iterator[DataFrame]:
         yield small
         return
     links = large.selectExpr("competition_id", "home_team_id AS a", "away_team_id AS b")
-    groups = connected_components(links, ["competition_id"]).selectExpr("competition_id", "node AS home_team_id", "component AS unit")
+    groups = connected_components(links, ["competition_id"]).toDF("competition_id", "home_team_id", "unit")
     grouped = checkpoint(join_on(large.selectExpr(*columns), groups, ["competition_id", "home_team_id"]))
     separate, tangled = _by_size(grouped, limit)
     yield small.unionByName(separate)

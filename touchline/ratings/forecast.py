@@ -56,18 +56,15 @@ class GoalModel:
 
     def evaluate(self, predictions: DataFrame) -> DataFrame:
         """Squared error of goals and log loss of outcomes on the played fixtures, beside the baselines."""
-        metrics = {
-            "mean_squared_error": (
-                _squared_error("expected_home_goals", "expected_away_goals"),
-                _squared_error(literal(self.mean_home_goals), literal(self.mean_away_goals)),
-            ),
-            "log_loss": (
-                _log_loss({outcome: f"p_{outcome}" for outcome in _OUTCOMES}),
-                _log_loss({outcome: literal(max(share, _LEAST_PROBABILITY)) for outcome, share in self.outcome_shares.items()}),
-            ),
-        }
-        entries = ", ".join(f"'{name}', count(*), avg({model}), avg({baseline})" for name, (model, baseline) in metrics.items())
-        return played(predictions).selectExpr(f"stack({len(metrics)}, {entries}) AS (metric, matches, model, baseline)")
+        forecast = {outcome: f"p_{outcome}" for outcome in _OUTCOMES}
+        usual = {outcome: literal(max(share, _LEAST_PROBABILITY)) for outcome, share in self.outcome_shares.items()}
+        error = _squared_error("expected_home_goals", "expected_away_goals")
+        usual_error = _squared_error(literal(self.mean_home_goals), literal(self.mean_away_goals))
+        return played(predictions).selectExpr(
+            f"""stack(2, 'mean_squared_error', count(*), avg({error}), avg({usual_error}),
+                         'log_loss', count(*), avg({_log_loss(forecast)}), avg({_log_loss(usual)}))
+                AS (metric, matches, model, baseline)"""
+        )
 
 
 def fit_goal_model(matches: DataFrame, cutoff: datetime, prior_goals: float = PRIOR_GOALS) -> GoalModel:
@@ -94,7 +91,8 @@ def fit_goal_model(matches: DataFrame, cutoff: datetime, prior_goals: float = PR
     )
     teams = _rate(derive(usual, opponent_attack="1D", opponent_leak="1D"), prior_goals)
     for _ in range(_FITTING_PASSES - 1):
-        teams = _rate(look_up(usual, "opponent_id", teams, "team_id", opponent_attack="attack", opponent_leak="leak"), prior_goals)
+        faced = look_up(usual, "opponent_id", teams, "team_id", opponent_attack="attack", opponent_leak="leak")
+        teams = _rate(faced, prior_goals)
     shares = {"home": home_wins, "draw": 1 - home_wins - away_wins, "away": away_wins}
     return GoalModel(cutoff, checkpoint(teams), home, away, shares)
 
@@ -139,4 +137,5 @@ def _squared_error(home_goals: str, away_goals: str) -> str:
 
 
 def _log_loss(probabilities: dict[str, str]) -> str:
-    return f"-ln(CASE {' '.join(f'WHEN {test} THEN {probabilities[outcome]}' for outcome, test in _OUTCOMES.items())} END)"
+    cases = " ".join(f"WHEN {test} THEN {probabilities[outcome]}" for outcome, test in _OUTCOMES.items())
+    return f"-ln(CASE {cases} END)"

@@ -12,6 +12,7 @@ from touchline.scratch import Scratch, checkpoint
 
 OPPONENT_WEIGHT = 0.5
 
+_STATE = ("matches", "points_per_match", "strength", "step")
 _STEPS_PER_SAVE = 5
 
 
@@ -24,8 +25,9 @@ def team_strength(fct_matches: DataFrame, tolerance: float = 1e-10) -> DataFrame
     """
     step_sizes = _chebyshev_step_sizes(tolerance)
     weight = literal(OPPONENT_WEIGHT)
+    pairs = aggregate(sides(fct_matches), ["team_id", "opponent_id"], meetings="count(*)", points="sum(points)")
     with Scratch(fct_matches.sparkSession) as scratch:
-        pairs = scratch.save(aggregate(sides(fct_matches), ["team_id", "opponent_id"], meetings="count(*)", points="sum(points)"))
+        pairs = scratch.save(pairs)
         teams = aggregate(pairs, ["team_id"], matches="sum(meetings)", points_per_match="sum(points) / sum(meetings)")
         state = scratch.save(teams.selectExpr("*", f"points_per_match / (1 - {weight}) AS strength", "0 AS step"))
         # A team's link to itself carries its own figures through the join, so a step reads the state once.
@@ -45,7 +47,7 @@ def _improve(links: DataFrame, state: DataFrame, step_sizes: list[float]) -> Dat
         join_on(links, state.withColumnRenamed("team_id", "opponent_id"), ["opponent_id"]),
         ["team_id"],
         opposition="sum(meetings * strength)",
-        **{name: f"max(if(meetings = 0, {name}, NULL))" for name in ("matches", "points_per_match", "strength", "step")},
+        **{name: f"max(if(meetings = 0, {name}, NULL))" for name in _STATE},
     )
     residual = f"points_per_match + {literal(OPPONENT_WEIGHT)} * opposition / matches - strength"
     return gathered.selectExpr(

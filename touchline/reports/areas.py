@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from touchline.operators.frames import aggregate, union_all
+from touchline.operators.frames import aggregate
 from touchline.operators.graphs import ancestors
 from touchline.operators.joins import join_on, look_up
 from touchline.operators.versions import newest
@@ -21,18 +21,19 @@ def area_hierarchy(stg_areas: DataFrame) -> DataFrame:
     return named.selectExpr("node AS area_id", "ancestor AS ancestor_id", "ancestor_name", "distance", "is_root")
 
 
-def area_rollup(stg_areas: DataFrame, dim_competitions: DataFrame, dim_teams: DataFrame, fct_matches: DataFrame) -> DataFrame:
+def area_rollup(
+    stg_areas: DataFrame, dim_competitions: DataFrame, dim_teams: DataFrame, fct_matches: DataFrame
+) -> DataFrame:
     """The areas, competitions, teams and matches in each area or below it.
 
     Everything is counted per area first, so only one row per area climbs the tree.
     """
-    match_counts = aggregate(fct_matches, ["competition_id"], amount="count(*)")
-    located = [
-        dim_competitions.selectExpr("area_id", "'competitions' AS kind", "1L AS amount"),
-        dim_teams.selectExpr("area_id", "'teams' AS kind", "1L AS amount"),
-        join_on(match_counts, dim_competitions, ["competition_id"]).selectExpr("area_id", "'matches' AS kind", "amount"),
-    ]
-    own = aggregate(union_all(located), ["area_id"], **{kind: f"sum(if(kind = '{kind}', amount, 0))" for kind in _COUNTED})
+    match_counts = aggregate(fct_matches, ["competition_id"], matches="count(*)")
+    competitions = join_on(dim_competitions, match_counts, ["competition_id"], "left")
+    located = competitions.selectExpr("area_id", "1 AS competitions", "matches").unionByName(
+        dim_teams.selectExpr("area_id", "1 AS teams"), allowMissingColumns=True
+    )
+    own = aggregate(located, ["area_id"], **{kind: f"sum({kind})" for kind in _COUNTED})
     regions = join_on(area_hierarchy(stg_areas), own, ["area_id"], "left")
     return aggregate(
         regions.selectExpr("ancestor_id AS area_id", "ancestor_name AS name", *_COUNTED),

@@ -9,6 +9,7 @@ from touchline.operators.joins import look_up
 from touchline.operators.sorted_groups import sort_groups
 from touchline.schemas import SCOPE
 
+_EVENT_ORDER = ("minute", "event_type", "person_id", "team_id", "detail", "additional_person_id")
 _TRACKED_STATE = ("status", "utc_date", "home_score_full", "away_score_full")
 
 
@@ -41,8 +42,8 @@ def match_detail(current_matches: DataFrame, dim_persons: DataFrame) -> DataFram
         "nvl2(array_max(referees.name), array_join(referees.name, ', '), NULL) AS referees",
         f"inline_outer({EVENTS})",
     )
-    order = ("minute", "event_type", "person_id", "team_id", "detail", "additional_person_id")
-    number = f"row_number() OVER (PARTITION BY match_id ORDER BY {', '.join(f'{column} NULLS LAST' for column in order)})"
+    order = ", ".join(f"{column} NULLS LAST" for column in _EVENT_ORDER)
+    number = f"row_number() OVER (PARTITION BY match_id ORDER BY {order})"
     named = derive(events, event_no=f"nvl2(event_type, {number}, 0L)")
     named = look_up(named, "person_id", dim_persons, "person_id", person_name="name")
     named = look_up(named, "additional_person_id", dim_persons, "person_id", additional_person_name="name")

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from touchline.functions.sketches import distinct_sketch
 from touchline.models.intermediate import EVENTS
 from touchline.models.results import FINISHED
-from touchline.operators.frames import aggregate, derive, roll_up
+from touchline.operators.frames import aggregate, roll_up
 from touchline.operators.joins import join_on, look_up
 from touchline.operators.versions import first_per_key
-from touchline.quality.profiles import SKETCH_PRECISION
 from touchline.schemas import SCOPE
 
 _SENT_OFF = "IN ('RED', 'YELLOW_RED')"
@@ -43,18 +43,18 @@ def scorer_leaderboard(fct_top_scorers: DataFrame, dim_persons: DataFrame, dim_t
 
 def player_season_stats(current_matches: DataFrame, dim_persons: DataFrame) -> DataFrame:
     """Each player's goals, assists, cards and substitutions in a season's finished matches."""
+    both_persons = "stack(2, person_id, true, additional_person_id, false) AS (person_id, is_main)"
     roles = (
         current_matches.where(FINISHED)
         .selectExpr("match_id", *SCOPE, f"inline({EVENTS})")
-        .selectExpr("* EXCEPT (person_id)", "stack(2, person_id, true, additional_person_id, false) AS (person_id, is_main)")
+        .selectExpr("* EXCEPT (person_id)", both_persons)
         .where("person_id IS NOT NULL")
     )
-    per_match = aggregate(
-        roles, ["match_id", *SCOPE, "person_id"], **{name: f"count_if({test})" for name, test in _PLAYER_COUNTS.items()}
-    )
-    totals = aggregate(
-        per_match, [*SCOPE, "person_id"], matches_with_events="count(*)", **{name: f"sum({name})" for name in _PLAYER_COUNTS}
-    )
+    # A match's events are already in one task, so this first grouping needs no shuffle.
+    counts = {name: f"count_if({test})" for name, test in _PLAYER_COUNTS.items()}
+    per_match = aggregate(roles, ["match_id", *SCOPE, "person_id"], **counts)
+    sums = {name: f"sum({name})" for name in _PLAYER_COUNTS}
+    totals = aggregate(per_match, [*SCOPE, "person_id"], matches_with_events="count(*)", **sums)
     return look_up(totals, "person_id", dim_persons, "person_id", person_name="name").selectExpr(
         *SCOPE, "person_id", "person_name", "matches_with_events", *_PLAYER_COUNTS
     )
@@ -66,7 +66,7 @@ def active_players(current_matches: DataFrame) -> DataFrame:
     Only seasons are sketched from events. The higher levels merge those sketches.
     """
     events = current_matches.selectExpr(*SCOPE, f"inline({EVENTS})").where("person_id IS NOT NULL")
-    seasons = aggregate(events, SCOPE, event_count="count(*)", sketch=f"hll_sketch_agg(person_id, {SKETCH_PRECISION})")
+    seasons = aggregate(events, SCOPE, event_count="count(*)", sketch=distinct_sketch("person_id"))
     return roll_up(
         seasons,
         {"competition": "competition_id", "season": "season_year"},

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from touchline.functions.literals import literal
-from touchline.models.results import team_totals
+from touchline.models.results import HAS_SCOPE, team_totals
 from touchline.operators.frames import aggregate
 from touchline.operators.joins import join_on, look_up, matching
 from touchline.operators.sorted_groups import number_rows, sort_groups
@@ -58,7 +58,7 @@ def standings_by_matchday(fct_matches: DataFrame) -> DataFrame:
     Teams rank by points, goal difference, goals and then id. One competition can hold a large share
     of all teams, so they are numbered without gathering a table in one task.
     """
-    league_matches = fct_matches.where("competition_id IS NOT NULL AND season_year IS NOT NULL AND matchday IS NOT NULL")
+    league_matches = fct_matches.where(f"{HAS_SCOPE} AND matchday IS NOT NULL")
     daily = checkpoint(team_totals(league_matches, [*SCOPE, "matchday"]))
     calendars = aggregate(daily, SCOPE, matchdays="collect_set(matchday)")
     teams = aggregate(
@@ -98,8 +98,9 @@ def position_at_kickoff(fct_matches: DataFrame, stg_standings: DataFrame) -> Dat
     sides = fct_matches.selectExpr(
         "match_id", "utc_date", *SCOPE, "stack(2, 'home', home_team_id, 'away', away_team_id) AS (side, team_id)"
     )
+    moments = sides.unionByName(entries, allowMissingColumns=True)
     # Entries have no match id, so at equal times they sort after the matches.
-    timeline = sort_groups(sides.unionByName(entries, allowMissingColumns=True), _TEAM_SEASON, ["utc_date", "match_id DESC"])
+    timeline = sort_groups(moments, _TEAM_SEASON, ["utc_date", "match_id DESC"])
     shown = {"table_matchday": "matchday", "position": "position", "points": "points"}
     return aggregate(
         timeline.running("max", known="entry").rows().where("match_id IS NOT NULL"),

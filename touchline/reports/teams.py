@@ -71,8 +71,8 @@ def team_streaks(fct_matches: DataFrame) -> DataFrame:
         "team_id",
         "breaks_W + breaks_D + breaks_L AS progress",
         f"stack({len(_RUNS)}, {entries}) AS (kind, breaks, continues)",
-    )
-    runs = aggregate(members.where("continues"), ["team_id", "kind", "breaks"], length="count(*)", ended="max(progress)")
+    ).where("continues")
+    runs = aggregate(members, ["team_id", "kind", "breaks"], length="count(*)", ended="max(progress)")
     return aggregate(
         runs,
         ["team_id"],

@@ -44,7 +44,8 @@ _BY_LOAD = (PartitionColumn("partition_load", "bigint", "_load_id"),)
 
 
 def _by_day(time_column: str) -> tuple[PartitionColumn, ...]:
-    return (PartitionColumn("partition_day", "string", time_column, "coalesce(CAST(to_date({}) AS string), 'unknown')"),)
+    day = "coalesce(CAST(to_date({}) AS string), 'unknown')"
+    return (PartitionColumn("partition_day", "string", time_column, day),)
 
 
 def _journal(namespace: str, declared: Schema) -> TableSpec:
@@ -81,9 +82,10 @@ class Layout:
         return specs | self._job_tables()
 
     def _by_scope(self) -> tuple[PartitionColumn, ...]:
+        bucket = f"pmod(hash(CAST({{}} AS bigint)), {self.buckets})"
         return (
             PartitionColumn("partition_season", "int", "season_year", "if({0} BETWEEN 1850 AND 2150, {0}, 0)"),
-            PartitionColumn("partition_bucket", "int", "competition_id", f"pmod(hash(CAST({{}} AS bigint)), {self.buckets})"),
+            PartitionColumn("partition_bucket", "int", "competition_id", bucket),
         )
 
     def _raw(self, name: str) -> TableSpec:

@@ -135,8 +135,9 @@ class Table:
 
     def _touched(self, rows: DataFrame, replaced: Sequence[DataFrame]) -> dict[Partition, int]:
         """The partitions that gain or lose rows, with how many each gains. The layout bounds their number."""
-        gains = [(rows, 1), *((matching(self.scan(), keys), 0) for keys in replaced)]
-        placed = union_all(part.selectExpr(f"{self._partition} AS partition", f"{gain} AS gain") for part, gain in gains)
+        place = f"{self._partition} AS partition"
+        leaving = (matching(self.scan(), keys).selectExpr(place, "0 AS gain") for keys in replaced)
+        placed = union_all([rows.selectExpr(place, "1 AS gain"), *leaving])
         return {tuple(row.partition): row.gain for row in aggregate(placed, ["partition"], gain="sum(gain)").collect()}
 
     @property
@@ -150,8 +151,8 @@ class Table:
     def _rewrite(self, rows: DataFrame, partitions: list[Partition] | None) -> None:
         """Make ``rows`` the content of ``partitions``, or of the whole table."""
         staged, written = f"_staged/{unique_name(self.name)}", Observation()
-        rows = rows.selectExpr(*_typed(self._stored)).observe(written, F.expr(f"collect_set({self._partition}) AS filled"))
-        rows.write.parquet(self._root.path(staged))
+        rows = rows.observe(written, F.expr(f"collect_set({self._partition}) AS filled"))
+        rows.selectExpr(*_typed(self._stored)).write.parquet(self._root.path(staged))
         whole_table = partitions is None or not self._levels
         emptied = [] if whole_table else sorted(set(partitions) - set(map(tuple, written.get["filled"])))
         self._state.set(f"pending/{self.name}", {"rows": staged, "whole_table": whole_table, "emptied": emptied})

@@ -42,7 +42,7 @@ def start_response_health(
     )
 
     def write_batch(run: Run, changed: DataFrame) -> None:
-        hours = run.scratch.save(changed.selectExpr(f"{to_utc_time('window.start')} AS window_start", "* EXCEPT (window)"))
+        hours = run.scratch.save(derive(changed, window_start=to_utc_time("window.start")).drop("window"))
         run.table("response_health").merge(hours, hours.selectExpr("window_start", "resource"))
 
     return start_stream(warehouse, "stream_response_health", hourly, write_batch, "update", every, _settings(responses))
@@ -61,7 +61,7 @@ def start_fetch_sessions(
         F.expr("max(fetched_at) AS session_end"),
         F.expr("count(*) AS responses"),
     )
-    flagged = sessions.selectExpr("* EXCEPT (session_window)", f"session_end > session_start + {RUN_TARGET} AS over_target")
+    flagged = derive(sessions, over_target=f"session_end > session_start + {RUN_TARGET}")
 
     def write_batch(run: Run, all_sessions: DataFrame) -> None:
         run.table("fetch_sessions").replace(all_sessions)
@@ -73,7 +73,7 @@ def start_fetch_sessions(
 
 def late_rows(query: StreamingQuery) -> int:
     """How many rows of a query's recent batches came too late to be counted."""
-    return sum(operator.numRowsDroppedByWatermark for batch in query.recentProgress for operator in batch.stateOperators)
+    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
 
 
 def _once_each(responses: DataFrame, lateness: str, *columns: str) -> DataFrame:
