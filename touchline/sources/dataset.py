@@ -7,12 +7,7 @@ from touchline.files import Folder
 
 _SCHEMAS = {"api_responses": schemas.RESPONSES, "plan_codes": schemas.PLAN_CODES, **schemas.RAW}
 
-# The tables that are mostly JSON, each with columns that all steps after parsing group on.
-_SPREAD_BY = {
-    "api_responses": ("response_id",),
-    "raw_matches": ("id",),
-    "raw_standings": ("competition_id", "season_year", "matchday"),
-}
+_MOSTLY_JSON = ("api_responses", "raw_matches", "raw_standings")
 
 # A table of this many bytes takes seconds to parse, yet Spark reads it in only a few tasks.
 _SPREAD_SIZES = range(2**19, 2**24)
@@ -32,12 +27,11 @@ class Dataset:
     def for_parsing(self, name: str) -> DataFrame:
         """A table whose JSON is about to be parsed.
 
-        A small one is first shared among the cores, which only moves its model's shuffle ahead. A
-        large one is parsed where it is read, so that less is shuffled.
+        A small one is first dealt out evenly among the cores. A large one is parsed where it is read.
         """
         rows = self.table(name)
-        if name in _SPREAD_BY and self._folder.size(f"{name}.parquet") in _SPREAD_SIZES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, *_SPREAD_BY[name])
+        if name in _MOSTLY_JSON and self._folder.size(f"{name}.parquet") in _SPREAD_SIZES:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism)
         return rows
 
     def responses(self) -> DataFrame:
@@ -50,5 +44,5 @@ class Dataset:
 
     def size(self) -> int:
         """The bytes of the large tables that are present."""
-        files = [f"{name}.parquet" for name in _SPREAD_BY]
+        files = [f"{name}.parquet" for name in _MOSTLY_JSON]
         return sum(self._folder.size(file) for file in files if self._folder.exists(file))
