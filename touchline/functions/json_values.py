@@ -8,6 +8,7 @@ keeps the kind of each value: ``from_json`` would read an object as text and a l
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
+_DIGITS = r"^(-?\d+)\z"
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 
 
@@ -56,8 +57,8 @@ def _matching(variant: str, pattern: str, sql_type: str) -> str:
 
 def _as_integer(variant: str) -> str:
     # Going through the value's text is several times faster than Spark's cast of a variant.
-    digits = f"""regexp_extract(to_json({variant}), '^"(-?[0-9]+)"$')"""
-    return f"try_cast(if(schema_of_variant({variant}) = 'BIGINT', to_json({variant}), {digits}) AS bigint)"
+    return f"""CASE schema_of_variant({variant}) WHEN 'BIGINT' THEN CAST(to_json({variant}) AS bigint)
+        WHEN 'STRING' THEN {_matching(variant, _DIGITS, "bigint")} END"""
 
 
 def _as_text(variant: str) -> str:
