@@ -13,6 +13,7 @@ def test_exit_codes_tell_clean_from_incomplete_from_fatal(spark, tmp_path):
     target = ["--warehouse", str(tmp_path / unique_name("store"))]
 
     assert main(["setup", *target, "--buckets", "1"], spark) == 0
+    assert main(["setup", *target], spark) == 0
     assert main(["daily", *target, "--landing", landing, "--plan", str(plan)], spark) == 0
     assert main(["load", *target, "--landing", landing, "--resource", "matches", "--competition", "XX"], spark) == 1
     assert main(["load", *target, "--landing", str(tmp_path / "absent")], spark) == 2

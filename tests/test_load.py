@@ -2,6 +2,7 @@
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 
@@ -138,6 +139,13 @@ def test_options_that_make_no_sense_are_refused():
         LoadOptions(season=2023, carry_over=True)
 
 
+def test_fetch_times_are_read_as_utc_with_or_without_a_zone(spark, tmp_path):
+    spellings = ["2025-03-09T02:30:00", "2025-03-09T02:30:00Z", "2025-03-09T04:30:00+02:00"]
+    lines = [json.dumps({"response_id": 1, "resource": "areas", "fetched_at": each}) for each in spellings]
+    (tmp_path / "lines.jsonl").write_text("\n".join(lines))
+    assert values(read_landed(spark, str(tmp_path)), "fetched_at") == [datetime(2025, 3, 9, 2, 30)] * 3
+
+
 def test_landing_keeps_responses_exactly_and_survives_a_broken_line(spark, tmp_path):
     responses = frame(
         spark,

@@ -64,7 +64,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _setup(spark: SparkSession, options: argparse.Namespace) -> int:
     """Create the namespaces and raw tables, and optionally import exported raw tables."""
-    warehouse = Warehouse(spark, options.warehouse, options.name, Layout(options.buckets, options.raw_by_day))
+    chosen = {name: value for name in ("buckets", "raw_by_day") if (value := getattr(options, name))}
+    warehouse = Warehouse(spark, options.warehouse, options.name, Layout(**chosen) if chosen else None)
     with start_run(warehouse, "setup") as run:
         create_raw_store(run)
         if options.import_from:
@@ -184,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
 
     setup = add("setup", _setup, *target)
     setup.add_argument("--import-from", help="folder of exported raw tables")
-    setup.add_argument("--buckets", type=int, default=Layout().buckets, help="competition buckets per season")
+    setup.add_argument("--buckets", type=int, help=f"competition buckets per season (default: {Layout.buckets})")
     setup.add_argument("--raw-by-day", action="store_true", help="partition the raw tables by day")
 
     add("load", _in_run(_load), *target, *inputs, "resource", "competition", "season", "track-changes")

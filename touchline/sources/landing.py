@@ -1,16 +1,18 @@
 """The landing folder: JSON Lines files with one response per line.
 
 A line holds the request (``resource``, ``competition_code``, ``season_year``), a ``response_id``,
-``fetched_at`` in UTC, and the ``body`` as a string, so that a cut-off body leaves its line intact.
+``fetched_at`` in ISO form (UTC unless it names a zone), and the ``body`` as a string, so that a
+cut-off body leaves its line intact.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import schemas
+from touchline.functions.times import to_utc_time
 from touchline.scratch import unique_name
 
-_LINE = f"{schemas.ddl(schemas.RESPONSES)}, _line string"
-_READ_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_line", "recursiveFileLookup": "true"}
+_LINE = schemas.ddl(schemas.RESPONSES | {"fetched_at": "timestamp", "_line": "string"})
+_READ_OPTIONS = {"columnNameOfCorruptRecord": "_line", "recursiveFileLookup": "true", "timeZone": "UTC"}
 
 
 def land(responses: DataFrame, folder: str) -> None:
@@ -38,6 +40,6 @@ def _responses(lines: DataFrame) -> DataFrame:
         "if(_line IS NULL, resource, NULL) AS resource",
         "competition_code",
         "season_year",
-        "fetched_at",
+        f"{to_utc_time('fetched_at')} AS fetched_at",
         "coalesce(_line, body) AS body",
     )

@@ -46,18 +46,17 @@ class Table:
 
     def attach(self) -> None:
         """Create the table if the catalog lacks it, and register the files that are already there."""
-        is_new = not self._root.exists(self._folder)
+        has_files = not self._root.is_empty(self._folder)
+        self._root.make_folder(self._folder)
         levels = ddl({level.name: level.type for level in self.spec.partition_by})
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.identifier} ({ddl(self._stored)}) USING parquet "
             f"{f'PARTITIONED BY ({levels})' if levels else ''} LOCATION {literal(self.location)}"
         )
-        if is_new:
-            self._root.make_folder(self._folder)
-        elif levels:
-            self._spark.catalog.recoverPartitions(self.identifier)
-        else:
+        if has_files:
             self._spark.catalog.refreshTable(self.identifier)
+        if has_files and levels:
+            self._spark.catalog.recoverPartitions(self.identifier)
 
     def scan(self) -> DataFrame:
         """All columns, those for bookkeeping and partitioning included."""
