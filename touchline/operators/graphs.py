@@ -12,34 +12,34 @@ from touchline.operators.joins import join_on
 from touchline.scratch import Scratch, checkpoint
 
 # A task holds this many Arrow batches of links at a time, two million links by default.
-_BATCHES_PER_CONTRACTION = 200
+_BATCHES_AT_A_TIME = 200
 
 
 def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with its least reachable node.
 
     Each value of the ``within`` columns, which must not be null, is a graph of its own. Loops are
-    ignored. Tasks first contract their own edges into stars. Stars of different tasks are then
+    ignored. Tasks first collapse their own edges into stars. Stars of different tasks are then
     merged by the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), written as aggregations and joins so that no task needs all
     neighbours of a node.
     """
     links = edges.where("a != b").selectExpr(*within, "greatest(a, b) AS node", "least(a, b) AS parent")
     with Scratch(edges.sparkSession) as scratch:
-        stars = scratch.save(_contract(links.distinct(), within))
+        stars = scratch.save(_collapse(links.distinct(), within))
         while not _is_star_forest(stars, within):
             links = _small_star(scratch.save(_large_star(stars, within)), within)
-            stars = scratch.save(_contract(links.distinct(), within))
+            stars = scratch.save(_collapse(links.distinct(), within))
         members = stars.selectExpr(*within, "explode(array(node, parent)) AS node", "parent AS component")
         return checkpoint(members.distinct())
 
 
-def _contract(links: DataFrame, within: Sequence[str]) -> DataFrame:
+def _collapse(links: DataFrame, within: Sequence[str]) -> DataFrame:
     """Point each node at the least node that its task's links reach. Close ids share a task."""
     graph = list(within)
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        while frames := list(islice(batches, _BATCHES_PER_CONTRACTION)):
+    def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while frames := list(islice(batches, _BATCHES_AT_A_TIME)):
             ends = pd.concat(frames).melt(id_vars=graph, value_vars=["node", "parent"], value_name="id")
             grouped = ends.groupby([*graph, "id"])
             nodes = grouped.size().index.to_frame(index=False)
@@ -52,7 +52,7 @@ def _contract(links: DataFrame, within: Sequence[str]) -> DataFrame:
             stars = nodes.rename(columns={"id": "node"}).assign(parent=nodes["id"].to_numpy()[root])
             yield stars[stars["node"] != stars["parent"]]
 
-    return links.repartitionByRange(*graph, "parent", "node").mapInPandas(contract, links.schema)
+    return links.repartitionByRange(*graph, "parent", "node").mapInPandas(collapse, links.schema)
 
 
 def _is_star_forest(links: DataFrame, within: Sequence[str]) -> bool:

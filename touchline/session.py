@@ -13,6 +13,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A build runs more distinct plans than the default cache of 100 compiled classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

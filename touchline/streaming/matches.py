@@ -55,7 +55,7 @@ def _follow(
 
     def write_batch(run: Run, batch: DataFrame) -> None:
         state = run.table(f"{name}_versions")
-        offered = run.scratch.save(current_matches(batch, with_lists))
+        offered = current_matches(batch, with_lists)
         compared = look_up(offered, "match_id", state.scan(), "match_id", taken_at="_ingested_at")
         newer = run.scratch.save(compared.where("taken_at IS NULL OR _ingested_at > taken_at"))
         apply(run, newer, state.scan())
