@@ -17,6 +17,7 @@ def test_exit_codes_tell_clean_from_incomplete_from_fatal(spark, tmp_path):
     assert main(["daily", *target, "--landing", landing, "--plan", str(plan)], spark) == 0
     assert main(["load", *target, "--landing", landing, "--resource", "matches", "--competition", "XX"], spark) == 1
     assert main(["load", *target, "--landing", str(tmp_path / "absent")], spark) == 2
+    assert main(["monitor", *target, "--landing", landing], spark) == 0
 
     statement = "SELECT match_id, season_key FROM stg_matches JOIN dim_seasons USING (competition_id, season_year)"
     assert main(["sql", *target, statement, "--output", str(tmp_path / "answer")], spark.newSession()) == 0

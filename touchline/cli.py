@@ -28,6 +28,7 @@ from touchline.sources.dataset import Dataset
 from touchline.sources.landing import read_landed, stream_landed
 from touchline.storage.layout import Layout
 from touchline.storage.warehouse import Warehouse
+from touchline.streaming import monitoring
 from touchline.streaming.loading import start_loading
 
 _logger = logging.getLogger("touchline")
@@ -127,6 +128,18 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     return Status.CLEAN
 
 
+def _monitor(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Update the hourly response figures and the fetch sessions from newly landed files."""
+    warehouse, status = Warehouse(spark, options.warehouse, options.name), Status.CLEAN
+    for start in (monitoring.start_response_health, monitoring.start_fetch_sessions):
+        query = start(warehouse, stream_landed(spark, options.landing), options.lateness)
+        query.awaitTermination()
+        if late := monitoring.late_rows(query):
+            _logger.warning("%d responses landed over %s late and were not counted", late, options.lateness)
+            status = Status.INCOMPLETE
+    return status
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a named query on a folder of exported tables."""
     _deliver(all_queries()[options.query](spark, options.data), options.output)
@@ -207,6 +220,9 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, *target, *inputs, "track-changes", "no-quarantine")
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '10 minutes'")
 
+    monitor = add("monitor", _monitor, *target, "landing")
+    monitor.add_argument("--lateness", default=monitoring.LATENESS, help="how late a response may land")
+
     query = add("query", _query)
     query.add_argument("query", choices=list(all_queries()), metavar="query", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="folder of exported tables")

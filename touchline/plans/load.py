@@ -107,7 +107,9 @@ def load_raw(run: Run, responses: DataFrame, plan_codes: DataFrame, options: Loa
     if options.carry_over:
         parsed = parsed.unionByName(run.warehouse.read("deferred_responses"))
     parsed = run.scratch.save(parsed, partition_by="resource")
-    competitions = run.scratch.save(planned_competitions(parsed, plan_codes))
+    competitions = planned_competitions(parsed, plan_codes)
+    if options.follows_plan:
+        competitions = run.scratch.save(competitions)
 
     load = _Load(run, options, parsed, competitions, LoadResult(run.warehouse.next_load_id()))
     steps = [load.report_rejects, *(partial(load.append, resource) for resource in options.chosen)]

@@ -44,7 +44,7 @@ def shootout_results(raw_matches: DataFrame) -> DataFrame:
 
 def player_transfers(stg_persons: DataFrame) -> DataFrame:
     """Each change of a person's team between two loads. ``dim_persons`` keeps only the last state."""
-    loads = stg_persons.selectExpr("person_id", "_ingested_at", "current_team_id AS team_id").distinct()
+    loads = aggregate(stg_persons, ["person_id", "_ingested_at"], team_id="max(current_team_id)")
     careers = sort_groups(loads.where("team_id IS NOT NULL"), ["person_id"], ["_ingested_at"])
     steps = careers.nearby(1, before="lag(struct(team_id, _ingested_at)) OVER ({group})").rows()
     return steps.where("before.team_id != team_id").selectExpr(
