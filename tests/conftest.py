@@ -12,7 +12,9 @@ from touchline.storage.layout import Layout
 from touchline.storage.warehouse import Warehouse
 
 # Tests run thousands of tiny plans once each, so the optimising compiler only takes cores from them.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+QUICK_START_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
 
 
 @pytest.fixture(scope="session")

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from tests.builders import frame, values
 from touchline.operators.joins import look_up
 from touchline.operators.versions import newest
 from touchline.queries import landing, quality, reports
 from touchline.queries.trial import models_of
+from touchline.scratch import Scratch
 
 
 def plan_of(rows) -> str:
@@ -52,6 +54,14 @@ def test_dashboards_force_no_broadcast_and_gather_nothing_in_one_task(spark, sam
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan_of(query(spark, sample_dir)))
 
 
+def test_a_saved_table_keeps_odd_values_and_reads_one_folder_for_one_value(spark):
+    names = ["", "../up", "Teams", "teams", "x" * 500]
+    with Scratch(spark) as scratch:
+        saved = scratch.save(frame(spark, "resource string", [(name,) for name in [None, *names]]), split_by="resource")
+        assert values(saved, "resource") == [None, *names]
+        assert re.search(r"PartitionFilters.*scratch_folder#\d+ = \d+", plan_of(saved.where("resource = 'teams'")))
+
+
 def test_a_hot_key_is_split_even_against_a_freshly_deduplicated_dimension(spark, configure):
     configure(
         {

@@ -53,6 +53,12 @@ def test_a_merge_moves_rows_empties_partitions_and_leaves_the_others_alone(spark
     assert untouched and untouched < data_files(table)
 
 
+def test_a_merge_of_only_new_keys_rewrites_nothing(spark, table):
+    before = data_files(table)
+    assert table.merge(totals(spark, (2023, 5, 50)), teams(spark, 5)) == 1
+    assert before < data_files(table) and values(table.read(), "team_id") == [1, 2, 3, 4, 5]
+
+
 def test_compaction_merges_small_files_and_changes_no_row(spark, table):
     table.append(totals(spark, (2023, 2, 20), (2024, 5, 50)))
     rows, files = values(table.read(), *SHOWN), data_files(table)

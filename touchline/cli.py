@@ -21,7 +21,7 @@ from touchline.plans.daily import load_and_build, refresh_and_build
 from touchline.plans.load import LoadOptions, load_raw
 from touchline.plans.refresh import REFRESHABLE, delete_scope
 from touchline.plans.run import Run, Status, start_run
-from touchline.plans.setup import compact_raw, create_raw_store, import_raw
+from touchline.plans.setup import compact_tables, create_raw_store, import_raw
 from touchline.queries.index import all_queries
 from touchline.session import get_session
 from touchline.sources.dataset import Dataset
@@ -111,8 +111,8 @@ def _check(run: Run, options: argparse.Namespace) -> None:
 
 
 def _compact(run: Run, options: argparse.Namespace) -> None:
-    """Merge the small files that daily loads leave in the raw tables."""
-    compact_raw(run)
+    """Merge the small files that daily runs leave in the raw tables and the facts."""
+    compact_tables(run)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:

@@ -18,5 +18,6 @@ def text_array(values: Iterable[str]) -> str:
 
 
 def fingerprint(values: Iterable[str]) -> str:
-    """A 32-byte digest that is equal for equal values, so that wide rows need not be shuffled."""
-    return f"unhex(sha2(to_json({text_array(values)}), 256))"
+    """A 128-bit hash that stands in for a wide row in a shuffle. It also covers which values are null."""
+    parts = ", ".join(f"{value} IS NULL, {value}" for value in values)
+    return f"struct(xxhash64(1, {parts}) AS high, xxhash64(2, {parts}) AS low)"

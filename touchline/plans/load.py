@@ -106,7 +106,7 @@ def load_raw(run: Run, responses: DataFrame, plan_codes: DataFrame, options: Loa
     parsed = parse_responses(options.select(responses))
     if options.carry_over:
         parsed = parsed.unionByName(run.warehouse.read("deferred_responses"))
-    parsed = run.scratch.save(parsed, partition_by="resource")
+    parsed = run.scratch.save(parsed, split_by="resource")
     competitions = planned_competitions(parsed, plan_codes)
     if options.follows_plan:
         competitions = run.scratch.save(competitions)

@@ -55,7 +55,7 @@ def refresh_raw(
     planned = planned_competitions(parse_responses(of_resource(responses, "competitions")), matching(plan_codes, asked))
     known = run.scratch.save(planned.where("competition_id IS NOT NULL"))
     landed = requested(of_resource(responses, *names), known, season)
-    parsed = run.scratch.save(parse_responses(landed), partition_by="resource")
+    parsed = run.scratch.save(parse_responses(landed), split_by="resource")
     report_unknown_codes(run, asked, known)
     keep_rejects(run, parsed)
 

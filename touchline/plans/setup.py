@@ -1,4 +1,4 @@
-"""Creating the raw store, moving exported raw tables into it, and keeping its files tidy."""
+"""Creating the raw store, moving exported raw tables into it, and keeping files tidy."""
 
 from collections.abc import Iterable
 
@@ -8,7 +8,7 @@ from touchline.models.lineage import RawSource
 from touchline.models.staging import with_scope
 from touchline.operators.frames import derive, summary_table
 from touchline.plans.run import Run
-from touchline.schemas import RAW
+from touchline.schemas import FACTS, RAW
 
 
 def create_raw_store(run: Run) -> None:
@@ -46,8 +46,8 @@ def import_raw(run: Run, source: RawSource, tables: Iterable[str] = RAW) -> dict
     return imported
 
 
-def compact_raw(run: Run) -> dict[str, int]:
-    """Merge the small files that daily loads leave. No row changes. Returns the partitions rewritten."""
-    rewritten = run.for_each(RAW, lambda name: run.table(name).compact())
-    run.log("raw_compacted", partitions=rewritten)
+def compact_tables(run: Run) -> dict[str, int]:
+    """Merge the small files that daily appends leave. No row changes. Returns the partitions rewritten."""
+    rewritten = run.for_each([*RAW, *FACTS], lambda name: run.table(name).compact())
+    run.log("tables_compacted", partitions=rewritten)
     return rewritten

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.files import Folder
 
+_SPLIT_FOLDERS = 64
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
@@ -50,11 +52,21 @@ class Scratch:
         self._shared = Folder(spark, shared_folder(spark))
         self._name = unique_name("scratch")
 
-    def save(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Write ``rows`` and return a frame that reads them back."""
+    def save(self, rows: DataFrame, split_by: str | None = None) -> DataFrame:
+        """Write ``rows`` and return a frame that reads them back.
+
+        A later filter for one value of ``split_by`` reads only that value's folder. Folders go by a
+        hash, so that odd values can neither multiply them nor make an invalid name.
+        """
         path = self._shared.path(f"{self._name}/{unique_name('table')}")
-        rows.write.parquet(path, partitionBy=partition_by)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        if split_by is None:
+            rows.write.parquet(path)
+            return self._spark.read.schema(rows.schema).parquet(path)
+        folder = f"pmod(hash({split_by}), {_SPLIT_FOLDERS})"
+        split = rows.selectExpr("*", f"{folder} AS scratch_folder")
+        split.write.parquet(path, partitionBy="scratch_folder")
+        saved = self._spark.read.schema(split.schema).parquet(path)
+        return saved.where(f"scratch_folder = {folder}").drop("scratch_folder")
 
     def __enter__(self) -> "Scratch":
         return self

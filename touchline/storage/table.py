@@ -9,7 +9,7 @@ import random
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.files import Folder
@@ -96,15 +96,14 @@ class Table:
         """Delete the stored rows that match a row of any ``replaced`` frame, add ``rows``, and count them.
 
         For an upsert, pass the keys of ``rows``. The frames are read twice, so they should be saved
-        tables. Partitions that neither lose nor gain a row keep their files.
+        tables. Only partitions that lose or gain rows are rewritten, and none if no row is lost.
         """
-        if self._root.is_empty(self._folder):
+        touched = {} if self._root.is_empty(self._folder) else self._touched(rows, replaced)
+        if not any(change.lost for change in touched.values()):
             return self.append(rows)
-        touched = self._touched(rows, replaced)
-        if touched:
-            kept = reduce(excluding, replaced, self._scan_partitions(list(touched)))
-            self._rewrite(union_all(part.selectExpr(*self._stored) for part in (kept, rows)), list(touched))
-        return sum(touched.values())
+        kept = reduce(excluding, replaced, self._scan_partitions(list(touched)))
+        self._rewrite(union_all(part.selectExpr(*self._stored) for part in (kept, rows)), list(touched))
+        return sum(change.gained for change in touched.values())
 
     def delete(self, keys: DataFrame) -> None:
         """Delete the stored rows that match a row of ``keys``."""
@@ -132,12 +131,13 @@ class Table:
         self._state.clear(f"pending/{self.name}")
         return True
 
-    def _touched(self, rows: DataFrame, replaced: Sequence[DataFrame]) -> dict[Partition, int]:
-        """The partitions that gain or lose rows, with how many each gains. The layout bounds their number."""
+    def _touched(self, rows: DataFrame, replaced: Sequence[DataFrame]) -> dict[Partition, Row]:
+        """The rows ``gained`` and ``lost`` by each partition that changes. The layout bounds their number."""
         place = f"{self._partition} AS partition"
-        leaving = (matching(self.scan(), keys).selectExpr(place, "0 AS gain") for keys in replaced)
-        placed = union_all([rows.selectExpr(place, "1 AS gain"), *leaving])
-        return {tuple(row.partition): row.gain for row in aggregate(placed, ["partition"], gain="sum(gain)").collect()}
+        leaving = (matching(self.scan(), keys).selectExpr(place, "false AS is_new") for keys in replaced)
+        placed = union_all([rows.selectExpr(place, "true AS is_new"), *leaving])
+        changes = aggregate(placed, ["partition"], gained="count_if(is_new)", lost="count_if(NOT is_new)")
+        return {tuple(change.partition): change for change in changes.collect()}
 
     @property
     def _partition(self) -> str:

@@ -1,5 +1,6 @@
 """Running a stream into a warehouse, one run per micro-batch."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -9,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.plans.run import Run, start_run
 from touchline.storage.warehouse import Warehouse
 
+_CHANGING_SETTINGS = threading.Lock()
+
 
 def start_stream(
     warehouse: Warehouse,
@@ -44,11 +47,12 @@ def start_stream(
 @contextmanager
 def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they can be put back at once."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    with _CHANGING_SETTINGS:
+        before = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
