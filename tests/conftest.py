@@ -72,7 +72,11 @@ def hostile_dir(tmp_path_factory):
 
 @pytest.fixture
 def new_warehouse(spark, tmp_path):
-    return lambda layout=Layout(buckets=2): Warehouse(spark, str(tmp_path / unique_name("store")), layout=layout)
+    def create(raw_by_day=False):
+        root = tmp_path / "the team's data" / unique_name("store")
+        return Warehouse(spark, str(root), layout=Layout(buckets=2, raw_by_day=raw_by_day))
+
+    return create
 
 
 @pytest.fixture

@@ -14,7 +14,6 @@ from touchline.plans.refresh import delete_scope, refresh_raw
 from touchline.plans.run import start_run
 from touchline.plans.setup import import_raw
 from touchline.schemas import FACTS, SCOPED_RAW
-from touchline.storage.layout import Layout
 from touchline.storage.table import Table
 
 SCOPES = [{"competition_id": LEAGUE, "season_year": 2023}, {"competition_id": CUP, "season_year": 2023}]
@@ -89,7 +88,7 @@ def test_a_refresh_replaces_answered_scopes_keeps_the_rest_and_can_be_repeated(w
 
 
 def test_a_refresh_that_stopped_is_finished_by_any_later_build(new_warehouse, monkeypatch):
-    warehouse = new_warehouse(Layout(buckets=2, raw_by_day=True))
+    warehouse = new_warehouse(raw_by_day=True)
     fill(warehouse)
     stop_at(monkeypatch, Table, "finish_pending", lambda table: table.name == "raw_matches")
     with pytest.raises(Stopped):

@@ -113,7 +113,7 @@ def test_a_warehouse_refuses_another_layout_or_a_name_in_use(spark, warehouse, t
 
 
 def test_setup_by_day_is_clustered_prunable_and_repeatable(spark, new_warehouse):
-    warehouse = new_warehouse(Layout(raw_by_day=True))
+    warehouse = new_warehouse(raw_by_day=True)
     rows = [
         raw_match(3),
         raw_match(1),
@@ -155,6 +155,18 @@ def test_an_import_that_stopped_is_made_again_without_duplicates(spark, warehous
     assert values(warehouse.read("raw_matches", competition_id=CUP, season_year=2023), "id") == [2]
 
 
+def test_a_half_written_state_file_reads_as_unset(warehouse):
+    warehouse.state.set("watermark", {"taken_until": 5})
+    local(warehouse.root.path("_state/watermark")).write_text('{"taken_u')
+    assert warehouse.state.get("watermark") is None
+
+
+def test_log_lines_are_on_disk_before_the_run_ends(warehouse):
+    with start_run(warehouse, "load") as run:
+        run.log("rows_appended", rows=3)
+        assert logged_events(warehouse)[-1]["rows"] == 3
+
+
 def test_a_second_run_gives_up_when_the_first_takes_too_long(warehouse):
     with start_run(warehouse, "first"), pytest.raises(WarehouseBusy), start_run(warehouse, "second", wait_seconds=0):
         pass

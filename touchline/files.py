@@ -11,6 +11,9 @@ class Folder:
         path = self._new_path(location)
         self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.location: str = self._system.makeQualified(path).toString().rstrip("/")
+        if self.location.startswith("file:"):
+            # Hadoop's checksum layer ignores flushes, and cannot read a file that a stop left half written.
+            self._system = self._system.getRawFileSystem()
 
     def path(self, name: str) -> str:
         """The full location of ``name``."""

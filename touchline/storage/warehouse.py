@@ -4,6 +4,7 @@ import re
 import threading
 import time
 from dataclasses import asdict
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -107,7 +108,7 @@ class Warehouse:
         database, location = f"{self.name}_{namespace}", self.root.path(namespace)
         if namespace not in self._namespaces:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {database} LOCATION {literal(location)}")
-            found = Folder(self.spark, self.spark.catalog.getDatabase(database).locationUri).location
+            found = Folder(self.spark, unquote(self.spark.catalog.getDatabase(database).locationUri)).location
             if found != location:
                 raise ValueError(f"Namespace {database} belongs to {found}; give this warehouse another name.")
             self._namespaces.add(namespace)

@@ -22,7 +22,10 @@ from touchline.streaming.sink import start_stream
 
 
 def start_match_events(warehouse: Warehouse, versions: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``fct_match_events`` current. A newer version replaces all events of its match."""
+    """Keep ``fct_match_events`` current. A newer version replaces all events of its match.
+
+    This stands in for the batch build of that fact, so run only one of the two on a warehouse.
+    """
 
     def replace_events(run: Run, newer: DataFrame, taken: DataFrame) -> None:
         run.table("fct_match_events").merge(fct_match_events(newer), newer.selectExpr("match_id"))
