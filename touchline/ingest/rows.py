@@ -75,10 +75,10 @@ def _read(field: str, kind: str) -> str:
         THEN to_json({value}) ELSE _texts.`{field}` END"""
 
 
-def unseen_rows(listed: DataFrame, resource: Resource, stored: DataFrame) -> DataFrame:
+def unseen_rows(listed: DataFrame, resource: Resource, stored_ids: DataFrame) -> DataFrame:
     """The first record of each id that is not stored."""
     first = first_per_key(listed, resource.key, resource.order)
-    return shape(first.join(stored.selectExpr("id").distinct(), "id", "anti"), resource)
+    return shape(first.join(stored_ids, "id", "anti"), resource)
 
 
 def latest_rows(listed: DataFrame, resource: Resource) -> DataFrame:

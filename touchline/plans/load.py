@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.literals import literal, literals
 from touchline.ingest.resources import PER_SEASON, RESOURCES, Resource
-from touchline.ingest.responses import of_resource, parse_responses
+from touchline.ingest.responses import of_resource, parse_responses, records
 from touchline.ingest.rows import changed_rows, keyed_records, latest_rows, requested, unseen_rows
 from touchline.ingest.scopes import competition_ids, planned_competitions
 from touchline.ingest.squads import squad_listings
@@ -141,19 +141,19 @@ class _Load:
         table = self.run.table(resource.table)
         listed = keyed_records(self.parsed, resource, self.competitions, self.options.season)
         if resource.name == "persons":
-            listed = self._of_squad_members(listed, table.read())
+            listed = self._of_squad_members(listed)
         if resource.tracks_changes or resource.name in self.options.track_changes:
             latest = self.run.scratch.save(latest_rows(listed, resource))
             rows = changed_rows(latest, resource, table.scan_near(latest.selectExpr(*resource.key)))
         else:
-            rows = unseen_rows(listed, resource, table.read())
+            rows = unseen_rows(listed, resource, self._stored_among(table.name, listed))
         self.result.appended[table.name] = table.append(as_stored(table.name, rows, self.result.load_id))
         self.run.log("rows_appended", table=table.name, rows=self.result.appended[table.name])
 
     def defer(self) -> None:
         """Keep what a later load may need: id lists, unclaimed details, and tables that lack an id."""
         naming = competition_ids(self.parsed).selectExpr("_response_id AS response_id").distinct()
-        stored_persons = self.run.warehouse.read("raw_persons").selectExpr("id").distinct()
+        stored_persons = self._stored_among("raw_persons", records(self.parsed, "persons"))
         unresolved = self.competitions.where("competition_id IS NULL").selectExpr("competition_code")
         readable = self.parsed.where("status = 'readable'")
         waiting = [
@@ -163,11 +163,21 @@ class _Load:
         ]
         self.run.table("deferred_responses").replace(first_per_key(union_all(waiting), ["response_id"], ["fetched_at"]))
 
-    def _of_squad_members(self, details: DataFrame, stored: DataFrame) -> DataFrame:
+    def _stored_among(self, table_name: str, incoming: DataFrame) -> DataFrame:
+        """Those of the incoming ids that a raw table has.
+
+        Saving them tells Spark their size. A small load then filters the table's ids as it scans
+        them, and does not shuffle them all.
+        """
+        ids = self.run.scratch.save(incoming.selectExpr("id").distinct())
+        return matching(self.run.warehouse.read(table_name).selectExpr("id"), ids).distinct()
+
+    def _of_squad_members(self, details: DataFrame) -> DataFrame:
         members = squad_listings(requested(self.parsed, self.competitions, self.options.season)).selectExpr("person_id")
         if self.options.carry_over:
             members = members.unionByName(self.run.warehouse.read("missing_persons"))
         wanted = self.run.scratch.save(members.selectExpr("person_id AS id").distinct())
-        known = union_all(rows.selectExpr("id") for rows in (stored, details)).distinct()
-        self.result.missing_details = report_missing_details(self.run, excluding(wanted, known).toDF("person_id"))
+        known = union_all(rows.selectExpr("id") for rows in (self.run.warehouse.read("raw_persons"), details))
+        missing = excluding(wanted, matching(known, wanted).distinct())
+        self.result.missing_details = report_missing_details(self.run, missing.toDF("person_id"))
         return matching(details, wanted)

@@ -14,7 +14,8 @@ from touchline.models.intermediate import current_matches
 from touchline.models.marts import fct_match_events, fct_matches
 from touchline.models.results import team_totals
 from touchline.operators.frames import union_all
-from touchline.operators.joins import excluding, look_up, matching
+from touchline.operators.joins import excluding, matching
+from touchline.operators.versions import new_or_changed
 from touchline.plans.run import Run
 from touchline.schemas import SCOPE
 from touchline.storage.warehouse import Warehouse
@@ -58,9 +59,10 @@ def _follow(
 
     def write_batch(run: Run, batch: DataFrame) -> None:
         state = run.table(f"{name}_versions")
-        offered = current_matches(batch, with_lists)
-        compared = look_up(offered, "match_id", state.scan(), "match_id", taken_at="_ingested_at")
-        newer = run.scratch.save(compared.where("taken_at IS NULL OR _ingested_at > taken_at"))
+        offered = run.scratch.save(current_matches(batch, with_lists))
+        newer = offered
+        if not state.is_empty():
+            newer = run.scratch.save(new_or_changed(offered, state.scan(), ["match_id"], is_same="false"))
         apply(run, newer, state.scan())
         state.merge(newer, newer.selectExpr("match_id"))
 
