@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.log.level": "OFF",

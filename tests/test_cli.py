@@ -12,6 +12,7 @@ def test_exit_codes_tell_clean_from_incomplete_from_fatal(spark, tmp_path):
     land(frame(spark, "api_responses", [competition_list(), response("matches", [match(1), match(2)])]), landing)
     target = ["--warehouse", str(tmp_path / unique_name("store"))]
 
+    assert main(["sql", *target, "SELECT * FROM stg_matches"], spark) == 2
     assert main(["setup", *target, "--buckets", "1"], spark) == 0
     assert main(["setup", *target], spark) == 0
     assert main(["daily", *target, "--landing", landing, "--plan", str(plan)], spark) == 0
@@ -26,6 +27,14 @@ def test_exit_codes_tell_clean_from_incomplete_from_fatal(spark, tmp_path):
     ) == [(1, "PL-2023"), (2, "PL-2023")]
 
 
+def test_a_stream_reports_that_it_skipped_something(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    land(frame(spark, "api_responses", [response("areas", "<html>busy</html>")]), landing)
+    command = ["stream", "--warehouse", str(tmp_path / unique_name("store")), "--landing", landing, "--no-quarantine"]
+    assert main(command, spark) == 1
+    assert main(command, spark) == 0
+
+
 def test_a_query_runs_by_name(spark, sample_dir, capsys):
     assert main(["query", "head_to_head", "--data", sample_dir], spark) == 0
     assert "team_a_id" in capsys.readouterr().out

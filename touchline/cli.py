@@ -117,15 +117,17 @@ def _compact(run: Run, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load and build from the landed files that no earlier stream has seen."""
+    statuses = [Status.CLEAN]
     start_loading(
         Warehouse(spark, options.warehouse, options.name),
         stream_landed(spark, options.landing),
         _plan_codes(spark, options.plan),
-        not options.no_quarantine,
-        tuple(options.track_changes),
-        options.every,
+        quarantine=not options.no_quarantine,
+        track_changes=tuple(options.track_changes),
+        every=options.every,
+        report_status=statuses.append,
     ).awaitTermination()
-    return Status.CLEAN
+    return max(statuses)
 
 
 def _monitor(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -149,6 +151,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run Spark SQL on a warehouse. Its tables and views go by their plain names."""
     warehouse = Warehouse(spark, options.warehouse, options.name)
+    if not warehouse.exists():
+        raise FileNotFoundError(f"There is no warehouse at {warehouse.root.location}.")
     warehouse.expose()
     Models(warehouse.read).expose()
     _deliver(spark.sql(options.statement), options.output)

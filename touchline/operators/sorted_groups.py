@@ -5,9 +5,9 @@ rows. Here all rows are sorted across the cluster and cut into blocks of equal s
 group spans many blocks. Windows run inside blocks, and only a few rows or totals cross each border.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,19 +99,15 @@ def sort_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
         .sortWithinPartitions(*sort)
         .selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _serial")
     )
-    parts = {row["_part"]: row for row in aggregate(placed, ["_part"], size="count(*)", start="min(_serial)").collect()}
-    numbers = range(max(parts, default=0) + 1)
-    sizes = [parts[number]["size"] if number in parts else 0 for number in numbers]
-    shifts = [
-        offset - parts[number]["start"] if number in parts else 0
-        for number, offset in zip(numbers, accumulate(sizes, initial=0))
-    ]
-    block_size = max(*sizes, 1)
-    index = f"_serial + array({literals(shifts)})[_part]"
-    indexed = placed.selectExpr("* EXCEPT (_part, _serial)", f"{index} AS _index").selectExpr(
-        "*", f"_index DIV {block_size} AS _block"
-    )
-    return SortedGroups(indexed, tuple(keys), block_size, max(-(-sum(sizes) // block_size), 1))
+    parts = sorted(aggregate(placed, ["_part"], size="count(*)", first_serial="min(_serial)").collect())
+    shifts, total, block_size = [0], 0, 1
+    for part, size, first_serial in parts:
+        shifts += [0] * (part + 1 - len(shifts))
+        shifts[part] = total - first_serial
+        total, block_size = total + size, max(block_size, size)
+    indexed = placed.selectExpr("* EXCEPT (_part, _serial)", f"_serial + array({literals(shifts)})[_part] AS _index")
+    blocks = max(math.ceil(total / block_size), 1)
+    return SortedGroups(derive(indexed, _block=f"_index DIV {block_size}"), tuple(keys), block_size, blocks)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

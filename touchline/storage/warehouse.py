@@ -48,6 +48,10 @@ class Warehouse:
                 self._tables[name] = table
             return self._tables[name]
 
+    def exists(self) -> bool:
+        """Whether any run has written here."""
+        return self.state.get("layout") is not None
+
     def has(self, name: str) -> bool:
         """Whether a table was ever created."""
         return self.root.exists(f"{self._specs[name].namespace}/{name}")

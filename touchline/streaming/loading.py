@@ -1,11 +1,13 @@
 """The daily job as a stream: each landed file is loaded once and carried into the marts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.plans.daily import load_and_build
 from touchline.plans.load import LoadOptions
-from touchline.plans.run import Run
+from touchline.plans.run import Run, Status
 from touchline.storage.warehouse import Warehouse
 from touchline.streaming.sink import start_stream
 
@@ -17,15 +19,19 @@ def start_loading(
     quarantine: bool = True,
     track_changes: tuple[str, ...] = (),
     every: str | None = None,
+    report_status: Callable[[Status], None] | None = None,
 ) -> StreamingQuery:
     """Keep the raw tables and the marts current from a stream of responses.
 
     A squad may land before or after its members' details, and a league table before the list that
     gives its competition an id. Whatever cannot be used yet waits in the warehouse for a later batch.
+    ``report_status`` is told how each batch ended.
     """
     options = LoadOptions(track_changes=track_changes, carry_over=True)
 
     def write_batch(run: Run, batch: DataFrame) -> None:
         load_and_build(run, batch, plan_codes, options, quarantine)
+        if report_status:
+            report_status(run.status)
 
     return start_stream(warehouse, "stream_load", responses, write_batch, every=every)
