@@ -13,10 +13,10 @@ from touchline.scratch import Scratch, checkpoint
 OPPONENT_WEIGHT = 0.5
 
 _STATE = ("matches", "points_per_match", "strength", "step")
-_STEPS_PER_SAVE = 5
+_STEPS_PER_SAVE = 6
 
 
-def team_strength(fct_matches: DataFrame, tolerance: float = 1e-10) -> DataFrame:
+def team_strength(fct_matches: DataFrame, tolerance: float = 1e-13) -> DataFrame:
     """Solve ``strength = points_per_match + 0.5 * opponent_strength`` for all teams at once.
 
     ``opponent_strength`` is the mean over the team's matches. Each step is one join and one

@@ -9,6 +9,9 @@ from touchline.files import Folder
 
 _SPLIT_FOLDERS = 64
 
+# Spark reads up to 4,096 rows of a row group at once, and one response can hold a megabyte.
+_ROW_GROUP_BYTES = 2**22
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
@@ -58,16 +61,17 @@ class Scratch:
         A later filter for one value of ``split_by`` reads only that value's folder. Folders go by a
         hash, so that odd values can neither multiply them nor make an invalid name.
         """
-        path = self._shared.path(f"{self._name}/{unique_name('table')}")
         if split_by is None:
-            rows.write.parquet(path)
-            return self._spark.read.schema(rows.schema).parquet(path)
+            return self._write(rows)
         folder = f"pmod(hash({split_by}), {_SPLIT_FOLDERS})"
-        split = rows.selectExpr("*", f"{folder} AS scratch_folder")
-        split.write.parquet(path, partitionBy="scratch_folder")
-        saved = self._spark.read.schema(split.schema).parquet(path)
+        saved = self._write(rows.selectExpr("*", f"{folder} AS scratch_folder"), "scratch_folder")
         return saved.where(f"scratch_folder = {folder}").drop("scratch_folder")
 
+    def _write(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        path = self._shared.path(f"{self._name}/{unique_name('table')}")
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, partitionBy=partition_by)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
     def __enter__(self) -> "Scratch":
         return self
 
