@@ -37,9 +37,9 @@ def fresh_location(spark: SparkSession, prefix: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute narrow rows once and cut their lineage."""
-    context = rows.sparkSession.sparkContext
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 
