@@ -43,8 +43,8 @@ def assert_is_elo_of(result, matches):
     }
 
 
-def test_elo_equals_a_replay_of_all_matches(spark, hostile_dir):
-    assert_is_elo_of(ratings.team_elo(spark, hostile_dir), rows_of("played_matches", hostile_dir))
+def test_elo_equals_a_replay_of_all_matches(spark, data_dir):
+    assert_is_elo_of(ratings.team_elo(spark, data_dir), rows_of("played_matches", data_dir))
 
 
 def test_elo_is_the_same_when_a_large_competition_is_split(spark):
@@ -55,8 +55,8 @@ def test_elo_is_the_same_when_a_large_competition_is_split(spark):
     assert_is_elo_of(team_elo(frame(spark, ddl(FACTS["fct_matches"]), matches), matches_per_replay=4), matches)
 
 
-def test_strength_solves_its_equations(spark, hostile_dir):
-    sides = rows_of("match_sides", hostile_dir)
+def test_strength_solves_its_equations(spark, data_dir):
+    sides = rows_of("match_sides", data_dir)
     teams = sorted({side["team_id"] for side in sides})
     meetings, points = np.zeros((len(teams), len(teams))), np.zeros(len(teams))
     for side in sides:
@@ -66,18 +66,18 @@ def test_strength_solves_its_equations(spark, hostile_dir):
     shares = meetings / played[:, None]
     strength = np.linalg.solve(np.eye(len(teams)) - 0.5 * shares, points / played)
     expected = np.column_stack([teams, played, points / played, shares @ strength, strength])
-    assert np.array(sorted(ratings.team_strength(spark, hostile_dir).collect())) == pytest.approx(expected, abs=1e-9)
+    assert np.array(sorted(ratings.team_strength(spark, data_dir).collect())) == pytest.approx(expected, abs=1e-9)
 
 
-def test_styles_use_each_team_s_own_averages(spark, hostile_dir):
-    bookings = [event for event in rows_of("int_match_events", hostile_dir) if event["event_type"] == "BOOKING"]
+def test_styles_use_each_team_s_own_averages(spark, data_dir):
+    bookings = [event for event in rows_of("int_match_events", data_dir) if event["event_type"] == "BOOKING"]
     cards = [(event["match_id"], event["team_id"]) for event in bookings]
     figures = defaultdict(list)
-    for side in rows_of("match_sides", hostile_dir):
+    for side in rows_of("match_sides", data_dir):
         figures[side["team_id"]].append(
             (side["scored"], side["conceded"], cards.count((side["match_id"], side["team_id"])))
         )
-    styles = sorted(ratings.cluster_team_styles(spark, hostile_dir).collect())
+    styles = sorted(ratings.cluster_team_styles(spark, data_dir).collect())
     assert {row[0]: row[1:4] for row in styles} == {
         team: pytest.approx(tuple(np.mean(each, axis=0))) for team, each in figures.items()
     }

@@ -45,11 +45,6 @@ def test_results_hold_when_groups_span_tasks(spark, hostile_dir, name):
     assert_matches_sql(all_queries()[name](spark, hostile_dir), name, hostile_dir)
 
 
-@pytest.fixture(params=["sample_dir", "hostile_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_player_estimates_are_close_at_every_level(spark, data_dir):
     events = connect(data_dir).sql(
         f"""SELECT competition_id, season_year, person_id FROM ({plain_sql.statement("int_match_events")})
