@@ -3,6 +3,7 @@
 The problem has one row per length class, however many documents the classes count, so it is solved in memory.
 """
 
+import logging
 from collections import Counter
 from collections.abc import Mapping
 
@@ -11,6 +12,9 @@ import numpy as np
 Pattern = tuple[int, ...]
 
 _EPSILON = 1e-9
+_SMOOTHING = (0.0, 0.9, 0.999)
+_COLUMNS_TRIED = 16
+_MOST_PASSES = 200
 
 
 def plan_patterns(demand: Mapping[int, int], capacity: int, tolerance: float = 1e-4) -> Counter[Pattern]:
@@ -45,34 +49,64 @@ def plan_patterns(demand: Mapping[int, int], capacity: int, tolerance: float = 1
 def solve_relaxation(
     sizes: np.ndarray, demand: np.ndarray, capacity: int, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns, one per row, and fractional uses that meet the demand with the least stock.
+    """Patterns, one per row, and fractional uses that meet the demand for descending ``sizes`` with least stock.
 
-    Revised simplex steps bring in the columns that the knapsack prices above their cost of one. It ends
-    when the stock used is provably within ``tolerance`` of the optimum, by Farley's bound or by volume.
+    Each pass prices new columns with the knapsack, and revised simplex steps bring in those worth more
+    than their cost of one. It ends when the stock is provably within the share ``tolerance`` of the
+    optimum, by Farley's bound. Prices are also tried close to those of the best bound so far (Wentges),
+    which stops them from swinging. Every basis meets the whole demand, so ending early only costs padding.
     """
-    basis = np.diag(capacity // sizes)
     # Slightly uneven demands leave no ties in the ratio test, so the simplex steps cannot cycle.
     target = demand + np.random.default_rng(0).uniform(1e-5, 2e-5, len(sizes))
-    bound = sizes @ target / capacity
-    while True:
+    basis, centre = _first_basis(sizes, target, capacity), sizes / capacity
+    for _ in range(_MOST_PASSES):
         inverse = np.linalg.inv(basis.T)
         uses, prices = np.maximum(inverse @ target, 0), inverse.sum(axis=0)
-        columns = best_patterns(sizes, prices, capacity)
-        bound = max(bound, uses.sum() / (columns @ prices).max())
-        if uses.sum() <= bound * (1 + max(tolerance, 10 * _EPSILON)):
+        pool = []
+        for smoothing in _SMOOTHING:
+            tried = smoothing * centre + (1 - smoothing) * prices
+            pool.append(best_patterns(sizes, tried, capacity))
+            centre = max(centre, tried / (pool[-1] @ tried).max(), key=target.dot)
+        gap = uses.sum() / (centre @ target) - 1
+        if gap <= max(tolerance, 10 * _EPSILON):
             return basis, uses
-        while (gains := columns @ prices - 1).max() > _EPSILON:
-            entering = columns[gains.argmax()]
-            held = entering.nonzero()[0]
-            direction = inverse[:, held] @ entering[held]
-            limiting = np.flatnonzero(direction > 1e-7)
-            leaving = limiting[(uses[limiting] / direction[limiting]).argmin()]
-            step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-            changed = np.flatnonzero(np.abs(direction) > 1e-12)
-            inverse[changed] -= np.outer(direction[changed], row)
-            uses = np.maximum(uses - step * direction, 0)
-            prices = prices - gains.max() * row
-            basis[leaving], inverse[leaving], uses[leaving] = entering, row, step
+        uses = _bring_in(np.concatenate(pool), basis, inverse, uses)
+    logging.getLogger(__name__).warning("The patterns did not converge and may use %.3f%% too much.", 100 * gap)
+    return basis, uses
+
+
+def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+    """Greedy patterns, each used until one of its sizes runs out, which makes them independent."""
+    left, basis = demand.copy(), []
+    for _ in sizes:
+        basis.append(pattern := _longest_first(sizes, np.where(left >= 0, capacity, 0), capacity))
+        held = pattern.nonzero()[0]
+        scarcest = held[(left[held] / pattern[held]).argmin()]
+        left[held] = np.maximum(left[held] - left[scarcest] / pattern[scarcest] * pattern[held], 0)
+        left[scarcest] = -1
+    return np.array(basis)
+
+
+def _bring_in(columns: np.ndarray, basis: np.ndarray, inverse: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """Pivot ``basis`` and ``inverse`` in place, each time on the promising column that saves the most stock."""
+    prices = inverse.sum(axis=0)
+    columns = columns[columns @ prices > 1 + _EPSILON]
+    for _ in range(min(len(columns), len(basis))):
+        gains = columns @ prices - 1
+        if not len(promising := np.flatnonzero(gains > _EPSILON)):
+            break
+        promising = promising[:: -(-len(promising) // _COLUMNS_TRIED)]
+        held = columns[promising].any(axis=0)
+        directions = columns[promising][:, held] @ inverse[:, held].T
+        steps = np.divide(uses, directions, out=np.full(directions.shape, np.inf), where=directions > 1e-7)
+        best = (gains[promising] * steps.min(axis=1)).argmax()
+        entering, direction, leaving = promising[best], directions[best], steps[best].argmin()
+        step, row = steps[best, leaving], inverse[leaving] / direction[leaving]
+        changed = np.flatnonzero(np.abs(direction) > 1e-12)
+        inverse[changed] -= np.outer(direction[changed], row)
+        uses, prices = np.maximum(uses - step * direction, 0), prices - gains[entering] * row
+        basis[leaving], inverse[leaving], uses[leaving] = columns[entering], row, step
+    return uses
 
 
 def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
