@@ -49,6 +49,7 @@ def mix_sources(
     max_epochs: int = 1,
     seed: int = 0,
     tokens: str = WORD_COUNT,
+    annotate: bool = True,
 ) -> DataFrame:
     """Draw a mixture of ``total_tokens``, or else of ``share`` times the tokens that the corpus has.
 
@@ -57,10 +58,10 @@ def mix_sources(
     siblings of its parent. A leaf's epochs are seeded shuffles of its documents, laid end to end, and it
     gives the prefix of whole documents whose tokens come nearest to its budget.
 
-    Returns a row for each use of a document: its columns, ``epoch`` (from 0) and ``leaf_budget``, which
-    replace columns of the same names. Null is a node like any other, and a null or negative token count
-    is 0. A leaf without tokens or weight gives nothing. Rows of a leaf with the same ``doc_id`` all count
-    and are taken or left together. The result does not depend on how the input is partitioned.
+    Returns a row for each use of a document: its columns and, with ``annotate``, ``epoch`` (from 0) and
+    ``leaf_budget``, which replace columns of the same names. Null is a node like any other, and a null or
+    negative token count is 0. A leaf without tokens or weight gives nothing. Rows of a leaf with the same
+    ``doc_id`` all count and are taken or left together. The result does not depend on the partitioning.
     """
     if not levels or max_epochs < 1 or share < 0 or (total_tokens or 0) < 0:
         raise ValueError("A mixture needs a level, an epoch and a budget that is not negative.")
@@ -83,7 +84,7 @@ def mix_sources(
         plan = keep(join_on(plan, _cutoffs(sizes, plan, path, draw, scratch), path, "left"))
     uses = derive(salted_join(placed, plan, path, "id"), uses=f"full_epochs + if({draw} < cutoff, 1, 0)")
     drawn = uses.where("uses > 0").selectExpr("given", "budget", "explode(sequence(0, uses - 1)) AS epoch")
-    return unwrap(drawn, epoch="epoch", leaf_budget="budget")
+    return unwrap(drawn, epoch="epoch", leaf_budget="budget") if annotate else unwrap(drawn)
 
 
 def leaf_budgets(leaves: DataFrame, levels: Sequence[Level], total: int, max_epochs: int, scratch: Scratch) -> DataFrame:

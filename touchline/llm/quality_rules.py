@@ -74,6 +74,11 @@ def judge_documents(
     )
 
 
+def drop_rejected(docs: DataFrame, **options) -> DataFrame:
+    """The rows that :func:`judge_documents` keeps, with their own columns only."""
+    return unwrap(judge_documents(docs, carry=["struct(*) AS given"], **options).where("kept"))
+
+
 def text_signals(rows: DataFrame) -> DataFrame:
     """Replace the non-null ``text`` with the signals, and number the rows in ``serial``.
 

@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.literals import literals
 from touchline.llm import recipe
+from touchline.llm.chat import rotate_perspectives
+from touchline.llm.embeddings import near_duplicate_vectors
 from touchline.llm.frames import keep
+from touchline.llm.html_text import render_pages
+from touchline.llm.licenses import scan_licenses
 from touchline.llm.mixing import WORD_COUNT, mix_sources
 from touchline.llm.packing import pack_pieces
+from touchline.llm.quality_model import score_documents, train_quality_model
 from touchline.llm.quality_rules import BASE_RULES, judge_documents
 from touchline.llm.simhash import near_duplicate_groups
 from touchline.llm.surrogates import replace_entities
@@ -23,6 +28,17 @@ def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_entities(read_table(spark, data_dir, "documents"), recipe.surrogate_secret(spark))
 
 
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation rendered for each participant as the assistant, with its loss mask."""
+    return rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
+def weak_label_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, from a scorer that learnt from heuristics alone."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_documents(docs, train_quality_model(docs)).select("doc_id", "quality_score", "kept")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     docs = read_table(spark, data_dir, "documents")
@@ -31,6 +47,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(digests, recipe.SEQUENCE_LENGTH)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title and the laid-out visible text of every page."""
+    return render_pages(read_table(spark, data_dir, "pages")).select("page_id", "url", "title", "text")
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each use of a document in a mixture as large as the corpus, with at most two epochs of any source."""
     sizes = read_table(spark, data_dir, "documents").selectExpr(
@@ -47,6 +68,21 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document states, and where the plain names of the four most common stand."""
+    return scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text")).selectExpr(
+        "doc_id",
+        "n_words",
+        "CAST(size(base_detections) AS BIGINT) AS n_base",
+        "CAST(array_min(base_detections.start) AS BIGINT) AS first_word",
+        "CAST(array_max(base_detections.start) AS BIGINT) AS last_word",
+        "array_join(sort_array(array_distinct(base_detections.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+        "array_join(sort_array(array_distinct(detections.label)), ',') AS resolved_labels",
+    )
+
+
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality signals and failed rules, with the verdict on its host."""
     return judge_documents(read_table(spark, data_dir, "documents"), carry=["doc_id"]).selectExpr(
@@ -56,3 +92,8 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_join(failed_rules, ',') AS failed_rules",
         *("host", "host_documents", "host_failure_rate", "host_kept"),
     )
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of near duplicates under its label, and their group."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), recipe.MIN_COSINE)

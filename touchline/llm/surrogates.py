@@ -24,9 +24,10 @@ def replace_entities(docs: DataFrame, secret: str) -> DataFrame:
     share one, and none equals an original. Each word of a name is an entity of its own, so "Mary Smith" and a
     later "Smith" still name the same person. Another ``secret`` gives unrelated surrogates.
 
-    Returns every input row with its columns. Null and empty texts, and those without an entity, are
-    unchanged and never shuffled. Repeated rows stay repeated. The originals are not left in the shared
-    folder, but a key derived from the secret shows in query plans, so guard the event log like the corpus.
+    Returns every input row with its columns; ``n_chars``, if there, follows a changed text. Null and empty
+    texts, and those without an entity, are unchanged and never shuffled. Repeated rows stay repeated. The
+    originals are not left in the shared folder, but a key derived from the secret shows in query plans, so
+    guard the event log like the corpus.
     """
     if not secret:
         raise ValueError("Surrogates need a secret.")
@@ -41,7 +42,8 @@ def replace_entities(docs: DataFrame, secret: str) -> DataFrame:
         )
         fillings = aggregate(written, ["serial"], fillings="sort_array(collect_list(struct(place, written))).written")
         text = "array_join(zip_with(parts.gaps, coalesce(fillings, array()), (gap, new) -> concat_ws('', gap, new)), '')"
-        rewritten = keep(unwrap(found.join(fillings, "serial", "left"), text=text))
+        lengths = {"n_chars": "length(text)"} if "n_chars" in docs.columns else {}
+        rewritten = keep(unwrap(derive(found.join(fillings, "serial", "left"), text=text), text="text", **lengths))
     return docs.where(f"NOT {has_entity('text')}").union(rewritten)
 
 
