@@ -69,7 +69,7 @@ class Page:
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._strays: dict[Element, Element] = {}
         self._interrupted: list[Element] = []
-        self._read(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("﻿"))
+        self._read(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff"))
 
     def _read(self, html: str) -> None:
         at = 0
@@ -84,7 +84,7 @@ class Page:
                 self._end(tag)
                 continue
             found = reversed(_ATTRIBUTE.findall(rest))
-            element = Element(tag, {name.lower(): "".join(value) for name, *value in found})
+            element = Element(tag, {name.lower(): _decoded("".join(value)) for name, *value in found})
             is_foreign = rest.endswith("/") and (tag in _FOREIGN or self._depth(_FOREIGN))
             if tag in _RAW_TEXT and not is_foreign:
                 end = re.compile(rf"</{tag}[\s/>]|\Z", re.ASCII | re.IGNORECASE).search(html, at).start()
@@ -107,6 +107,8 @@ class Page:
 
     def _start(self, element: Element, is_empty: bool) -> None:
         tag = element.tag
+        if tag in ("html", "body"):
+            self.root.attributes.update(element.attributes)
         if tag in ("html", "head", "body", "colgroup") or tag in _TABLE_PARTS and not self._enter_table(tag):
             return
         if tag in _IMPLIED_ENDS:
@@ -131,8 +133,22 @@ class Page:
             barriers = [] if tag == "template" else ["#scope", "ol", "ul"] if tag == "li" else ["#scope"]
             if not self._close(HEADINGS if tag in HEADINGS else [tag], barriers) and tag == "p":
                 self._parent().children.append(Element("p"))
-        else:
-            self._close([tag], ["#scope" if tag in _FORMATTING else "#block"])
+        elif not self._close([tag], ["#block"]) and tag in _FORMATTING:
+            self._end_across_blocks(tag)
+
+    def _end_across_blocks(self, tag: str) -> None:
+        """End formatting while blocks inside it stay open: they move out, and their content so far keeps it."""
+        depth = self._depth([tag])
+        if depth <= self._depth(["#scope"]) or len(self._open) - depth > _REOPENED_AT_MOST:
+            return
+        chain = self._open[depth:]
+        self._pop_to(depth)
+        for parent in chain[:-1]:
+            parent.children.pop()
+        for element in chain[1:]:
+            formatted = Element(tag, chain[0].attributes)
+            formatted.children, element.children = element.children, [formatted]
+            self._push(element)
 
     def _enter_table(self, tag: str) -> bool:
         """Close and open what it takes for a part of a table to start. False if no table is open."""
@@ -186,4 +202,4 @@ def _kinds(tag: str) -> tuple[str, ...]:
 
 def _decoded(text: str) -> str:
     """Resolve character references. Python refuses to read a number of thousands of digits."""
-    return unescape(re.sub(r"&#\d{20,};?", "�", text) if "&#" in text else text)
+    return unescape(re.sub(r"&#\d{20,};?", "\ufffd", text) if "&#" in text else text)
