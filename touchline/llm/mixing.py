@@ -88,36 +88,41 @@ def mix_sources(
 
 
 def leaf_budgets(leaves: DataFrame, levels: Sequence[Level], total: int, max_epochs: int, scratch: Scratch) -> DataFrame:
-    """The whole-token ``budget`` of each leaf ``(node_0, node_1, ..., supply)`` that can be drawn from."""
+    """The whole-token ``budget`` of each leaf ``(node_0, node_1, ..., supply)`` that can be drawn from.
+
+    The children of a node all get one rate of tokens per weight, each up to its capacity. Supposing that
+    the first few have run dry and the rest share the remainder gives a rate that is never too high, and
+    for one such supposition exactly right.
+    """
     path = [f"node_{depth}" for depth in range(len(levels))]
     usable = leaves.where(" AND ".join(["supply > 0", *(f"{lv.weight(node)} > 0" for lv, node in zip(levels, path))]))
     usable, path = derive(usable, root="true"), ["root", *path]
-    parents = leaves.sparkSession.range(1).selectExpr("true AS root", f"{literal(float(total))} AS budget")
+    parents = None
     for depth, level in enumerate(levels, 1):
         nodes = aggregate(usable, path[: depth + 1], capacity=f"sum(supply) * {max_epochs}")
         nodes = derive(nodes, weight=level.weight(path[depth]))
-        rates = scratch.save(_tokens_per_weight(nodes, parents, path[:depth]))
+        steps = _drying_order(nodes, path[:depth])
+        steps = derive(steps, budget=literal(float(total))) if depth == 1 else join_on(steps, parents, path[:depth])
+        rate = "max((budget - spent) / open_weight)"
+        rates = scratch.save(aggregate(steps, path[:depth], n_rows="sum(n_rows)", rate=rate))
         shared = salted_join(nodes, rates, path[:depth], path[depth])
         parents = shared.selectExpr(*path[: depth + 1], "least(CAST(capacity AS DOUBLE), rate * weight) AS budget")
     return derive(parents, budget="floor(round(budget, 3))").drop("root")
 
 
-def _tokens_per_weight(nodes: DataFrame, parents: DataFrame, parent: Sequence[str]) -> DataFrame:
-    """The ``rate`` at which the children of each parent, each up to its capacity, take its whole budget.
+def _drying_order(nodes: DataFrame, parent: Sequence[str]) -> DataFrame:
+    """Siblings by capacity per weight, with what those before have ``spent`` and the ``open_weight`` from there on.
 
-    Children run dry in the order of their capacity per weight. Supposing that the first few are dry
-    and the rest share the remainder gives a rate that is never too high, and once exactly right.
-    Children that run dry together are summed first, so millions of small sources make few rows.
+    Siblings that run dry together are summed first, so millions of small sources make few rows.
     """
     limits = derive(nodes, dry_at="capacity / CAST(weight AS DOUBLE)")
     steps = aggregate(limits, [*parent, "dry_at"], n_rows="count(*)", capacity="sum(capacity)", weight="sum(weight)")
     siblings = f"PARTITION BY {', '.join(parent)} ORDER BY dry_at"
-    steps = derive(
+    return derive(
         steps,
         spent=f"sum(capacity) OVER ({siblings}) - capacity",
         open_weight=f"CAST(sum(weight) OVER ({siblings} DESC) AS DOUBLE)",
     )
-    return aggregate(join_on(steps, parents, parent), parent, n_rows="sum(n_rows)", rate="max((budget - spent) / open_weight)")
 
 
 def _cutoffs(sizes: DataFrame, plan: DataFrame, path: Sequence[str], draw: str, scratch: Scratch) -> DataFrame:
