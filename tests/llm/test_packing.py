@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate, combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -13,7 +14,7 @@ from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, frame, prose, table_rows
 from touchline.llm import queries, recipe
 from touchline.llm.cutting_stock import best_patterns, plan_patterns, solve_relaxation
 from touchline.llm.packing import assemble_sequences, pack_pieces
-from touchline.llm.tokens import token_pieces
+from touchline.llm.tokens import Encoder, token_pieces
 
 
 def all_patterns(sizes, capacity):
@@ -81,6 +82,16 @@ def test_rounded_patterns_have_exactly_one_slot_per_item(items):
     assert slots == demand and plan.total() <= 1.002 * sum(size * count for size, count in demand.items()) / 128 + 3
 
 
+def test_encoding_word_by_word_gives_the_tokenizer_s_own_ids():
+    random = np.random.default_rng(0)
+    common = [*"abSTdm''.,!-<|> \t\n", "<|endoftext|>", "'re", "\u0301", "\u2028", "\u3000", "語", "😀"]
+    parts = [*map(chr, range(0x500)), *common * 60]
+    texts = ["".join(parts[n] for n in random.integers(len(parts), size=size)) for size in random.integers(0, 12, 40_000)]
+    encoder = Encoder(Tokenizer.from_file(recipe.tokenizer_file()))
+    found = [np.frombuffer(ids, "<u4").tolist() + [2] for ids in encoder.encode(pa.array(["skipped", *texts])[1:])]
+    assert encoder.by_word and found == token_ids(texts)
+
+
 def test_the_query_packs_every_token_with_little_padding(spark, sample_dir):
     assert assert_packs(queries.packed_pieces(spark, sample_dir).collect(), table_rows(sample_dir, "documents")) < 0.012
 

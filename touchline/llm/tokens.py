@@ -1,20 +1,31 @@
 """Turning documents into pieces of token ids."""
 
-from collections.abc import Callable, Iterator
+import re
+import string
+from collections.abc import Iterator
 from pathlib import Path
 from struct import pack
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_PIECES = pa.schema(dict.fromkeys(("doc_id", "start", "length", "doc_tokens"), pa.int64()) | {"ids": pa.binary()})
+_TEXTS_AT_A_TIME = 2048
 _REMEMBERED_WORDS = 1_300_000
 _REMEMBERED_WORD_BYTES = 40
-_BYTES_PER_BATCH = 2**23
-_PROBE = "Two  words,\tit's 42\n\nNaïve (text) . "
+
+# Latin and Cyrillic letters that have one composed form and one lower case, and marks that may follow a word.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x41, 0x7B), *range(0xC0, 0x130), *range(0x410, 0x450)])))
+_MARKS = string.punctuation.replace("'", "")
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
+
+# Byte-level vocabularies write the bytes that are not printable as the characters from 256 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = [256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int) -> DataFrame:
@@ -26,59 +37,73 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     """
     # A worker keeps a broadcast value from task to task, and with it the encoder and the words it has seen.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
-    names = [column.split()[0] for column in _PIECES.split(", ")]
+
+    def pieces_of(doc_id: int | None, ids: bytes) -> Iterator[tuple]:
+        total = len(ids) // ID_BYTES
+        for start in range(0, total, max_length):
+            length = min(max_length, total - start)
+            yield doc_id, start, length, total, ids[start * ID_BYTES : (start + length) * ID_BYTES]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if "encode" not in shared.value:
-            shared.value["encode"] = _encoder(Tokenizer.from_str(shared.value["definition"]))
-        encode, pieces, held = shared.value["encode"], [], 0
-        schema = pa.schema((name, pa.binary() if name == "ids" else pa.int64()) for name in names)
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(Tokenizer.from_str(shared.value["definition"]))
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encode(text.as_py() or b"") + pack("<I", end_id)
-                total, held = len(ids) // ID_BYTES, held + len(ids)
-                for start in range(0, total, max_length):
-                    part = ids[start * ID_BYTES : (start + max_length) * ID_BYTES]
-                    pieces.append((doc_id, start, len(part) // ID_BYTES, total, part))
-                if held >= _BYTES_PER_BATCH:
-                    yield pa.record_batch(list(zip(*pieces)), schema=schema)
-                    pieces, held = [], 0
-        if pieces:
-            yield pa.record_batch(list(zip(*pieces)), schema=schema)
+            for first in range(0, len(batch), _TEXTS_AT_A_TIME):
+                some = batch.slice(first, _TEXTS_AT_A_TIME)
+                encoded = zip(some["doc_id"].to_pylist(), shared.value["encoder"].encode(some["text"]))
+                pieces = (piece for doc_id, ids in encoded for piece in pieces_of(doc_id, ids + _packed([end_id])))
+                yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
 
-    return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(text AS BINARY) AS text").mapInArrow(cut, _PIECES)
+    texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(coalesce(text, '') AS BINARY) AS text")
+    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-class _WordIds(dict):
-    """The ids of words, computed when first asked for. It starts afresh when it is full."""
+class Encoder(dict):
+    """A tokenizer that remembers the packed ids of the words it has seen, and starts afresh when it is full.
+
+    One that drops white space gives a word the same ids wherever it stands. If it also lower-cases and works
+    on bytes, a plain word can go straight to its model, which skips three quarters of the work. A probe
+    shows whether a tokenizer is of that kind; any other gets whole texts. The ids are the same either way.
+    """
 
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        self._encode = encode
+    def __init__(self, tokenizer: Tokenizer):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join(["Two  words,\tit's 42\n\n", _LETTERS + _MARKS, *(f"a{each}" for each in (*_MARKS, *added))])
+        self.by_word = b"".join(self[word] for word in probe.encode().split()) == self._whole(probe)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The packed ids of each UTF-8 text."""
+        if not self.by_word:
+            return [self._whole(text.decode(errors="replace")) for text in texts.to_pylist()]
+        words = pc.ascii_split_whitespace(texts.cast(pa.large_binary()).view(pa.large_string()))
+        coded = words.values.view(pa.large_binary()).dictionary_encode()
+        ids = pa.array(map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+        by_text = pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices))
+        return pc.binary_join(by_text, pa.scalar(b"", ids.type)).to_pylist()
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
+        text = word.decode(errors="replace")
+        if not (plain := _PLAIN_WORD.fullmatch(text)):
+            ids = self._whole(text)
+        elif marks := len(plain[2]):
+            ids = self[word[:-marks]] + self[word[-marks:]]
+        elif text != text.lower():
+            ids = self[text.lower().encode()]
+        else:
+            symbols = text if text.isascii() else word.decode("latin-1").translate(_BYTE_SYMBOLS)
+            ids = _packed([token.id for token in self._model.tokenize(symbols)])
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
         if len(word) <= _REMEMBERED_WORD_BYTES:
             self[word] = ids
         return ids
 
+    def _whole(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-def _encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to packed ids.
-
-    A tokenizer that drops white space gives a word the same ids wherever it stands. It is then asked
-    only for words not seen before, which is several times faster. Any other gets whole texts.
-    """
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def whole(text: bytes) -> bytes:
-        ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return pack(f"<{len(ids)}I", *ids)
-
-    def by_word(text: bytes) -> bytes:
-        return b"".join(map(known.__getitem__, text.split()))
 
-    known = _WordIds(whole)
-    return by_word if by_word(_PROBE.encode()) == whole(_PROBE.encode()) else whole
+def _packed(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
