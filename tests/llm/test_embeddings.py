@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpus import components, frame, table_rows
 from touchline.llm import queries
 from touchline.llm.embeddings import near_duplicate_vectors
-from touchline.llm.product_codes import ProductCodes, list_decode
+from touchline.llm.product_codes import Decoder, ProductCodes
 
 VECTORS = "vec_id long, embedding array<float>, label int"
 
@@ -33,22 +33,24 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
 
 
 def test_list_decoding_finds_exactly_the_directions_above_the_threshold():
-    codes = ProductCodes(codes=2, words=9, list_size=20)
-    book, threshold = codes.codebook(66), codes.threshold(66)
-    directions = np.array([sum(words) for code in book for words in product(*code)])
-    units = unit(np.random.default_rng(0).standard_normal((200, 66)))
+    decoder = Decoder(ProductCodes(codes=2, blocks=3, words=9, list_size=20), 66)
+    joined = np.array([np.concatenate(words) for words in product(*decoder.words.swapaxes(1, 2))])
+    turns = (decoder.rotation[:, order] * signs for order, signs in zip(decoder.orders, decoder.signs))
+    directions = np.concatenate([joined @ turn.T for turn in turns])
+    units = unit(np.random.default_rng(5).standard_normal((200, 66)))
     assert np.linalg.norm(directions, axis=1) == pytest.approx(1, abs=1e-5)
-    found = sorted(zip(*list_decode(units, book, threshold)))
-    assert found == sorted(zip(*np.nonzero(units @ directions.T >= threshold)))
+    found = sorted(zip(*decoder.list_decode(units)))
+    assert found == sorted(zip(*np.nonzero(units @ directions.T >= decoder.threshold)))
     assert len(found) / 200 / 2 == pytest.approx(20, rel=0.2)
 
 
-@pytest.mark.parametrize("dimensions", [8, 64, 384])
-def test_pairs_at_the_threshold_share_a_filter_and_unrelated_ones_seldom_do(dimensions):
-    random, codes = np.random.default_rng(dimensions), ProductCodes()
-    setting = codes.codebook(dimensions), codes.threshold(dimensions)
-    vectors = unit(random.standard_normal((600, dimensions)))
-    own, close, far = (set(zip(*list_decode(at_cosine(random, vectors, cosine), *setting))) for cosine in (1, 0.93, 0))
+@pytest.mark.parametrize(
+    ("dimensions", "corpus", "threshold"), [(8, 1000, 0.93), (64, 10**4, 0.93), (384, 10**4, 0.85), (64, 10**7, 0.93)]
+)
+def test_pairs_at_the_threshold_share_a_filter_and_unrelated_ones_seldom_do(dimensions, corpus, threshold):
+    random, decoder = np.random.default_rng(9), Decoder(ProductCodes.design(corpus, threshold, 1e-4), dimensions)
+    vectors = np.concatenate([np.eye(dimensions), unit(random.standard_normal((600 - dimensions, dimensions)))])
+    own, close, far = (set(zip(*decoder.list_decode(at_cosine(random, vectors, c)))) for c in (1, threshold, 0))
     assert len({row for row, _ in own & close}) >= 599 and len({row for row, _ in own & far}) <= 3
 
 

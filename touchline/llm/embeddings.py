@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from touchline.functions.literals import literal
 from touchline.llm.expressions import let
 from touchline.llm.frames import keep, salted_join
-from touchline.llm.product_codes import ProductCodes, list_decode
+from touchline.llm.product_codes import Decoder, ProductCodes
 from touchline.operators.frames import aggregate, derive
 from touchline.operators.graphs import connected_components
 from touchline.operators.joins import join_on
@@ -28,7 +29,7 @@ _UNIT = let(
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, min_cosine: float = 0.93, codes: ProductCodes = ProductCodes(), block_size: int = 1024
+    vectors: DataFrame, min_cosine: float = 0.93, miss_rate: float = 1e-4, block_size: int = 1024
 ) -> DataFrame:
     """Link the rows ``(vec_id, embedding, label)`` of one label whose cosine is at least ``min_cosine``.
 
@@ -36,15 +37,18 @@ def near_duplicate_vectors(
     in double precision. To do that once per pair, a vector lives in the cell of its fullest filter, cells
     that share a filter are joined, and their vectors are multiplied in blocks of about ``block_size``.
     Vectors within half the linking angle of their cell's centre all link, so they are counted and not
-    compared: any number of copies and near copies costs linear time.
+    compared: any number of copies and near copies costs linear time. The codes are sized for the largest
+    label, so that a pair right at the threshold is missed at ``miss_rate`` and a closer one far less often.
 
     Returns one row per input row: ``vec_id``, ``n_links``, ``component_id`` (the least id that links reach)
     and ``kept``. A vector that is null, empty, zero or has a null or non-finite component links with
     nothing, nor does one with a null label, nor do vectors of different lengths. Repeated rows link with
     each other. A row without an id is kept if no row of its group has one. Other columns are ignored.
     """
-    if not 0 < min_cosine <= 1:
-        raise ValueError("min_cosine must be above 0 and at most 1.")
+    if not (0 < min_cosine <= 1 and 0 < miss_rate < 1):
+        raise ValueError("min_cosine and miss_rate must lie between 0 and 1.")
+    labels = aggregate(vectors.where("label IS NOT NULL"), ["label"], n_rows="count(*)")
+    codes = ProductCodes.design(labels.selectExpr("coalesce(max(n_rows), 0)").first()[0], min_cosine, miss_rate)
     with Scratch(vectors.sparkSession) as scratch:
         nodes = vectors.selectExpr(
             "monotonically_increasing_id() AS node",
@@ -79,16 +83,15 @@ def _filters(unit: str, codes: ProductCodes) -> Column:
 
     @F.arrow_udf("array<long>")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        books = {}
+        decoder_for = lru_cache(maxsize=4)(partial(Decoder, codes))
         for units in batches:
             lengths = units.value_lengths().fill_null(0).to_numpy()
             rows, filters = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for length in np.unique(lengths[lengths > 0]).tolist():
-                if length not in books:
-                    books = {length: (codes.codebook(length), codes.threshold(length))}
                 alike = np.flatnonzero(lengths == length)
                 for some in np.split(alike, range(_VECTORS_AT_A_TIME, len(alike), _VECTORS_AT_A_TIME)):
-                    among, found = list_decode(units.take(some).flatten().to_numpy().reshape(-1, length), *books[length])
+                    matrix = units.take(some).flatten().to_numpy().reshape(-1, length)
+                    among, found = decoder_for(length).list_decode(matrix)
                     rows.append(some[among])
                     filters.append(found)
             order = np.argsort(rows := np.concatenate(rows))

@@ -1,68 +1,89 @@
 """Spherical-cap filters from random product codes, after Becker, Ducas, Gama and Laarhoven (SODA 2016)."""
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 # Shorter vectors are turned within a space of this many dimensions, so that each block has room for its words.
 _LEAST_DIMENSIONS = 64
 
+# With so many directions for each vector, few vectors share a filter with an unrelated one.
+_DIRECTIONS_PER_VECTOR = 400
+_MOST_WORDS = 1024
+_TRIAL_PAIRS, _TRIAL_CODES = 512, 32
+
 
 @dataclass(frozen=True)
 class ProductCodes:
     """Several independent codes, each with ``words ** blocks`` filter directions that are never listed.
 
     A code turns the space at random and cuts it into ``blocks``. A direction joins one random word from
-    each block. The caps are so wide that a vector lies in ``list_size`` caps of a code on average. The
-    defaults find more than 99.99% of the pairs at a cosine of 0.93 and next to all closer ones. Raise
-    ``words`` and ``codes`` together if one label has more vectors than a code has directions.
+    each block. The caps are so wide that a vector lies in ``list_size`` caps of a code on average.
     """
 
-    codes: int = 96
-    blocks: int = 3
-    words: int = 128
+    codes: int
+    blocks: int
+    words: int
     list_size: float = 1.25
     seed: int = 0
 
-    def block_size(self, dimensions: int) -> int:
-        return -(-max(dimensions, _LEAST_DIMENSIONS) // self.blocks)
+    @classmethod
+    def design(cls, vectors: int, min_cosine: float, miss_rate: float) -> "ProductCodes":
+        """Codes under which a pair at exactly ``min_cosine`` shares no filter with a chance of ``miss_rate``.
+
+        The directions grow with the number of ``vectors``, so chance meetings per vector hardly do. The
+        number of codes follows from how often random pairs meet in one. More dimensions only help.
+        """
+        directions = _DIRECTIONS_PER_VECTOR * max(vectors, 1)
+        blocks = max(3, math.ceil(math.log(directions, _MOST_WORDS)))
+        trial = cls(_TRIAL_CODES, blocks, math.ceil(directions ** (1 / blocks)))
+        planes = np.linalg.qr(np.random.default_rng(1).standard_normal((_TRIAL_PAIRS, _LEAST_DIMENSIONS, 2)))[0]
+        decoder, ends = Decoder(trial, _LEAST_DIMENSIONS), ([1, 0], [min_cosine, math.sqrt(1 - min_cosine**2)])
+        first, second = (set(zip(*decoder.list_decode(planes @ end))) for end in ends)
+        meetings = len({(pair, cap // trial.words**blocks) for pair, cap in first & second})
+        if meetings < 100:
+            raise ValueError(f"A cosine of {min_cosine} is too low to filter {vectors} vectors by.")
+        chance = (meetings - 2 * math.sqrt(meetings)) / (_TRIAL_PAIRS * _TRIAL_CODES)
+        return replace(trial, codes=math.ceil(math.log(miss_rate) / math.log(1 - chance)))
+
+
+class Decoder:
+    """The codes for vectors of one length. They share one rotation and their words, and each permutes the axes."""
+
+    def __init__(self, codes: ProductCodes, dimensions: int):
+        random = np.random.default_rng(codes.seed)
+        size = math.ceil(max(dimensions, _LEAST_DIMENSIONS) / codes.blocks)
+        axes = codes.blocks * size
+        self.rotation = np.linalg.qr(random.standard_normal((axes, dimensions)))[0].T
+        self.orders = random.permuted(np.tile(np.arange(axes), (codes.codes, 1)), axis=1)
+        self.signs = random.choice(np.float32([-1, 1]), (codes.codes, axes))
+        self.words = random.standard_normal((codes.blocks, size, codes.words), np.float32)
+        self.words /= np.linalg.norm(self.words, axis=1, keepdims=True) * math.sqrt(codes.blocks)
 
-    def threshold(self, dimensions: int) -> float:
-        """The inner product with a direction above which a unit vector lies in its cap."""
         heights = np.linspace(1, -1, 200_001)
-        mass = np.cumsum((1 - heights**2) ** ((self.blocks * self.block_size(dimensions) - 3) / 2))
-        return float(heights[np.searchsorted(mass[:-1], mass[-1] * self.list_size / self.words**self.blocks)])
-
-    def codebook(self, dimensions: int) -> np.ndarray:
-        """The words as ``[code, block, word, dimension]``. One word from each block adds up to a direction."""
-        size, random = self.block_size(dimensions), np.random.default_rng(self.seed)
-        book = np.empty((self.codes, self.blocks, self.words, dimensions), np.float32)
-        for code in book:
-            turn = np.linalg.qr(random.standard_normal((self.blocks * size, dimensions)))[0]
-            words = random.standard_normal((self.blocks, self.words, size))
-            words /= np.linalg.norm(words, axis=2, keepdims=True) * np.sqrt(self.blocks)
-            code[:] = words @ turn.reshape(self.blocks, size, dimensions)
-        return book
-
-
-def list_decode(units: np.ndarray, book: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Every pair of a row of ``units`` and the number of a direction whose inner product reaches ``threshold``.
-
-    The best word of each block shows how much slack a vector has. Directions are then built block by
-    block, and only from words that the slack left can pay for, so no started direction is a dead end.
-    """
-    _, blocks, words, dimensions = book.shape
-    found_rows, found_filters = [], []
-    for number, code in enumerate(book):
-        scores = (units.astype(np.float32) @ code.reshape(-1, dimensions).T).reshape(len(units), blocks, words)
-        best = scores.max(axis=2)
-        slack = best.sum(axis=1) - threshold
-        rows = np.flatnonzero(slack >= 0)
-        slack, filters = slack[rows], np.full(len(rows), number)
-        for block in range(blocks):
-            left = (slack - best[rows, block])[:, None] + scores[rows, block]
-            started, word = np.nonzero(left >= 0)
-            rows, slack, filters = rows[started], left[started, word], filters[started] * words + word
-        found_rows.append(rows)
-        found_filters.append(filters)
-    return np.concatenate(found_rows), np.concatenate(found_filters)
+        mass = np.cumsum((1 - heights**2) ** ((axes - 3) / 2))
+        share = codes.list_size / codes.words**codes.blocks
+        self.threshold = float(heights[np.searchsorted(mass[:-1], share * mass[-1])])
+
+    def list_decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of a row of ``units`` and the number of a direction whose inner product reaches the threshold.
+
+        The best word of each block shows how much slack a vector has. Directions are then built block by
+        block, and only from words that the slack left can pay for, so no started direction is a dead end.
+        """
+        blocks, size, words = self.words.shape
+        turned, found_rows, found_filters = (units @ self.rotation).astype(np.float32), [], []
+        for code, (order, signs) in enumerate(zip(self.orders, self.signs)):
+            scores = (turned.take(order, axis=1) * signs).reshape(-1, blocks, size).swapaxes(0, 1) @ self.words
+            best = scores.max(axis=2)
+            slack = best.sum(axis=0) - self.threshold
+            rows = np.flatnonzero(slack >= 0)
+            slack, filters = slack[rows], np.full(len(rows), code)
+            for block in range(blocks):
+                left = (slack - best[block, rows])[:, None] + scores[block, rows]
+                started, word = np.nonzero(left >= 0)
+                rows, slack, filters = rows[started], left[started, word], filters[started] * words + word
+            found_rows.append(rows)
+            found_filters.append(filters)
+        return np.concatenate(found_rows), np.concatenate(found_filters)
