@@ -20,7 +20,8 @@ READINGS = {
         '"+1"': None, '"1\\n"': None, '""': None, "true": None, "null": None, "[1]": None,
     },
     text: {
-        '" a "': " a ", '"\\u00e9"': "é", '"{}"': "{}", "12": "12", "true": "true", "{}": None, "[]": None, "null": None
+        '" a "': " a ", '"\\u00e9"': "é", '"{}"': "{}", "12": "12", "true": "true", "{}": None, "[]": None, "null": None,
+        "1.50": "1.50", "2.0": "2.0", "-1e3": "-1e3", str(10**40): str(10**40), '1, "b": 2.10': "2.10",
     },
     day: {
         '"2024-02-29"': date(2024, 2, 29),
@@ -72,6 +73,11 @@ def test_only_arrays_have_elements_and_odd_elements_stay(spark):
     } == {key: (ids, len(ids)) for key, ids in lists.items()}
 
 
+def test_numbers_in_lists_keep_their_spelling(spark):
+    rows = frame(spark, "document string", [('[{"a": "\\\\"}, 1.0, {"a": 1.50}, {"a": 2E+2}]',)])
+    assert rows.selectExpr(f"{typed_list('document', a=text('a'))}.a").first()[0] == ["\\", None, "1.50", "2E+2"]
+
+
 def test_json_compares_by_value(spark):
     pairs = {
         ('{"a": 1, "b": "\\u00e9"}', '{"b":"é","a":1}'): True,

@@ -6,21 +6,51 @@ keeps the kind of each value: ``from_json`` would read an object as text and a l
 """
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+
+from pyspark.sql import SparkSession
 
 _DIGITS = r"^(-?\d+)\z"
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 
+_STRING_BODY = r'''(?:[^"\\]++|\\.)*+'''
+_NUMBER = r"-?\d[\d.eE+-]*+"
+
+# A member whose number would not survive a trip through a double, such as 1.50 or 1e3, and what marks its text.
+_FRAGILE_NUMBER = r":\s*+-?\d++(?:\.\d++(?<=\d0|\d{8})|[.\d]*+[eE]|\.000|(?<=\d{8})\.)"
+_NUMBER_MARK = "touchline:number:"
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Make a session read an object that repeats a key; the last value counts. By default it reads none of it."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
 
 def parse(json_text: str, sql_type: str = "variant") -> str:
     """``json_text`` as ``sql_type``. A part that does not fit its type is null; the rest is kept.
 
-    Spark stops reading after the first value. Embedding the text in a list that must reach its
-    last element makes it reject trailing junk as well.
+    Spark stops reading after the first value. So the text is put in a list before its own hash, and
+    is exactly one value only if that hash comes out second. No junk can supply the hash of itself.
+    """
+    seal = f"CAST(xxhash64({json_text}) AS string)"
+    sealed = f"""try_parse_json(concat('[', {json_text}, ',"', {seal}, '"]'))"""
+    value = f"if(try_variant_get(pair, '$[1]', 'string') = {seal}, try_variant_get(pair, '$[0]', '{sql_type}'), NULL)"
+    return f"transform(array({sealed}), pair -> {value})[0]"
+
+
+def element_texts(json_text: str, member: str) -> str:
+    """The text of each object in the array ``member`` of a valid JSON object, with numbers spelled as they are.
+
+    ``from_json`` writes fractions anew. Where that would change one, all numbers pass it as marked strings.
     """
-    wrapped = f"""try_parse_json(concat('[{{"value":', {json_text}, '}},null]'))"""
-    typed = f"try_variant_get({wrapped}, '$', 'array<struct<value:{sql_type}>>')"
-    return f"try_element_at({typed}, -2).value"
+
+    def cut(source: str) -> str:
+        return f"from_json({source}, '{member} array<string>').{member}"
+
+    next_number = rf"""\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)({_NUMBER})"""
+    marked = f"""regexp_replace({json_text}, r'{next_number}', '$1"{_NUMBER_MARK}$2"')"""
+    restored = f"""transform({cut(marked)}, item -> regexp_replace(item, '"{_NUMBER_MARK}([^"]*)"', '$1'))"""
+    return f"if({json_text} RLIKE r'{_FRAGILE_NUMBER}', {restored}, {cut(json_text)})"
 
 
 def same_value(left: str, right: str) -> str:
@@ -71,19 +101,30 @@ class Field:
 
     path: str
     convert: Callable[[str], str]
+    keeps_spelling: bool = False
 
     def variant(self, parsed: str) -> str:
         """The unconverted value in ``parsed``, a struct typed by :func:`struct_type`."""
         return parsed + "".join(f".`{step}`" for step in self.path.split("."))
 
-    def read(self, parsed: str) -> str:
-        """The typed value in ``parsed``."""
-        return self.convert(self.variant(parsed))
+    def read(self, parsed: str, json_text: str | None = None, place: str | None = None) -> str:
+        """The typed value in ``parsed``, which came from ``json_text`` or from its element at ``place``.
+
+        A variant turns ``1.50`` into ``1.5``. In the rare case that text is wanted of such a number,
+        the source is read again with all its numbers quoted.
+        """
+        variant = self.variant(parsed)
+        if not self.keeps_spelling:
+            return self.convert(variant)
+        quoted = f"""try_parse_json(regexp_replace({json_text}, r'"({_STRING_BODY})"|({_NUMBER})', '"$1$2"'))"""
+        path = f"concat('$[', {place}, '].{self.path}')" if place else f"'$.{self.path}'"
+        is_fraction = f"substring_index(schema_of_variant({variant}), '(', 1) IN ('DECIMAL', 'DOUBLE')"
+        return f"if({is_fraction}, try_variant_get({quoted}, {path}, 'string'), {self.convert(variant)})"
 
     def split(self) -> tuple[str, "Field"]:
         """The first step of the path, and the same field as seen from there."""
         head, _, rest = self.path.partition(".")
-        return head, Field(rest, self.convert)
+        return head, replace(self, path=rest)
 
 
 def integer(path: str) -> Field:
@@ -92,8 +133,8 @@ def integer(path: str) -> Field:
 
 
 def text(path: str) -> Field:
-    """A JSON string, or the text of a number or boolean."""
-    return Field(path, _as_text)
+    """A JSON string, or the text of a number or boolean exactly as it is written."""
+    return Field(path, _as_text, keeps_spelling=True)
 
 
 def flag(path: str) -> Field:
@@ -129,7 +170,7 @@ def typed_list(json_text: str, **members: Field | str) -> str:
     """
     parsed = parse_list(json_text, (member for member in members.values() if isinstance(member, Field)))
     values = ", ".join(
-        f"'{name}', {member.read('item') if isinstance(member, Field) else member}"
+        f"'{name}', {member.read('item', json_text, 'place') if isinstance(member, Field) else member}"
         for name, member in members.items()
     )
-    return f"coalesce(transform({parsed}, item -> named_struct({values})), array())"
+    return f"coalesce(transform({parsed}, (item, place) -> named_struct({values})), array())"

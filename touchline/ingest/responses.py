@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from touchline.functions.json_values import integer, parse, struct_type
+from touchline.functions.json_values import accept_repeated_keys, element_texts, integer, parse, struct_type
 from touchline.functions.literals import literal, literals
 from touchline.ingest.resources import KNOWN_RESOURCES, LIST_FIELDS
 from touchline.operators.frames import aggregate
@@ -31,7 +31,7 @@ _HEADS = _by_resource(
 )
 
 # The text of each element is cut from the body, because a variant would turn 2.0 into 2.
-_TEXTS = _by_resource({name: f"from_json(body, '{name} array<string>').{name}" for name in _RECORD_IDS}, "array(body)")
+_TEXTS = _by_resource({name: element_texts("body", name) for name in _RECORD_IDS}, "array(body)")
 
 _STATUS = f"""CASE
     WHEN response_id IS NULL OR resource IS NULL OR fetched_at IS NULL THEN 'broken_line'
@@ -48,6 +48,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     an empty one; a person needs an integer id. Only rejects keep their ``body``. Repeated
     responses stay, since every later step picks one record per key anyway. Works on streams.
     """
+    accept_repeated_keys(responses.sparkSession)
     # Filters cannot move below a generator, so none of them makes Spark parse a body again.
     documents = responses.selectExpr(*ENVELOPE, "body", f"explode(array({parse('body', _DOCUMENT)})) AS document")
     judged = documents.selectExpr("*", f"{_HEADS} AS heads").selectExpr("*", f"{_STATUS} AS status")

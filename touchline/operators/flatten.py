@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from touchline.functions.json_values import Field, parse, parse_list, struct_type
+from touchline.functions.json_values import Field, accept_repeated_keys, parse, struct_type, typed_list
 
 
 def flatten(rows: DataFrame, /, **fields: Field) -> DataFrame:
@@ -11,6 +11,7 @@ def flatten(rows: DataFrame, /, **fields: Field) -> DataFrame:
     Each JSON column is parsed once, in a projection of its own, and not at all if none of its
     fields is used downstream.
     """
+    accept_repeated_keys(rows.sparkSession)
     located = {name: field.split() for name, field in fields.items()}
     paths: dict[str, list[str]] = {}
     for column, field in located.values():
@@ -20,13 +21,11 @@ def flatten(rows: DataFrame, /, **fields: Field) -> DataFrame:
     dropped = [*parsed.values(), *(column for column in rows.columns if column in fields)]
     return opened.selectExpr(
         f"* EXCEPT ({', '.join(dropped)})",
-        *(f"{field.read(parsed[column])} AS {name}" for name, (column, field) in located.items()),
+        *(f"{field.read(parsed[column], column)} AS {name}" for name, (column, field) in located.items()),
     )
 
 
 def unnest(rows: DataFrame, column: str, /, **fields: Field) -> DataFrame:
     """One row per element of the JSON array in ``column``, with the element's fields added."""
-    items = rows.selectExpr(f"* EXCEPT ({column})", f"explode({parse_list(column, fields.values())}) AS _item")
-    return items.selectExpr(
-        "* EXCEPT (_item)", *(f"{field.read('_item')} AS {name}" for name, field in fields.items())
-    )
+    accept_repeated_keys(rows.sparkSession)
+    return rows.selectExpr(f"* EXCEPT ({column})", f"inline({typed_list(column, **fields)})")
