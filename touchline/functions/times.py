@@ -1,6 +1,6 @@
 """Conversions between the stored times, which are UTC without a zone, and instants.
 
-Watermarks need instants. A plain cast would apply the session's time zone, and move the times
+Session windows need instants. A plain cast would apply the session's time zone, and move the times
 that fall in its daylight-saving gap.
 """
 
@@ -15,3 +15,10 @@ def to_instant(utc_time: str) -> str:
 def to_utc_time(instant: str) -> str:
     """A ``timestamp``, as a ``timestamp_ntz`` that means UTC."""
     return f"({_EPOCH} + INTERVAL '0.000001' SECOND * unix_micros({instant}))"
+
+
+def floor_time(utc_time: str, minutes: int) -> str:
+    """The start of the span of so many minutes, counted from midnight, in which a time lies."""
+    since_midnight = f"60 * hour({utc_time}) + minute({utc_time})"
+    spans = f"({since_midnight}) DIV {minutes}"
+    return f"(CAST(to_date({utc_time}) AS timestamp_ntz) + INTERVAL {minutes} MINUTES * ({spans}))"

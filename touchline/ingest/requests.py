@@ -3,22 +3,36 @@
 from pyspark.sql import DataFrame
 
 from touchline.functions.literals import literals
-from touchline.ingest.resources import PER_SEASON, REQUESTS_PER_MINUTE
+from touchline.functions.times import floor_time
+from touchline.ingest.resources import LIST_FIELDS, PER_SEASON, REQUESTS_PER_MINUTE
 from touchline.ingest.responses import of_resource, response_statuses
-from touchline.operators.frames import aggregate
+from touchline.operators.frames import aggregate, derive, summary_table
 from touchline.operators.joins import join_on
 from touchline.operators.sorted_groups import sort_groups
 
 _REQUEST = ("resource", "competition_code", "season_year")
+_LISTS = ("areas", "competitions")
 
 
 def pending_requests(planned_scopes: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The requests of planned seasons that have no readable response, with their failed attempts."""
-    due = planned_scopes.where("status = 'ready'").selectExpr(
+    """The planned requests that have no readable response, with their failed attempts.
+
+    They are the two lists, the details of each planned code, and four resources for each known season.
+    A code whose details are pending has no seasons yet, so its other requests follow once those arrive.
+    """
+    lists = summary_table(parsed.sparkSession, "resource string", [[name] for name in _LISTS])
+    details = planned_scopes.selectExpr("'competition_detail' AS resource", "competition_code").distinct()
+    seasons = planned_scopes.where("status = 'ready'").selectExpr(
         f"explode(array({literals(PER_SEASON)})) AS resource", "competition_code", "season_year"
     )
+    due = seasons.unionByName(details, allowMissingColumns=True).unionByName(lists, allowMissingColumns=True)
+    answers = derive(
+        response_statuses(of_resource(parsed, *LIST_FIELDS)),
+        competition_code=f"if(resource IN ({literals(_LISTS)}), NULL, competition_code)",
+        season_year=f"if(resource IN ({literals(PER_SEASON)}), season_year, NULL)",
+    )
     tried = aggregate(
-        response_statuses(of_resource(parsed, *PER_SEASON)),
+        answers,
         _REQUEST,
         answered="bool_or(status = 'readable')",
         attempts="count(*)",
@@ -34,9 +48,8 @@ def rate_limit_breaches(responses: DataFrame, limit: int = REQUESTS_PER_MINUTE)
     order = ["fetched_at", "response_id"]
     timeline = sort_groups(responses.selectExpr(*order).distinct(), [], order)
     spaced = timeline.nearby(limit, window_opened=f"lag(fetched_at, {limit}) OVER ({{group}})").rows()
-    hour = "CAST(to_date(fetched_at) AS timestamp_ntz) + make_dt_interval(0, hour(fetched_at))"
     return aggregate(
-        spaced.selectExpr("*", f"{hour} AS hour_start"),
+        derive(spaced, hour_start=floor_time("fetched_at", 60)),
         ["hour_start"],
         responses="count(*)",
         over_limit="count_if(fetched_at < window_opened + INTERVAL 60 SECONDS)",
