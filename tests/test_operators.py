@@ -107,3 +107,9 @@ def test_clusters_are_fewer_only_with_fewer_distinct_points(spark):
     assert cluster(spark, [(9.0, 0.1, 1.0), (0.0, 0.1, 1.0), (9.0, 0.1, 1.0)], 4).tolist() == [0, 1, 0]
     close = [(0.0, 0.0, 0.0), (1e-5, 0.0, 0.0), (3e-5, 0.0, 0.0), (9.0, 0.0, 0.0), (0.0, 0.0, 0.0)]
     assert cluster(spark, close, 4).tolist() == [0, 1, 2, 3, 0]
+
+
+def test_clusters_take_any_number_of_features(spark):
+    features = [f"x{number}" for number in range(17)]
+    rows = spark.range(30).selectExpr("id", *(f"10 * (id % 3) + sin(id * {n}) AS {name}" for n, name in enumerate(features)))
+    assert values(with_clusters(rows, features, 3, "id"), "id", "cluster_id") == [(n, n % 3) for n in range(30)]

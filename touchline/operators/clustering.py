@@ -13,14 +13,11 @@ from pyspark.sql import DataFrame, Row
 from touchline.functions.literals import literal, literals
 from touchline.operators.frames import aggregate, derive
 
-# Cells per feature on each side of the mean. They widen outwards, and the last takes all outliers.
-_CELLS_PER_SIDE = 20
-_CELL_WIDTH = 0.2
-_MOST_FEATURES = 3
+# The features share the cells of the grid. Cells widen outwards, and the last takes all outliers.
+_GRID_CELLS = 64_000
+_GRID_REACH = 4.0
 
 _STARTS = 64
-_MOST_STEPS = 30
-_LEAST_GAIN = 1e-3
 _SAME_POINT = 1e-20
 
 Point = list[float]
@@ -35,14 +32,15 @@ def standardise(rows: DataFrame, features: Sequence[str]) -> list[str]:
     ]
 
 
-def with_clusters(rows: DataFrame, features: Sequence[str], clusters: int, key: str) -> DataFrame:
+def with_clusters(
+    rows: DataFrame, features: Sequence[str], clusters: int, key: str, tolerance: float = 1e-3
+) -> DataFrame:
     """Add ``cluster_id``, numbered from 0 by each cluster's least ``key``.
 
-    There are fewer clusters only if there are fewer distinct points. ``rows`` is read once per
-    step, so pass a checkpoint.
+    Steps go on until one lowers the cost by less than the share ``tolerance``, which must happen since
+    none raises it. There are fewer clusters only if there are fewer distinct points. ``rows`` is read
+    once per step, so pass a checkpoint.
     """
-    if len(features) > _MOST_FEATURES:
-        raise ValueError(f"The grid summary stays small for at most {_MOST_FEATURES} features.")
     axes = [f"_axis_{number}" for number in range(len(features))]
     points = derive(rows, **dict(zip(axes, standardise(rows, features))))
     centres = _best_start(points, axes, clusters)
@@ -50,14 +48,14 @@ def with_clusters(rows: DataFrame, features: Sequence[str], clusters: int, key:
         return derive(rows, cluster_id="0L")
 
     previous_cost = float("inf")
-    for _ in range(_MOST_STEPS):
+    while True:
         assigned = _assign(points, axes, centres)
         found = _describe_clusters(assigned, axes, key)
         centres, cost = [each.centre for each in found], sum(each.cost for each in found)
         distance, *farthest_point = max(each.farthest for each in found)
         if len(found) < clusters and distance > _SAME_POINT:
             centres.append(farthest_point)
-        elif cost >= previous_cost * (1 - _LEAST_GAIN):
+        elif cost >= previous_cost * (1 - tolerance):
             break
         previous_cost = cost
     numbering = f"array_position(array({literals(each.nearest for each in found)}), nearest) - 1"
@@ -92,8 +90,9 @@ def _mean(axes: list[str]) -> str:
 
 
 def _best_start(points: DataFrame, axes: list[str], clusters: int) -> list[Point]:
-    lowest, highest = -_CELLS_PER_SIDE, _CELLS_PER_SIDE - 1
-    cell = ", ".join(f"least(greatest(floor(asinh({axis}) / {_CELL_WIDTH}), {lowest}), {highest})" for axis in axes)
+    gridded = axes[: _GRID_CELLS.bit_length() - 1]
+    side = int(_GRID_CELLS ** (1 / len(gridded)) + 1e-9) // 2
+    cell = ", ".join(f"least(greatest(floor(asinh({axis}) * {side / _GRID_REACH}), {-side}), {side - 1})" for axis in gridded)
     cells = aggregate(derive(points, cell=f"array({cell})"), ["cell"], mean=_mean(axes), weight="count(*)")
     summary = sorted(cells.collect())
     if len(summary) <= clusters:
@@ -117,7 +116,7 @@ def _weighted_k_means(
         chosen.append(random.choice(len(points), p=odds / odds.sum()))
         odds = weights * distances(points[chosen]).min(axis=1)
     centres, members = points[chosen], None
-    for _ in range(_MOST_STEPS):
+    while True:
         previous, members = members, distances(centres).argmin(axis=1)
         if np.array_equal(previous, members):
             break

@@ -1,120 +1,102 @@
 """Elo ratings within each competition.
 
 A rating depends on the order of matches, so some task has to replay them one by one. Matches that
-share no team, directly or through others, do not affect each other. That gives three exact ways to
-keep each replay small, tried in turn: by competition; by linked group of teams; and, for a group
-that is still too large, its earlier half before its later half, each of which falls apart further.
+share no team, directly or through others, do not affect each other. Over the years promotion links
+all teams of a league, but within one year its divisions and regions stay apart. So time is cut into
+periods, each period into groups of linked teams, and the groups of a period are replayed side by
+side. A team hands its rating on to the next period in which it plays, or is then set aside.
 """
 
 from collections.abc import Iterator
+from itertools import batched, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from touchline.models.results import played
-from touchline.operators.frames import aggregate, derive
+from touchline.operators.frames import derive, union_all
 from touchline.operators.graphs import connected_components
-from touchline.operators.joins import excluding, join_on
-from touchline.operators.sorted_groups import number_rows
-from touchline.scratch import checkpoint
+from touchline.operators.joins import join_on
+from touchline.scratch import Scratch, checkpoint
 
 START_RATING = 1500.0
 K_FACTOR = 20.0
 
-_UNIT = ("competition_id", "unit")
-_RATINGS = "competition_id bigint, team_id bigint, matches bigint, rating double, peak_rating double"
+_RATINGS = "competition_id bigint, team_id bigint, next_step int, matches bigint, rating double, peak_rating double"
 
 
-def team_elo(fct_matches: DataFrame, matches_per_replay: int = 250_000) -> DataFrame:
+def team_elo(fct_matches: DataFrame, months_per_period: int = 12) -> DataFrame:
     """Each team's matches, final rating and peak rating in each competition, across its seasons.
 
-    ``matches_per_replay`` only bounds the size of a task's group. It never changes a rating.
+    Periods count from July, when most seasons start. Shorter ones give smaller groups in more steps,
+    and never change a rating.
     """
     games = played(fct_matches).where("competition_id IS NOT NULL AND utc_date IS NOT NULL").selectExpr(
         "competition_id",
+        f"(12 * year(utc_date) + month(utc_date) - 7) DIV {months_per_period} AS period",
         "utc_date",
         "match_id",
-        "home_team_id",
+        "home_team_id AS team_id",
         "away_team_id",
         """CASE WHEN home_score_full > away_score_full THEN 1D
            WHEN home_score_full = away_score_full THEN 0.5D ELSE 0D END AS outcome""",
     )
-    ratings = None
-    for step in _steps(games, matches_per_replay):
-        ratings = _replay(_from_start(step)) if ratings is None else _resume(step, checkpoint(ratings))
-    return ratings
-
-
-def _steps(games: DataFrame, limit: int) -> Iterator[DataFrame]:
-    """Cut games into steps to play in order. A step's units are independent and within ``limit``."""
-    columns = games.columns
-    small, large = _by_size(derive(checkpoint(games), unit="0L"), limit)
-    if large is None:
-        yield small
-        return
-    links = large.selectExpr("competition_id", "home_team_id AS a", "away_team_id AS b")
-    groups = connected_components(links, ["competition_id"]).toDF("competition_id", "home_team_id", "unit")
-    grouped = checkpoint(join_on(large.selectExpr(*columns), groups, ["competition_id", "home_team_id"]))
-    separate, tangled = _by_size(grouped, limit)
-    yield small.unionByName(separate)
-    if tangled is not None:
-        numbered = number_rows(tangled, _UNIT, ["utc_date", "match_id"], "game_no")
-        for half in ("2 * game_no <= games", "2 * game_no > games"):
-            yield from _steps(numbered.where(half).selectExpr(*columns), limit)
-
-
-def _by_size(games: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The games of units within the limit, and those of larger units, if any, with the unit's size."""
-    oversized = aggregate(games, _UNIT, games="count(*)").where(f"games > {limit}")
-    if oversized.isEmpty():
-        return games, None
-    oversized = checkpoint(oversized)
-    return excluding(games, oversized.drop("games")), join_on(games, oversized, _UNIT)
-
-
-def _from_start(step: DataFrame) -> DataFrame:
-    return derive(step, home_before="CAST(NULL AS double)", away_before="CAST(NULL AS double)")
-
-
-def _resume(step: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The ratings after a further step."""
-    for side in ("home", "away"):
-        before = ratings.selectExpr("competition_id", f"team_id AS {side}_team_id", f"rating AS {side}_before")
-        step = join_on(step, before, ["competition_id", f"{side}_team_id"], "left")
-    return aggregate(
-        derive(ratings, is_later="false").unionByName(derive(_replay(step), is_later="true")),
-        ["competition_id", "team_id"],
-        matches="sum(matches)",
-        rating="max_by(rating, is_later)",
-        peak_rating="max(peak_rating)",
-    )
-
-
-def _replay(step: DataFrame) -> DataFrame:
-    """Play each unit's games in order. A team without a rating before the step is new."""
-
-    def replay(games: pa.Table) -> pa.Table:
-        ordered = games.sort_by([("utc_date", "ascending"), ("match_id", "ascending")])
-        fields = ("home_team_id", "away_team_id", "home_before", "away_before", "outcome")
-        rating, peak, matches = {}, {}, {}
-        for home, away, home_before, away_before, outcome in zip(*(ordered[field].to_pylist() for field in fields)):
-            for team, before in ((home, home_before), (away, away_before)):
-                if team not in rating:
-                    rating[team] = peak[team] = START_RATING if before is None else before
-                matches[team] = matches.get(team, 0) + 1
-            expected = 1 / (1 + 10 ** ((rating[away] - rating[home]) / 400))
-            gain = K_FACTOR * (outcome - expected)
-            for team, change in ((home, gain), (away, -gain)):
-                rating[team] += change
-                peak[team] = max(peak[team], rating[team])
-        return pa.table(
-            {
-                "competition_id": pa.repeat(games["competition_id"][0], len(rating)),
-                "team_id": list(rating),
-                "matches": [matches[team] for team in rating],
-                "rating": list(rating.values()),
-                "peak_rating": [peak[team] for team in rating],
-            }
-        )
-
-    return step.groupBy(*_UNIT).applyInArrow(replay, _RATINGS)
+    with Scratch(fct_matches.sparkSession) as scratch:
+        games = scratch.save(games)
+        teams = scratch.save(_schedule(games), split_by="step")
+        games = scratch.save(join_on(games, teams, ["competition_id", "period", "team_id"]), split_by="step")
+        results: list[DataFrame] = []
+        for step in range(1, teams.selectExpr("coalesce(max(step), 1)").first()[0] + 1):
+            starting = _with_ratings(teams.where(f"step = {step}"), [each.where(f"next_step = {step}") for each in results])
+            results.append(scratch.save(_replay(starting, games.where(f"step = {step}")), split_by="next_step"))
+        return checkpoint(union_all(results).where("next_step = 0").drop("next_step"))
+
+
+def _schedule(games: DataFrame) -> DataFrame:
+    """Each team's linked ``unit`` in each period, that period's ``step``, and the team's next; 0 after its last."""
+    within = ["competition_id", "period"]
+    links = games.selectExpr(*within, "team_id AS a", "away_team_id AS b")
+    units = connected_components(links, within).toDF(*within, "team_id", "unit")
+    periods = units.select(*within).distinct()
+    steps = periods.selectExpr(*within, "row_number() OVER (PARTITION BY competition_id ORDER BY period) AS step")
+    next_step = "lead(step, 1, 0) OVER (PARTITION BY competition_id, team_id ORDER BY step)"
+    return derive(join_on(units, steps, within), next_step=next_step)
+
+
+def _with_ratings(teams: DataFrame, handed_on: list[DataFrame]) -> DataFrame:
+    """The teams of a step with what they bring into it. A team that brings nothing is new."""
+    new = {"matches": "0L", "rating": f"{START_RATING}D", "peak_rating": f"{START_RATING}D"}
+    if not handed_on:
+        return derive(teams, **new)
+    known = join_on(teams, union_all(handed_on).drop("next_step"), ["competition_id", "team_id"], "left")
+    return derive(known, **{name: f"coalesce({name}, {value})" for name, value in new.items()})
+
+
+def _replay(teams: DataFrame, games: DataFrame) -> DataFrame:
+    """The teams after their games. Spark sorts each unit's teams before its games, which then stream past."""
+    names = [column.split()[0] for column in _RATINGS.split(", ")]
+    schema = pa.schema(zip(names, (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.float64(), pa.float64())))
+
+    def replay_unit(competition: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+        next_steps, matches, rating, peak = {}, {}, {}, {}
+        for _, _, team, away, outcome, *brought in rows:
+            if away is None:
+                next_steps[team], matches[team], rating[team], peak[team] = brought
+                continue
+            gain = K_FACTOR * (outcome - 1 / (1 + 10 ** ((rating[away] - rating[team]) / 400)))
+            for side, change in ((team, gain), (away, -gain)):
+                matches[side] += 1
+                rating[side] += change
+                peak[side] = max(peak[side], rating[side])
+        return ((competition, team, next_steps[team], matches[team], rating[team], peak[team]) for team in rating)
+
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        rated = (team for key, unit in groupby(rows, lambda row: row[:2]) for team in replay_unit(key[0], unit))
+        for some in batched(rated, 10_000):
+            yield pa.record_batch(list(zip(*some)), schema=schema)
+
+    unit = ("competition_id", "unit")
+    ordered = teams.unionByName(games, allowMissingColumns=True).repartition(*unit)
+    ordered = ordered.sortWithinPartitions(*unit, "utc_date", "match_id")
+    return ordered.select(*unit, "team_id", "away_team_id", "outcome", *names[2:]).mapInArrow(replay, _RATINGS)

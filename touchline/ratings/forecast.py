@@ -4,6 +4,7 @@ A side's expected goals are the mean for home or away sides, times its attack, t
 leakiness. Both factors are shrunk towards 1, which is also what a team without history gets.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -18,9 +19,11 @@ from touchline.scratch import checkpoint
 # Each team's record starts with this many goals of exactly average play, about ten matches' worth.
 PRIOR_GOALS = 15.0
 
-_FITTING_PASSES = 3
-_GOAL_RANGE = (0.02, 10.0)
-_GOALS_SUMMED = 30
+# Attack and leakiness overshoot if both move all the way at once.
+_STEP = 0.75
+_MOST_PASSES = 200
+# Above this many expected goals a Poisson count is as good as normal, and its first term would soon underflow.
+_NORMAL_FROM = 500
 _LEAST_PROBABILITY = 1e-4
 _OUTCOMES = {
     "home": "home_score_full > away_score_full",
@@ -38,6 +41,7 @@ class GoalModel:
     mean_home_goals: float
     mean_away_goals: float
     outcome_shares: dict[str, float]
+    converged: bool
 
     def predict(self, matches: DataFrame) -> DataFrame:
         """The fixtures from the cutoff on, with expected goals and outcome probabilities.
@@ -67,8 +71,14 @@ class GoalModel:
         )
 
 
-def fit_goal_model(matches: DataFrame, cutoff: datetime, prior_goals: float = PRIOR_GOALS) -> GoalModel:
-    """Fit on the matches played before ``cutoff``. Each pass re-rates teams against their opponents."""
+def fit_goal_model(
+    matches: DataFrame, cutoff: datetime, prior_goals: float = PRIOR_GOALS, tolerance: float = 0.005
+) -> GoalModel:
+    """Fit on the matches played before ``cutoff``.
+
+    Each pass re-rates teams against their opponents, until no factor moves by more than the share
+    ``tolerance``. A fit that does not get there says so in the log and in ``converged``.
+    """
     history = aggregate(
         sides(matches.where(f"utc_date < {literal(cutoff)}")),
         ["team_id", "opponent_id", "at_home"],
@@ -89,45 +99,59 @@ def fit_goal_model(matches: DataFrame, cutoff: datetime, prior_goals: float = PR
         usual_for=f"meetings * if(at_home, {literal(home)}, {literal(away)})",
         usual_against=f"meetings * if(at_home, {literal(away)}, {literal(home)})",
     )
-    teams = _rate(derive(usual, opponent_attack="1D", opponent_leak="1D"), prior_goals)
-    for _ in range(_FITTING_PASSES - 1):
-        faced = look_up(usual, "opponent_id", teams, "team_id", opponent_attack="attack", opponent_leak="leak")
-        teams = _rate(faced, prior_goals)
+    teams = checkpoint(usual.selectExpr("team_id", "1D AS attack", "1D AS leak").distinct())
+    for _ in range(_MOST_PASSES):
+        teams = checkpoint(_rate(usual, teams, prior_goals))
+        if converged := teams.selectExpr(f"count_if(moved > {literal(tolerance)}) = 0").first()[0]:
+            break
+    else:
+        logging.getLogger("touchline").warning("The goal model did not converge in %d passes.", _MOST_PASSES)
     shares = {"home": home_wins, "draw": 1 - home_wins - away_wins, "away": away_wins}
-    return GoalModel(cutoff, checkpoint(teams), home, away, shares)
+    return GoalModel(cutoff, teams, home, away, shares, converged)
 
 
-def _rate(history: DataFrame, prior_goals: float) -> DataFrame:
+def _rate(history: DataFrame, teams: DataFrame, prior_goals: float) -> DataFrame:
+    """Move each team's factors towards those that its goals call for against its opponents' present ones."""
     prior = literal(float(prior_goals))
-    return aggregate(
-        history,
+    due = aggregate(
+        look_up(history, "opponent_id", teams, "team_id", opponent_attack="attack", opponent_leak="leak"),
         ["team_id"],
-        attack=f"(sum(goals_for) + {prior}) / (sum(usual_for * opponent_leak) + {prior})",
-        leak=f"(sum(goals_against) + {prior}) / (sum(usual_against * opponent_attack) + {prior})",
+        due_attack=f"(sum(goals_for) + {prior}) / (sum(usual_for * opponent_leak) + {prior})",
+        due_leak=f"(sum(goals_against) + {prior}) / (sum(usual_against * opponent_attack) + {prior})",
+    )
+    return teams.join(due, "team_id").selectExpr(
+        "team_id",
+        f"{_STEP}D * greatest(abs(ln(due_attack / attack)), abs(ln(due_leak / leak))) AS moved",
+        *(f"{factor} * pow(due_{factor} / {factor}, {_STEP}D) AS {factor}" for factor in ("attack", "leak")),
     )
 
 
 def _expected_goals(mean: float, attack: str, leak: str) -> str:
-    least, most = map(literal, _GOAL_RANGE)
-    return f"least(greatest({literal(mean)} * coalesce({attack}, 1) * coalesce({leak}, 1), {least}), {most})"
+    """A history without a single goal does not make goals impossible."""
+    return f"{literal(mean or 1 / PRIOR_GOALS)} * coalesce({attack}, 1) * coalesce({leak}, 1)"
 
 
 def _with_outcome_probabilities(expected: DataFrame) -> DataFrame:
     """Sum two independent Poisson scores over the larger goal count ``n``, in one pass.
 
     ``h`` and ``a`` are the chances of exactly ``n`` goals, ``h_less`` and ``a_less`` those of fewer.
+    The sum runs until what is left is far below the precision of a double.
     """
+    most = "greatest(expected_home_goals, expected_away_goals)"
+    lead = "tanh(0.851 * (expected_home_goals - expected_away_goals) / sqrt(expected_home_goals + expected_away_goals))"
+    normal = f"named_struct('home', (1 + {lead}) / 2, 'draw', 0D, 'away', (1 - {lead}) / 2)"
     sums = f"""aggregate(
-        sequence(0, {_GOALS_SUMMED}),
+        sequence(0, CAST({most} + 10 * sqrt({most}) AS int) + 20),
         named_struct('h', exp(-expected_home_goals), 'a', exp(-expected_away_goals),
                      'h_less', 0D, 'a_less', 0D, 'home', 0D, 'draw', 0D, 'away', 0D),
         (s, n) -> named_struct(
             'h', s.h * expected_home_goals / (n + 1), 'a', s.a * expected_away_goals / (n + 1),
             'h_less', s.h_less + s.h, 'a_less', s.a_less + s.a,
-            'home', s.home + s.h * s.a_less, 'draw', s.draw + s.h * s.a, 'away', s.away + s.a * s.h_less))"""
+            'home', s.home + s.h * s.a_less, 'draw', s.draw + s.h * s.a, 'away', s.away + s.a * s.h_less),
+        s -> struct(s.home, s.draw, s.away))"""
     floor = literal(_LEAST_PROBABILITY)
     total = f"sums.home + sums.draw + sums.away + 3 * {floor}"
-    return derive(expected, sums=sums).selectExpr(
+    return derive(expected, sums=f"if({most} < {_NORMAL_FROM}, {sums}, {normal})").selectExpr(
         "* EXCEPT (sums)", *(f"(sums.{outcome} + {floor}) / ({total}) AS p_{outcome}" for outcome in _OUTCOMES)
     )
 
