@@ -16,16 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.ingest.resources import DEFAULT_PLAN, RESOURCES
 from touchline.models.lineage import Models
 from touchline.operators.frames import summary_table
-from touchline.plans.build import build_gated, build_marts, run_checks
+from touchline.plans.build import build_directory, build_gated, build_marts, run_checks
+from touchline.plans.catalog import publish_models
 from touchline.plans.daily import load_and_build, refresh_and_build
 from touchline.plans.load import LoadOptions, load_raw
 from touchline.plans.refresh import REFRESHABLE, delete_scope
 from touchline.plans.run import Run, Status, start_run
 from touchline.plans.setup import compact_tables, create_raw_store, import_raw
 from touchline.queries.index import all_queries
+from touchline.reports.dashboard import REPORTS, Dashboard
 from touchline.session import get_session
 from touchline.sources.dataset import Dataset
-from touchline.sources.landing import read_landed, stream_landed
+from touchline.sources.landing import Landing, read_landed, stream_landed
 from touchline.storage.layout import Layout
 from touchline.storage.warehouse import Warehouse
 from touchline.streaming import monitoring
@@ -47,6 +49,7 @@ _OPTIONS = {
         "choices": list(RESOURCES),
         "help": "also append new versions of these resources' stored ids",
     },
+    "audit": {"action": "store_true", "help": "write what became of every record to load_log"},
     "no-quarantine": {"action": "store_true", "help": "publish rows even if they fail a check"},
 }
 
@@ -65,7 +68,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _setup(spark: SparkSession, options: argparse.Namespace) -> int:
     """Create the namespaces and raw tables, and optionally import exported raw tables."""
-    chosen = {name: value for name in ("buckets", "raw_by_day") if (value := getattr(options, name))}
+    chosen = {name: value for name in ("buckets", "shards", "raw_by_day") if (value := getattr(options, name))}
     warehouse = Warehouse(spark, options.warehouse, options.name, Layout(**chosen) if chosen else None)
     with start_run(warehouse, "setup") as run:
         create_raw_store(run)
@@ -75,9 +78,10 @@ def _setup(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _load(run: Run, options: argparse.Namespace) -> None:
-    """Append what is new in the landed responses to the raw tables."""
+    """Read all landed responses and append what the raw tables lack, as in a backfill."""
     chosen = LoadOptions.choose(options.resource, options.competition, options.season)
-    load_raw(run, *_inputs(run, options), replace(chosen, track_changes=tuple(options.track_changes)))
+    chosen = replace(chosen, track_changes=tuple(options.track_changes), audit=options.audit)
+    load_raw(run, *_inputs(run, options), chosen)
 
 
 def _build(run: Run, options: argparse.Namespace) -> None:
@@ -89,9 +93,10 @@ def _build(run: Run, options: argparse.Namespace) -> None:
 
 
 def _daily(run: Run, options: argparse.Namespace) -> None:
-    """Load, then build."""
-    chosen = LoadOptions(track_changes=tuple(options.track_changes))
-    load_and_build(run, *_inputs(run, options), chosen, quarantine=not options.no_quarantine)
+    """Load the files that have landed since the last daily run, then build."""
+    chosen = LoadOptions(track_changes=tuple(options.track_changes), audit=options.audit)
+    landing, plan_codes = Landing(run.spark, options.landing), _plan_codes(run.spark, options.plan)
+    load_and_build(run, landing, plan_codes, chosen, quarantine=not options.no_quarantine)
 
 
 def _refresh(run: Run, options: argparse.Namespace) -> None:
@@ -107,7 +112,17 @@ def _delete(run: Run, options: argparse.Namespace) -> None:
 
 def _check(run: Run, options: argparse.Namespace) -> None:
     """Run all declared checks on the 18 models and record the results."""
-    run_checks(run, Models(run.warehouse.read))
+    run_checks(run, Models(run.warehouse.read).parsed_once(run.scratch.save))
+
+
+def _publish(run: Run, options: argparse.Namespace) -> None:
+    """Register all 18 models in the catalog for other sessions, and document their columns."""
+    publish_models(run)
+
+
+def _directory(run: Run, options: argparse.Namespace) -> None:
+    """Rebuild the directory of all players, coaches and referees."""
+    build_directory(run)
 
 
 def _compact(run: Run, options: argparse.Namespace) -> None:
@@ -132,14 +147,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _monitor(spark: SparkSession, options: argparse.Namespace) -> int:
     """Update the hourly response figures and the fetch sessions from newly landed files."""
-    warehouse, status = Warehouse(spark, options.warehouse, options.name), Status.CLEAN
+    warehouse = Warehouse(spark, options.warehouse, options.name)
     for start in (monitoring.start_response_health, monitoring.start_fetch_sessions):
-        query = start(warehouse, stream_landed(spark, options.landing), options.lateness)
-        query.awaitTermination()
-        if late := monitoring.late_rows(query):
-            _logger.warning("%d responses landed over %s late and were not counted", late, options.lateness)
-            status = Status.INCOMPLETE
-    return status
+        start(warehouse, stream_landed(spark, options.landing)).awaitTermination()
+    return Status.CLEAN
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -150,15 +161,27 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run Spark SQL on a warehouse. Its tables and views go by their plain names."""
-    warehouse = Warehouse(spark, options.warehouse, options.name)
-    if not warehouse.exists():
-        raise FileNotFoundError(f"There is no warehouse at {warehouse.root.location}.")
+    warehouse = _existing(spark, options)
     warehouse.expose()
     Models(warehouse.read).expose()
     _deliver(spark.sql(options.statement), options.output)
     return Status.CLEAN
 
 
+def _report(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Serve one of the dashboard's reports from the published marts."""
+    selection = (options.competition, options.season, options.matchday, options.match)
+    _deliver(REPORTS[options.report](Dashboard(_existing(spark, options), *selection)), options.output)
+    return Status.CLEAN
+
+
+def _existing(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    warehouse = Warehouse(spark, options.warehouse, options.name)
+    if not warehouse.exists():
+        raise FileNotFoundError(f"There is no warehouse at {warehouse.root.location}.")
+    return warehouse
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -203,15 +226,16 @@ def _parser() -> argparse.ArgumentParser:
     setup = add("setup", _setup, *target)
     setup.add_argument("--import-from", help="folder of exported raw tables")
     setup.add_argument("--buckets", type=int, help=f"competition buckets per season (default: {Layout.buckets})")
+    setup.add_argument("--shards", type=int, help=f"parts of each bucket, by row key (default: {Layout.shards})")
     setup.add_argument("--raw-by-day", action="store_true", help="partition the raw tables by day")
 
-    add("load", _in_run(_load), *target, *inputs, "resource", "competition", "season", "track-changes")
+    add("load", _in_run(_load), *target, *inputs, "resource", "competition", "season", "track-changes", "audit")
 
     build = add("build", _in_run(_build), *target, "no-quarantine")
     build.add_argument("--full", action="store_true", help="rebuild the facts in place of merging into them")
     build.add_argument("--gated", action="store_true", help="hold back whole models in place of single rows")
 
-    add("daily", _in_run(_daily), *target, *inputs, "track-changes", "no-quarantine")
+    add("daily", _in_run(_daily), *target, *inputs, "track-changes", "audit", "no-quarantine")
 
     refresh = add("refresh", _in_run(_refresh), *target, *inputs, "season", "no-quarantine")
     refresh.add_argument("competitions", nargs="+", help="competition codes")
@@ -219,13 +243,19 @@ def _parser() -> argparse.ArgumentParser:
 
     add("delete", _in_run(_delete), *target, "season").add_argument("competition", help="competition code")
     add("check", _in_run(_check), *target)
+    add("publish", _in_run(_publish), *target)
+    add("directory", _in_run(_directory), *target)
     add("compact", _in_run(_compact), *target)
 
     stream = add("stream", _stream, *target, *inputs, "track-changes", "no-quarantine")
     stream.add_argument("--every", help="keep running, with a batch at this interval, such as '10 minutes'")
 
-    monitor = add("monitor", _monitor, *target, "landing")
-    monitor.add_argument("--lateness", default=monitoring.LATENESS, help="how late a response may land")
+    add("monitor", _monitor, *target, "landing")
+
+    report = add("report", _report, *target, "competition", "season")
+    report.add_argument("report", choices=list(REPORTS))
+    report.add_argument("--matchday", type=int, help="only this matchday of results, tables and details")
+    report.add_argument("--match", type=int, help="only this match of results and details")
 
     query = add("query", _query)
     query.add_argument("query", choices=list(all_queries()), metavar="query", help="one of: %(choices)s")
@@ -234,6 +264,6 @@ def _parser() -> argparse.ArgumentParser:
     sql = add("sql", _sql, *target)
     sql.add_argument("statement")
 
-    for reader in (query, sql):
+    for reader in (report, query, sql):
         reader.add_argument("--output", help="write the whole result here as Parquet (default: show its first rows)")
     return parser

@@ -26,10 +26,10 @@ def requested(parsed: DataFrame, competitions: DataFrame, season: int | None = N
     return join_on(in_seasons(parsed, season), competitions, ["competition_code"])
 
 
-def keyed_records(
+def wanted_records(
     parsed: DataFrame, resource: Resource, competitions: DataFrame, season: int | None = None
 ) -> DataFrame:
-    """The records of a resource that may be loaded, each with its key columns.
+    """The records of a resource that the plan asks for.
 
     ``competitions`` has the planned codes and their ids. Records stay text where their key is
     known without it, so that only those which get stored are ever shaped.
@@ -39,16 +39,21 @@ def keyed_records(
     if resource.name in PER_SEASON:
         parsed = requested(parsed, competitions, season)
     listed = records(parsed, resource.name)
-    if resource.name == "standings":
-        return shape(listed.withColumnRenamed("current_matchday", "matchday"), resource)
-    listed = listed.where("id IS NOT NULL")
-    if resource.name == "top_scorers":
-        return listed.where(f"_place < {TOP_SCORERS}").withColumnRenamed("id", "player_id")
     if resource.name == "competitions":
         return matching(shape(listed, resource), competitions.selectExpr("competition_code AS code"))
     return listed
 
 
+def keyed_records(wanted: DataFrame, resource: Resource) -> DataFrame:
+    """Those of :func:`wanted_records` that can be loaded, each with its key columns."""
+    if resource.name == "standings":
+        return shape(wanted.withColumnRenamed("current_matchday", "matchday"), resource)
+    named = wanted.where("id IS NOT NULL")
+    if resource.name == "top_scorers":
+        return named.where(f"_place < {TOP_SCORERS}").withColumnRenamed("id", "player_id")
+    return named
+
+
 def shape(listed: DataFrame, resource: Resource) -> DataFrame:
     """Replace the record text by the raw columns that are not there yet. Other fields are dropped."""
     present = listed.columns
@@ -57,17 +62,17 @@ def shape(listed: DataFrame, resource: Resource) -> DataFrame:
     wanted = {column: kind for column, kind in RAW[resource.table].items() if column not in present}
     nested = ", ".join(f"`{source_field(column)}` string" for column, kind in wanted.items() if kind in JSON_TYPES)
     opened = listed.selectExpr(
-        "* EXCEPT (_record)",
+        "*",
         f"{parse('_record', struct_type(map(source_field, wanted)))} AS _values",
         f"from_json(_record, '{nested}') AS _texts",
     )
     columns = (f"{_read(source_field(column), kind)} AS {column}" for column, kind in wanted.items())
-    return opened.selectExpr("* EXCEPT (_values, _texts)", *columns)
+    return opened.selectExpr("* EXCEPT (_record, _values, _texts)", *columns)
 
 
 def _read(field: str, kind: str) -> str:
     if kind in _SCALAR_FIELDS:
-        return _SCALAR_FIELDS[kind](field).read("_values")
+        return _SCALAR_FIELDS[kind](field).read("_values", "_record")
     # Only the variant tells missing from null and keeps a string's quotes; only the text keeps 2.0.
     value = f"_values.`{field}`"
     return f"""CASE WHEN {value} IS NULL THEN '{_WHEN_MISSING[kind]}'
@@ -75,10 +80,15 @@ def _read(field: str, kind: str) -> str:
         THEN to_json({value}) ELSE _texts.`{field}` END"""
 
 
-def unseen_rows(listed: DataFrame, resource: Resource, stored_ids: DataFrame) -> DataFrame:
-    """The first record of each id that is not stored."""
-    first = first_per_key(listed, resource.key, resource.order)
-    return shape(first.join(stored_ids, "id", "anti"), resource)
+def first_records(listed: DataFrame, resource: Resource) -> DataFrame:
+    """Where the first record of each id is. No record's text is read or shuffled."""
+    return first_per_key(listed.selectExpr("id", *resource.order), ["id"], resource.order)
+
+
+def rows_at(listed: DataFrame, resource: Resource, places: DataFrame) -> DataFrame:
+    """The raw rows of some of :func:`first_records`. Only their text moves, to drop repeated responses."""
+    chosen = matching(listed, places.selectExpr("_response_id", "_place"))
+    return shape(first_per_key(chosen, ["id"], resource.order), resource)
 
 
 def latest_rows(listed: DataFrame, resource: Resource) -> DataFrame:

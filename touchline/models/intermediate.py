@@ -47,17 +47,39 @@ _LISTS = {
     "referees": typed_list("referees", referee_id=integer("id"), name=text("name"), type=text("type")),
 }
 
+_REFEREE_NAMES = f"""transform(array(array_compact({typed_list("referees", name=text("name"))}.name)),
+    names -> if(size(names) > 0, array_join(names, ', '), NULL))[0]"""
 
-def current_matches(raw_matches: DataFrame, with_lists: bool = True) -> DataFrame:
-    """The newest version of each match: the match fact's columns, ``attendance`` and typed lists.
+SEASON_COLUMNS = (
+    "competition_id",
+    "name AS competition_name",
+    "code AS competition_code",
+    "season_year",
+    "current_season_start_date AS season_start_date",
+    "current_season_end_date AS season_end_date",
+    "match_count",
+    "area_id",
+)
+
+
+def match_versions(raw_matches: DataFrame, with_lists: bool = True) -> DataFrame:
+    """Every load of a match: the match fact's columns, ``attendance``, ``referee_names`` and typed lists.
 
     ``goals``, ``bookings`` and ``substitutions`` are arrays of one event struct, and ``referees``
-    is an array too. Events stay inside their match, so reports on both need no join. JSON is
-    parsed before the shuffle, which then moves a few numbers per event in place of their text.
+    is an array too. Events stay inside their match, so reports on both need no join.
     """
     lists = [f"{typed} AS {name}" for name, typed in _LISTS.items()] if with_lists else []
-    versions = flatten(raw_matches.withColumnRenamed("id", "match_id"), **MATCH_FACT_FIELDS)
-    return newest(versions.selectExpr(*FACTS["fct_matches"], "attendance", *lists, "_ingested_at"), "match_id")
+    return flatten(raw_matches.withColumnRenamed("id", "match_id"), **MATCH_FACT_FIELDS).selectExpr(
+        *FACTS["fct_matches"], "attendance", f"{_REFEREE_NAMES} AS referee_names", *lists, "_ingested_at"
+    )
+
+
+def current_matches(raw_matches: DataFrame, with_lists: bool = True) -> DataFrame:
+    """The newest of each match's :func:`match_versions`.
+
+    JSON is parsed before the shuffle, which then moves a few numbers per event in place of their text.
+    """
+    return newest(match_versions(raw_matches, with_lists), "match_id")
 
 
 def int_match_events(matches: DataFrame) -> DataFrame:
@@ -75,13 +97,5 @@ def int_competition_seasons(matches: DataFrame, stg_competitions: DataFrame) ->
     an unknown competition stays, without attributes.
     """
     seasons = aggregate(matches, SCOPE, match_count="count(*)")
-    return join_on(seasons, newest(stg_competitions, "competition_id"), ["competition_id"], "left").selectExpr(
-        "competition_id",
-        "name AS competition_name",
-        "code AS competition_code",
-        "season_year",
-        "current_season_start_date AS season_start_date",
-        "current_season_end_date AS season_end_date",
-        "match_count",
-        "area_id",
-    )
+    described = join_on(seasons, newest(stg_competitions, "competition_id"), ["competition_id"], "left")
+    return described.selectExpr(*SEASON_COLUMNS)

@@ -59,6 +59,19 @@ class Models:
         for name in names or VIEWS:
             self[name].createOrReplaceTempView(name)
 
+    def parsed_once(self, save: Callable[[DataFrame], DataFrame]) -> "Models":
+        """The models for a job that reads many of them, such as the checks.
+
+        The raw matches are parsed into one narrow table by ``save``, and all six match models read that.
+        Its ``stg_matches`` has the same rows as the view, but only the columns of the match fact.
+        """
+        versions = save(intermediate.match_versions(self.raw("raw_matches")).drop("referees"))
+        shared = Models(self.raw, self._current_only)
+        shared.stg_matches = self._loads(versions, "match_id").selectExpr(*MARTS["fct_matches"], "_ingested_at")
+        shared.current_matches = newest(versions, "match_id")
+        shared.fct_matches = marts.fct_matches(shared.current_matches)
+        return shared
+
     @cached_property
     def stg_areas(self) -> DataFrame:
         return self._loads(staging.stg_areas(self.raw("raw_areas")), "area_id")

@@ -45,8 +45,8 @@ def dim_seasons(int_competition_seasons: DataFrame) -> DataFrame:
 
 
 def fct_matches(current_matches: DataFrame) -> DataFrame:
-    """Schedule, status, teams, scores and winner of each match."""
-    return current_matches.selectExpr(*MARTS["fct_matches"], "_ingested_at")
+    """Schedule, status, teams, scores and winner of each match, with its ``referee_names`` beside them."""
+    return current_matches.selectExpr(*MARTS["fct_matches"], "referee_names", "_ingested_at")
 
 
 def fct_standings(stg_standings: DataFrame) -> DataFrame:

@@ -37,8 +37,13 @@ def sides(matches: DataFrame) -> DataFrame:
 
 def team_totals(matches: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
     """Each team's matches, points and goals within ``keys``, and any other measures of its sides."""
+    return side_totals(sides(matches), keys, **measures)
+
+
+def side_totals(match_sides: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
+    """:func:`team_totals` of some rows of :func:`sides`."""
     return aggregate(
-        sides(matches),
+        match_sides,
         [*keys, "team_id"],
         played="count(*)",
         points="sum(points)",

@@ -32,10 +32,23 @@ def excluding(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def look_up(
-    rows: DataFrame, column: str, dimension: DataFrame, key: str, /, how: str = "left", **attributes: str
+    rows: DataFrame,
+    column: str,
+    dimension: DataFrame,
+    key: str,
+    /,
+    how: str = "left",
+    spread_by: str | None = None,
+    **attributes: str,
 ) -> DataFrame:
-    """Add attributes of the dimension row whose ``key`` equals ``column``. A null finds no row."""
+    """Add attributes of the dimension row whose ``key`` equals ``column``. A null finds no row.
+
+    Where nulls are common, name a column to ``spread_by``, so that they do not all meet in one task.
+    """
     wanted = dimension.where(f"{key} IS NOT NULL").selectExpr(
         f"{key} AS {column}", *(f"{source} AS {name}" for name, source in attributes.items())
     )
-    return join_on(rows, wanted, [column], how)
+    if spread_by is None:
+        return join_on(rows, wanted, [column], how)
+    dealt = rows.selectExpr("*", f"nvl2({column}, xxhash64({column}), xxhash64({spread_by})) AS _lane")
+    return join_on(dealt, wanted.selectExpr("*", f"xxhash64({column}) AS _lane"), [column, "_lane"], how).drop("_lane")

@@ -4,21 +4,22 @@
 every model that has a bad row, and all that depend on it.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
 from touchline.models import intermediate
+from touchline.models.directory import person_directory
 from touchline.models.lineage import LAYERS, Models, RawSource
 from touchline.models.marts import dim_seasons
 from touchline.operators.frames import summary_table, union_all
-from touchline.plans.facts import update_fact
-from touchline.plans.publish import publish
+from touchline.plans.facts import last_removal, update_fact
+from touchline.plans.publish import publish, watermark_of
 from touchline.plans.run import Run
 from touchline.quality.checks import ModelLookup, check_results
 from touchline.quality.rules import CHECKS, Check, checks_on
-from touchline.schemas import CHECK_RESULTS, FACTS, MARTS, SCOPE, ddl
+from touchline.schemas import CHECK_RESULTS, FACTS, MARTS, SCOPE, SCOPED_RAW, ddl
 from touchline.storage.layout import quarantine_of
 
 
@@ -41,7 +42,8 @@ def build_marts(
     """Rebuild the dimensions and merge changes into the facts. Returns the candidates per mart.
 
     Raw tables come from the warehouse unless ``source`` gives them. With ``quarantine``, rows that
-    fail a check go to ``quarantined_<mart>`` in place of the mart. ``full`` rebuilds the facts too.
+    fail a check go to ``quarantined_<mart>`` in place of the mart. A mart whose raw tables in the
+    warehouse have not changed is left alone, unless ``full`` asks to rebuild everything.
     """
     wanted = set(marts)
     if unknown := wanted - set(MARTS):
@@ -49,18 +51,34 @@ def build_marts(
     models = Models(source or run.warehouse.read)
     candidates = {}
 
+    def rebuild(mart: str, rows: Callable[[], DataFrame], *raw_tables: str) -> None:
+        state = run.warehouse.state
+        inputs = None if source else _inputs(run, raw_tables, quarantine)
+        if inputs and not full and state.get(watermark_of(mart)) == inputs:
+            candidates[mart] = 0
+            run.log("mart_current", model=mart)
+        else:
+            candidates[mart] = publish(run, mart, rows(), quarantine)
+            state.set(watermark_of(mart), inputs)
+
     def build(mart: str) -> None:
         if mart in FACTS:
             candidates[mart] = update_fact(run, mart, source, quarantine, full)
         else:
-            candidates[mart] = publish(run, mart, models[mart], quarantine)
+            rebuild(mart, lambda: models[mart], mart.replace("dim_", "raw_"))
         if mart == "fct_matches" and "dim_seasons" in wanted:
-            candidates["dim_seasons"] = publish(run, "dim_seasons", _stored_seasons(run, models), quarantine)
+            rebuild("dim_seasons", lambda: _stored_seasons(run, models), "raw_competitions", "raw_matches")
 
     run.for_each(sorted({"fct_matches" if mart == "dim_seasons" else mart for mart in wanted}), build)
     return candidates
 
 
+def _inputs(run: Run, raw_tables: Sequence[str], quarantine: bool) -> dict[str, int]:
+    """All that a dimension's rows depend on. Only tables whose rows belong to a season ever lose any."""
+    removal = last_removal(run) if set(raw_tables) & set(SCOPED_RAW) else 0
+    return {"quarantine": quarantine, "removal": removal} | {name: run.table(name).last_load() for name in raw_tables}
+
+
 def _stored_seasons(run: Run, models: Models) -> DataFrame:
     """The season dimension, from two columns of the stored matches and not from their raw JSON."""
     tables = [name for name in ("fct_matches", quarantine_of("fct_matches")) if run.warehouse.has(name)]
@@ -68,6 +86,13 @@ def _stored_seasons(run: Run, models: Models) -> DataFrame:
     return dim_seasons(intermediate.int_competition_seasons(matches, models.stg_competitions))
 
 
+def build_directory(run: Run, source: RawSource | None = None) -> int:
+    """Replace ``person_directory`` in full. Returns the number of persons."""
+    persons = run.table("person_directory").replace(person_directory(Models(source or run.warehouse.read)))
+    run.log("mart_rebuilt", model="person_directory", rows=persons)
+    return persons
+
+
 def run_checks(run: Run, models: ModelLookup, checks: Sequence[Check] = CHECKS) -> list[Row]:
     """Run checks, add their results to ``check_results``, and mark the run if any fails."""
     results = check_results(models, checks).collect()
@@ -86,6 +111,7 @@ def build_gated(run: Run, source: RawSource | None = None) -> dict[str, ModelOut
     """
     models = Models(source or run.warehouse.read, current_only=True)
     models.expose()
+    models = models.parsed_once(run.scratch.save)
     outcomes: dict[str, ModelOutcome] = {}
     for layer in LAYERS:
         ready = [name for name, needs in layer.items() if all(outcomes[need].status == "built" for need in needs)]

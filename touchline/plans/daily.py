@@ -5,21 +5,28 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from touchline.plans.build import build_marts
-from touchline.plans.load import EVERYTHING, LoadOptions, LoadResult, load_raw
+from touchline.plans.load import EVERYTHING, LoadOptions, LoadResult, load_new_files, load_raw
 from touchline.plans.refresh import refresh_raw
 from touchline.plans.run import Run
 from touchline.schemas import MARTS
+from touchline.sources.landing import Landing
 
 
 def load_and_build(
-    run: Run, responses: DataFrame, plan_codes: DataFrame, options: LoadOptions = EVERYTHING, quarantine: bool = True
+    run: Run,
+    landed: Landing | DataFrame,
+    plan_codes: DataFrame,
+    options: LoadOptions = EVERYTHING,
+    quarantine: bool = True,
 ) -> LoadResult:
     """The daily job: load what has landed, then bring the marts up to date.
 
-    Skipped responses do not hold up the build, but an error in the load does. Each step finds its
-    own work from what is stored, so a run that stopped anywhere can simply be started again.
+    Of a landing folder only the new files are read; a frame of responses is read in full. Skipped
+    responses do not hold up the build, but an error in the load does. Each step finds its own work
+    from what is stored, so a run that stopped anywhere can simply be started again.
     """
-    loaded = load_raw(run, responses, plan_codes, options)
+    load = load_new_files if isinstance(landed, Landing) else load_raw
+    loaded = load(run, landed, plan_codes, options)
     build_marts(run, quarantine=quarantine)
     return loaded
 

@@ -1,16 +1,18 @@
 """Bringing a fact up to date with work in proportion to what changed in its raw table."""
 
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from touchline.functions.literals import literal
 from touchline.models.lineage import Models, RawSource
+from touchline.models.staging import SCORER_KEY, STANDING_KEY
 from touchline.operators.frames import union_all
 from touchline.operators.joins import matching
 from touchline.plans.publish import merge_into, publish, watermark_of
 from touchline.plans.run import Run
 from touchline.schemas import SCOPE
+from touchline.storage.table import Table
 
 
 @dataclass(frozen=True)
@@ -24,7 +26,7 @@ class _Fact:
     name: str
     raw_table: str
     unit: tuple[str, ...]
-    key: str | None = None
+    key: tuple[str, ...] = ()
 
     def build(self, raw: DataFrame) -> DataFrame:
         return Models(lambda _: raw)[self.name]
@@ -34,8 +36,8 @@ _FACTS = {
     fact.name: fact
     for fact in (
         _Fact("fct_matches", "raw_matches", ("match_id",)),
-        _Fact("fct_standings", "raw_standings", SCOPE, "standing_id"),
-        _Fact("fct_top_scorers", "raw_top_scorers", SCOPE, "scorer_id"),
+        _Fact("fct_standings", "raw_standings", (*SCOPE, "matchday"), STANDING_KEY),
+        _Fact("fct_top_scorers", "raw_top_scorers", SCOPE, SCORER_KEY),
         _Fact("fct_match_events", "raw_matches", ("match_id",)),
     )
 }
@@ -54,6 +56,45 @@ class _Watermark:
         return self.taken_until is not None and (self.clock, self.quarantine) == (other.clock, other.quarantine)
 
 
+@dataclass(frozen=True)
+class _OwnRows:
+    """A raw table of the warehouse. It knows how far each partition has been written, so old ones stay shut."""
+
+    table: Table
+    clock = "_load_id"
+
+    def all(self) -> DataFrame:
+        return self.table.scan()
+
+    def latest(self) -> str:
+        return str(self.table.last_load())
+
+    def after(self, clock: str) -> DataFrame:
+        return self.table.scan_partitions(key for key, newest in self.table.newest().items() if newest.load_id > int(clock))
+
+    def ingested_since(self, time: str) -> DataFrame:
+        return self.table.scan_partitions(key for key, newest in self.table.newest().items() if newest.ingested_at >= time)
+
+
+@dataclass(frozen=True)
+class _ForeignRows:
+    """A raw table from elsewhere, of which only the statistics of its files can spare any."""
+
+    rows: DataFrame
+    clock = "_ingested_at"
+
+    def all(self) -> DataFrame:
+        return self.rows
+
+    def latest(self) -> str | None:
+        return self.rows.selectExpr("CAST(max(_ingested_at) AS string)").first()[0]
+
+    def after(self, clock: str) -> DataFrame:
+        return self.rows
+
+    ingested_since = after
+
+
 def update_fact(
     run: Run, name: str, source: RawSource | None = None, quarantine: bool = False, full: bool = False
 ) -> int:
@@ -64,47 +105,46 @@ def update_fact(
     ``_ingested_at``. The watermark moves last: after a stop, the same rows are merged again.
     """
     fact, state = _FACTS[name], run.warehouse.state
-    if source:
-        raw, wanted = source(fact.raw_table), _Watermark("_ingested_at", quarantine)
-    else:
-        raw = run.table(fact.raw_table).scan()
-        wanted = _Watermark("_load_id", quarantine, removals_until=state.get("last_removal") or 0)
+    raw = _ForeignRows(source(fact.raw_table)) if source else _OwnRows(run.table(fact.raw_table))
+    wanted = _Watermark(raw.clock, quarantine, raw.latest(), 0 if source else last_removal(run))
     saved = state.get(watermark_of(name))
     mark = _Watermark(**saved) if saved else None
 
     if full or mark is None or not mark.can_continue_as(wanted):
-        taken_until, _ = _extent(raw, wanted.clock)
-        candidates = publish(run, name, fact.build(raw), quarantine)
+        candidates = publish(run, name, fact.build(raw.all()), quarantine)
+    elif mark != wanted:
+        candidates = _merge_changes(run, fact, raw, mark, mark.removals_until < wanted.removals_until)
     else:
-        taken_until, candidates = _merge_changes(run, fact, raw, mark, mark.removals_until < wanted.removals_until)
-    state.set(watermark_of(name), asdict(replace(wanted, taken_until=taken_until)))
+        run.log("mart_current", model=name)
+        return 0
+    state.set(watermark_of(name), asdict(wanted))
     return candidates
 
 
-def _extent(raw: DataFrame, clock: str) -> Row:
-    """The latest clock value as text, and the oldest load time. Both are null without rows."""
-    return raw.selectExpr(f"CAST(max({clock}) AS string)", "min(_ingested_at)").first()
+def last_removal(run: Run) -> int:
+    """The latest load that took rows out of a raw table, read from the journal itself; 0 if none did."""
+    if not run.warehouse.has("removed_keys"):
+        return 0
+    return run.table("removed_keys").scan().selectExpr("coalesce(max(partition_load), 0)").first()[0]
 
 
-def _merge_changes(run: Run, fact: _Fact, raw: DataFrame, mark: _Watermark, has_removals: bool) -> tuple[str, int]:
+def _merge_changes(run: Run, fact: _Fact, raw: _OwnRows | _ForeignRows, mark: _Watermark, has_removals: bool) -> int:
     """Rebuild the units that gained raw rows from their recent rows, and those that lost some from all."""
-    fresh = raw.where(f"{mark.clock} > {literal(mark.taken_until)}")
-    taken_until, oldest = _extent(fresh, mark.clock)
-    if taken_until is None and not has_removals:
-        run.log("mart_current", model=fact.name)
-        return mark.taken_until, 0
-
+    fresh = raw.after(mark.taken_until).where(f"{mark.clock} > {literal(mark.taken_until)}")
     gained = run.scratch.save(fresh.withColumnRenamed("id", "match_id").selectExpr(*fact.unit).distinct())
-    # A stored row older than all fresh ones cannot beat any of them, so old files are skipped.
-    versions = [matching(raw.where(f"_ingested_at >= {literal(oldest)}"), gained.withColumnRenamed("match_id", "id"))]
-    replaced = []
+    versions, replaced = [fresh], []
+    if oldest := fresh.selectExpr("CAST(min(_ingested_at) AS string)").first()[0]:
+        # A stored row older than all fresh ones cannot beat any of them.
+        rivals = raw.ingested_since(oldest).where(f"_ingested_at >= {literal(oldest)}")
+        versions = [matching(rivals, gained.withColumnRenamed("match_id", "id"))]
     if has_removals:
-        removals = run.table("removed_keys").scan().where(f"_load_id > {mark.removals_until}")
-        lost = removals.where(f"table_name = '{fact.raw_table}'").selectExpr(*fact.unit)
+        removals = run.table("removed_keys").scan(table_name=fact.raw_table)
+        lost = removals.where(f"partition_load > {mark.removals_until}")
+        lost = lost.selectExpr(*(column for column in fact.unit if column in lost.columns))
         raw_keys = lost.withColumnRenamed("match_id", "id")
         versions.append(matching(run.table(fact.raw_table).scan_near(raw_keys), raw_keys))
         replaced.append(lost)
 
     candidates = run.scratch.save(fact.build(union_all(versions)))
-    replaced.append(candidates.selectExpr(fact.key) if fact.key else gained)
-    return taken_until or mark.taken_until, merge_into(run, fact.name, candidates, replaced, mark.quarantine)
+    replaced.append(candidates.selectExpr(*fact.key) if fact.key else gained)
+    return merge_into(run, fact.name, candidates, replaced, mark.quarantine)

@@ -4,15 +4,19 @@ The same job is the backfill and the daily load: it appends what the tables lack
 also after a stop, adds no duplicates. Competitions and seasons are columns, never loops.
 """
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from touchline.functions.literals import literal, literals
+from touchline.ingest.audit import audit_entries
 from touchline.ingest.resources import PER_SEASON, RESOURCES, Resource
-from touchline.ingest.responses import of_resource, parse_responses, records
-from touchline.ingest.rows import changed_rows, keyed_records, latest_rows, requested, unseen_rows
+from touchline.ingest.responses import of_resource, parse_responses
+from touchline.ingest.rows import (
+    changed_rows, first_records, keyed_records, latest_rows, requested, rows_at, wanted_records,
+)
 from touchline.ingest.scopes import competition_ids, planned_competitions
 from touchline.ingest.squads import squad_listings
 from touchline.operators.frames import derive, summary_table, union_all
@@ -21,6 +25,7 @@ from touchline.operators.versions import first_per_key
 from touchline.plans.run import Run
 from touchline.plans.setup import as_stored
 from touchline.plans.skips import keep_rejects, report_missing_details, report_unknown_codes
+from touchline.sources.landing import Landing
 
 
 @dataclass(frozen=True)
@@ -29,7 +34,8 @@ class LoadOptions:
 
     ``track_changes`` names resources whose stored ids may get new versions, as standings and
     scorers always do. Use ``carry_over`` when each load sees only newly landed responses: those
-    that cannot be used yet are then kept for the next load.
+    that cannot be used yet are then kept for the next load. With ``audit``, the load writes what it
+    did with every record to ``load_log``.
     """
 
     resources: tuple[str, ...] = tuple(RESOURCES)
@@ -37,6 +43,7 @@ class LoadOptions:
     season: int | None = None
     track_changes: tuple[str, ...] = ()
     carry_over: bool = False
+    audit: bool = False
 
     def __post_init__(self) -> None:
         unknown = [name for name in (*self.resources, *self.track_changes) if name not in RESOURCES]
@@ -80,6 +87,8 @@ class LoadOptions:
 
 EVERYTHING = LoadOptions()
 
+_MAY_WAIT = ("competitions", "persons", "standings", "top_scorers")
+
 
 @dataclass
 class LoadResult:
@@ -103,10 +112,9 @@ def load_raw(run: Run, responses: DataFrame, plan_codes: DataFrame, options: Loa
         asked = summary_table(run.spark, "code string", [[options.competition]])
         plan_codes = plan_codes.where(f"code = {literal(options.competition)}")
 
-    parsed = parse_responses(options.select(responses))
-    if options.carry_over:
-        parsed = parsed.unionByName(run.warehouse.read("deferred_responses"))
-    parsed = run.scratch.save(parsed, split_by="resource")
+    parsed = landed = run.scratch.save(parse_responses(options.select(responses)), split_by="resource")
+    if options.carry_over and not run.table("deferred_responses").is_empty():
+        parsed = landed.unionByName(run.spark.sql(run.table("deferred_responses").view_text()))
     competitions = planned_competitions(parsed, plan_codes)
     if options.follows_plan:
         competitions = run.scratch.save(competitions)
@@ -115,12 +123,33 @@ def load_raw(run: Run, responses: DataFrame, plan_codes: DataFrame, options: Loa
     steps = [load.report_rejects, *(partial(load.append, resource) for resource in options.chosen)]
     if options.follows_plan:
         steps.append(partial(load.report_codes, asked))
-    run.for_each(steps, lambda step: step())
+    try:
+        run.for_each(steps, lambda step: step())
+    finally:
+        if load.entries:
+            load.write_audit()
     if options.carry_over:
-        load.defer()
+        load.defer(landed)
     return load.result
 
 
+def load_new_files(run: Run, landing: Landing, plan_codes: DataFrame, options: LoadOptions = EVERYTHING) -> LoadResult:
+    """:func:`load_raw` for the files that no such load has finished, or that have changed since.
+
+    What cannot be used yet is carried over, and the files are recorded last. After a code joins the
+    plan, run :func:`load_raw` on everything once, to take up the responses that it already has.
+    """
+    unread = run.scratch.save(excluding(landing.files(), run.warehouse.read("loaded_files")))
+    # Spark lists a scan's files on the driver in any case, so their names add little to what it holds.
+    paths = [file.path for file in unread.collect()]
+    run.log("files_found", new=len(paths))
+    if not paths:
+        return LoadResult(run.warehouse.next_load_id(), {resource.table: 0 for resource in options.chosen})
+    result = load_raw(run, landing.responses(paths), plan_codes, replace(options, carry_over=True))
+    run.journal("loaded_files", unread, result.load_id)
+    return result
+
+
 @dataclass(frozen=True)
 class _Load:
     """The steps of one load. They share ``parsed``, so each body is parsed once."""
@@ -130,6 +159,7 @@ class _Load:
     parsed: DataFrame
     competitions: DataFrame
     result: LoadResult
+    entries: list[DataFrame] = field(default_factory=list)
 
     def report_rejects(self) -> None:
         self.result.rejected = keep_rejects(self.run, self.parsed)
@@ -138,39 +168,55 @@ class _Load:
         self.result.unknown_codes = report_unknown_codes(self.run, asked, self.competitions)
 
     def append(self, resource: Resource) -> None:
-        table = self.run.table(resource.table)
-        listed = keyed_records(self.parsed, resource, self.competitions, self.options.season)
+        table, save = self.run.table(resource.table), self.run.scratch.save
+        wanted = wanted_records(self.parsed, resource, self.competitions, self.options.season)
         if resource.name == "persons":
-            listed = self._of_squad_members(listed)
+            wanted = self._of_squad_members(wanted)
+        listed = keyed_records(wanted, resource)
         if resource.tracks_changes or resource.name in self.options.track_changes:
-            latest = self.run.scratch.save(latest_rows(listed, resource))
-            rows = changed_rows(latest, resource, table.scan_near(latest.selectExpr(*resource.key)))
+            chosen = save(latest_rows(listed, resource))
+            rows = changed_rows(chosen, resource, table.scan_near(chosen.selectExpr(*resource.key)))
+            rows = new = save(rows) if self.options.audit else rows
         else:
-            rows = unseen_rows(listed, resource, self._stored_among(table.name, listed))
+            chosen = save(first_records(listed, resource))
+            new = save(excluding(chosen, self._stored_among(table.name, chosen)))
+            rows = rows_at(listed, resource, new)
         self.result.appended[table.name] = table.append(as_stored(table.name, rows, self.result.load_id))
         self.run.log("rows_appended", table=table.name, rows=self.result.appended[table.name])
+        if self.options.audit:
+            self.entries.append(audit_entries(self.parsed, resource, wanted, chosen, new))
+
+    def write_audit(self) -> None:
+        now, load_id = datetime.now(UTC).replace(tzinfo=None), self.result.load_id
+        entries = derive(union_all(self.entries), logged_at=literal(now), run_id=literal(self.run.id))
+        self.run.log("load_audited", load_id=load_id, entries=self.run.journal("load_log", entries, load_id))
 
-    def defer(self) -> None:
-        """Keep what a later load may need: id lists, unclaimed details, and tables that lack an id."""
-        naming = competition_ids(self.parsed).selectExpr("_response_id AS response_id").distinct()
-        stored_persons = self._stored_among("raw_persons", records(self.parsed, "persons"))
+    def defer(self, landed: DataFrame) -> None:
+        """Keep what a later load may need: id lists, unclaimed details, and tables that lack an id.
+
+        New responses are appended. A resource's waiting ones are rewritten only if some are done with.
+        """
+        heads = self.parsed.where("status = 'readable'").selectExpr("*", "get(records.id, 0) AS id")
+        details = self.run.scratch.save(of_resource(heads, "persons").selectExpr("response_id", "id"))
         unresolved = self.competitions.where("competition_id IS NULL").selectExpr("competition_code")
-        readable = self.parsed.where("status = 'readable'")
-        waiting = [
-            matching(of_resource(readable, "competitions"), naming),
-            excluding(derive(of_resource(readable, "persons"), id="get(records, 0).id"), stored_persons).drop("id"),
-            matching(of_resource(readable, "standings", "top_scorers"), unresolved),
+        needed = [
+            competition_ids(self.parsed).selectExpr("_response_id AS response_id"),
+            excluding(details, self._stored_among("raw_persons", details)),
+            matching(of_resource(heads, "standings", "top_scorers"), unresolved),
         ]
-        self.run.table("deferred_responses").replace(first_per_key(union_all(waiting), ["response_id"], ["fetched_at"]))
+        needed = self.run.scratch.save(union_all(rows.selectExpr("response_id") for rows in needed).distinct())
+        table = self.run.table("deferred_responses")
+        waiting = table.read().selectExpr("resource", "response_id")
+        joining = excluding(matching(of_resource(landed, *_MAY_WAIT), needed), waiting)
+        table.merge(first_per_key(joining, ["response_id"], ["fetched_at"]), excluding(waiting, needed))
 
-    def _stored_among(self, table_name: str, incoming: DataFrame) -> DataFrame:
-        """Those of the incoming ids that a raw table has.
+    def _stored_among(self, table_name: str, saved: DataFrame) -> DataFrame:
+        """Those ids of a saved table that a raw table has.
 
-        Saving them tells Spark their size. A small load then filters the table's ids as it scans
-        them, and does not shuffle them all.
+        Spark knows a saved table's size. A small load then filters the stored ids as it scans them,
+        and does not shuffle them all.
         """
-        ids = self.run.scratch.save(incoming.selectExpr("id").distinct())
-        return matching(self.run.warehouse.read(table_name).selectExpr("id"), ids).distinct()
+        return matching(self.run.warehouse.read(table_name).selectExpr("id"), saved.selectExpr("id")).distinct()
 
     def _of_squad_members(self, details: DataFrame) -> DataFrame:
         members = squad_listings(requested(self.parsed, self.competitions, self.options.season)).selectExpr("person_id")

@@ -10,24 +10,25 @@ from touchline.quality.rules import admission_checks
 from touchline.storage.layout import quarantine_of
 
 
-def watermark_of(fact: str) -> str:
-    """The name under which the warehouse remembers how far a fact has got."""
-    return f"watermarks/{fact}"
+def watermark_of(mart: str) -> str:
+    """The name under which the warehouse remembers how far a mart has got."""
+    return f"watermarks/{mart}"
 
 
 def publish(run: Run, mart: str, candidates: DataFrame, quarantine: bool = False) -> int:
     """Replace a mart, and its quarantine, in full. Returns the number of candidates.
 
-    A fact's watermark is dropped first. Until a build sets it again, the next one starts afresh.
+    The old rows stay until the new ones are written aside. The mart's watermark is dropped first, so
+    until a build sets it again, the next one starts afresh.
     """
     run.warehouse.state.clear(watermark_of(mart))
     held_back = 0
     if quarantine:
         candidates, failing = _screen(mart, run.scratch.save(candidates))
-        held_back = run.table(quarantine_of(mart)).overwrite(failing)
+        held_back = run.table(quarantine_of(mart)).replace(failing)
     elif run.warehouse.has(quarantine_of(mart)):
         run.table(quarantine_of(mart)).clear()
-    return _report(run, "mart_rebuilt", mart, run.table(mart).overwrite(candidates), held_back)
+    return _report(run, "mart_rebuilt", mart, run.table(mart).replace(candidates), held_back)
 
 
 def merge_into(run: Run, mart: str, candidates: DataFrame, replaced: Sequence[DataFrame], quarantine: bool) -> int:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from touchline.functions.literals import literal
 from touchline.ingest.resources import RESOURCES, Resource
 from touchline.ingest.responses import of_resource, parse_responses
-from touchline.ingest.rows import keyed_records, latest_rows, requested
+from touchline.ingest.rows import keyed_records, latest_rows, requested, wanted_records
 from touchline.ingest.scopes import planned_competitions
 from touchline.models.lineage import Models
 from touchline.operators.frames import aggregate, derive, summary_table, union_all
@@ -101,15 +101,19 @@ def _asked_codes(run: Run, competitions: Sequence[str] | DataFrame) -> DataFrame
 
 
 def _prepare(run: Run, parsed: DataFrame, known: DataFrame, season: int | None, resource: Resource) -> _Replacement:
-    stored = run.table(resource.table).scan()
+    table = run.table(resource.table)
     answers = requested(of_resource(parsed, resource.name), known, season).selectExpr(*SCOPE, "status")
     scopes = run.scratch.save(answers.where("status = 'readable'").selectExpr(*SCOPE).distinct())
-    rows = latest_rows(keyed_records(parsed, resource, known, season), resource)
-    if not resource.keyed_by_scope:
-        rows = excluding(rows, excluding(stored, scopes).selectExpr(*resource.key).distinct())
+    rows = latest_rows(keyed_records(wanted_records(parsed, resource, known, season), resource), resource)
     rows = run.scratch.save(rows)
+    if not resource.keyed_by_scope:
+        # An id may be stored under any other season, so this one look-up reads the ids of them all.
+        ids = run.scratch.save(rows.selectExpr(*resource.key))
+        elsewhere = excluding(matching(table.scan(), ids), scopes).selectExpr(*resource.key)
+        rows = excluding(rows, run.scratch.save(elsewhere.distinct()))
 
-    counted = [answers, derive(matching(stored, scopes), status="'deleted'"), derive(rows, status="'inserted'")]
+    leaving = matching(table.scan_for(scopes), scopes)
+    counted = [answers, derive(leaving, status="'deleted'"), derive(rows, status="'inserted'")]
     report = aggregate(
         union_all(part.selectExpr(f"'{resource.table}' AS table_name", *SCOPE, "status") for part in counted),
         ["table_name", *SCOPE],
@@ -136,8 +140,7 @@ def _record_removals(run: Run, scopes: dict[str, DataFrame]) -> int:
     removed = []
     for name, keys in scopes.items():
         match_id = "id" if name == "raw_matches" else "CAST(NULL AS bigint)"
-        leaving = matching(run.table(name).scan(), keys)
+        leaving = matching(run.table(name).scan_for(keys), keys)
         removed.append(leaving.selectExpr(f"'{name}' AS table_name", f"{match_id} AS match_id", *SCOPE))
     run.journal("removed_keys", union_all(removed).distinct(), load_id)
-    run.warehouse.state.set("last_removal", load_id)
     return load_id

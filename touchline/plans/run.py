@@ -37,7 +37,8 @@ class Status(IntEnum):
 class Run:
     """What every job needs: the warehouse, scratch space and the log. Get one from :func:`start_run`."""
 
-    def __init__(self, warehouse: Warehouse, job: str, scratch: Scratch, log_file: TextFile):
+    def __init__(self, warehouse: Warehouse, job: str, run_id: str, scratch: Scratch, log_file: TextFile):
+        self.id = run_id
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.job = job
@@ -78,17 +79,19 @@ class Run:
 
 
 @contextmanager
-def start_run(warehouse: Warehouse, job: str, wait_seconds: float = 7200.0) -> Iterator[Run]:
+def start_run(
+    warehouse: Warehouse, job: str, wait_seconds: float = 7200.0, lease_seconds: float = 120.0
+) -> Iterator[Run]:
     """Wait for other writers, finish any rewrite that a stopped run left, and open the log.
 
-    An error ends the run: it is logged with the fatal status and raised again.
+    An error ends the run: it is logged with the fatal status and raised again. So does the loss of the lease.
     """
-    log_name = f"_logs/{datetime.now(UTC):%Y%m%d_%H%M%S_%f}_{unique_name(job)}.jsonl"
-    with warehouse.root.create(log_name) as log_file, Scratch(warehouse.spark) as scratch:
-        run = Run(warehouse, job, scratch, log_file)
+    run_id = f"{datetime.now(UTC):%Y%m%d_%H%M%S_%f}_{unique_name(job)}"
+    with warehouse.root.create(f"_logs/{run_id}.jsonl") as log_file, Scratch(warehouse.spark) as scratch:
+        run = Run(warehouse, job, run_id, scratch, log_file)
         run.log("run_started")
         try:
-            with exclusive(warehouse.root, wait_seconds):
+            with _sole_writer(run, wait_seconds, lease_seconds):
                 for name in warehouse.take_over():
                     run.log("rewrite_finished", table=name)
                 yield run
@@ -99,3 +102,17 @@ def start_run(warehouse: Warehouse, job: str, wait_seconds: float = 7200.0) -> I
             raise
         finally:
             run.log("run_ended", status=int(run.status))
+
+
+@contextmanager
+def _sole_writer(run: Run, wait_seconds: float, lease_seconds: float) -> Iterator[None]:
+    """Hold the lease. Every write checks it first, and its loss cancels the Spark jobs that are under way."""
+    context, warehouse = run.spark.sparkContext, run.warehouse
+    with exclusive(warehouse.root, wait_seconds, lease_seconds, lambda: context.cancelJobsWithTag(run.id)) as lease:
+        warehouse.lease = lease
+        context.addJobTag(run.id)
+        try:
+            yield
+        finally:
+            context.removeJobTag(run.id)
+            warehouse.lease = None

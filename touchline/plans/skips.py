@@ -1,4 +1,7 @@
-"""Recording what a load or a refresh had to skip: the rows go to a table, their number to the log."""
+"""Recording what a load or a refresh had to skip: the rows go to a table.
+
+The log gets their number, the first few competitions and seasons, and the load id that finds the rest.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +14,7 @@ from touchline.plans.run import Run
 
 # A broken line may have no response id, so its text is part of a reject's identity.
 _IDENTITY = ("response_id", "body_hash")
+_NAMED_IN_LOG = 20
 
 
 def keep_rejects(run: Run, parsed: DataFrame) -> dict[str, int]:
@@ -20,17 +24,21 @@ def keep_rejects(run: Run, parsed: DataFrame) -> dict[str, int]:
     counts = dict(aggregate(named, ["resource"], responses="count(*)").collect())
     if counts:
         known = _with_hash(run.warehouse.read("rejected_responses")).selectExpr(*_IDENTITY)
-        run.journal("rejected_responses", excluding(rejects, known))
-        run.warn("responses_rejected", responses=counts)
+        load_id = run.warehouse.next_load_id()
+        run.journal("rejected_responses", excluding(rejects, known), load_id)
+        scopes = _first_few(rejects.where("competition_code IS NOT NULL"), "resource", "competition_code", "season_year")
+        run.warn("responses_rejected", responses=counts, first_scopes=scopes, table="rejected_responses", load_id=load_id)
     return counts
 
 
 def report_unknown_codes(run: Run, asked: DataFrame, competitions: DataFrame) -> int:
     """Record the asked-for codes that are not planned or have no id. Returns how many."""
     known = competitions.where("competition_id IS NOT NULL").selectExpr("competition_code")
-    unknown = run.journal("unknown_codes", excluding(asked.selectExpr("code AS competition_code"), known))
+    load_id = run.warehouse.next_load_id()
+    unknown = run.journal("unknown_codes", excluding(asked.selectExpr("code AS competition_code"), known), load_id)
     if unknown:
-        run.warn("codes_unknown", codes=unknown)
+        codes = _first_few(run.warehouse.read("unknown_codes", _load_id=load_id), "competition_code")
+        run.warn("codes_unknown", codes=unknown, first_scopes=codes, table="unknown_codes", load_id=load_id)
     return unknown
 
 
@@ -43,5 +51,9 @@ def report_missing_details(run: Run, person_ids: DataFrame) -> int:
     return missing
 
 
+def _first_few(rows: DataFrame, *columns: str) -> list[dict]:
+    return [row.asDict() for row in rows.select(*columns).distinct().orderBy(*columns).take(_NAMED_IN_LOG)]
+
+
 def _with_hash(responses: DataFrame) -> DataFrame:
     return derive(responses, body_hash="md5(body)")

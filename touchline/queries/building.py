@@ -1,25 +1,34 @@
 """Building the star schema, and the daily job from end to end."""
 
+from datetime import datetime
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.keys import fingerprint
+from touchline.functions.literals import literal
+from touchline.models.results import HAS_SCORE
 from touchline.operators.frames import aggregate, derive, summary_table, union_all
+from touchline.operators.joins import excluding, matching
 from touchline.plans.build import build_gated, build_marts
 from touchline.plans.daily import load_and_build
+from touchline.plans.load import LoadOptions
 from touchline.plans.run import start_run
 from touchline.queries.trial import trial_warehouse
-from touchline.schemas import MARTS, RAW
+from touchline.schemas import MARTS, RAW, SCOPE
 from touchline.scratch import checkpoint
 from touchline.sources.dataset import Dataset
 from touchline.storage.layout import quarantine_of
 from touchline.storage.warehouse import Warehouse
 
+FIRST_RUN_AT = datetime(2026, 3, 15, 6)
+
 
 def build_marts_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the 18 models in order. Returns which were built, failed or skipped."""
     dataset = Dataset(spark, data_dir)
     with start_run(trial_warehouse(dataset), "build") as run:
-        outcomes = build_gated(run, dataset.for_parsing)
+        outcomes = build_gated(run, dataset.table)
     return summary_table(
         spark,
         "model string, status string, failed_checks bigint, row_count bigint",
@@ -32,7 +41,7 @@ def build_marts_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     warehouse = trial_warehouse(dataset)
     with start_run(warehouse, "build") as run:
-        candidates = build_marts(run, dataset.for_parsing, full=True)
+        candidates = build_marts(run, dataset.table, full=True)
     published = union_all(warehouse.table(mart).scan().selectExpr(f"'{mart}' AS model") for mart in MARTS)
     counts = summary_table(spark, "model string, candidate_rows bigint", candidates.items())
     counts = counts.join(aggregate(published, ["model"], published_rows="count(*)"), "model", "left")
@@ -48,27 +57,83 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(dataset, RAW)
     with start_run(warehouse, "build") as run:
         build_marts(run)
-    before = checkpoint(_published_fingerprints(warehouse))
+    before = checkpoint(_snapshot(warehouse))
     with start_run(warehouse, "daily") as run:
-        load_and_build(run, dataset.responses(), dataset.plan_codes())
-    both = derive(before, is_after="false").unionByName(derive(_published_fingerprints(warehouse), is_after="true"))
-    changes = aggregate(
-        aggregate(both, ["model", "content"], before="count_if(NOT is_after)", after="count_if(is_after)"),
-        ["model"],
-        rows_before="sum(before)",
-        rows_added="sum(greatest(after - before, 0))",
-        rows_removed="sum(greatest(before - after, 0))",
-        rows_after="sum(after)",
-    )
-    marts = summary_table(spark, "model string", [[mart] for mart in MARTS])
-    return _with_quarantined_rows(marts.join(changes, "model", "left"), warehouse)
+        load_and_build(run, dataset.landing(), dataset.plan_codes())
+    return _changes(before, _snapshot(warehouse)).drop("newly_quarantined", "released", "newly_scored")
+
 
+def daily_run_with_changes(spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_RUN_AT) -> DataFrame:
+    """Run the daily job twice with match changes tracked, and return how each run changed each mart.
 
-def _published_fingerprints(warehouse: Warehouse) -> DataFrame:
+    The first run sees the responses and refetches that had landed by ``first_run_at``, the second all.
+    Besides the counts of :func:`daily_run`, it tells how many keys went into quarantine, how many came
+    out, and how many fixtures got their score.
+    """
+    dataset = Dataset(spark, data_dir)
+    warehouse = trial_warehouse(dataset, RAW)
+    refetches = excluding(dataset.table("api_refetches"), dataset.responses().selectExpr("response_id"))
+    responses = dataset.responses().unionByName(refetches)
+    early = dataset.table("api_deliveries").where(f"landed_at < {literal(first_run_at)}").selectExpr("response_id")
+    with start_run(warehouse, "build") as run:
+        build_marts(run)
+    states = [checkpoint(_snapshot(warehouse))]
+    for seen in (matching(responses, early), responses):
+        with start_run(warehouse, "daily") as run:
+            load_and_build(run, seen, dataset.plan_codes(), LoadOptions(track_changes=("matches",)))
+        states.append(checkpoint(_snapshot(warehouse)))
+    runs = enumerate(pairwise(states), 1)
+    return union_all(_changes(*pair).selectExpr(f"{number}L AS run_no", "*") for number, pair in runs)
+
+
+def _snapshot(warehouse: Warehouse) -> DataFrame:
+    """Fingerprints of the key and the content of every published and every quarantined row."""
     return union_all(
-        warehouse.table(mart).scan().selectExpr(f"'{mart}' AS model", f"{fingerprint(columns)} AS content")
+        warehouse.table(table).scan().selectExpr(
+            f"'{mart}' AS model",
+            f"{fingerprint(SCOPE if mart == 'dim_seasons' else list(columns)[:1])} AS key",
+            f"{fingerprint(columns)} AS content",
+            f"{table == mart} AS is_published",
+            f"{HAS_SCORE if mart == 'fct_matches' else 'true'} AS is_scored",
+        )
         for mart, columns in MARTS.items()
+        for table in (mart, quarantine_of(mart))
+    )
+
+
+def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row per mart with the differences between two snapshots."""
+    both = derive(before, is_after="false").unionByName(derive(after, is_after="true"))
+    states = {
+        "before": "NOT is_after AND is_published",
+        "after": "is_after AND is_published",
+        "held_before": "NOT is_after AND NOT is_published",
+        "held_after": "is_after AND NOT is_published",
+        "awaited": "NOT is_after AND is_published AND NOT is_scored",
+        "scored": "is_after AND is_published AND is_scored",
+    }
+    rows = aggregate(both, ["model", "key", "content"], **{name: f"count_if({test})" for name, test in states.items()})
+    keys = aggregate(
+        rows,
+        ["model", "key"],
+        added="sum(greatest(after - before, 0))",
+        removed="sum(greatest(before - after, 0))",
+        **{name: f"sum({name})" for name in states},
+    )
+    changes = aggregate(
+        keys,
+        ["model"],
+        rows_before="sum(before)",
+        rows_added="sum(added)",
+        rows_removed="sum(removed)",
+        rows_after="sum(after)",
+        quarantined_rows="sum(held_after)",
+        newly_quarantined="count_if(before > 0 AND held_after > 0)",
+        released="count_if(held_before > 0 AND after > 0)",
+        newly_scored="count_if(awaited > 0 AND scored > 0)",
     )
+    marts = summary_table(before.sparkSession, "model string", [[mart] for mart in MARTS])
+    return marts.join(changes, "model", "left").fillna(0)
 
 
 def _quarantined(warehouse: Warehouse) -> DataFrame:

@@ -5,14 +5,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.queries import building, landing, loading, models, quality, ratings, reports, streams
+from touchline.queries import building, landing, loading, models, quality, ratings, reports, serving, streams
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the query modules."""
     return {
         name: function
-        for module in (landing, loading, models, building, quality, reports, ratings, streams)
+        for module in (landing, loading, models, building, serving, quality, reports, ratings, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

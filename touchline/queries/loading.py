@@ -14,7 +14,7 @@ from touchline.operators.versions import newest
 from touchline.plans import refresh
 from touchline.plans.build import build_marts
 from touchline.plans.daily import refresh_and_build
-from touchline.plans.load import EVERYTHING, LoadOptions, LoadResult, load_raw
+from touchline.plans.load import EVERYTHING, LoadOptions, LoadResult, load_new_files, load_raw
 from touchline.plans.run import start_run
 from touchline.plans.setup import create_raw_store, import_raw
 from touchline.queries.trial import trial_warehouse
@@ -109,7 +109,7 @@ def load_raw_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all seven resources into the stored tables, twice, and count what each run added."""
     dataset = Dataset(spark, data_dir)
     warehouse = trial_warehouse(dataset, RAW)
-    first, second = _load(warehouse, dataset), _load(warehouse, dataset)
+    first, second = _load_new_files(warehouse, dataset), _load_new_files(warehouse, dataset)
     reported = summary_table(
         spark,
         "table_name string, rows_appended bigint, rerun_appended bigint, responses_rejected bigint",
@@ -130,6 +130,14 @@ def load_raw_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all seven resources into the stored tables. Returns what became of each record and each reject."""
+    dataset = Dataset(spark, data_dir)
+    warehouse = trial_warehouse(dataset, RAW)
+    load = _load(warehouse, dataset, LoadOptions(audit=True))
+    return warehouse.read("load_log", _load_id=load.load_id).drop("logged_at", "level", "run_id")
+
+
 def load_raw_scoped(spark: SparkSession, data_dir: str, competition: str = "PL", season: int = 2025) -> DataFrame:
     """Load only the persons of one competition season, and their teams. Returns the appended rows."""
     dataset = Dataset(spark, data_dir)
@@ -177,6 +185,11 @@ def _load(warehouse: Warehouse, dataset: Dataset, options: LoadOptions = EVERYTH
         return load_raw(run, dataset.responses(), dataset.plan_codes(), options)
 
 
+def _load_new_files(warehouse: Warehouse, dataset: Dataset) -> LoadResult:
+    with start_run(warehouse, "load") as run:
+        return load_new_files(run, dataset.landing(), dataset.plan_codes())
+
+
 def _ingest(spark: SparkSession, data_dir: str, resource: str) -> DataFrame:
     dataset, table = Dataset(spark, data_dir), RESOURCES[resource].table
     warehouse = trial_warehouse(dataset, [table])

@@ -1,17 +1,20 @@
 """The queries once more, as plain DuckDB SQL that shares no logic with the Spark jobs.
 
 ``sql/<query>.sql`` states what a query returns, over views named like the exported tables. Tests
-compare the two. A file may select from any other by its name, and may use three shorthands:
+compare the two. A file may select from any other by its name, and may use four shorthands:
 
 - ``json_integer(column, '$.path')`` and the other readers below;
 - ``hashed_key(a, b)`` for a surrogate key;
-- ``afresh(name)`` for a file evaluated again, over tables that a ``WITH`` has redefined.
+- ``afresh(name)`` for a file evaluated again, over tables that a ``WITH`` has redefined;
+- ``over_marts(name)`` for the same, over redefined marts.
 """
 
 import re
+from collections.abc import Collection
 from pathlib import Path
 
 from touchline.functions.keys import NULL_PLACEHOLDER
+from touchline.schemas import MARTS
 
 _FOLDER = Path(__file__).parent / "sql"
 
@@ -34,18 +37,19 @@ def exists(query: str) -> bool:
     return (_FOLDER / f"{query}.sql").is_file()
 
 
-def statement(query: str) -> str:
-    """A query's SQL as one statement, with the files it selects from as common table expressions."""
+def statement(query: str, given: Collection[str] = ()) -> str:
+    """A query's SQL as one statement, after the files that it selects from and that are not ``given``."""
     files = {path.stem: path for path in _FOLDER.rglob("*.sql")}
     parts: dict[str, str] = {}
 
     def include(name: str) -> None:
         sql = files[name].read_text(encoding="utf-8")
         for used in re.findall(r"(?:FROM|JOIN) (\w+)", sql):
-            if used in files and used not in parts:
+            if used in files and used not in parts and used not in given:
                 include(used)
         sql = re.sub(rf"({'|'.join(_READERS)})\(([\w.]+), ('[^']*')\)", _read_json, sql)
         sql = re.sub(r"hashed_key\(([^)]+)\)", _hash_key, sql)
+        sql = re.sub(r"over_marts\((\w+)\)", lambda call: f"({statement(call[1], MARTS)})", sql)
         parts[name] = re.sub(r"afresh\((\w+)\)", lambda call: f"({statement(call[1])})", sql)
 
     include(query)

@@ -9,6 +9,7 @@ from touchline.plans.build import run_checks
 from touchline.plans.run import start_run
 from touchline.quality import checks, integrity, profiles, reconcile
 from touchline.queries.trial import models_of, trial_warehouse
+from touchline.scratch import keep
 from touchline.sources.dataset import Dataset
 
 
@@ -17,33 +18,33 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     warehouse = trial_warehouse(dataset)
     with start_run(warehouse, "check") as run:
-        run_checks(run, Models(dataset.for_parsing))
+        run_checks(run, Models(dataset.table).parsed_once(run.scratch.save))
     return warehouse.read("check_results").drop("row_count")
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repeated key in the 18 models, with how often it occurs."""
-    return checks.repeated_keys(models_of(spark, data_dir))
+    return checks.repeated_keys(models_of(spark, data_dir).parsed_once(keep))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in each column that must be filled. ``checks.offending_rows`` shows the rows."""
-    return checks.null_counts(models_of(spark, data_dir))
+    return checks.null_counts(models_of(spark, data_dir).parsed_once(keep))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of an enumerated column that is not on its list."""
-    return checks.unexpected_values(models_of(spark, data_dir))
+    return checks.unexpected_values(models_of(spark, data_dir).parsed_once(keep))
 
 
 def check_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match values that typing turns into nulls, such as the minute ``"45+2"``."""
-    return integrity.unreadable_values(Dataset(spark, data_dir).for_parsing("raw_matches"))
+    return integrity.unreadable_values(Dataset(spark, data_dir).table("raw_matches"))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in the star schema that their parent table lacks."""
-    return integrity.orphaned_ids(models_of(spark, data_dir))
+    return integrity.orphaned_ids(models_of(spark, data_dir).parsed_once(keep))
 
 
 def reconcile_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +67,13 @@ def reconcile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def overdue_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasons that need a refresh, because matches long past are still stored as unplayed."""
     dataset = Dataset(spark, data_dir)
-    return reconcile.overdue_results(Models(dataset.for_parsing).fct_matches, dataset.table("raw_matches"))
+    return reconcile.overdue_results(Models(dataset.table).fct_matches, dataset.table("raw_matches"))
 
 
 def season_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each offered season has reached the facts, and which stored ones are not offered."""
     dataset = Dataset(spark, data_dir)
-    models = Models(dataset.for_parsing)
+    models = Models(dataset.table)
     offered = planned_scopes(parse_responses(dataset.table("api_responses")), dataset.plan_codes())
     return reconcile.season_coverage(offered, models.fct_matches, models.fct_standings, models.fct_top_scorers)
 

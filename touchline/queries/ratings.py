@@ -1,22 +1,22 @@
 """Ratings, styles and forecasts, learned from the exported raw matches."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.queries.trial import models_of
+from touchline.plans.forecast import record_scores
+from touchline.plans.run import start_run
+from touchline.queries.trial import models_of, trial_warehouse
 from touchline.ratings import elo, links, strength, styles
 from touchline.ratings.forecast import GoalModel, fit_goal_model
 from touchline.scratch import checkpoint
+from touchline.sources.dataset import Dataset
 
 # Forecasts learn from the matches before this time, and are made for those from then on.
 FORECAST_FROM = datetime(2025, 7, 1)
 
 _FIXTURE = ("match_id", "home_team_id", "away_team_id")
 
-_logger = logging.getLogger("touchline")
-
 
 def team_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of teams that chains of played matches link."""
@@ -39,13 +39,13 @@ def cluster_team_styles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_match_goals(spark: SparkSession, data_dir: str, cutoff: datetime = FORECAST_FROM) -> DataFrame:
-    """Expected goals of both sides in later fixtures. Logs the error on those already played."""
-    return _logged_forecast(spark, data_dir, cutoff).selectExpr(*_FIXTURE, "expected_home_goals", "expected_away_goals")
+    """Expected goals of both sides in later fixtures. Records the error on those played."""
+    return _scored_forecast(spark, data_dir, cutoff).selectExpr(*_FIXTURE, "expected_home_goals", "expected_away_goals")
 
 
 def predict_match_outcome(spark: SparkSession, data_dir: str, cutoff: datetime = FORECAST_FROM) -> DataFrame:
-    """Home win, draw and away win probabilities of later fixtures. Logs the loss on those played."""
-    return _logged_forecast(spark, data_dir, cutoff).selectExpr(*_FIXTURE, "p_home", "p_draw", "p_away")
+    """Home win, draw and away win probabilities of later fixtures. Records the loss on those played."""
+    return _scored_forecast(spark, data_dir, cutoff).selectExpr(*_FIXTURE, "p_home", "p_draw", "p_away")
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str, cutoff: datetime = FORECAST_FROM) -> DataFrame:
@@ -61,9 +61,9 @@ def _forecast(spark: SparkSession, data_dir: str, cutoff: datetime) -> tuple[Goa
     return model, model.predict(matches)
 
 
-def _logged_forecast(spark: SparkSession, data_dir: str, cutoff: datetime) -> DataFrame:
+def _scored_forecast(spark: SparkSession, data_dir: str, cutoff: datetime) -> DataFrame:
     model, predictions = _forecast(spark, data_dir, cutoff)
     predictions = checkpoint(predictions)
-    for score in model.evaluate(predictions).collect():
-        _logger.info("%s on %d later matches: model %s, baseline %s", *score)
+    with start_run(trial_warehouse(Dataset(spark, data_dir)), "forecast") as run:
+        record_scores(run, model, predictions)
     return predictions

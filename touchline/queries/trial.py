@@ -15,13 +15,13 @@ from touchline.storage.warehouse import Warehouse
 
 def models_of(spark: SparkSession, data_dir: str) -> Models:
     """The models, straight over the exported raw tables."""
-    return Models(Dataset(spark, data_dir).for_parsing)
+    return Models(Dataset(spark, data_dir).table)
 
 
 def trial_warehouse(dataset: Dataset, raw_tables: Iterable[str] = (), raw_by_day: bool = False) -> Warehouse:
-    """A new warehouse, laid out for the dataset's size, that starts with copies of some raw tables."""
+    """A new warehouse with the default partitions that starts with copies of some raw tables."""
     spark = dataset.spark
-    warehouse = Warehouse(spark, fresh_location(spark, "trial"), layout=Layout.for_size(dataset.size(), raw_by_day))
+    warehouse = Warehouse(spark, fresh_location(spark, "trial"), layout=Layout(raw_by_day=raw_by_day))
     if raw_tables:
         with start_run(warehouse, "import") as run:
             import_raw(run, dataset.table, raw_tables)

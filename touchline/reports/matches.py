@@ -34,19 +34,18 @@ def match_results(fct_matches: DataFrame, dim_competitions: DataFrame, dim_teams
 
 def match_detail(current_matches: DataFrame, dim_persons: DataFrame) -> DataFrame:
     """The numbered events of each match, with score, referees and names. No events give one row, numbered 0."""
-    events = current_matches.selectExpr(
-        "match_id",
-        "status",
-        "home_score_full",
-        "away_score_full",
-        "nvl2(array_max(referees.name), array_join(referees.name, ', '), NULL) AS referees",
-        f"inline_outer({EVENTS})",
-    )
+    return timeline(current_matches.selectExpr("*", f"inline_outer({EVENTS})"), dim_persons)
+
+
+def timeline(match_events: DataFrame, dim_persons: DataFrame) -> DataFrame:
+    """:func:`match_detail` of rows that each have the columns of a match and of one event, or nulls for none."""
     order = ", ".join(f"{column} NULLS LAST" for column in _EVENT_ORDER)
-    number = f"row_number() OVER (PARTITION BY match_id ORDER BY {order})"
-    named = derive(events, event_no=f"nvl2(event_type, {number}, 0L)")
-    named = look_up(named, "person_id", dim_persons, "person_id", person_name="name")
-    named = look_up(named, "additional_person_id", dim_persons, "person_id", additional_person_name="name")
+    named = match_events.selectExpr(
+        "match_id", "status", "home_score_full", "away_score_full", "referee_names AS referees", *_EVENT_ORDER,
+        f"nvl2(event_type, row_number() OVER (PARTITION BY match_id ORDER BY {order}), 0L) AS event_no",
+    )
+    for person in ("person", "additional_person"):
+        named = look_up(named, f"{person}_id", dim_persons, "person_id", spread_by="match_id", **{f"{person}_name": "name"})
     return named.selectExpr(
         "match_id", "event_no", "status", "home_score_full", "away_score_full", "referees", "event_type", "minute",
         "team_id", "detail", "person_id", "person_name", "additional_person_id", "additional_person_name",

@@ -25,6 +25,8 @@ RESPONSES = columns(
     "fetched_at timestamp_ntz, body string"
 )
 
+DELIVERIES = columns("response_id bigint, landed_at timestamp_ntz, requested_person_id bigint")
+
 PLAN_CODES = columns("code string")
 
 RAW = {
@@ -128,6 +130,23 @@ CHECK_RESULTS = columns(
     "model string, check_name string, column_name string, failures bigint, passed boolean, row_count bigint"
 )
 
+LOAD_LOG = columns(
+    "logged_at timestamp_ntz, level string, run_id string, response_id bigint, record_no bigint, resource string, "
+    "competition_code string, season_year bigint, record_id bigint, action string, reason string"
+)
+
+MODEL_COLUMNS = columns(
+    "model string, column_name string, layer string, column_no bigint, data_type string, inputs array<string>"
+)
+
+FORECAST_SCORES = columns("cutoff timestamp_ntz, metric string, matches bigint, model double, baseline double")
+
+PERSON_DIRECTORY = DIMENSIONS["dim_persons"] | columns(
+    "has_detail boolean, is_player boolean, is_coach boolean, is_referee boolean"
+)
+
+SEEN_RESPONSES = columns("response_id bigint, resource string, fetched_at timestamp_ntz")
+
 RESPONSE_HEALTH = columns(
     "window_start timestamp_ntz, resource string, responses bigint, rejected bigint, records bigint"
 )

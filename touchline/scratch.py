@@ -43,6 +43,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def keep(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a table in the shared folder that stays, since a returned result reads from it."""
+    path = fresh_location(rows.sparkSession, "kept")
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class Scratch:
     """A fresh folder of temporary tables, removed when the ``with`` block ends.
 

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of JSON takes far longer to parse than a file takes to open, so small tables are split too.
+    "spark.sql.files.openCostInBytes": "256k",
     # Recording Python call sites takes about ten JVM calls for each column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A build runs more distinct plans than the default cache of 100 compiled classes holds.

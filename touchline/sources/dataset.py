@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline import schemas
 from touchline.files import Folder
+from touchline.sources.landing import Landing
 
-_SCHEMAS = {"api_responses": schemas.RESPONSES, "plan_codes": schemas.PLAN_CODES, **schemas.RAW}
-
-_MOSTLY_JSON = ("api_responses", "raw_matches", "raw_standings")
-
-# A table of this many bytes takes seconds to parse, yet Spark reads it in only a few tasks.
-_SPREAD_SIZES = range(2**19, 2**24)
+SCHEMAS = {
+    "api_responses": schemas.RESPONSES,
+    "api_refetches": schemas.RESPONSES,
+    "api_deliveries": schemas.DELIVERIES,
+    "plan_codes": schemas.PLAN_CODES,
+    **schemas.RAW,
+}
 
 
 class Dataset:
@@ -22,27 +24,17 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """A table, read with its declared schema."""
-        return self.spark.read.schema(schemas.ddl(_SCHEMAS[name])).parquet(self._folder.path(f"{name}.parquet"))
-
-    def for_parsing(self, name: str) -> DataFrame:
-        """A table whose JSON is about to be parsed.
-
-        A small one is first dealt out evenly among the cores. A large one is parsed where it is read.
-        """
-        rows = self.table(name)
-        if name in _MOSTLY_JSON and self._folder.size(f"{name}.parquet") in _SPREAD_SIZES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism)
-        return rows
+        return self.spark.read.schema(schemas.ddl(SCHEMAS[name])).parquet(self._folder.path(f"{name}.parquet"))
 
     def responses(self) -> DataFrame:
         """The landed responses, with the request each one answers."""
-        return self.for_parsing("api_responses")
+        return self.table("api_responses")
+
+    def landing(self) -> Landing:
+        """The files of the landed responses, for a load that reads each file once."""
+        reader = self.spark.read.schema(schemas.ddl(schemas.RESPONSES))
+        return Landing(self.spark, self._folder.path("api_responses.parquet"), lambda _, files: reader.parquet(*files))
 
     def plan_codes(self) -> DataFrame:
         """The codes of the competitions to load."""
         return self.table("plan_codes")
-
-    def size(self) -> int:
-        """The bytes of the large tables that are present."""
-        files = [f"{name}.parquet" for name in _MOSTLY_JSON]
-        return sum(self._folder.size(file) for file in files if self._folder.exists(file))

@@ -5,6 +5,10 @@ A line holds the request (``resource``, ``competition_code``, ``season_year``),
 cut-off body leaves its line intact.
 """
 
+import re
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import schemas
@@ -21,9 +25,27 @@ def land(responses: DataFrame, folder: str) -> None:
     lines.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(f"{folder}/{unique_name('delivery')}")
 
 
-def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """All landed responses. A line that does not parse has no resource, and its text as the body."""
-    return _responses(spark.read.schema(_LINE).options(**_READ_OPTIONS).json(folder))
+def read_landed(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The responses in a folder or in some files. A broken line has no resource, and its text as the body."""
+    return _responses(spark.read.schema(_LINE).options(**_READ_OPTIONS).json(paths))
+
+
+@dataclass(frozen=True)
+class Landing:
+    """A folder in which responses land, and how to ``read`` some of its files."""
+
+    spark: SparkSession
+    folder: str
+    read: Callable[[SparkSession, list[str]], DataFrame] = read_landed
+
+    def files(self) -> DataFrame:
+        """The ``path``, ``size`` and time of last change of every file. No file is opened."""
+        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.folder)
+        return listed.selectExpr("path", "length AS size", "unix_millis(modificationTime) AS modified")
+
+    def responses(self, paths: list[str]) -> DataFrame:
+        """The responses in some of the files. Spark would take a bracket or star in a name for a pattern."""
+        return self.read(self.spark, [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths])
 
 
 def stream_landed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

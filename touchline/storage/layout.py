@@ -8,8 +8,18 @@ from touchline.schemas import SCOPE, Schema, columns
 NAMESPACES = ("raw", "staging", "intermediate", "marts", "audit")
 
 _SCOPE_COLUMNS = dict.fromkeys(SCOPE, "bigint")
-_BYTES_PER_BUCKET = 2**30
-_MOST_BUCKETS = 2048
+
+# The part of each table's key by which the rows of one competition season are shared out.
+_SHARD_KEYS = {
+    "raw_matches": "id",
+    "raw_standings": "matchday",
+    "raw_top_scorers": "player_id",
+    "fct_matches": "match_id",
+    "fct_match_events": "match_id",
+    "fct_standings": "matchday",
+    "fct_top_scorers": "person_id",
+    "team_totals": "team_id",
+}
 
 
 @dataclass(frozen=True)
@@ -40,7 +50,15 @@ class TableSpec:
     sort_by: tuple[str, ...] = ()
 
 
+# Implausible and missing years share season 0, so that dirty data cannot multiply the folders.
+SEASON = PartitionColumn("partition_season", "int", "season_year", "if({0} BETWEEN 1850 AND 2150, {0}, 0)")
+
 _BY_LOAD = (PartitionColumn("partition_load", "bigint", "_load_id"),)
+_BY_RESOURCE = (PartitionColumn("partition_resource", "string", "resource"),)
+
+
+def _hashed(name: str, source: str, parts: int) -> PartitionColumn:
+    return PartitionColumn(name, "int", source, f"pmod(hash(CAST({{}} AS bigint)), {parts})")
 
 
 def _by_day(time_column: str) -> tuple[PartitionColumn, ...]:
@@ -48,6 +66,10 @@ def _by_day(time_column: str) -> tuple[PartitionColumn, ...]:
     return (PartitionColumn("partition_day", "string", time_column, day),)
 
 
+def _by_month(time_column: str) -> tuple[PartitionColumn, ...]:
+    return (PartitionColumn("partition_month", "int", time_column, "coalesce(100 * year({0}) + month({0}), 0)"),)
+
+
 def _journal(namespace: str, declared: Schema) -> TableSpec:
     """A table to which each load appends one partition."""
     return TableSpec(namespace, declared, columns("_load_id bigint"), _BY_LOAD)
@@ -57,21 +79,22 @@ def _journal(namespace: str, declared: Schema) -> TableSpec:
 class Layout:
     """The physical choices of a warehouse, fixed when it is first written.
 
-    Rows that belong to a competition are partitioned by season and by one of ``buckets`` hash
-    buckets of the competition. A refresh or a merge then rewrites few partitions, and their number
-    does not grow with the number of competitions.
+    Rows that belong to a competition are partitioned by season, by one of ``buckets`` hash buckets
+    of the competition, and by one of ``shards`` hash buckets of their own key. Buckets keep the
+    folders from multiplying with the competitions, and shards split the largest competition, so a
+    changed row rewrites only a part of its season. The defaults suit up to a few gigabytes a season.
 
     With ``raw_by_day`` the raw tables are partitioned by day instead: matches by kick-off, the
     others by load time. That suits reading single days, and makes a refresh touch more files.
     """
 
-    buckets: int = 16
+    buckets: int = 2
+    shards: int = 2
     raw_by_day: bool = False
 
-    @classmethod
-    def for_size(cls, size_in_bytes: int, raw_by_day: bool = False) -> "Layout":
-        """A layout with about one bucket per GiB of input."""
-        return cls(min(size_in_bytes // _BYTES_PER_BUCKET + 1, _MOST_BUCKETS), raw_by_day)
+    def __post_init__(self) -> None:
+        if min(self.buckets, self.shards) < 1:
+            raise ValueError("A layout needs at least one bucket and one shard.")
 
     def tables(self) -> dict[str, TableSpec]:
         """Every table of the warehouse, by name."""
@@ -81,12 +104,9 @@ class Layout:
             specs[quarantine_of(name)] = self._mart(name, "audit", declared | {"failed_checks": "array<string>"})
         return specs | self._job_tables()
 
-    def _by_scope(self) -> tuple[PartitionColumn, ...]:
-        bucket = f"pmod(hash(CAST({{}} AS bigint)), {self.buckets})"
-        return (
-            PartitionColumn("partition_season", "int", "season_year", "if({0} BETWEEN 1850 AND 2150, {0}, 0)"),
-            PartitionColumn("partition_bucket", "int", "competition_id", bucket),
-        )
+    def _by_scope(self, name: str) -> tuple[PartitionColumn, ...]:
+        bucket = _hashed("partition_bucket", "competition_id", self.buckets)
+        return SEASON, bucket, _hashed("partition_shard", _SHARD_KEYS[name], self.shards)
 
     def _raw(self, name: str) -> TableSpec:
         declared, scoped = schemas.RAW[name], name in schemas.SCOPED_RAW
@@ -96,7 +116,7 @@ class Layout:
             partition_by = _by_day("utc_date" if name == "raw_matches" else "_ingested_at")
             return TableSpec("raw", declared, bookkeeping, partition_by, clustering or SCOPE)
         if scoped:
-            return TableSpec("raw", declared, bookkeeping, self._by_scope(), ("competition_id", *clustering))
+            return TableSpec("raw", declared, bookkeeping, self._by_scope(name), ("competition_id", *clustering))
         return TableSpec("raw", declared, bookkeeping, _BY_LOAD, clustering)
 
     def _mart(self, name: str, namespace: str, declared: Schema) -> TableSpec:
@@ -104,22 +124,32 @@ class Layout:
             return TableSpec(namespace, declared, sort_by=(next(iter(declared)),))
         sort_by = ("competition_id", "match_id") if "match_id" in declared else ("competition_id",)
         bookkeeping = _SCOPE_COLUMNS | columns("_ingested_at timestamp_ntz")
-        return TableSpec(namespace, declared, bookkeeping, self._by_scope(), sort_by)
+        if (namespace, name) == ("marts", "fct_matches"):
+            bookkeeping |= columns("referee_names string")
+        return TableSpec(namespace, declared, bookkeeping, self._by_scope(name), sort_by)
 
     def _job_tables(self) -> dict[str, TableSpec]:
+        judged = schemas.SEEN_RESPONSES | columns("record_count bigint")
         return {
-            "deferred_responses": TableSpec("staging", schemas.PARSED_RESPONSES),
+            "deferred_responses": TableSpec("staging", schemas.PARSED_RESPONSES, {}, _BY_RESOURCE),
+            "loaded_files": _journal("staging", columns("path string, size bigint, modified bigint")),
             "missing_persons": _journal("staging", columns("person_id bigint")),
             "removed_keys": _journal("intermediate", columns("table_name string, match_id bigint") | _SCOPE_COLUMNS),
             "rejected_responses": _journal("audit", schemas.RESPONSES | columns("status string")),
             "unknown_codes": _journal("audit", columns("competition_code string")),
             "refreshed_scopes": _journal("audit", schemas.REFRESHED_SCOPES),
             "check_results": _journal("audit", schemas.CHECK_RESULTS),
-            "response_health": TableSpec("audit", schemas.RESPONSE_HEALTH, sort_by=("window_start",)),
-            "fetch_sessions": TableSpec("audit", schemas.FETCH_SESSIONS, sort_by=("session_start",)),
+            "load_log": _journal("audit", schemas.LOAD_LOG),
+            "forecast_scores": _journal("audit", schemas.FORECAST_SCORES),
+            "model_columns": TableSpec("audit", schemas.MODEL_COLUMNS),
+            "person_directory": TableSpec("marts", schemas.PERSON_DIRECTORY, sort_by=("person_id",)),
+            "response_health": TableSpec("audit", schemas.RESPONSE_HEALTH, {}, _by_month("window_start")),
+            "fetch_sessions": TableSpec("audit", schemas.FETCH_SESSIONS, {}, _by_month("session_start")),
+            "response_health_seen": TableSpec("intermediate", judged, {}, _by_day("fetched_at")),
+            "fetch_sessions_seen": TableSpec("intermediate", schemas.SEEN_RESPONSES, {}, _by_day("fetched_at")),
             "match_events_versions": self._mart("fct_matches", "intermediate", schemas.FACTS["fct_matches"]),
             "team_totals_versions": self._mart("fct_matches", "intermediate", schemas.FACTS["fct_matches"]),
-            "team_totals": TableSpec("marts", schemas.TEAM_TOTALS, {}, self._by_scope(), ("competition_id",)),
+            "team_totals": TableSpec("marts", schemas.TEAM_TOTALS, {}, self._by_scope("team_totals"), SCOPE),
         }
 
 

@@ -1,9 +1,10 @@
 """One writer at a time, so that overlapping runs cannot both append the same new rows."""
 
+import logging
 import random
 import threading
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from touchline.files import Folder
@@ -14,18 +15,52 @@ class WarehouseBusy(RuntimeError):
     """Another run held the warehouse for longer than this one would wait."""
 
 
+class LeaseLost(RuntimeError):
+    """A run could not renew its lease in time, so another may be writing."""
+
+
+class Lease:
+    """The right to write. It ends for good if it goes unrenewed for ``valid_seconds``."""
+
+    def __init__(self, renewed_at: float, valid_seconds: float):
+        self._valid_seconds = valid_seconds
+        self._ends_at = renewed_at + valid_seconds
+
+    def is_held(self) -> bool:
+        return time.monotonic() < self._ends_at
+
+    def check(self) -> None:
+        if not self.is_held():
+            raise LeaseLost("The lease on the warehouse has run out. Start the job again.")
+
+    def renew(self, announce: Callable[[], None]) -> None:
+        """Try once. A failure only costs time, and the next try may still be soon enough."""
+        started = time.monotonic()
+        try:
+            announce()
+        except Exception as error:
+            logging.getLogger("touchline").warning("Could not renew the lease: %s", error)
+        else:
+            if self.is_held():
+                self._ends_at = started + self._valid_seconds
+
+
 @contextmanager
-def exclusive(root: Folder, wait_seconds: float, expiry_seconds: float = 120.0) -> Iterator[None]:
+def exclusive(
+    root: Folder, wait_seconds: float, expiry_seconds: float = 120.0, on_loss: Callable[[], None] = lambda: None
+) -> Iterator[Lease]:
     """Hold the lease on ``root`` for the ``with`` block.
 
     A run announces itself with a file of its own and goes ahead only if it then sees no other live
     one, so of two runs at least one sees the other. The holder keeps its file fresh. The file of a
-    run that was killed expires and is ignored.
+    run that was killed expires and is ignored. A holder whose renewals keep failing gives up before
+    its file expires, and ``on_loss`` is called to stop the work in flight.
     """
     own = unique_name("lease")
     file = f"_leases/{own}"
     deadline = time.monotonic() + wait_seconds
     while True:
+        lease = Lease(time.monotonic(), 0.75 * expiry_seconds)
         root.write(file, "")
         announced = root.modified_times("_leases")
         now = announced.pop(own)
@@ -39,13 +74,16 @@ def exclusive(root: Folder, wait_seconds: float, expiry_seconds: float = 120.0)
     released = threading.Event()
 
     def renew() -> None:
-        while not released.wait(expiry_seconds / 4):
-            root.write(file, "")
+        while not released.wait(expiry_seconds / 10):
+            if not lease.is_held():
+                return on_loss()
+            lease.renew(lambda: root.write(file, ""))
 
     heartbeat = threading.Thread(target=renew, daemon=True)
     heartbeat.start()
     try:
-        yield
+        yield lease
+        lease.check()
     finally:
         released.set()
         heartbeat.join()

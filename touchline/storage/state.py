@@ -1,16 +1,21 @@
 """The few values that jobs remember between runs, one small JSON file each."""
 
 import json
+from collections.abc import Callable
 from typing import Any
 
 from touchline.files import Folder
 
 
 class State:
-    """A file that a stop left half written reads as None, which every user treats as the safe case."""
+    """A file that a stop left half written reads as None, which every user treats as the safe case.
 
-    def __init__(self, root: Folder):
+    ``check_writer`` raises an error if the caller may no longer change the warehouse.
+    """
+
+    def __init__(self, root: Folder, check_writer: Callable[[], None]):
         self._root = root
+        self.check_writer = check_writer
 
     def get(self, name: str) -> Any:
         try:
@@ -19,6 +24,7 @@ class State:
             return None
 
     def set(self, name: str, value: Any) -> None:
+        self.check_writer()
         self._root.write(f"_state/{name}", json.dumps(value))
 
     def clear(self, name: str) -> None:

@@ -6,36 +6,50 @@ noted as pending first. If the run stops after that, the next one repeats the ov
 """
 
 import random
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.files import Folder
 from touchline.functions.keys import text_array
-from touchline.functions.literals import literal, literals
+from touchline.functions.literals import Value, literal, literals
 from touchline.operators.frames import aggregate, union_all
 from touchline.operators.joins import excluding, matching
 from touchline.schemas import Schema, ddl, spark_type
 from touchline.scratch import unique_name
-from touchline.storage.layout import TableSpec
+from touchline.storage.layout import SEASON, TableSpec
 from touchline.storage.state import State
 
 # The values of a table's partition columns, as text.
 Partition = tuple[str, ...]
 
 
+class Newest(NamedTuple):
+    """No row of a raw partition has a later load or a later ``_ingested_at``, which is held as text."""
+
+    load_id: int
+    ingested_at: str
+
+
+_NEWEST = ("coalesce(max(_load_id), 0)", "coalesce(max(CAST(_ingested_at AS string)), '')")
+
+
 class Table:
     """One table of a warehouse. Write to it only inside a run, which holds the lease."""
 
-    def __init__(self, spark: SparkSession, root: Folder, database: str, name: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, root: Folder, state: State, database: str, name: str, spec: TableSpec):
         self.name = name
         self.spec = spec
-        self.identifier = f"{database}.{name}"
+        self.published_as = f"{database}.{name}"
+        # A partitioned mart goes by a view that hides its working columns and turns filters into folders.
+        is_behind_view = spec.namespace == "marts" and spec.partition_by
+        self.identifier = f"{database}.stored_{name}" if is_behind_view else self.published_as
         self._spark = spark
         self._root = root
-        self._state = State(root)
+        self._state = state
         self._folder = f"{spec.namespace}/{name}"
         self._stored = spec.declared | spec.bookkeeping
         self._levels = [level.name for level in spec.partition_by]
@@ -53,25 +67,78 @@ class Table:
             f"CREATE TABLE IF NOT EXISTS {self.identifier} ({ddl(self._stored)}) USING parquet "
             f"{f'PARTITIONED BY ({levels})' if levels else ''} LOCATION {literal(self.location)}"
         )
+        if self.published_as != self.identifier:
+            self._spark.sql(f"CREATE VIEW IF NOT EXISTS {self.published_as} AS {self.view_text()}")
         if has_files:
             self._spark.catalog.refreshTable(self.identifier)
         if has_files and levels:
             self._spark.catalog.recoverPartitions(self.identifier)
 
-    def scan(self) -> DataFrame:
-        """All columns, those for bookkeeping and partitioning included."""
-        return self._spark.table(self.identifier)
+    def view_text(self) -> str:
+        """A query of the declared columns, on which plain filters skip partitions.
+
+        It states how the folders follow from the columns, and Spark carries an equality over to them.
+        A plausible season is read from its folder's name, so that any filter on it prunes.
+        """
+
+        def select(columns: Iterable[str], *tests: str) -> str:
+            ties = [f"{level.name} = {level.expression}" for level in self.spec.partition_by if level != SEASON]
+            return f"SELECT {', '.join(columns)} FROM {self.identifier} WHERE {' AND '.join([*ties, *tests, 'true'])}"
+
+        if SEASON not in self.spec.partition_by or SEASON.source not in self.spec.declared:
+            return select(self.spec.declared)
+        named = (f"CAST({SEASON.name} AS bigint) AS {name}" if name == SEASON.source else name for name in self.spec.declared)
+        return f"{select(named, f'{SEASON.name} != 0')} UNION ALL {select(self.spec.declared, f'{SEASON.name} = 0')}"
+
+    def scan(self, /, **wanted: Value) -> DataFrame:
+        """All columns, those for bookkeeping and partitioning included, of the rows with the ``wanted`` values."""
+        tests = [f"{column} = {literal(value)}" for column, value in wanted.items()]
+        tests += [
+            f"{level.name} = {level.rule.format(literal(wanted[level.source]))}"
+            for level in self.spec.partition_by
+            if level.source in wanted
+        ]
+        rows = self._spark.table(self.identifier)
+        return rows.where(" AND ".join(tests)) if tests else rows
 
     def read(self) -> DataFrame:
         """The declared columns."""
         return self.scan().selectExpr(*self.spec.declared)
 
+    def scan_for(self, keys: DataFrame, /, **wanted: Value) -> DataFrame:
+        """Only the partitions to which the columns of ``keys`` point. The table is not read to find them."""
+        levels = [level for level in self.spec.partition_by if level.source in keys.columns]
+        if not levels or self._root.is_empty(self._folder):
+            return self.scan(**wanted)
+        (places,) = keys.selectExpr(f"collect_set({text_array(level.expression for level in levels)})").first()
+        return self.scan(**wanted).where(_one_of([level.name for level in levels], places))
+
     def scan_near(self, keys: DataFrame) -> DataFrame:
-        """Only the partitions that have a row matching ``keys``, found by reading those columns alone.
+        """Only the partitions that can have a row matching ``keys``.
 
-        A join with the wide rows then leaves out the rest of the table, such as all past seasons.
+        Where their columns do not name a whole partition, as a bare id does not, those columns alone
+        are read first. A join with the wide rows then leaves out the rest, such as all past seasons.
         """
-        return self._scan_partitions(list(self._touched(self._no_rows(), [keys])))
+        if all(level.source in keys.columns for level in self.spec.partition_by):
+            return self.scan_for(keys)
+        return self.scan_partitions(self._touched(self._no_rows(), [keys]))
+
+    def scan_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
+        return self.scan().where(_one_of(self._levels, partitions))
+
+    def newest(self) -> dict[Partition, Newest]:
+        """How far each partition of a raw table has been written. After a stop it is read from the rows again."""
+        noted = self._noted()
+        if noted is None:
+            placed = self.scan().selectExpr("_load_id", "_ingested_at", f"{text_array(self._levels)} AS partition")
+            found = aggregate(placed, ["partition"], **dict(zip(Newest._fields, _NEWEST))).collect()
+            noted = {tuple(partition): Newest(*newest) for partition, *newest in found}
+            self._state.set(f"newest/{self.name}", list(noted.items()))
+        return noted
+
+    def last_load(self) -> int:
+        """The id of the latest load that wrote to a raw table; 0 if none did."""
+        return max((newest.load_id for newest in self.newest().values()), default=0)
 
     def is_empty(self) -> bool:
         return self._root.is_empty(self._folder) or self.scan().isEmpty()
@@ -80,17 +147,13 @@ class Table:
         """Add rows and return how many. No rows add no file to a partitioned table."""
         return self._insert("INTO", rows)
 
-    def overwrite(self, rows: DataFrame) -> int:
-        """Replace the content with rows that do not come from it. After a stop, write them again."""
-        return self._insert("OVERWRITE", rows)
-
     def clear(self) -> None:
         if not self.is_empty():
-            self.overwrite(self._no_rows())
+            self._insert("OVERWRITE", self._no_rows())
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the content with rows that may come from it. A stop loses nothing."""
-        self._rewrite(rows, None)
+    def replace(self, rows: DataFrame) -> int:
+        """Make ``rows``, which may come from the table, its content, and count them. A failure loses nothing."""
+        return self.append(rows) if self._root.is_empty(self._folder) else self._rewrite(rows, None)
 
     def merge(self, rows: DataFrame, *replaced: DataFrame) -> int:
         """Delete the stored rows that match a row of any ``replaced`` frame, add ``rows``, and count them.
@@ -101,7 +164,7 @@ class Table:
         touched = {} if self._root.is_empty(self._folder) else self._touched(rows, replaced)
         if not any(change.lost for change in touched.values()):
             return self.append(rows)
-        kept = reduce(excluding, replaced, self._scan_partitions(list(touched)))
+        kept = reduce(excluding, replaced, self.scan_partitions(touched))
         self._rewrite(union_all(part.selectExpr(*self._stored) for part in (kept, rows)), list(touched))
         return sum(change.gained for change in touched.values())
 
@@ -116,7 +179,7 @@ class Table:
         counts = aggregate(files, ["partition"], files="count(DISTINCT file)")
         crowded = [tuple(row.partition) for row in counts.where(f"files >= {small_files}").collect()]
         if crowded:
-            self._rewrite(self._scan_partitions(crowded), crowded)
+            self._rewrite(self.scan_partitions(crowded), crowded)
         return len(crowded)
 
     def finish_pending(self) -> bool:
@@ -133,9 +196,9 @@ class Table:
 
     def _touched(self, rows: DataFrame, replaced: Sequence[DataFrame]) -> dict[Partition, Row]:
         """The rows ``gained`` and ``lost`` by each partition that changes. The layout bounds their number."""
-        place = f"{self._partition} AS partition"
-        leaving = (matching(self.scan(), keys).selectExpr(place, "false AS is_new") for keys in replaced)
-        placed = union_all([rows.selectExpr(place, "true AS is_new"), *leaving])
+        place = f"{text_array(self._levels)} AS partition"
+        leaving = (matching(self.scan_for(keys), keys).selectExpr(place, "false AS is_new") for keys in replaced)
+        placed = union_all([rows.selectExpr(f"{self._partition} AS partition", "true AS is_new"), *leaving])
         changes = aggregate(placed, ["partition"], gained="count_if(is_new)", lost="count_if(NOT is_new)")
         return {tuple(change.partition): change for change in changes.collect()}
 
@@ -143,20 +206,21 @@ class Table:
     def _partition(self) -> str:
         return text_array(level.expression for level in self.spec.partition_by)
 
-    def _scan_partitions(self, partitions: list[Partition]) -> DataFrame:
-        wanted = ", ".join(f"array({literals(partition)})" for partition in partitions)
-        return self.scan().where(f"{text_array(self._levels)} IN ({wanted})" if partitions else "false")
+    def _noted(self) -> dict[Partition, Newest] | None:
+        noted = [] if self._root.is_empty(self._folder) else self._state.get(f"newest/{self.name}")
+        return None if noted is None else {tuple(partition): Newest(*newest) for partition, newest in noted}
 
-    def _rewrite(self, rows: DataFrame, partitions: list[Partition] | None) -> None:
-        """Make ``rows`` the content of ``partitions``, or of the whole table."""
+    def _rewrite(self, rows: DataFrame, partitions: list[Partition] | None) -> int:
+        """Make ``rows`` the content of ``partitions``, or of the whole table, and count them."""
         staged, written = f"_staged/{unique_name(self.name)}", Observation()
-        rows = rows.observe(written, F.expr(f"collect_set({self._partition}) AS filled"))
+        rows = rows.observe(written, F.expr(f"collect_set({self._partition}) AS filled"), F.expr("count(*) AS rows"))
         rows.selectExpr(*_typed(self._stored)).write.parquet(self._root.path(staged))
         whole_table = partitions is None or not self._levels
         emptied = [] if whole_table else sorted(set(partitions) - set(map(tuple, written.get["filled"])))
         self._state.set(f"pending/{self.name}", {"rows": staged, "whole_table": whole_table, "emptied": emptied})
         self.finish_pending()
         self._root.discard(staged)
+        return written.get["rows"]
 
     def _insert(self, mode: str, rows: DataFrame, whole_table: bool = True) -> int:
         rows = rows.selectExpr(
@@ -173,10 +237,20 @@ class Table:
             f"'partitionOverwriteMode' = '{'static' if whole_table else 'dynamic'}', "
             f"'mapreduce.job.application.attempt.id' = '{random.SystemRandom().randrange(1, 2**31)}'"
         )
-        written = Observation()
-        rows = rows.observe(written, F.expr("count(*) AS row_count"))
+        measures, written = ["count(*) AS rows"], Observation()
+        noted = self._noted() if self.spec.namespace == "raw" else None
+        if noted is not None:
+            measures += [f"collect_set({text_array(self._levels)}) AS filled", f"struct({', '.join(_NEWEST)}) AS newest"]
+            self._state.clear(f"newest/{self.name}")
+        self._state.check_writer()
+        rows = rows.observe(written, *map(F.expr, measures))
         self._spark.sql(f"INSERT {mode} {self.identifier} WITH ({options}) TABLE {{rows}}", rows=rows)
-        return written.get["row_count"]
+        if noted is not None:
+            newest = written.get["newest"]
+            for partition in map(tuple, written.get["filled"]):
+                noted[partition] = Newest(*map(max, newest, noted.get(partition, newest)))
+            self._state.set(f"newest/{self.name}", list(noted.items()))
+        return written.get["rows"]
 
     def _empty(self, partition: Partition) -> None:
         """A dynamic overwrite skips a partition that gets no rows, so that one has to be named."""
@@ -188,5 +262,10 @@ class Table:
         return self._spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
+def _one_of(levels: Sequence[str], partitions: Iterable[Partition]) -> str:
+    wanted = ", ".join(f"array({literals(partition)})" for partition in partitions)
+    return f"{text_array(levels)} IN ({wanted})" if wanted else "false"
+
+
 def _typed(schema: Schema) -> list[str]:
     return [f"CAST({name} AS {spark_type(kind)}) AS {name}" for name, kind in schema.items()]

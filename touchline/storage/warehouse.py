@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.files import Folder
 from touchline.functions.literals import Value, literal
 from touchline.storage.layout import NAMESPACES, Layout
+from touchline.storage.lease import Lease
 from touchline.storage.state import State
 from touchline.storage.table import Table
 
@@ -27,7 +28,8 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, str(root))
         self.name = re.sub(r"[^a-z0-9_]", "_", (name or self.root.location.rpartition("/")[2]).lower())
-        self.state = State(self.root)
+        self.lease: Lease | None = None
+        self.state = State(self.root, self._check_lease)
         saved = self.state.get("layout")
         self.layout = Layout(**saved) if saved else layout or Layout()
         if layout and layout != self.layout:
@@ -43,7 +45,7 @@ class Warehouse:
         with self._guard:
             if name not in self._tables:
                 spec = self._specs[name]
-                table = Table(self.spark, self.root, self._database(spec.namespace), name, spec)
+                table = Table(self.spark, self.root, self.state, self._database(spec.namespace), name, spec)
                 table.attach()
                 self._tables[name] = table
             return self._tables[name]
@@ -63,18 +65,12 @@ class Warehouse:
         or ``partition_day``, skips all other partitions.
         """
         table = self.table(name)
-        tests = [f"{column} = {literal(value)}" for column, value in wanted.items()]
-        tests += [
-            f"{level.name} = {level.rule.format(literal(wanted[level.source]))}"
-            for level in table.spec.partition_by
-            if level.source in wanted
-        ]
-        return table.scan().where(" AND ".join(tests)).selectExpr(*table.spec.declared) if tests else table.read()
+        return table.scan(**wanted).selectExpr(*table.spec.declared)
 
     def expose(self) -> None:
         """Register each existing table as a temporary view of its declared columns, under its plain name."""
         for name in filter(self.has, self._specs):
-            self.read(name).createOrReplaceTempView(name)
+            self.spark.sql(self.table(name).view_text()).createOrReplaceTempView(name)
 
     def create_namespaces(self) -> None:
         for namespace in NAMESPACES:
@@ -108,6 +104,10 @@ class Warehouse:
         with self._guard:
             self._tables.clear()
 
+    def _check_lease(self) -> None:
+        if self.lease:
+            self.lease.check()
+
     def _database(self, namespace: str) -> str:
         database, location = f"{self.name}_{namespace}", self.root.path(namespace)
         if namespace not in self._namespaces:

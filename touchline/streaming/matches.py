@@ -11,16 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.models.intermediate import current_matches
-from touchline.models.marts import fct_match_events, fct_matches
-from touchline.models.results import team_totals
+from touchline.models.marts import fct_match_events
+from touchline.models.results import side_totals, sides
 from touchline.operators.frames import union_all
 from touchline.operators.joins import excluding, matching
 from touchline.operators.versions import new_or_changed
 from touchline.plans.run import Run
-from touchline.schemas import SCOPE
+from touchline.schemas import FACTS, SCOPE
+from touchline.storage.table import Table
 from touchline.storage.warehouse import Warehouse
 from touchline.streaming.sink import start_stream
 
+_VERSION = (*FACTS["fct_matches"], "_ingested_at")
+_PLACE = (*SCOPE, "match_id")
+
 
 def start_match_events(warehouse: Warehouse, versions: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``fct_match_events`` current. A newer version replaces all events of its match.
@@ -28,42 +32,49 @@ def start_match_events(warehouse: Warehouse, versions: DataFrame, every: str | N
     This stands in for the batch build of that fact, so run only one of the two on a warehouse.
     """
 
-    def replace_events(run: Run, newer: DataFrame, taken: DataFrame) -> None:
-        run.table("fct_match_events").merge(fct_match_events(newer), newer.selectExpr("match_id"))
+    def replace_events(run: Run, newer: DataFrame, beaten: DataFrame, taken: Table) -> None:
+        places = union_all(rows.selectExpr(*_PLACE) for rows in (newer, beaten))
+        run.table("fct_match_events").merge(fct_match_events(newer), places)
 
-    return _follow(warehouse, "match_events", versions, replace_events, every, with_lists=True)
+    return _follow(warehouse, "match_events", versions, replace_events, every, "goals", "bookings", "substitutions")
 
 
 def start_team_totals(warehouse: Warehouse, versions: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``team_totals`` current. A corrected result is undone, because its season is summed again."""
+    """Keep ``team_totals`` current. A corrected result is undone, because its teams are summed again."""
 
-    def replace_totals(run: Run, newer: DataFrame, taken: DataFrame) -> None:
-        ids = newer.selectExpr("match_id")
-        seasons = union_all(rows.selectExpr(*SCOPE) for rows in (newer, matching(taken, ids)))
-        seasons = run.scratch.save(seasons.distinct())
-        matches = union_all(map(fct_matches, (excluding(matching(taken, seasons), ids), newer)))
-        run.table("team_totals").merge(run.scratch.save(team_totals(matches, SCOPE)), seasons)
+    def replace_totals(run: Run, newer: DataFrame, beaten: DataFrame, taken: Table) -> None:
+        changed = union_all(sides(rows).selectExpr(*SCOPE, "team_id") for rows in (newer, beaten))
+        teams = run.scratch.save(changed.distinct())
+        others = excluding(taken.scan_for(teams), newer.selectExpr("match_id"))
+        matches = union_all(rows.selectExpr(*_VERSION) for rows in (others, newer))
+        totals = side_totals(matching(sides(matches), teams), SCOPE)
+        run.table("team_totals").merge(run.scratch.save(totals), teams)
 
-    return _follow(warehouse, "team_totals", versions, replace_totals, every, with_lists=False)
+    return _follow(warehouse, "team_totals", versions, replace_totals, every)
 
 
 def _follow(
     warehouse: Warehouse,
     name: str,
     versions: DataFrame,
-    apply: Callable[[Run, DataFrame, DataFrame], None],
+    apply: Callable[[Run, DataFrame, DataFrame, Table], None],
     every: str | None,
-    with_lists: bool,
+    *lists: str,
 ) -> StreamingQuery:
-    """Call ``apply`` with each batch's versions that beat those taken so far, and with the latter."""
+    """Call ``apply`` with each batch's winning versions, the versions they beat, and the table of all taken.
+
+    A new version may name another season, so its match is looked up by id, once per batch. Every
+    later step knows the seasons, and reads only their partitions.
+    """
 
     def write_batch(run: Run, batch: DataFrame) -> None:
-        state = run.table(f"{name}_versions")
-        offered = run.scratch.save(current_matches(batch, with_lists))
-        newer = offered
-        if not state.is_empty():
-            newer = run.scratch.save(new_or_changed(offered, state.scan(), ["match_id"], is_same="false"))
-        apply(run, newer, state.scan())
-        state.merge(newer, newer.selectExpr("match_id"))
-
-    return start_stream(warehouse, f"stream_{name}", versions, write_batch, every=every)
+        taken = run.table(f"{name}_versions")
+        offered = run.scratch.save(current_matches(batch).selectExpr(*_VERSION, *lists))
+        ids = offered.selectExpr("match_id")
+        earlier = run.scratch.save(matching(taken.scan_near(ids), ids))
+        newer = run.scratch.save(new_or_changed(offered, earlier, ["match_id"], is_same="false"))
+        beaten = matching(earlier, newer.selectExpr("match_id"))
+        apply(run, newer, beaten, taken)
+        taken.merge(newer, beaten.selectExpr(*_PLACE))
+
+    return start_stream(warehouse, f"stream_{name}", versions, write_batch, every)

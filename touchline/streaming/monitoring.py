@@ -1,97 +1,107 @@
 """Monitoring of the response stream in event time: hourly health, and fetch runs.
 
-Each response counts once. Its id is remembered until the stream has moved ``lateness`` past it, and
-a response that lands later than that is not counted. :func:`late_rows` tells if there were any.
+A response can land more than a year after it was fetched, so no watermark could drop state without losing
+some. The state is a narrow table of the responses seen, partitioned by day. A batch adds those that are
+new, and works out again only the hours or sessions that it touches. Repeating a batch changes nothing.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.functions.times import to_instant, to_utc_time
+from touchline.functions.times import floor_time, to_instant
 from touchline.ingest.responses import parse_responses
-from touchline.operators.frames import derive
+from touchline.operators.frames import aggregate, derive
+from touchline.operators.joins import excluding, matching
 from touchline.plans.run import Run
+from touchline.storage.table import Table
 from touchline.storage.warehouse import Warehouse
 from touchline.streaming.sink import start_stream
 
-LATENESS = "60 days"
-
 # A fetch run should be over within this time.
 RUN_TARGET = "INTERVAL 2 HOURS"
 
-# A pause of 30 minutes ends a run. Spark also joins sessions that merely touch, hence the last digit.
-_SESSION_GAP = "29 minutes 59.999999 seconds"
+# A pause this long ends a run, so all responses in one slot of that length belong to the same run.
+_GAP_MINUTES = 30
+_SLOT = f"INTERVAL {_GAP_MINUTES} MINUTES"
+# Spark also joins sessions that merely touch, hence the missing microsecond.
+_SESSION_GAP = f"{_GAP_MINUTES - 1} minutes 59.999999 seconds"
 
 
-def start_response_health(
-    warehouse: Warehouse, responses: DataFrame, lateness: str = LATENESS, every: str | None = None
-) -> StreamingQuery:
+def start_response_health(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``response_health`` current: responses, rejects and records per resource and hour.
 
     Bodies are judged before any shuffle, so only a few bytes per response move or become state.
     """
-    judged = _once_each(parse_responses(responses), lateness, "record_count")
-    hourly = judged.groupBy("resource", F.window("event_time", "1 hour")).agg(
-        F.expr("count(*) AS responses"),
-        F.expr("count_if(record_count IS NULL) AS rejected"),
-        F.expr("coalesce(sum(record_count), 0) AS records"),
-    )
-
-    def write_batch(run: Run, changed: DataFrame) -> None:
-        hours = run.scratch.save(derive(changed, window_start=to_utc_time("window.start")).drop("window"))
-        run.table("response_health").merge(hours, hours.selectExpr("window_start", "resource"))
-
-    return start_stream(warehouse, "stream_response_health", hourly, write_batch, "update", every, _settings(responses))
-
-
-def start_fetch_sessions(
-    warehouse: Warehouse, responses: DataFrame, lateness: str = LATENESS, every: str | None = None
-) -> StreamingQuery:
+    hour = floor_time("fetched_at", 60)
+
+    def write_batch(run: Run, batch: DataFrame) -> None:
+        seen = run.table("response_health_seen")
+        arrived = _remember(run, seen, parse_responses(batch))
+        hours = arrived.selectExpr("resource", f"{hour} AS window_start").distinct()
+        figures = aggregate(
+            matching(derive(seen.scan_for(arrived), window_start=hour), hours),
+            hours.columns,
+            responses="count(*)",
+            rejected="count_if(record_count IS NULL)",
+            records="coalesce(sum(record_count), 0)",
+        )
+        figures = run.scratch.save(figures)
+        run.table("response_health").merge(figures, figures.selectExpr(*hours.columns))
+
+    return start_stream(warehouse, "stream_response_health", responses, write_batch, every)
+
+
+def start_fetch_sessions(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``fetch_sessions`` current: each resource's runs, and whether they overran the target.
 
-    Open sessions show at once, and a late response can join two of them, so every batch writes all
-    sessions. A resource has at most 48 a day, however many responses there are.
+    Open sessions show at once, and a late response can join two of them. Responses are first summed by
+    half hour, so a resource brings at most 48 rows a day to its sessions however many responses it has.
     """
-    sessions = _once_each(responses, lateness).groupBy("resource", F.session_window("event_time", _SESSION_GAP)).agg(
-        F.expr("min(fetched_at) AS session_start"),
-        F.expr("max(fetched_at) AS session_end"),
-        F.expr("count(*) AS responses"),
-    )
-    flagged = derive(sessions, over_target=f"session_end > session_start + {RUN_TARGET}")
 
-    def write_batch(run: Run, all_sessions: DataFrame) -> None:
-        run.table("fetch_sessions").replace(all_sessions)
+    def write_batch(run: Run, batch: DataFrame) -> None:
+        seen, stored = run.table("fetch_sessions_seen"), run.table("fetch_sessions")
+        touched = _remember(run, seen, batch).selectExpr("resource", f"{_slot('fetched_at')} AS slot").distinct()
+        around = _slots(f"session_start - {_SLOT}", f"session_end + {_SLOT}")
+        nearby = run.scratch.save(matching(stored.read().selectExpr("*", around), touched).drop("slot").distinct())
+        wanted = touched.union(nearby.selectExpr("resource", _slots("session_start", "session_end")))
+        slots = aggregate(
+            derive(seen.scan_for(wanted.selectExpr("slot AS fetched_at")), slot=_slot("fetched_at")),
+            wanted.columns,
+            first="min(fetched_at)",
+            last="max(fetched_at)",
+            responses="count(*)",
+        )
+        sessions = run.scratch.save(_sessions(matching(slots, wanted)))
+        stored.merge(sessions, nearby.selectExpr("resource", "session_start"))
 
-    # One resource has most responses, so each task merges its own into sessions before the shuffle.
-    settings = _settings(responses) | {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return start_stream(warehouse, "stream_fetch_sessions", flagged, write_batch, "complete", every, settings)
+    return start_stream(warehouse, "stream_fetch_sessions", responses, write_batch, every)
 
 
-def late_rows(query: StreamingQuery) -> int:
-    """How many rows of a query's recent batches came too late to be counted."""
-    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+def _remember(run: Run, seen: Table, batch: DataFrame) -> DataFrame:
+    """Add a batch's unseen responses to ``seen``, reading only their days. Returns all of the batch, once each."""
+    complete = batch.where("response_id IS NOT NULL AND resource IS NOT NULL AND fetched_at IS NOT NULL")
+    arrived = run.scratch.save(complete.selectExpr(*seen.spec.declared).distinct())
+    seen.append(excluding(arrived, seen.scan_for(arrived).selectExpr("response_id", "fetched_at")))
+    return arrived
 
 
-def _once_each(responses: DataFrame, lateness: str, *columns: str) -> DataFrame:
-    complete = responses.where("response_id IS NOT NULL AND resource IS NOT NULL AND fetched_at IS NOT NULL")
-    narrow = complete.selectExpr("response_id", "resource", "fetched_at", *columns)
+def _slot(time: str) -> str:
+    return floor_time(time, _GAP_MINUTES)
 
-    # Streaming deduplication combines nothing before its shuffle, so all copies would meet in one task.
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
 
-    timed = derive(narrow.mapInArrow(thin_out, narrow.schema), event_time=to_instant("fetched_at"))
-    return timed.withWatermark("event_time", lateness).dropDuplicates(["response_id", "event_time"])
+def _slots(first: str, last: str) -> str:
+    steps = f"sequence(0, ({_slot(last)} - {_slot(first)}) DIV {_SLOT})"
+    return f"explode(transform({steps}, step -> {_slot(first)} + step * {_SLOT})) AS slot"
 
 
-def _settings(responses: DataFrame) -> dict[str, str]:
-    """One state store per core, since these are never coalesced; and no batch just to evict state."""
-    return {
-        "spark.sql.shuffle.partitions": str(responses.sparkSession.sparkContext.defaultParallelism),
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
+def _sessions(slots: DataFrame) -> DataFrame:
+    """The first and last response of each slot are enough to tell where sessions break."""
+    ends = slots.selectExpr("resource", "stack(2, first, responses, last, 0L) AS (fetched_at, responses)")
+    sessions = derive(ends, instant=to_instant("fetched_at")).groupBy("resource", F.session_window("instant", _SESSION_GAP))
+    return sessions.agg(
+        F.expr("min(fetched_at) AS session_start"),
+        F.expr("max(fetched_at) AS session_end"),
+        F.expr("sum(responses) AS responses"),
+        F.expr(f"max(fetched_at) > min(fetched_at) + {RUN_TARGET} AS over_target"),
+    )

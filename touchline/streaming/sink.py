@@ -1,32 +1,25 @@
 """Running a stream into a warehouse, one run per micro-batch."""
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.plans.run import Run, start_run
 from touchline.storage.warehouse import Warehouse
 
-_CHANGING_SETTINGS = threading.Lock()
-
 
 def start_stream(
     warehouse: Warehouse,
     job: str,
     stream: DataFrame,
     write_batch: Callable[[Run, DataFrame], object],
-    output_mode: str = "append",
     every: str | None = None,
-    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a job's stream from its checkpoint in the warehouse.
 
     It stops once all waiting files are done, unless ``every`` gives an interval such as
     ``"10 minutes"``. After a stop Spark repeats the last batch, so ``write_batch`` must be idempotent.
-    ``settings`` apply to this stream alone.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -34,25 +27,9 @@ def start_stream(
             run.log("batch_started", batch_id=batch_id)
             write_batch(run, batch)
 
-    writer = (
+    return (
         stream.writeStream.foreachBatch(handle)
-        .outputMode(output_mode)
         .option("checkpointLocation", warehouse.root.path(f"_checkpoints/{job}"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .start()
     )
-    with _temporarily(stream.sparkSession, settings or {}):
-        return writer.start()
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they can be put back at once."""
-    with _CHANGING_SETTINGS:
-        before = {name: spark.conf.get(name) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.set(name, value)
