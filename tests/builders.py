@@ -9,10 +9,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from touchline.ingest.resources import LIST_FIELDS, source_field
-from touchline.schemas import JSON_TYPES, PLAN_CODES, RAW, RESPONSES, Schema, columns, spark_type
+from touchline.schemas import JSON_TYPES, RAW, Schema, columns, spark_type
+from touchline.sources.dataset import SCHEMAS
 
 LEAGUE, CUP = 2000, 2001
-SCHEMAS = {"api_responses": RESPONSES, "plan_codes": PLAN_CODES, **RAW}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from touchline.queries import plain_sql
 from touchline.schemas import JSON_TYPES, RAW
 
-_SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
+SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -29,7 +29,7 @@ def bag(rows: DataFrame) -> Counter:
 def assert_matches_sql(result: DataFrame, query: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the query's SQL. Ingested JSON compares by value."""
     expected = connect(data_dir).sql(plain_sql.statement(query))
-    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+    types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
 
     schema = RAW.get(query.replace("ingest_", "raw_"), {})

@@ -58,6 +58,8 @@ def many_partitions(configure):
 @pytest.fixture(scope="session")
 def tables():
     """The folder that holds the sample tables at three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -78,9 +80,9 @@ def data_dir(request):
 
 @pytest.fixture
 def new_warehouse(spark, tmp_path):
-    def create(raw_by_day=False):
+    def create(**layout):
         root = tmp_path / "the team's data" / unique_name("store")
-        return Warehouse(spark, str(root), layout=Layout(buckets=2, raw_by_day=raw_by_day))
+        return Warehouse(spark, str(root), layout=Layout(**layout))
 
     return create
 

@@ -5,6 +5,7 @@ import pytest
 from tests.builders import (
     LEAGUE,
     Stopped,
+    competition_list,
     data_files,
     frame,
     goal,
@@ -23,13 +24,16 @@ from touchline.models.lineage import MODELS, Models
 from touchline.operators.frames import derive
 from touchline.plans.build import build_gated, build_marts, run_checks
 from touchline.plans.daily import load_and_build
+from touchline.plans.facts import update_fact
 from touchline.plans.load import LoadOptions
+from touchline.plans.publish import publish
 from touchline.plans.run import Status, start_run
 from touchline.plans.setup import as_stored
 from touchline.quality.checks import offending_rows
 from touchline.quality.rules import CHECKS, checks_on
-from touchline.schemas import FACTS, SCOPED_RAW
+from touchline.schemas import FACTS, MARTS, RAW, SCOPED_RAW
 from touchline.sources.dataset import Dataset
+from touchline.sources.landing import Landing, land, read_landed
 from touchline.storage.layout import quarantine_of
 from touchline.storage.table import Table
 
@@ -156,3 +160,51 @@ def test_a_failed_load_stops_the_daily_job_and_the_next_run_catches_up(spark, wa
 
     daily(fixtures, response("matches", [match(1, score=(2, 2))], at=1))
     assert values(warehouse.read("fct_matches"), "match_id", "home_score_full") == [(1, 2), (2, None)]
+
+
+def test_a_daily_run_reads_only_new_files_and_rewrites_only_what_they_change(spark, warehouse, tmp_path):
+    folder, opened = str(tmp_path / "the landing"), []
+
+    def daily(*responses):
+        if responses:
+            land(frame(spark, "api_responses", responses).coalesce(1), folder)
+        landing = Landing(spark, folder, lambda _, paths: opened.extend(paths) or read_landed(spark, paths))
+        with start_run(warehouse, "daily") as run:
+            load_and_build(run, landing, frame(spark, "plan_codes", [("PL",)]), quarantine=False)
+        return {name: data_files(warehouse.table(name)) for name in (*RAW, *MARTS, "deferred_responses")}
+
+    first = daily(competition_list(), response("matches", [match(1)]), response("persons", {"id": 7}))
+    second = daily(response("standings", [table_of({1: 3})]), response("persons", {"id": 8}))
+    assert {name for name in first if first[name] != second[name]} == {"raw_standings", "fct_standings", "deferred_responses"}
+    assert first["deferred_responses"] < second["deferred_responses"] and daily() == second
+    assert len(opened) == len(set(opened)) == 2
+
+
+def test_one_changed_match_rewrites_a_part_of_its_season_and_opens_no_old_raw_season(new_warehouse):
+    warehouse = new_warehouse(shards=4)
+    build(warehouse, [raw_match(99, season=2022), *(raw_match(number) for number in range(40))], ["fct_matches"])
+    before = data_files(warehouse.table("fct_matches"))
+    for file in data_files(warehouse.table("raw_matches")):
+        if "partition_season=2022" in str(file):
+            file.write_bytes(b"unreadable, so that scanning it would fail")
+    build(warehouse, [raw_match(5, at=1, score=(7, 7))], ["fct_matches"])
+    assert (len(before), len(before - data_files(warehouse.table("fct_matches")))) == (5, 1)
+    assert values(warehouse.read("fct_matches").where("home_score_full = 7"), "match_id") == [5]
+
+
+@pytest.mark.parametrize("fact", FACTS)
+def test_a_third_run_by_load_time_changes_nothing(spark, warehouse, hostile_dir, fact):
+    whole = Dataset(spark, hostile_dir).table
+    with start_run(warehouse, "build") as run:
+        assert update_fact(run, fact, lambda name: whole(name).where("_ingested_at < '2025-12-01'"))
+        assert update_fact(run, fact, whole)
+        files = data_files(run.table(fact))
+        assert update_fact(run, fact, whole) == 0 and data_files(run.table(fact)) == files
+
+
+def test_a_failed_rebuild_leaves_the_published_dimension_readable(spark, warehouse):
+    teams = Models(source(spark)).dim_teams
+    with pytest.raises(Exception, match="disk full"), start_run(warehouse, "build") as run:
+        publish(run, "dim_teams", teams)
+        publish(run, "dim_teams", derive(teams, venue="if(team_id = 1, raise_error('disk full'), venue)"))
+    assert values(warehouse.read("dim_teams"), "name") == ["Northbridge"]

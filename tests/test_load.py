@@ -15,18 +15,21 @@ from tests.builders import (
     goal,
     logged_events,
     match,
+    raw_match,
     response,
     scorer,
     stop_at,
     table_of,
     values,
+    write_tables,
 )
 from tests.comparison import bag
 from touchline.ingest.responses import parse_responses
-from touchline.plans.load import LoadOptions, load_raw
+from touchline.plans.load import LoadOptions, load_new_files, load_raw
 from touchline.plans.run import start_run
+from touchline.queries import landing, loading, models
 from touchline.schemas import RAW
-from touchline.sources.landing import land, read_landed
+from touchline.sources.landing import Landing, land, read_landed
 from touchline.storage.table import Table
 from touchline.storage.warehouse import Warehouse
 
@@ -159,3 +162,53 @@ def test_landing_keeps_responses_exactly_and_survives_a_broken_line(spark, tmp_p
     parsed = parse_responses(read_landed(spark, str(tmp_path)))
     assert values(parsed.where("status = 'broken_line'"), "body") == ['{"response_id": 99, "resource": "areas", "bo']
     assert parsed.where("status = 'readable'").count() == len(EVERYTHING)
+
+
+def test_repeated_keys_trailing_junk_and_spelled_numbers_in_a_session_of_one_s_own(spark, tmp_path):
+    bodies = {
+        '{"matches":[{"id":1,"venue":1.50},{"id":2,"stage":1e3,"odds":{"a":1,"a":2}}]}': ("readable", 2),
+        '{"matches":[{"id":8}],"matches":[{"id":9,"id":3,"venue":"x","venue":2.0},{"id":4}]}': ("readable", 2),
+        '{"matches":{"id":8},"matches":[{"id":5,"odds":1,"odds":{"b":1}}]}': ("readable", 1),
+        '{"matches":[{"id":8}],"matches":0}': ("no_records", None),
+        '{"matches":[{"id":8}]},"x":2': ("invalid_body", None),
+        '{"matches":[{"id":8}]}},null] junk': ("invalid_body", None),
+        '{"matches":[{"id":8}]},"0"] junk': ("invalid_body", None),
+    }
+    stored = raw_match(7) | {"home_team": '{"id":1,"name":"a \\"1.0\\"","name":1.50}', "score": '{"winner":2.0}'}
+    responses = [response("matches", body) for body in bodies]
+    data_dir = write_tables(tmp_path, api_responses=responses, plan_codes=[("PL",)], raw_matches=[stored])
+    judged = values(landing.scan_responses(spark.newSession(), data_dir), "response_id", "status", "record_count")
+    assert [row[1:] for row in judged] == list(bodies.values())
+    assert values(loading.ingest_matches(spark.newSession(), data_dir), "id", "venue", "stage", "odds") == [
+        (1, "1.50", None, "null"),
+        (2, None, "1e3", '{"a":1,"a":2}'),
+        (3, "2.0", None, "null"),
+        (4, None, None, "null"),
+        (5, None, None, '{"b":1}'),
+    ]
+    assert values(models.stg_matches(spark.newSession(), data_dir), "home_team_name", "winner") == [("1.50", "2.0")]
+
+
+def test_the_audit_log_keeps_every_run_and_names_what_was_skipped(warehouse):
+    responses = [response("matches", [match(1)]), response("matches", "", code="CL", season=2024)]
+    for _ in range(2):
+        load(warehouse, responses, LoadOptions(("matches",), audit=True))
+    entries = values(warehouse.read("load_log"), "logged_at", "run_id", "level", "reason")
+    assert [entry[2:] for entry in entries] == [
+        ("INFO", None), ("WARNING", "invalid_body"), ("INFO", "already_exists"), ("WARNING", "invalid_body"),
+    ]
+    assert len({entry[:2] for entry in entries}) == 2
+    (rejected,) = (event for event in logged_events(warehouse) if event["event"] == "responses_rejected")
+    assert rejected["first_scopes"] == [{"resource": "matches", "competition_code": "CL", "season_year": 2024}]
+
+
+def test_a_file_is_read_again_only_if_it_changes_whatever_its_name(spark, warehouse, tmp_path):
+    file, appended = tmp_path / "landing" / "areas [1] {a,b} 100%.jsonl", []
+    file.parent.mkdir()
+    for area in (1, None, 22):
+        if area:
+            file.write_text(json.dumps(response("areas", [{"id": area}]), default=str))
+        with start_run(warehouse, "load") as run:
+            load_new_files(run, Landing(spark, str(file.parent)), frame(spark, "plan_codes", []))
+        appended += [event["new"] for event in logged_events(warehouse) if event["event"] == "files_found"]
+    assert appended == [1, 0, 1] and values(warehouse.read("raw_areas"), "id") == [1, 22]

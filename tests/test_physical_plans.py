@@ -3,13 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame, values
+from touchline.ingest.resources import RESOURCES
+from touchline.ingest.responses import parse_responses, records
+from touchline.ingest.rows import first_records, rows_at
 from touchline.operators.joins import look_up
 from touchline.operators.versions import newest
+from touchline.quality import checks, integrity
 from touchline.queries import landing, quality, reports
 from touchline.queries.trial import models_of
+from touchline.schemas import FACTS
 from touchline.scratch import Scratch
+from touchline.sources.dataset import Dataset
 
 
 def plan_of(rows) -> str:
@@ -21,9 +28,10 @@ def whole_plans(configure):
     configure({"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "1000"})
 
 
-def test_the_match_fact_reads_five_json_columns_parses_each_once_and_shuffles_once(spark, sample_dir):
-    plan = plan_of(models_of(spark, sample_dir).fct_matches)
-    assert plan.count("parseJson") == 5 and plan.count("Exchange") == 1
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_the_match_fact_reads_five_json_columns_parses_each_once_and_shuffles_once(spark, tables, size):
+    plan = plan_of(models_of(spark, tables / size).fct_matches.select(*FACTS["fct_matches"]))
+    assert plan.count("parseJson(concat") == 5 and plan.count("Exchange") == 1
     assert not re.search(r"ReadSchema.*(goals|bookings|odds)", plan)
     after_shuffle, before_shuffle = plan.split("Exchange")
     assert "parseJson" not in after_shuffle and re.search(r"WindowGroupLimit.*Partial", before_shuffle)
@@ -76,3 +84,29 @@ def test_a_hot_key_is_split_even_against_a_freshly_deduplicated_dimension(spark,
     counted = look_up(events, "person_id", persons, "person_id", name="name").selectExpr("count(name)", "max(id)")
     assert tuple(counted.collect()[0]) == (20_000, 99_999)
     assert "skew=true" in plan_of(counted)
+
+
+def test_null_keys_can_be_spread_without_adaptive_execution(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    events = spark.range(8000).selectExpr("id", "if(id < 7000, NULL, id) AS person_id")
+    named = look_up(events, "person_id", spark.range(7500), "id", spread_by="id", name="id")
+    tasks = named.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("name")).collect()
+    assert max(task[1] for task in tasks) < 1200 and sum(task[2] for task in tasks) == 500
+
+
+def test_all_checks_together_scan_the_raw_matches_once(spark, sample_dir):
+    with Scratch(spark) as scratch:
+        planned = []
+        models = models_of(spark, sample_dir).parsed_once(lambda rows: planned.append(rows) or scratch.save(rows))
+        jobs = (checks.check_results, checks.repeated_keys, checks.null_counts, checks.unexpected_values, integrity.orphaned_ids)
+        planned += [job(models) for job in jobs]
+        assert [plan_of(rows).count("raw_matches.parquet") for rows in planned] == [1, 0, 0, 0, 0, 0]
+
+
+def test_stored_ids_are_dropped_before_any_record_text_is_shuffled(spark, sample_dir):
+    with Scratch(spark) as scratch:
+        listed = records(scratch.save(parse_responses(Dataset(spark, sample_dir).responses())), "matches")
+        first = first_records(listed, RESOURCES["matches"])
+        assert "_record" not in plan_of(first)
+        _, before_shuffle = plan_of(rows_at(listed, RESOURCES["matches"], scratch.save(first))).split("Exchange hash")
+        assert "LeftSemi" in before_shuffle

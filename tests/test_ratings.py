@@ -7,9 +7,11 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from tests.builders import day, frame
+from tests.builders import day, frame, values
 from tests.comparison import bag, connect
 from touchline.operators.frames import derive
+from touchline.plans.forecast import record_scores
+from touchline.plans.run import start_run
 from touchline.queries import plain_sql, ratings
 from touchline.queries.trial import models_of
 from touchline.ratings.elo import team_elo
@@ -47,12 +49,13 @@ def test_elo_equals_a_replay_of_all_matches(spark, data_dir):
     assert_is_elo_of(ratings.team_elo(spark, data_dir), rows_of("played_matches", data_dir))
 
 
-def test_elo_is_the_same_when_a_large_competition_is_split(spark):
+@pytest.mark.parametrize("months_per_period", [1, 12])
+def test_elo_is_the_same_however_time_is_cut(spark, months_per_period):
     """Two regions that one late match joins, a third that stays apart, and a small competition."""
-    pairs = [(1, 2), (3, 4), (2, 1), (4, 3), (1, 2), (3, 4), (2, 3), (1, 4), (5, 6), (6, 5)]
-    matches = [fixture(number, *pair, (number % 3, 1), at=number // 2) for number, pair in enumerate(pairs)]
+    pairs = [(1, 2), (3, 4), (2, 1), (4, 3), (1, 2), (3, 4), (2, 3), (1, 4), (5, 6), (6, 5), (1, 2)]
+    matches = [fixture(number, *pair, (number % 3, 1), at=20 * (number // 2)) for number, pair in enumerate(pairs)]
     matches.append(fixture(99, 1, 2, (1, 0), at=0, competition=2))
-    assert_is_elo_of(team_elo(frame(spark, ddl(FACTS["fct_matches"]), matches), matches_per_replay=4), matches)
+    assert_is_elo_of(team_elo(frame(spark, ddl(FACTS["fct_matches"]), matches), months_per_period), matches)
 
 
 def test_strength_solves_its_equations(spark, data_dir):
@@ -127,3 +130,20 @@ def test_forecasts_are_valid_for_unseen_teams_and_absurd_history(spark, history)
         assert all(0 < goals < math.inf for goals in (row.expected_home_goals, row.expected_away_goals))
         assert all(0 < chance < 1 for chance in (row.p_home, row.p_draw, row.p_away))
         assert row.p_home + row.p_draw + row.p_away == pytest.approx(1)
+
+
+def test_the_fit_solves_its_equations_and_its_scores_are_stored(spark, warehouse):
+    """Two teams, one 2-1 win: every factor is 1. The later 3-1 then misses by one goal in two scores."""
+    matches = frame(spark, ddl(FACTS["fct_matches"]), [fixture(1, 1, 2, (2, 1), at=0), fixture(2, 1, 2, (3, 1), at=9)])
+    model = fit_goal_model(matches, day(5))
+    assert model.converged and values(model.teams, "attack", "leak") == [(1, 1), (1, 1)]
+    with start_run(warehouse, "forecast") as run:
+        record_scores(run, model, model.predict(matches))
+    assert values(warehouse.read("forecast_scores"), "metric", "cutoff", "matches", "model", "baseline") == [
+        ("log_loss", day(5), 1, pytest.approx(-math.log(0.6057), abs=1e-3), 0),
+        ("mean_squared_error", day(5), 1, 0.5, 0.5),
+    ]
+
+
+def test_no_matches_give_no_ratings(spark):
+    assert team_elo(frame(spark, ddl(FACTS["fct_matches"]), [])).collect() == []

@@ -1,5 +1,8 @@
 """Replacing and deleting competition seasons, in the raw tables and in the facts."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import (
@@ -116,3 +119,32 @@ def test_a_deleted_competition_leaves_the_facts_with_the_next_build(warehouse):
         build_marts(run, marts=FACTS, quarantine=False)
     assert values(warehouse.read("raw_matches"), "id") == [4]
     assert_facts_follow_raw(warehouse)
+
+
+def test_a_deletion_reaches_the_facts_even_if_every_note_but_their_watermarks_is_torn(warehouse):
+    fill(warehouse)
+    with start_run(warehouse, "delete") as run:
+        delete_scope(run, "PL", 2023)
+    for note in Path(warehouse.root.path("_state").removeprefix("file:")).rglob("*"):
+        if note.is_file() and note.parent.name != "watermarks":
+            note.write_text("")
+    with start_run(warehouse, "build") as run:
+        build_marts(run, marts=FACTS, quarantine=False)
+    assert values(warehouse.read("fct_matches"), "match_id", "season_year") == [(3, 2022), (4, 2023)]
+    assert_facts_follow_raw(warehouse)
+
+
+def test_deleting_a_season_opens_no_other_season_or_bucket(new_warehouse):
+    warehouse = new_warehouse(buckets=7)
+    with start_run(warehouse, "delete") as run:
+        import_raw(run, lambda name: frame(run.spark, name, STORED[name]), STORED)
+        others = [
+            file
+            for name in SCOPED_RAW
+            for file in data_files(run.table(name))
+            if pq.ParquetFile(file).read(list(SCOPES[0])).to_pylist()[0] != SCOPES[0]
+        ]
+        for file in others:
+            file.write_bytes(b"unreadable, so that scanning it would fail")
+        delete_scope(run, "PL", 2023)
+    assert len(others) == 4 and {file for name in SCOPED_RAW for file in data_files(warehouse.table(name))} == set(others)

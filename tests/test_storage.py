@@ -1,6 +1,7 @@
 """Warehouse tables: layout, merges, and what a stop or a second writer can and cannot do."""
 
 import os
+import re
 import shutil
 import time
 from pathlib import Path
@@ -8,11 +9,12 @@ from pathlib import Path
 import pytest
 
 from tests.builders import CUP, LEAGUE, Stopped, data_files, frame, logged_events, raw_match, stop_at, values
+from touchline.files import Folder
 from touchline.plans.run import start_run
 from touchline.plans.setup import create_raw_store, import_raw
 from touchline.schemas import RAW, TEAM_TOTALS, ddl
 from touchline.storage.layout import NAMESPACES, Layout
-from touchline.storage.lease import WarehouseBusy, exclusive
+from touchline.storage.lease import LeaseLost, WarehouseBusy, exclusive
 from touchline.storage.state import State
 from touchline.storage.table import Table
 from touchline.storage.warehouse import Warehouse
@@ -32,6 +34,12 @@ def local(location: str) -> Path:
     return Path(location.removeprefix("file:"))
 
 
+@pytest.fixture
+def warehouse(new_warehouse):
+    """With one shard, a season of one competition is one folder, so that files can be counted."""
+    return new_warehouse(shards=1)
+
+
 @pytest.fixture
 def table(spark, warehouse):
     filled = warehouse.table("team_totals")
@@ -180,3 +188,39 @@ def test_a_held_lease_is_renewed_and_an_abandoned_one_expires(warehouse):
         time.sleep(2.5)
         with pytest.raises(WarehouseBusy), exclusive(warehouse.root, wait_seconds=0, expiry_seconds=2):
             pass
+
+
+def test_one_failed_renewal_does_not_lose_the_lease(warehouse, monkeypatch):
+    with exclusive(warehouse.root, wait_seconds=0, expiry_seconds=3) as lease:
+        stop_at(monkeypatch, Folder, "write")
+        time.sleep(3.5)
+        assert lease.is_held()
+        with pytest.raises(WarehouseBusy), exclusive(warehouse.root, wait_seconds=0, expiry_seconds=3):
+            pass
+
+
+def test_a_run_that_cannot_renew_its_lease_is_stopped_and_writes_nothing(spark, warehouse, table, monkeypatch):
+    def unreachable(*arguments):
+        raise Stopped
+
+    before = data_files(table)
+    endless = spark.range(2**36, numPartitions=1).where("xxhash64(id) = 0")
+    with pytest.raises(LeaseLost), start_run(warehouse, "load", lease_seconds=3):
+        monkeypatch.setattr(Folder, "write", unreachable)
+        with pytest.raises(Exception, match="cancelled|lease"):
+            table.append(endless.selectExpr(*(f"id AS {name}" for name in TEAM_TOTALS)))
+        table.append(totals(spark, (2022, 9, 90)))
+    assert data_files(table) == before and logged_events(warehouse)[-1]["status"] == 2
+
+
+@pytest.mark.parametrize("condition", ["= 2023", "IN (2023, 2024)", "> 2022"])
+def test_plain_sql_on_a_mart_skips_other_seasons_and_buckets(spark, warehouse, table, condition):
+    for file in data_files(table):
+        if "partition_season=2022" in str(file):
+            file.write_bytes(b"unreadable, so that scanning it would fail")
+    warehouse.expose()
+    for name in ("team_totals", table.published_as):
+        found = spark.sql(f"SELECT * FROM {name} WHERE season_year {condition} AND competition_id = {LEAGUE}")
+        assert found.columns == list(TEAM_TOTALS) and values(found, "team_id") == [2, 3]
+        assert re.search(r"partition_bucket#\d+ = \d", found._jdf.queryExecution().optimizedPlan().toString())
+        assert values(spark.sql(f"SELECT * FROM {name} WHERE season_year IS NULL"), "team_id") == [4]

@@ -11,7 +11,7 @@ from touchline.sources.match_versions import deliver_versions, stream_versions
 from touchline.storage.table import Table
 from touchline.streaming.loading import start_loading
 from touchline.streaming.matches import start_match_events, start_team_totals
-from touchline.streaming.monitoring import late_rows, start_fetch_sessions, start_response_health
+from touchline.streaming.monitoring import start_fetch_sessions, start_response_health
 
 MINUTE = 1 / 1440
 
@@ -88,13 +88,40 @@ def test_corrected_results_are_undone_once(warehouse, monkeypatch):
     assert totals == [(LEAGUE, 1, 2, 4), (LEAGUE, 2, 2, 1)]
 
 
+def test_only_the_teams_of_a_changed_match_are_summed_again(warehouse, monkeypatch):
+    feed_versions(start_team_totals, warehouse, [raw_match(1), raw_match(2, teams=(2, 3)), raw_match(3, teams=(4, 5))])
+    merged, merge = {}, Table.merge
+
+    def watched(table, rows, *replaced):
+        merged[table.name] = rows.collect()
+        return merge(table, rows, *replaced)
+
+    monkeypatch.setattr(Table, "merge", watched)
+    feed_versions(start_team_totals, warehouse, [raw_match(1, at=1, score=(0, 2))])
+    assert sorted((row.team_id, row.points) for row in merged["team_totals"]) == [(1, 0), (2, 6)]
+    assert values(warehouse.read("team_totals"), "team_id", "points") == [(1, 0), (2, 6), (3, 0), (4, 3), (5, 0)]
+
+
 def test_health_counts_copies_once_and_takes_late_responses(warehouse):
     good = response("matches", [match(1), match(2)], at=10)
     feed_responses(start_response_health, warehouse, [good, good, response("matches", [], at=11)])
     feed_responses(start_response_health, warehouse, [good, response("matches", "", at=10 + 59 * MINUTE)])
     hours = values(warehouse.read("response_health"), "window_start", "responses", "rejected", "records")
     assert hours == [(day(10), 2, 1, 2), (day(11), 1, 0, 0)]
-    assert late_rows(feed_responses(start_response_health, warehouse, [response("matches", [], at=-100)])) == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "start"),
+    [(start_response_health, "response_health", "window_start"), (start_fetch_sessions, "fetch_sessions", "session_start")],
+)
+def test_a_response_counts_once_however_late_and_even_after_a_stop(warehouse, monkeypatch, job, table, start):
+    late = response("matches", [], at=0)
+    feed_responses(job, warehouse, [response("matches", [], at=400), response("matches", [], at=9000)])
+    stop_at(monkeypatch, Table, "merge")
+    with pytest.raises(StreamingQueryException):
+        feed_responses(job, warehouse, [late])
+    feed_responses(job, warehouse, [late, response("matches", [], at=400 + MINUTE)])
+    assert values(warehouse.read(table), start, "responses") == [(day(0), 1), (day(400), 2), (day(9000), 1)]
 
 
 def test_sessions_split_at_thirty_minutes_and_a_late_response_joins_them(warehouse):
