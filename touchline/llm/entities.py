@@ -42,7 +42,9 @@ DETECTORS = (
 GROUPED_KINDS = ("iban", "card", "ssn", "phone", "mac")
 
 # Letters without case count as a border, as their scripts put no space before a number or an address.
-_START, _END = r"(?<![\p{LC}\d])", r"(?![\p{LC}\d])"
+_END = r"(?![\p{LC}\d])"
+# No entity starts with a plain word in lower case, so most words are passed over without trying any detector.
+_START = r"(?<![\p{LC}\d])(?!\s|\p{Ll}++[,.]?\s(?![ :=]))"
 _STRUCTURED = "|".join(f"(?:{detector.lead})(?:{detector.value})" for detector in DETECTORS)
 
 _GIVEN = {style: [name for script in SCRIPTS.values() for name in script.names[style].split()] for style in ("female", "male")}
