@@ -12,7 +12,10 @@ from pyspark.sql.types import StructType
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two words", "ÉCOLE école\xa0İ K 𝔘\x00\x85 \u2028x\x1cy", "a a a a", "x\n\nx\nx \n"]
+ODD_TEXTS = [
+    None, "", " \t\r\n\x0b\x0c", "one", "Two words", "ÉCOLE école\xa0İ K 𝔘\x00\x85 \u2028x\x1cy", "a a a a",
+    "x\n\nx\nx \n",
+]
 
 
 def frame(spark, schema: str, rows):
@@ -27,10 +30,14 @@ def prose(seed: int, words: int = 80) -> str:
     draw = random.Random(seed)
 
     def word() -> str:
-        invented = "".join(draw.choices(["ta", "ren", "mo", "li", "sa", "dor", "ve", "ni", "pol", "ku"], k=draw.randint(2, 4)))
+        invented = "".join(
+            draw.choices(["ta", "ren", "mo", "li", "sa", "dor", "ve", "ni", "pol", "ku"], k=draw.randint(2, 4))
+        )
         return draw.choice("the of and to in is that for with".split()) if draw.random() < 0.3 else invented
 
-    sentences = [" ".join(word() for _ in range(min(10, words - done))).capitalize() + "." for done in range(0, words, 10)]
+    sentences = [
+        " ".join(word() for _ in range(min(10, words - done))).capitalize() + "." for done in range(0, words, 10)
+    ]
     return "".join(sentence + " \n"[number % 3 == 2] for number, sentence in enumerate(sentences)).strip()
 
 

@@ -17,7 +17,10 @@ def trained(row) -> list[str]:
 
 
 def test_each_participant_is_the_assistant_once(spark):
-    turns = [(1, 3, "Ana", "Bye 👋"), (1, 0, "system", "Be kind"), (1, 1, "Ana", "Hi"), (1, 2, "Bo", "Yo"), (1, 4, "assistant", "Ok")]
+    turns = [
+        (1, 3, "Ana", "Bye 👋"), (1, 0, "system", "Be kind"), (1, 1, "Ana", "Hi"), (1, 2, "Bo", "Yo"),
+        (1, 4, "assistant", "Ok"),
+    ]
     result = rotate_perspectives(frame(spark, TURNS, turns))
     views = {row.perspective: row for row in result.collect()}
     assert views["Ana"].text == (
@@ -52,7 +55,8 @@ def test_nulls_ties_repeats_forged_markers_and_long_texts(spark):
 
 @pytest.mark.usefixtures("many_partitions")
 def test_a_long_conversation_is_cut_into_parts_and_loses_no_turn(spark):
-    turns = [(1, number // 500, "ab"[number // 250 % 2], f"{number:04}") for number in range(1000)] + [(2, 0, "a", "short")]
+    turns = [(1, number // 500, "ab"[number // 250 % 2], f"{number:04}") for number in range(1000)]
+    turns.append((2, 0, "a", "short"))
     views = sorted(rotate_perspectives(frame(spark, TURNS, turns * 2), turns_per_part=64).collect())
     parts = {row.part: [message.content for message in row.messages] for row in views if row.conv_id == 1}
     assert parts == {part: [turn[3] for turn in turns[:1000][64 * part : 64 * part + 64]] for part in range(16)}
@@ -64,7 +68,10 @@ def test_the_query_trains_on_every_turn_exactly_once(spark, sample_dir):
     for turn in sorted(table_rows(sample_dir, "conversations"), key=lambda turn: turn["turn"]):
         said[turn["conv_id"], turn["role"]].append(turn["text"] + "<|im_end|>")
         sizes[turn["conv_id"]] += 1
-    found = {(row.conv_id, row.perspective): (trained(row), row.n_turns) for row in queries.chat_perspectives(spark, sample_dir).collect()}
+    found = {
+        (row.conv_id, row.perspective): (trained(row), row.n_turns)
+        for row in queries.chat_perspectives(spark, sample_dir).collect()
+    }
     assert found == {key: (texts, sizes[key[0]]) for key, texts in said.items() if key[1] != "system"}
 
 

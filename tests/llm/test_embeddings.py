@@ -58,13 +58,17 @@ def test_pairs_at_the_threshold_share_a_filter_and_unrelated_ones_seldom_do(dime
 def test_copies_clouds_chains_and_borderline_pairs_equal_brute_force(spark):
     random = np.random.default_rng(1)
     centres = unit(random.standard_normal((104, 64)))
-    clouds = [at_cosine(random, np.tile(centre, (150, 1)), cosine) for centre, cosine in zip(centres, (1, 0.999, 0.985, 0.96))]
+    clouds = [
+        at_cosine(random, np.tile(centre, (150, 1)), cosine) for centre, cosine in zip(centres, (1, 0.999, 0.985, 0.96))
+    ]
     chain = [centres[4]]
     for _ in range(40):
         chain.append(at_cosine(random, chain[-1], 0.94))
     borderline = [centres, at_cosine(random, centres[5:55], 0.9301), at_cosine(random, centres[55:], 0.9299)]
     vectors = np.concatenate([*clouds, chain, *borderline]) * random.uniform(0.1, 9, (844, 1))
-    rows = list(zip(random.permutation(844).tolist(), vectors.tolist(), (random.random(844) < 0.1).astype(int).tolist()))
+    rows = list(
+        zip(random.permutation(844).tolist(), vectors.tolist(), (random.random(844) < 0.1).astype(int).tolist())
+    )
     found = near_duplicate_vectors(frame(spark, VECTORS, rows), block_size=40).collect()
     assert sorted(map(tuple, found)) == brute_force(rows)
 

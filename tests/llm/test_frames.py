@@ -4,8 +4,9 @@ from itertools import accumulate
 
 from tests.llm.corpus import frame
 from touchline.llm.expressions import running
-from touchline.llm.frames import keep, salted_join, unwrap, wrap
+from touchline.llm.frames import salted_join, unwrap, wrap
 from touchline.operators.frames import aggregate
+from touchline.scratch import keep
 
 
 def test_running_totals_of_arrays(spark):
@@ -25,6 +26,8 @@ def test_a_salted_join_spreads_a_hot_null_key_without_adaptive_execution(spark,
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(40_000).selectExpr("id", "if(id < 30000, NULL, id DIV 10) AS host")
     joined = salted_join(rows, keep(aggregate(rows, ["host"], n_rows="count(*)")), ["host"], "id")
-    tasks = aggregate(joined.selectExpr("*", "spark_partition_id() AS task"), ["task"], n="count(*)", total="sum(n_rows)").collect()
+    tasks = aggregate(
+        joined.selectExpr("*", "spark_partition_id() AS task"), ["task"], n="count(*)", total="sum(n_rows)"
+    ).collect()
     assert sum(task.total for task in tasks) == 30_000**2 + 10_000 * 10
     assert max(task.n for task in tasks) < 8_000

@@ -15,19 +15,27 @@ from touchline.llm.html_text import render_pages
 from touchline.llm.html_tree import Page
 
 LAYOUTS = {
-    "<h1>Title</h1><p>One\n  <b>bold</b>ly <p>Two<br>lines<div>a</div><div>b</div>": "Title\n\nOne boldly\n\nTwo\nlines\n\na\nb",
+    "<h1>Title</h1><p>One\n  <b>bold</b>ly <p>Two<br>lines<div>a</div><div>b</div>": (
+        "Title\n\nOne boldly\n\nTwo\nlines\n\na\nb"
+    ),
     "a<br><br><br>b</p>c<hr>d": "a\n\nb\n\nc\n\nd",
     "<pre>\n  x &lt; 1\n\n\ty</pre>1 < 2 &amp 3&nbsp;&#x41;": "  x < 1\n\n\ty\n\n1 < 2 & 3 A",
     "<ul><li>a<li>b<br>c<ol start=9><li>d<li><p>e</ol><li>f</ul>g": "- a\n- b\n  c\n  9. d\n\n  10. e\n\n- f\n\ng",
     "<ol reversed><li>a<li>b</ol><ol><li hidden>x<li>c<li value=7>d<li>e": "2. a\n1. b\n\n1. c\n7. d\n8. e",
     "<dl><dt>term<dd>sense<dt>next</dl><blockquote>said<br>so</blockquote>": "term\n  sense\nnext\n\n  said\n  so",
-    "<table><th>Name<th>N<tr><td>Bartholomew<td>1<tr><td>日本<td>22</table>": "Name        | N\nBartholomew | 1\n日本        | 22",
+    "<table><th>Name<th>N<tr><td>Bartholomew<td>1<tr><td>日本<td>22</table>": (
+        "Name        | N\nBartholomew | 1\n日本        | 22"
+    ),
     "<table><tr><td rowspan=2>a<td>bb<td>c<tr><td>d<td>e<tr><td colspan=2>wide one<td>f": (
         "a | bb   | c\n  | d    | e\nwide one | f"
     ),
-    "<table>stray<tfoot><td>foot<tbody><td>two<br>lines<td>x<caption>Top</table>": "stray\n\nTop\ntwo   | x\nlines |\nfoot",
+    "<table>stray<tfoot><td>foot<tbody><td>two<br>lines<td>x<caption>Top</table>": (
+        "stray\n\nTop\ntwo   | x\nlines |\nfoot"
+    ),
     "<table><td>out<td><table><td>a<td>b<tr><td>ccc<td>d</table><td>z</table>": "out | a   | b | z\n    | ccc | d |",
-    "<td>no</td> <tr>table<span style='display:block'>own</span><div style='display: inline'>line</div>s": "no table\nown\nlines",
+    "<td>no</td> <tr>table<span style='display:block'>own</span><div style='display: inline'>line</div>s": (
+        "no table\nown\nlines"
+    ),
     "<b><p>bold</b> goes on<p>next</i></div>": "bold goes on\n\nnext",
 }
 
@@ -37,7 +45,9 @@ VISIBILITY = {
     "<p hidden>x<p>a<li style='DISPLAY : none'>x<li>b": "a\n\n- b",
     "<div style='visibility:hidden'>x<i style='visibility:visible'>a</i></div><i style='opacity:0'>x</i>": "a",
     "<i style='opacity:0.5;font-size:0.9em' aria-hidden=true>a</i><i style='font-size:0px'>x</i>": "a",
-    "<p class='x y'>x<p class=y id=z>a<p class=y style='display:block'>b<style>.y{display:none} #z{display:block}": "a\n\nb",
+    "<p class='x y'>x<p class=y id=z>a<p class=y style='display:block'>b<style>.y{display:none} #z{display:block}": (
+        "a\n\nb"
+    ),
     "<style>/* p{display:none} */ @media print { p{display:none} } nav p{display:none}</style><p>a": "a",
     "<details><summary>a</summary>x</details><details open>b</details><dialog>x</dialog>": "a\nb",
     "<input type=hidden value=x><input type=submit value='A &amp; B'><svg><title/><desc>x</desc></svg>": "A & B",
@@ -54,7 +64,11 @@ def test_a_page_reads_as_in_a_browser(markup, text):
 
 @settings(max_examples=1000, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.sampled_from(
-    [f"<{slash}{tag}>" for slash in ("", "/") for tag in "table caption tbody tr td p div ul li dd h1 b pre button select".split()]
+    [
+        f"<{slash}{tag}>"
+        for slash in ("", "/")
+        for tag in "table caption tbody tr td p div ul li dd h1 b pre button select".split()
+    ]
     + ["<a href=x>", "</a>", "<td colspan=2 rowspan=0>", "<option>", "<br>", "<col>", *["{}"] * 9]
 ), max_size=40))
 def test_no_soup_of_tags_loses_or_repeats_a_word(parts):
@@ -62,7 +76,9 @@ def test_no_soup_of_tags_loses_or_repeats_a_word(parts):
     assert sorted(re.findall(r"w\d+x", render(Page("".join(parts).format(*words))))) == sorted(words)
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<ul><li>x", "<table><td>x", "<p><b id=1>x", "<i>x</u>", "x<td>", "x<tr><td rowspan=0>"])
+@pytest.mark.parametrize(
+    "unit", ["<div>x", "<ul><li>x", "<table><td>x", "<p><b id=1>x", "<i>x</u>", "x<td>", "x<tr><td rowspan=0>"]
+)
 def test_time_and_output_stay_linear_in_hostile_pages(unit):
     started = time.process_time()
     text = render(Page("<table><td>" + unit * 20_000 + "&#" + "9" * 9999 + "<a " * 20_000))

@@ -26,7 +26,9 @@ STATEMENTS = {
 
 
 def words_of(text) -> list[str]:
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda capital: capital[0].lower(), text or ""))
+    return re.findall(
+        r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda capital: capital[0].lower(), text or "")
+    )
 
 
 def remaining(text: str) -> list[tuple]:
@@ -54,12 +56,17 @@ def test_statements_resolve_to_the_licence_that_is_meant(spark):
 def test_every_rule_fires_through_its_gate_and_suppression_equals_brute_force(spark):
     once, draw = settings(phases=[Phase.generate], database=None, derandomize=True), random.Random(0)
     alphabet = sorted({symbol for rule in RULES for symbol in rule.pattern if symbol.isalnum()} | {" "})
-    examples = [find(st.from_regex(rule.pattern, fullmatch=True, alphabet=[*alphabet, "’"]), bool, settings=once) for rule in RULES]
+    examples = [
+        find(st.from_regex(rule.pattern, fullmatch=True, alphabet=[*alphabet, "’"]), bool, settings=once)
+        for rule in RULES
+    ]
     assert len(RULES) > 250 and all(rule.keyword in example.split() for rule, example in zip(RULES, examples))
     tails = ["", "", " license", " 2 0", " nc", " public license"]
     mixtures = [" ".join(example + draw.choice(tails) for example in draw.choices(examples, k=12)) for _ in range(150)]
     texts = examples + mixtures
-    assert [[(hit.start, hit.end, hit.rule) for hit in row.detections] for row in scan(spark, texts)] == list(map(remaining, texts))
+    assert [
+        [(hit.start, hit.end, hit.rule) for hit in row.detections] for row in scan(spark, texts)
+    ] == list(map(remaining, texts))
 
 
 def test_containment_comes_first_then_priority_then_order(spark):
@@ -75,21 +82,35 @@ def test_containment_comes_first_then_priority_then_order(spark):
 
 @pytest.mark.parametrize("corpus", ["sample", "odd"])
 def test_the_query_counts_words_and_plain_names(spark, sample_dir, tmp_path, corpus):
-    texts = [*ODD_TEXTS, "MIT license_CC-BY cc  by", "MİT license, émit license, mit licenseé", "CC BY-NC, Apache License. " * 20_000]
+    texts = [
+        *ODD_TEXTS,
+        "MIT license_CC-BY cc  by",
+        "MİT license, émit license, mit licenseé",
+        "CC BY-NC, Apache License. " * 20_000,
+    ]
     frame(spark, DOCUMENTS, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
     data_dir, expected = sample_dir if corpus == "sample" else tmp_path, []
     for doc in table_rows(data_dir, "documents"):
         words = words_of(doc["text"])
-        places = {at: PHRASES[phrase] for at in range(len(words)) for n in (2, 4) if (phrase := " ".join(words[at : at + n])) in PHRASES}
+        places = {
+            at: PHRASES[phrase]
+            for at in range(len(words))
+            for n in (2, 4)
+            if (phrase := " ".join(words[at : at + n])) in PHRASES
+        }
         extent = min(places, default=None), max(places, default=None)
         expected.append((doc["doc_id"], len(words), len(places), *extent, ",".join(sorted(set(places.values())))))
     found = queries.license_labels(spark, data_dir).collect()
     assert sorted(row[:6] for row in found) == sorted(expected)
-    assert all(set(row.base_labels.split(",")) - {""} <= set(row.labels.split(",")) and 0 <= row.score <= 1 for row in found)
+    assert all(
+        set(row.base_labels.split(",")) - {""} <= set(row.labels.split(",")) and 0 <= row.score <= 1 for row in found
+    )
 
 
 def test_repeated_rows_clashing_names_and_no_rows(spark):
-    docs = frame(spark, "doc_id long, text string, words long, found long, labels long", [(None, "MIT license", 1, 2, 3)] * 2)
+    docs = frame(
+        spark, "doc_id long, text string, words long, found long, labels long", [(None, "MIT license", 1, 2, 3)] * 2
+    )
     scanned = scan_licenses(docs)
     assert [row[:5] for row in scanned.collect()] == [(None, "MIT license", 1, 2, ["mit"])] * 2
     assert scan_licenses(docs.limit(0)).collect() == [] and not re.search("Exchange|EvalPython", plan_of(scanned))

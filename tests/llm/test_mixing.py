@@ -32,7 +32,9 @@ SUPPLY = {
     ],
 )
 def test_a_shortage_goes_to_siblings_before_it_goes_up_the_tree(spark, total, max_epochs, expected):
-    leaves = frame(spark, "node_0 string, node_1 string, node_2 string, supply long", [(*p, n) for p, n in SUPPLY.items()])
+    leaves = frame(
+        spark, "node_0 string, node_1 string, node_2 string, supply long", [(*p, n) for p, n in SUPPLY.items()]
+    )
     with Scratch(spark) as scratch:
         budgets = leaf_budgets(leaves, TREE, total, max_epochs, scratch).collect()
     assert {row[:3]: row.budget for row in budgets} == dict(zip(SUPPLY, expected))
@@ -42,7 +44,9 @@ def test_a_shortage_goes_to_siblings_before_it_goes_up_the_tree(spark, total, ma
 def test_each_leaf_gives_the_prefix_of_its_epochs_that_is_nearest_to_its_budget(spark):
     draw = random.Random(1)
     sources = ["hot"] * 9000 + ["small"] * 2000 + [None] * 40
-    docs = frame(spark, "doc_id long, source string, size long", [(n, s, draw.randint(1, 99)) for n, s in enumerate(sources)])
+    docs = frame(
+        spark, "doc_id long, source string, size long", [(n, s, draw.randint(1, 99)) for n, s in enumerate(sources)]
+    )
     mixed = mix_sources(docs, [Level("source")], total_tokens=500_000, max_epochs=3, seed=5, tokens="size").collect()
 
     uses = docs.selectExpr("*", "explode(array(0L, 1L, 2L)) AS epoch")
@@ -54,7 +58,9 @@ def test_each_leaf_gives_the_prefix_of_its_epochs_that_is_nearest_to_its_budget(
         ends = accumulate(use.size for use in stream)
         expected += [(use.doc_id, use.epoch) for use, end in zip(stream, ends) if end - use.size / 2 <= budgets[source]]
     assert sorted((row.doc_id, row.epoch) for row in mixed) == sorted(expected)
-    assert {source: max(row.epoch for row in mixed if row.source == source) for source in budgets} == {"hot": 0, "small": 2, None: 2}
+    assert {source: max(row.epoch for row in mixed if row.source == source) for source in budgets} == {
+        "hot": 0, "small": 2, None: 2
+    }
     assert sum(row.size for row in mixed) == pytest.approx(500_000, abs=150)
 
 
@@ -72,7 +78,9 @@ def test_nulls_repeats_long_texts_and_clashing_names(spark):
     docs = frame(spark, f"{DOCUMENTS}, tokens long, epoch string", [*drawn, (3, "", "en", "only empty", 7, "z")])
     mixed = mix_sources(docs, [Level("lang"), Level("source")], share=5, max_epochs=2)
     assert mixed.columns == [*docs.columns, "leaf_budget"]
-    assert Counter(row[:6] for row in mixed.collect()) == Counter((*row[:5], epoch) for row in drawn for epoch in (0, 1))
+    assert Counter(row[:6] for row in mixed.collect()) == Counter(
+        (*row[:5], epoch) for row in drawn for epoch in (0, 1)
+    )
 
 
 def test_an_empty_table_gives_an_empty_mixture(spark):

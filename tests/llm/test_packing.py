@@ -36,7 +36,9 @@ def assert_packs(pieces, docs: list[dict]) -> float:
     assert len(by_doc) == len(docs) and sorted(by_sequence) == list(range(len(by_sequence)))
     for doc, ids in zip(docs, token_ids(doc["text"] for doc in docs)):
         own = sorted(by_doc[doc["doc_id"]], key=lambda piece: piece.start)
-        assert [*(piece.start for piece in own), len(ids)] == list(accumulate((piece.length for piece in own), initial=0))
+        assert [*(piece.start for piece in own), len(ids)] == list(
+            accumulate((piece.length for piece in own), initial=0)
+        )
         for piece in own:
             packed = np.array(ids[piece.start : piece.start + piece.length], "<u4").tobytes()
             assert (piece.ids_crc32, piece.doc_tokens) == (zlib.crc32(packed), len(ids))
@@ -86,7 +88,9 @@ def test_encoding_word_by_word_gives_the_tokenizer_s_own_ids():
     random = np.random.default_rng(0)
     common = [*"abSTdm''.,!-<|> \t\n", "<|endoftext|>", "'re", "\u0301", "\u2028", "\u3000", "語", "😀"]
     parts = [*map(chr, range(0x500)), *common * 60]
-    texts = ["".join(parts[n] for n in random.integers(len(parts), size=size)) for size in random.integers(0, 12, 40_000)]
+    texts = [
+        "".join(parts[n] for n in random.integers(len(parts), size=size)) for size in random.integers(0, 12, 40_000)
+    ]
     encoder = Encoder(Tokenizer.from_file(recipe.tokenizer_file()))
     found = [np.frombuffer(ids, "<u4").tolist() + [2] for ids in encoder.encode(pa.array(["skipped", *texts])[1:])]
     assert encoder.by_word and found == token_ids(texts)
@@ -100,11 +104,15 @@ def test_the_query_packs_every_token_with_little_padding(spark, sample_dir):
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_assembled_sequences_give_back_every_document(spark, vocabulary):
     file = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
-    texts = [*ODD_TEXTS, "e \u0301 ΟΔΟΣ it's a<|endoftext|>b", "x" * 3000, "a " * 63, prose(1, 30_000), *[prose(2, 9)] * 200]
+    texts = [
+        *ODD_TEXTS, "e \u0301 ΟΔΟΣ it's a<|endoftext|>b", "x" * 3000, "a " * 63, prose(1, 30_000), *[prose(2, 9)] * 200
+    ]
     rows = [*enumerate(texts), (3, "one"), (None, "no id")]
     pieces = token_pieces(frame(spark, f"{DOCUMENTS}, ids string, start long", rows), file, 64, 2)
     found = Counter()
-    for sequence in assemble_sequences(pack_pieces(pieces.selectExpr("*", "'x' AS size", "1 AS offset"), 64, 2), 64, 7).collect():
+    for sequence in assemble_sequences(
+        pack_pieces(pieces.selectExpr("*", "'x' AS size", "1 AS offset"), 64, 2), 64, 7
+    ).collect():
         ids = np.frombuffer(sequence.ids, "<u4").tolist()
         assert ids[sequence.n_tokens :] == [7] * (0 if sequence.n_tokens.bit_count() == 1 else 64 - sequence.n_tokens)
         for piece in sequence.pieces:

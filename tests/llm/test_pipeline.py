@@ -25,7 +25,9 @@ def test_each_stage_takes_effect_and_the_last_packs_all_that_is_left(spark, tmp_
     filtered, distinct, private, mixed = (sorted(docs.collect(), key=lambda row: row.doc_id) for docs in inputs[1:])
     assert [row.doc_id for row in filtered] == sorted([*range(101), *range(5)])
     assert [(row.doc_id, row.text) for row in distinct] == list(clean.items())
-    assert len(private) == 100 and all(row.text.startswith(prose(row.doc_id)) and row.text != clean[row.doc_id] for row in private)
+    assert len(private) == 100 and all(
+        row.text.startswith(prose(row.doc_id)) and row.text != clean[row.doc_id] for row in private
+    )
     drawn, offered = (sum(len(WORD.findall(row.text)) for row in each) for each in (mixed, private))
     assert set(mixed) < set(private) and 0.77 < drawn / offered < 0.83
     assert_packs(pieces, [row.asDict() for row in mixed])

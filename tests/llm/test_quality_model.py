@@ -24,7 +24,9 @@ def test_accuracies_are_recovered_from_overlaps_alone_and_beat_a_majority_vote(s
     is_right = random.random((rows, 5)) < np.where(truth > 0, sensitivity, specificity)
     votes = np.where(is_right, truth, -truth) * (random.random((rows, 5)) < 0.8)
     model = fit_label_model(frame(spark, "votes array<int>", zip(votes.tolist())), 5)
-    assert [model.prior, *model.sensitivity, *model.specificity] == pytest.approx([0.7, *sensitivity, *specificity], abs=0.025)
+    assert [model.prior, *model.sensitivity, *model.specificity] == pytest.approx(
+        [0.7, *sensitivity, *specificity], abs=0.025
+    )
     is_good = truth[:, 0] > 0
     assert ((model.posterior(votes) > 0.5) == is_good).mean() > ((votes.sum(axis=1) >= 0) == is_good).mean() + 0.04
 
@@ -40,12 +42,18 @@ def test_the_query_agrees_with_labels_that_no_step_has_seen(spark, sample_dir):
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [spoiled(prose(seed), seed) if seed % 5 == 0 else prose(seed) for seed in range(400)]
-    return train_quality_model(frame(spark, DOCUMENTS, enumerate(texts + ODD_TEXTS + texts[:1] * 20)), max_training_texts=300)
+    return train_quality_model(
+        frame(spark, DOCUMENTS, enumerate(texts + ODD_TEXTS + texts[:1] * 20)), max_training_texts=300
+    )
 
 
 def test_the_scorer_judges_held_out_texts(spark, model):
-    held_out = [(seed, spoiled(prose(seed, 150), seed // 2) if seed % 2 else prose(seed, 150)) for seed in range(1000, 1080)]
-    assert {row.doc_id for row in score_documents(frame(spark, DOCUMENTS, held_out), model).collect() if row.kept} == set(
+    held_out = [
+        (seed, spoiled(prose(seed, 150), seed // 2) if seed % 2 else prose(seed, 150)) for seed in range(1000, 1080)
+    ]
+    assert {
+        row.doc_id for row in score_documents(frame(spark, DOCUMENTS, held_out), model).collect() if row.kept
+    } == set(
         range(1000, 1080, 2)
     )
 
@@ -53,7 +61,9 @@ def test_the_scorer_judges_held_out_texts(spark, model):
 def test_odd_rows_and_clashing_names_are_scored(spark, model):
     rows = [(None, text, "x", 5) for text in [*ODD_TEXTS, prose(1), prose(1), prose(2, 200_000)]]
     scored = score_documents(frame(spark, "doc_id long, text string, score string, kept long", rows), model).collect()
-    assert [row[:3] for row in scored] == [row[:3] for row in rows] and all(0 <= row.quality_score <= 1 for row in scored)
+    assert [row[:3] for row in scored] == [row[:3] for row in rows] and all(
+        0 <= row.quality_score <= 1 for row in scored
+    )
     assert [(row.quality_score, row.kept) for row in scored[:3]] == [(0, False)] * 3 and scored[-2] == scored[-3]
 
 

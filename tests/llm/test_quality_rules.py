@@ -44,7 +44,9 @@ def test_much_evidence_condemns_a_host_and_little_does_not(spark):
     def pages(origin, good, bad):
         return [(prose(7), origin)] * good + [("too short", origin)] * bad
 
-    ordinary = [page for number in range(30) for page in pages(f"site{number}.example", 18 - number % 3, 2 + number % 3)]
+    ordinary = [
+        page for number in range(30) for page in pages(f"site{number}.example", 18 - number % 3, 2 + number % 3)
+    ]
     spam = pages("https://www.Spam.example:80/a?b", 3, 20) + pages("spam.example", 2, 25)
     rows = [*ordinary, *spam, *pages("unlucky.example", 1, 2), *pages(None, 1, 30), *pages(" ", 1, 0)]
     judged = judge_documents(frame(spark, "text string, source string", rows)).where("size(failed_rules) = 0")

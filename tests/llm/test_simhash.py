@@ -23,7 +23,9 @@ def simhash(text) -> int:
 
 
 def groups_of(prints: dict, max_distance: int) -> dict:
-    close = ((a, b) for a, b in combinations(prints, 2) if ((prints[a] ^ prints[b]) & ALL_BITS).bit_count() <= max_distance)
+    close = (
+        (a, b) for a, b in combinations(prints, 2) if ((prints[a] ^ prints[b]) & ALL_BITS).bit_count() <= max_distance
+    )
     return components(prints, close)
 
 
@@ -60,13 +62,17 @@ def test_links_are_exact_whether_or_not_buckets_are_crowded(spark, max_distance,
         flips = sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, max_distance + 2)))
         prints.append(((draw.choice(prints) ^ flips) + 2**63 & ALL_BITS) - 2**63)
     with Scratch(spark) as scratch:
-        links = close_pairs(frame(spark, "fingerprint long", zip(set(prints))), max_distance, bucket_limit, scratch).collect()
+        links = close_pairs(
+            frame(spark, "fingerprint long", zip(set(prints))), max_distance, bucket_limit, scratch
+        ).collect()
     assert components(prints, links) == groups_of({each: each for each in prints}, max_distance)
 
 
 def test_one_row_of_each_group_stays_despite_repeats_null_ids_and_clashing_names(spark):
     long = prose(1, 4000)
-    stay = [(3, long, "a", 1), (None, prose(2), None, None), (7, prose(3), "b", 2), (7, prose(4), "c", 3), (8, None, "d", 4)]
+    stay = [
+        (3, long, "a", 1), (None, prose(2), None, None), (7, prose(3), "b", 2), (7, prose(4), "c", 3), (8, None, "d", 4)
+    ]
     go = [(4, long.upper(), "e", 5), (5, f"{long} more", "f", 6), (None, long, "g", 7), (9, "", "h", 8), *stay]
     docs = frame(spark, "doc_id long, text string, identity string, fingerprint long", go + stay)
     assert sorted(map(tuple, drop_near_duplicates(docs).collect()), key=repr) == sorted(stay, key=repr)

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.literals import literal, literals
 from touchline.llm.expressions import let, running
-from touchline.llm.frames import keep, salted_join
+from touchline.llm.frames import salted_join
 from touchline.operators.frames import aggregate, derive
 from touchline.operators.sorted_groups import number_rows
+from touchline.scratch import keep
 
 _TURN_ORDER = ("unnumbered", "turn", "speaker", "text")
 
@@ -60,9 +61,10 @@ def rotate_perspectives(
     )
     dialogue = f"sort_array(collect_set(struct({', '.join(_TURN_ORDER)})))"
     parts = aggregate(_in_parts(rows, turns_per_part), ["conv_id", "part"], dialogue=dialogue)
-    views = parts.selectExpr("*", f"explode(filter(array_distinct(dialogue.speaker), who -> NOT {aside})) AS perspective")
+    participants = f"filter(array_distinct(dialogue.speaker), who -> NOT {aside})"
+    views = parts.selectExpr("*", f"explode({participants}) AS perspective")
 
-    name = f"CASE who WHEN 'user' THEN 'speaker_a' WHEN 'assistant' THEN 'speaker_b' ELSE {_defused('who', template)} END"
+    name = f"decode(who, 'user', 'speaker_a', 'assistant', 'speaker_b', {_defused('who', template)})"
     message = let(
         f"""named_struct('turn', said.turn, 'role', cast_as, 'name', if(cast_as = 'user', {name}, NULL),
             'content', {_defused("said.text", template)}, 'train', who = perspective)""",

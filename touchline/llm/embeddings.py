@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from touchline.functions.literals import literal
 from touchline.llm.expressions import let
-from touchline.llm.frames import keep, salted_join
+from touchline.llm.frames import salted_join
 from touchline.llm.product_codes import Decoder, ProductCodes
 from touchline.operators.frames import aggregate, derive
 from touchline.operators.graphs import connected_components
 from touchline.operators.joins import join_on
-from touchline.scratch import Scratch
+from touchline.scratch import Scratch, keep
 
 _VECTORS_AT_A_TIME = 512
 
@@ -103,15 +103,20 @@ def _filters(unit: str, codes: ProductCodes) -> Column:
 
 def _in_cells(nodes: DataFrame, min_cosine: float, scratch: Scratch) -> DataFrame:
     """The vectors that share a filter with another, each with those ``shared`` filters and its ``cell``."""
-    entries = nodes.selectExpr("node", "space", "explode(filters) AS cap").selectExpr("node", "xxhash64(space, cap) AS cap")
+    entries = derive(nodes.selectExpr("node", "space", "explode(filters) AS cap"), cap="xxhash64(space, cap)")
     caps = scratch.save(aggregate(entries, ["cap"], n_rows="count(*)").where("n_rows > 1"))
-    homes = aggregate(
-        salted_join(entries, caps, ["cap"], "node"), ["node"], home="max(struct(n_rows, cap)).cap", shared="collect_list(cap)"
-    )
+    sharing = salted_join(entries, caps, ["cap"], "node")
+    homes = aggregate(sharing, ["node"], home="max(struct(n_rows, cap)).cap", shared="collect_list(cap)")
     housed, home = scratch.save(nodes.select("node", "space", "unit").join(homes, "node")), ["space", "home"]
 
-    parts = aggregate(housed.selectExpr(*home, "posexplode(unit) AS (axis, x)"), [*home, "axis"], x="sum(x)", n="count(*)")
-    centres = aggregate(parts, home, n_rows="max(n)", norm="sqrt(sum(x * x))", centre="sort_array(collect_list(struct(axis, x))).x")
+    coordinates = housed.selectExpr(*home, "posexplode(unit) AS (axis, x)")
+    centres = aggregate(
+        aggregate(coordinates, [*home, "axis"], x="sum(x)", n_rows="count(*)"),
+        home,
+        n_rows="max(n_rows)",
+        norm="sqrt(sum(x * x))",
+        centre="sort_array(collect_list(struct(axis, x))).x",
+    )
     closeness = "aggregate(zip_with(unit, centre, (x, y) -> x * y), 0D, (total, x) -> total + x)"
     is_core = f"{closeness} > norm * {literal(math.cos(math.acos(min_cosine) / 2) + 1e-9)}"
     return salted_join(housed, scratch.save(centres), home, "node").selectExpr(
@@ -122,9 +127,8 @@ def _in_cells(nodes: DataFrame, min_cosine: float, scratch: Scratch) -> DataFram
 def _block_pairs(placed: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
     """Both blocks of vectors, for each pair of blocks whose cells share a filter. A core is not paired with itself."""
     placed = derive(placed, blocks=f"ceil(n_rows / {block_size})")
-    blocks = aggregate(
-        derive(placed, block="pmod(xxhash64(node), blocks)"), ["cell", "block"], members="collect_list(struct(node, unit))"
-    )
+    dealt = derive(placed, block="pmod(xxhash64(node), blocks)")
+    blocks = aggregate(dealt, ["cell", "block"], members="collect_list(struct(node, unit))")
     blocks = scratch.save(blocks.selectExpr("cell", "block", "members.node AS nodes", "flatten(members.unit) AS units"))
     touched = scratch.save(placed.selectExpr("cell", "blocks", "explode(shared) AS cap").distinct())
 

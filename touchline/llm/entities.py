@@ -17,15 +17,15 @@ class Detector:
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_HEX_GROUP = "[0-9A-Fa-f]{1,4}"
+_HEX = "[0-9A-Fa-f]{1,4}"
 _IBAN_COUNTRIES = "AT|BE|CH|CZ|DE|DK|ES|FI|FR|GB|GR|HU|IE|IT|LU|NL|NO|PL|PT|RO|SE"
-_SECRET_NAMES = "(?i:(?:api|access|secret|private)[_-]?key|secret|token|passw(?:or)?d)"
+_ASSIGNMENT = r"""(?i:(?:api|access|secret|private)[_-]?key|secret|token|passw(?:or)?d)["']? {0,3}[:=] {0,3}["']?"""
 
 # Where several match at one place, the first wins.
 DETECTORS = (
     Detector("email", r"[\p{LC}\d][\p{LC}\d._%+-]{0,63}+@(?:[\p{LC}\d-]{1,63}+\.){1,8}\p{LC}{2,24}"),
     Detector("secret", r"[\w-]{16,}+", lead="AKIA|AIza|gh[opsu]_|[sr]k_(?:live|test)_|xox[abp]-"),
-    Detector("secret", r"(?=[\w+/.!@#-]{0,40}\d)[\w+/.!@#-]{7,}\w", lead=_SECRET_NAMES + r"""["']? {0,3}[:=] {0,3}["']?"""),
+    Detector("secret", r"(?=[\w+/.!@#-]{0,40}\d)[\w+/.!@#-]{7,}\w", lead=_ASSIGNMENT),
     Detector("secret", r"[\w+/.-]{19,}\w", lead="Bearer "),
     Detector("secret", r"""(?<![^"'])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)"""),
     Detector("iban", rf"(?:{_IBAN_COUNTRIES})\d\d ?[A-Z\d]{{4}}(?: ?\d[A-Z\d]{{3}}){{1,6}}(?: ?\d{{1,3}})?"),
@@ -35,7 +35,7 @@ DETECTORS = (
     Detector("phone", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", lead=r"(?:\+1[ .-]?|1[.-])?"),
     Detector("phone", r"\(?\d(?:[ .()-]{0,2}\d){6,11}", lead=r"\+(?:[17]|[2-689]\d(?:\d(?= ))?)[ .-]?"),
     Detector("mac", "[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}(?!:)"),
-    Detector("ipv6", rf"{_HEX_GROUP}(?::{_HEX_GROUP}){{6}}|(?:{_HEX_GROUP}:){{1,5}}(?::{_HEX_GROUP}){{1,5}}", "2[0-9A-Fa-f]{3}:"),
+    Detector("ipv6", rf"{_HEX}(?::{_HEX}){{6}}|(?:{_HEX}:){{1,5}}(?::{_HEX}){{1,5}}", lead="2[0-9A-Fa-f]{3}:"),
 )
 
 # These are the same entity however their characters are grouped.
@@ -47,7 +47,9 @@ _END = r"(?![\p{LC}\d])"
 _START = r"(?<![\p{LC}\d])(?!\s|\p{Ll}++[,.]?\s(?![ :=]))"
 _STRUCTURED = "|".join(f"(?:{detector.lead})(?:{detector.value})" for detector in DETECTORS)
 
-_GIVEN = {style: [name for script in SCRIPTS.values() for name in script.names[style].split()] for style in ("female", "male")}
+_GIVEN = {
+    style: [name for script in SCRIPTS.values() for name in script.names[style].split()] for style in ("female", "male")
+}
 _TITLE = rf"(?:{'|'.join(' '.join(TITLES.values()).split())})\.? "
 _NAME = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}+"
 _NEXT_NAME = rf"(?:[ -](?:\p{{Lu}}\. |van |von )?{_NAME})"
@@ -92,7 +94,8 @@ def parse_mention(mention: str) -> str:
     ``entity`` is the same for all ways of writing one thing: it ignores case, except in secrets, and grouping.
     """
     cases = " ".join(
-        f"WHEN {mention} RLIKE {whole} THEN named_struct('kind', '{detector.kind}', 'lead', regexp_extract({mention}, {whole}))"
+        f"WHEN {mention} RLIKE {whole} "
+        f"THEN named_struct('kind', '{detector.kind}', 'lead', regexp_extract({mention}, {whole}))"
         for detector in DETECTORS
         for whole in [literal(f"^({detector.lead})(?:{detector.value})$")]
     )

@@ -7,25 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import join_on
-from touchline.scratch import fresh_location
-
-# Spark reads up to 4,096 rows of a row group at once, and one document can hold megabytes.
-_ROW_GROUP_BYTES = 2**23
 
 _SALTED_KEYS = 1024
 _LEAST_ROWS_PER_SALT = 100
 
 
-def keep(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a table in the shared folder that stays for as long as results read from it."""
-    path = fresh_location(rows.sparkSession, "corpus")
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def wrap(rows: DataFrame, carry: Sequence[str] = ("*",), /, **inputs: str) -> DataFrame:
     """Put the caller's columns into the struct ``given``, where no working column can clash with them."""
-    return rows.selectExpr(f"struct({', '.join(carry)}) AS given", *(f"{sql} AS {name}" for name, sql in inputs.items()))
+    working = (f"{sql} AS {name}" for name, sql in inputs.items())
+    return rows.selectExpr(f"struct({', '.join(carry)}) AS given", *working)
 
 
 def unwrap(rows: DataFrame, /, **outputs: str) -> DataFrame:
@@ -36,7 +26,9 @@ def unwrap(rows: DataFrame, /, **outputs: str) -> DataFrame:
     return rows.select(*given, *added.values())
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """Join ``rows`` to a saved table with one row per key, whose ``n_rows`` says how many rows have that key.
 
     The rows of a frequent key are dealt out by the hash of ``spread_by``, in proportion to their number,

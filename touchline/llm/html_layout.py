@@ -6,7 +6,7 @@ from itertools import count, zip_longest
 from typing import NamedTuple
 from unicodedata import combining, east_asian_width
 
-from touchline.llm.html_tree import BLOCKS, CELLS, HEADINGS, ROW_GROUPS, Element, Page
+from touchline.llm.html_tree import BLOCKS, HEADINGS, ROW_GROUPS, Element, Page
 
 # Elements whose content a browser with scripts and media does not show.
 _UNSEEN = frozenset("""
@@ -135,7 +135,8 @@ def _style(element: Element, rules: dict[str, dict[str, tuple]]) -> dict[str, st
 
 def _inherit(element: Element, style: dict[str, str], context: _Context | None) -> _Context | None:
     """The context inside an element; None if nothing in it can be seen."""
-    if not context or element.tag in _UNSEEN or style.get("display") == "none" or _ZERO.fullmatch(style.get("opacity", "1")):
+    is_hidden = style.get("display") == "none" or _ZERO.fullmatch(style.get("opacity", "1"))
+    if not context or element.tag in _UNSEEN or is_hidden:
         return None
     if style.get("visibility") in ("visible", "hidden", "collapse"):
         context = context._replace(is_visible=style["visibility"] == "visible")
@@ -221,7 +222,7 @@ def _lay_out_table(table: Element, context: _Context, out: _Lines, rules: dict)
             if not (in_row := _inherit(row, _style(row, rules), in_group)):
                 continue
             cells, column = [], 0
-            for cell in (cell for cell in row.children if cell.tag in CELLS and _style(cell, rules).get("display") != "none"):
+            for cell in (cell for cell in row.children if _style(cell, rules).get("display") != "none"):
                 while free_from.get(column, 0) > len(rows):
                     column += 1
                 yield _lay_out(cell, in_row, content := _Lines(), rules)

@@ -8,6 +8,8 @@ from touchline.llm.frames import unwrap, wrap
 from touchline.llm.html_layout import render
 from touchline.llm.html_tree import Page
 
+_RENDERED = pa.struct({"title": pa.string(), "text": pa.string()})
+
 
 def render_pages(pages: DataFrame) -> DataFrame:
     """Add the ``title`` and all visible ``text`` of each row's ``html``. They replace columns of the same names.
@@ -23,7 +25,7 @@ def render_pages(pages: DataFrame) -> DataFrame:
     @F.arrow_udf("title string, text string")
     def rendered(sources: pa.Array) -> pa.Array:
         trees = (Page((source.as_py() or b"").decode(errors="replace")) for source in sources)
-        return pa.array([(page.title, render(page)) for page in trees], pa.struct({"title": pa.string(), "text": pa.string()}))
+        return pa.array([(page.title, render(page)) for page in trees], _RENDERED)
 
     shown = wrap(pages, html="CAST(html AS BINARY)").withColumn("shown", rendered("html"))
     return unwrap(shown, title="shown.title", text="shown.text")

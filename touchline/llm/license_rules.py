@@ -127,7 +127,7 @@ wording  this permission notice shall be included in all copies or <substantial>
 variant  the mit <license> mit
 variant  <expat> {_LICENSE}
 variant  (?:mit )?<x11> {_LICENSE}
-notice   (?:licen[sc]ed|released|distributed|published|available) <under> (?:the terms of )?(?:the |an? )?mit(?: {_LICENSE})?
+notice   {_UNDER.replace("under", "<under>")}mit(?: {_LICENSE})?
 notice   <governed> by an? mit style {_LICENSE}
 notice   mit <licensed>
 notice   <license> mit
@@ -454,7 +454,7 @@ notice   rights (?:are )?reserved including (?:those|rights) for text and data <
 
 @dataclass(frozen=True)
 class Rule:
-    """A signature. ``pattern`` has no capturing group that it refers to, and matches only where ``keyword`` stands."""
+    """A signature. Every match of ``pattern`` has ``keyword`` among its words."""
 
     label: str
     evidence: str

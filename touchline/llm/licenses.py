@@ -65,7 +65,7 @@ def _detections(rules: Sequence[Rule]) -> str:
 
 def _outermost(hits: str) -> str:
     """The detections within no other, by start. In that order, one is within another if an earlier ends no sooner."""
-    order = "named_struct('start', hit.start, 'longer', -hit.end, 'stronger', -hit.priority, 'rule', hit.rule, 'hit', hit)"
+    order = "struct(hit.start, -hit.end AS longer, -hit.priority AS stronger, hit.rule, hit AS hit)"
     return let(
         "filter(ordered, (hit, i) -> i = 0 OR reach[i - 1] < hit.end)",
         ordered=f"sort_array(transform({hits}, hit -> {order})).hit",

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.literals import literal
 from touchline.llm.expressions import WORD, count_of
-from touchline.llm.frames import keep, salted_join, unwrap, wrap
+from touchline.llm.frames import salted_join, unwrap, wrap
 from touchline.operators.frames import aggregate, derive
 from touchline.operators.joins import join_on
-from touchline.scratch import Scratch
+from touchline.scratch import Scratch, keep
 
 WORD_COUNT = count_of("text", WORD)
 
@@ -87,7 +87,9 @@ def mix_sources(
     return unwrap(drawn, epoch="epoch", leaf_budget="budget") if annotate else unwrap(drawn)
 
 
-def leaf_budgets(leaves: DataFrame, levels: Sequence[Level], total: int, max_epochs: int, scratch: Scratch) -> DataFrame:
+def leaf_budgets(
+    leaves: DataFrame, levels: Sequence[Level], total: int, max_epochs: int, scratch: Scratch
+) -> DataFrame:
     """The whole-token ``budget`` of each leaf ``(node_0, node_1, ..., supply)`` that can be drawn from.
 
     The children of a node all get one rate of tokens per weight, each up to its capacity. Supposing that
@@ -131,12 +133,14 @@ def _cutoffs(sizes: DataFrame, plan: DataFrame, path: Sequence[str], draw: str,
     No leaf is sorted. Each pass sums the tokens in 4,096 ranges of draws and narrows the search to the
     range in which the budget ends, until that is one draw. Ten billion documents take about four passes.
     """
-    search = plan.where("wanted > 0").selectExpr(*path, "n_rows", "full_epochs", "wanted", "0L AS low", f"{_LAST_DRAW}L AS high")
+    leaf = [*path, "n_rows", "full_epochs", "wanted"]
+    search = plan.where("wanted > 0").selectExpr(*leaf, "0L AS low", f"{_LAST_DRAW}L AS high")
     while True:
-        drawn = derive(salted_join(sizes, search.drop("tokens"), path, "id"), draw=draw).where("draw BETWEEN low AND high")
+        drawn = derive(salted_join(sizes, search.drop("tokens"), path, "id"), draw=draw)
+        inside = drawn.where("draw BETWEEN low AND high")
         ranges = aggregate(
-            derive(drawn, part=f"(draw - low) DIV ((high - low) DIV {_RANGES} + 1)"),
-            [*path, "n_rows", "full_epochs", "wanted", "part"],
+            derive(inside, part=f"(draw - low) DIV ((high - low) DIV {_RANGES} + 1)"),
+            [*leaf, "part"],
             tokens="sum(tokens)",
             low="min(draw)",
             high="max(draw)",

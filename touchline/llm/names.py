@@ -45,7 +45,9 @@ SCRIPTS = {
             "family": _LATIN_FAMILIES,
             "feminine_family": "Dvořáková Ivanova Kowalska Lebedeva Nováková Orlova Sokolova Zielińska",
         },
-        endings={"female": "na lia ra ssa", "male": "n ro s rd", "family": "son ton ler rez", "feminine_family": "rova"},
+        endings={
+            "female": "na lia ra ssa", "male": "n ro s rd", "family": "son ton ler rez", "feminine_family": "rova"
+        },
     ),
     "Cyrillic": Script(
         consonants="бвгдзклмнпрстф",
@@ -69,7 +71,9 @@ SCRIPTS = {
             "family": "Αλεξόπουλος Βλάχος Γιαννόπουλος Καραγιάννης Μακρής Παπαδάκης Παπαδόπουλος Σαμαράς",
             "feminine_family": "Αλεξοπούλου Βλάχου Γιαννοπούλου Καραγιάννη Μακρή Παπαδάκη Παπαδοπούλου Σαμαρά",
         },
-        endings={"female": "νία λίνη", "male": "νός λής", "family": "δάκης τόπουλος", "feminine_family": "δάκη τοπούλου"},
+        endings={
+            "female": "νία λίνη", "male": "νός λής", "family": "δάκης τόπουλος", "feminine_family": "δάκη τοπούλου"
+        },
     ),
 }
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.literals import literal
 from touchline.llm.expressions import WORD, count_of, find_all, lines_with_words
-from touchline.llm.frames import keep, salted_join, unwrap, wrap
+from touchline.llm.frames import salted_join, unwrap, wrap
 from touchline.operators.frames import aggregate, derive
+from touchline.scratch import keep
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 

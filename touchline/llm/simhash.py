@@ -9,12 +9,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.frames import keep, salted_join, unwrap, wrap
+from touchline.llm.frames import salted_join, unwrap, wrap
 from touchline.operators.frames import aggregate
 from touchline.operators.graphs import connected_components
 from touchline.operators.joins import join_on
 from touchline.operators.versions import first_per_key
-from touchline.scratch import Scratch
+from touchline.scratch import Scratch, keep
 
 _BITS = 64
 _SEED = 42
@@ -49,9 +49,9 @@ def near_duplicate_groups(
         distinct = scratch.save(aggregate(prints, ["fingerprint"], n_rows="count(*)", least=least))
         links = close_pairs(distinct.select("fingerprint"), max_distance, bucket_limit, scratch)
         roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-        linked = scratch.save(distinct.join(roots, "fingerprint"))
-        groups = scratch.save(aggregate(linked, ["component"], n_rows="count(*)", size="sum(n_rows)", head="min(least)"))
-        members = salted_join(linked.select("fingerprint", "component"), groups, ["component"], "fingerprint")
+        linked = distinct.join(roots, "fingerprint")
+        groups = aggregate(linked, ["component"], n_rows="count(*)", size="sum(n_rows)", head="min(least)")
+        members = salted_join(roots, scratch.save(groups), ["component"], "fingerprint")
         placed = join_on(distinct, members.drop("n_rows"), ["fingerprint"], "left")
         shared = keep(
             placed.where("n_rows > 1 OR head IS NOT NULL").selectExpr(
@@ -152,7 +152,8 @@ def _midpoint_links(prints: DataFrame, max_distance: int) -> DataFrame:
     flips = (sum(1 << bit for bit in bits) for count in reach for bits in combinations(range(_BITS), count))
     moved = prints.selectExpr("fingerprint", f"explode(array({', '.join(map(_long, flips))})) AS flip")
     near = f"if(bit_count(flip) <= {max_distance // 2}, fingerprint, NULL)"
-    return moved.selectExpr(f"min({near}) OVER (PARTITION BY fingerprint ^ flip) AS a", "fingerprint AS b").where("a != b")
+    anchor = f"min({near}) OVER (PARTITION BY fingerprint ^ flip)"
+    return moved.selectExpr(f"{anchor} AS a", "fingerprint AS b").where("a != b")
 
 
 def _long(mask: int) -> str:

@@ -46,7 +46,8 @@ def in_format_of(surface: str, surrogate: str, kind: str) -> str:
     """A surrogate with the grouping and the capitals of the mention that it replaces."""
     cased = "if(right(old, 1) != lower(right(old, 1)), upper(new), new)"
     groups = find_all(surface, "[^0-9A-Za-z]*[0-9A-Za-z]")
-    poured = f"zip_with({groups}, {_characters(surrogate)}, (old, new) -> concat_ws('', left(old, length(old) - 1), new))"
+    after_separators = "concat_ws('', left(old, length(old) - 1), new)"
+    poured = f"zip_with({groups}, {_characters(surrogate)}, (old, new) -> {after_separators})"
     recased = f"zip_with({_characters(surface)}, {_characters(surrogate)}, (old, new) -> {cased})"
     return let(
         f"""CASE WHEN {kind} = 'secret' THEN {surrogate} WHEN capitals THEN upper(shaped)
@@ -114,9 +115,8 @@ def _iban() -> str:
     """An account of the same country with valid check digits."""
     step = "(rest * if(symbol > '9', 100, 10) + CAST(conv(symbol, 36, 10) AS INT)) % 97"
     rest = f"aggregate({_characters("concat(account, left(entity, 2), '00')")}, 0, (rest, symbol) -> {step})"
-    return let(
-        f"concat(left(entity, 2), lpad(98 - {rest}, 2, '0'), account)", account=_scramble(_widened("substring(entity, 5)"))
-    )
+    account = _scramble(_widened("substring(entity, 5)"))
+    return let(f"concat(left(entity, 2), lpad(98 - {rest}, 2, '0'), account)", account=account)
 
 
 def _ipv4() -> str:

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from touchline.llm.entities import folded, has_entity, mention_pattern, name_words, parse_mention
 from touchline.llm.expressions import let
-from touchline.llm.frames import keep, salted_join, unwrap, wrap
+from touchline.llm.frames import salted_join, unwrap, wrap
 from touchline.llm.surrogate_values import candidate, in_format_of
 from touchline.operators.frames import aggregate, derive, union_all
 from touchline.operators.joins import excluding
 from touchline.operators.versions import first_per_key
-from touchline.scratch import Scratch
+from touchline.scratch import Scratch, keep
 
 _ENTITY = ("kind", "entity")
 _MOST_ATTEMPTS = 1024
+_FILLED_TEXT = "array_join(transform(parts.gaps, (gap, place) -> concat_ws('', gap, get(fillings, place))), '')"
 
 
 def replace_entities(docs: DataFrame, secret: str) -> DataFrame:
@@ -41,9 +42,9 @@ def replace_entities(docs: DataFrame, secret: str) -> DataFrame:
             written=f"concat(lead, {in_format_of('surface', 'surrogate', 'kind')})",
         )
         fillings = aggregate(written, ["serial"], fillings="sort_array(collect_list(struct(place, written))).written")
-        text = "array_join(zip_with(parts.gaps, coalesce(fillings, array()), (gap, new) -> concat_ws('', gap, new)), '')"
         lengths = {"n_chars": "length(text)"} if "n_chars" in docs.columns else {}
-        rewritten = keep(unwrap(derive(found.join(fillings, "serial", "left"), text=text), text="text", **lengths))
+        filled = derive(found.join(fillings, "serial", "left"), text=_FILLED_TEXT)
+        rewritten = keep(unwrap(filled, text="text", **lengths))
     return docs.where(f"NOT {has_entity('text')}").union(rewritten)
 
 

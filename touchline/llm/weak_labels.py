@@ -20,6 +20,8 @@ _STOP_WORDS = """
 """.split()
 
 _NOT_PROSE = r"""[^\p{L}\p{M}\s.,;:'’"“”()?-]"""
+_STOP_WORDS_USED = f"array_intersect(words, array({literals(_STOP_WORDS)}))"
+_FINISHED_LINES = f"filter(lines, line -> right(rtrim(line), 3) RLIKE {literal(r'[.?!。][”"\s]?$')})"
 
 # Each labeller is true for a good text, false for a bad one, and null where it has too little to go on.
 LABELLERS = {
@@ -27,17 +29,12 @@ LABELLERS = {
     "mostly_prose": "if(n_words < 20, NULL, 20 * length(marks) <= length(text))",
     "calm": f"20 * {count_of('marks', '!')} <= n_words + 20",
     "not_shouting": f"if(n_words < 5, NULL, 4 * {count_of('text', r'\p{Lu}{2,}')} <= n_words)",
-    "stop_words": (
-        f"if(n_words < 50, NULL, size(array_intersect(words, array({literals(_STOP_WORDS)}))) >= least(n_words / 30, 6))"
-    ),
+    "stop_words": f"if(n_words < 50, NULL, size({_STOP_WORDS_USED}) >= least(n_words / 30, 6))",
     "word_length": "if(n_words < 20, NULL, length(text) BETWEEN 3.5 * n_words AND 8 * n_words)",
     "varied_words": "if(n_words < 10, NULL, n_distinct >= least(0.6 * pow(n_words, 0.97), 5 * pow(n_words, 0.6)))",
     "no_loops": "if(n_words < 20, NULL, n_distinct >= 2.5 * sqrt(n_words))",
     "varied_lines": "if(size(lines) < 3, NULL, 2 * size(array_distinct(lines)) > size(lines))",
-    "whole_sentences": (
-        f"if(n_words < 20, NULL, 2 * size(filter(lines, line -> right(rtrim(line), 3) RLIKE {literal('[.?!。][”\"\\s]?$')}))"
-        " >= size(lines))"
-    ),
+    "whole_sentences": f"if(n_words < 20, NULL, 2 * size({_FINISHED_LINES}) >= size(lines))",
 }
 
 _MOST_STEPS = 10_000
