@@ -175,7 +175,9 @@ def test_a_daily_run_reads_only_new_files_and_rewrites_only_what_they_change(spa
 
     first = daily(competition_list(), response("matches", [match(1)]), response("persons", {"id": 7}))
     second = daily(response("standings", [table_of({1: 3})]), response("persons", {"id": 8}))
-    assert {name for name in first if first[name] != second[name]} == {"raw_standings", "fct_standings", "deferred_responses"}
+    assert {name for name in first if first[name] != second[name]} == {
+        "raw_standings", "fct_standings", "deferred_responses"
+    }
     assert first["deferred_responses"] < second["deferred_responses"] and daily() == second
     assert len(opened) == len(set(opened)) == 2
 

@@ -19,7 +19,9 @@ def test_exit_codes_tell_clean_from_incomplete_from_fatal(spark, tmp_path):
     assert main(["load", *target, "--landing", landing, "--resource", "matches", "--competition", "XX"], spark) == 1
     assert main(["load", *target, "--landing", str(tmp_path / "absent")], spark) == 2
     assert main(["monitor", *target, "--landing", landing], spark) == 0
-    assert main(["report", "team_season_stats", *target, "--competition", "PL", "--output", str(tmp_path / "teams")], spark) == 0
+    assert main(
+        ["report", "team_season_stats", *target, "--competition", "PL", "--output", str(tmp_path / "teams")], spark
+    ) == 0
     assert values(spark.read.parquet(str(tmp_path / "teams")), "team_id", "points") == [(1, 6), (2, 0)]
 
     statement = "SELECT match_id, season_key FROM stg_matches JOIN dim_seasons USING (competition_id, season_year)"

@@ -20,7 +20,8 @@ READINGS = {
         '"+1"': None, '"1\\n"': None, '""': None, "true": None, "null": None, "[1]": None,
     },
     text: {
-        '" a "': " a ", '"\\u00e9"': "é", '"{}"': "{}", "12": "12", "true": "true", "{}": None, "[]": None, "null": None,
+        '" a "': " a ", '"\\u00e9"': "é", '"{}"': "{}", "12": "12", "true": "true", "{}": None, "[]": None,
+        "null": None,
         "1.50": "1.50", "2.0": "2.0", "-1e3": "-1e3", str(10**40): str(10**40), '1, "b": 2.10': "2.10",
     },
     day: {

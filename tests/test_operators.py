@@ -111,5 +111,7 @@ def test_clusters_are_fewer_only_with_fewer_distinct_points(spark):
 
 def test_clusters_take_any_number_of_features(spark):
     features = [f"x{number}" for number in range(17)]
-    rows = spark.range(30).selectExpr("id", *(f"10 * (id % 3) + sin(id * {n}) AS {name}" for n, name in enumerate(features)))
+    rows = spark.range(30).selectExpr(
+        "id", *(f"10 * (id % 3) + sin(id * {n}) AS {name}" for n, name in enumerate(features))
+    )
     assert values(with_clusters(rows, features, 3, "id"), "id", "cluster_id") == [(n, n % 3) for n in range(30)]

@@ -98,7 +98,10 @@ def test_all_checks_together_scan_the_raw_matches_once(spark, sample_dir):
     with Scratch(spark) as scratch:
         planned = []
         models = models_of(spark, sample_dir).parsed_once(lambda rows: planned.append(rows) or scratch.save(rows))
-        jobs = (checks.check_results, checks.repeated_keys, checks.null_counts, checks.unexpected_values, integrity.orphaned_ids)
+        jobs = (
+            checks.check_results, checks.repeated_keys, checks.null_counts, checks.unexpected_values,
+            integrity.orphaned_ids,
+        )
         planned += [job(models) for job in jobs]
         assert [plan_of(rows).count("raw_matches.parquet") for rows in planned] == [1, 0, 0, 0, 0, 0]
 

@@ -147,4 +147,6 @@ def test_deleting_a_season_opens_no_other_season_or_bucket(new_warehouse):
         for file in others:
             file.write_bytes(b"unreadable, so that scanning it would fail")
         delete_scope(run, "PL", 2023)
-    assert len(others) == 4 and {file for name in SCOPED_RAW for file in data_files(warehouse.table(name))} == set(others)
+    assert len(others) == 4 and {
+        file for name in SCOPED_RAW for file in data_files(warehouse.table(name))
+    } == set(others)

@@ -43,7 +43,9 @@ def test_views_show_later_loads_and_publishing_again_changes_nothing(spark, ware
         run.for_each(CLEAN, lambda name: append_exported(run, name, source(spark)(name)))
         publish_models(run)
     assert bag(warehouse.read("model_columns")) == documented
-    assert values(warehouse.read("model_columns", model="dim_seasons", column_no=1), "inputs") == [["int_competition_seasons"]]
+    assert values(warehouse.read("model_columns", model="dim_seasons", column_no=1), "inputs") == [
+        ["int_competition_seasons"]
+    ]
     other, models = spark.newSession(), Models(source(spark))
     for view in set(MODELS) - set(MARTS):
         assert bag(other.table(published_name(warehouse.name, view))) == bag(models[view]) != {}, view
@@ -60,8 +62,12 @@ def published(spark, warehouse):
 def test_the_dashboard_equals_the_reports_on_clean_raw_tables_and_filters_open_few_files(warehouse, published):
     expected = {
         "match_results": matches.match_results(published.fct_matches, published.dim_competitions, published.dim_teams),
-        "league_table": standings.league_table(published.fct_standings, published.dim_competitions, published.dim_teams),
-        "scorer_leaderboard": people.scorer_leaderboard(published.fct_top_scorers, published.dim_persons, published.dim_teams),
+        "league_table": standings.league_table(
+            published.fct_standings, published.dim_competitions, published.dim_teams
+        ),
+        "scorer_leaderboard": people.scorer_leaderboard(
+            published.fct_top_scorers, published.dim_persons, published.dim_teams
+        ),
         "team_season_stats": teams.team_season_stats(published.fct_matches, published.dim_teams),
         "match_detail": matches.match_detail(published.current_matches, published.dim_persons),
     }
@@ -85,7 +91,11 @@ def test_the_directory_prefers_details_then_newer_mentions_then_greater_values(s
         "raw_persons": [raw_row("raw_persons", {"id": 7, "name": "Detailed"})],
         "raw_teams": [
             raw_row("raw_teams", {"id": 1, "coach": {"id": 99}}),
-            raw_row("raw_teams", {"id": 1, "coach": {"id": 8, "name": "Old", "dateOfBirth": "1970-01-02"}, "squad": squad}, 1),
+            raw_row(
+                "raw_teams",
+                {"id": 1, "coach": {"id": 8, "name": "Old", "dateOfBirth": "1970-01-02"}, "squad": squad},
+                1,
+            ),
         ],
         "raw_matches": [raw_match(1, at=2, referees=[{"id": 8, "name": "A"}, {"id": 8, "name": "B"}])],
         "raw_top_scorers": [raw_row("raw_top_scorers", scorer(5, 1), competition_id=LEAGUE, player_id=6)],

@@ -112,7 +112,10 @@ def test_health_counts_copies_once_and_takes_late_responses(warehouse):
 
 @pytest.mark.parametrize(
     ("job", "table", "start"),
-    [(start_response_health, "response_health", "window_start"), (start_fetch_sessions, "fetch_sessions", "session_start")],
+    [
+        (start_response_health, "response_health", "window_start"),
+        (start_fetch_sessions, "fetch_sessions", "session_start"),
+    ],
 )
 def test_a_response_counts_once_however_late_and_even_after_a_stop(warehouse, monkeypatch, job, table, start):
     late = response("matches", [], at=0)

@@ -33,7 +33,9 @@ def season(tmp_path_factory):
                 1,
                 (2, 1),
                 goals=[goal(80, 9, type="PENALTY"), goal(10, 8, team=2), goal(70, 7, assist={"id": 9})],
-                substitutions=[{"minute": minute, "team": {"id": 1}, "playerIn": {"id": on}} for minute, on in ((60, 9), (75, 7))],
+                substitutions=[
+                    {"minute": minute, "team": {"id": 1}, "playerIn": {"id": on}} for minute, on in ((60, 9), (75, 7))
+                ],
                 bookings=[{"card": "YELLOW"}, {"card": "YELLOW"}, {"card": "YELLOW_RED"}],
                 referees=REFEREES,
             ),
@@ -43,9 +45,15 @@ def season(tmp_path_factory):
             on_day(30, None),
             on_day(39, None),
         ],
-        raw_standings=[snapshot(2, 1, (1, 1, 1, 3, 1), (2, 2, 1, 0, -1)), snapshot(11, 8, (1, 1, 2, 6, 2), (2, 2, 2, -3, -2))],
-        raw_top_scorers=[raw_row("raw_top_scorers", scorer(who, goals), player_id=who, **SEASON) for who, goals in ((7, 1), (8, 2))],
-        raw_persons=[raw_row("raw_persons", {"id": 7, "currentTeam": {"id": team}}, at) for at, team in enumerate((1, 1, 2))],
+        raw_standings=[
+            snapshot(2, 1, (1, 1, 1, 3, 1), (2, 2, 1, 0, -1)), snapshot(11, 8, (1, 1, 2, 6, 2), (2, 2, 2, -3, -2))
+        ],
+        raw_top_scorers=[
+            raw_row("raw_top_scorers", scorer(who, goals), player_id=who, **SEASON) for who, goals in ((7, 1), (8, 2))
+        ],
+        raw_persons=[
+            raw_row("raw_persons", {"id": 7, "currentTeam": {"id": team}}, at) for at, team in enumerate((1, 1, 2))
+        ],
     )
 
 
@@ -82,10 +90,20 @@ CASES = [
         [(5, "Whistle", 2, 2, 1, 1, 1.5)],
     ),
     (reports.shootout_results, "true", "match_id kicks home_scored away_scored", [(11, 4, 2, 1)]),
-    (reports.season_calendar, "start_date = '2023-08-11'", "first_kickoff last_kickoff matches", [(day(1), day(39), 6)]),
+    (
+        reports.season_calendar,
+        "start_date = '2023-08-11'",
+        "first_kickoff last_kickoff matches",
+        [(day(1), day(39), 6)],
+    ),
     (reports.player_transfers, "true", "person_id from_team_id to_team_id", [(7, 1, 2)]),
     (quality.overdue_results, "true", "matches oldest_kickoff", [(1, day(30))]),
-    (quality.reconcile_standings, "true", "team_id reported_points computed_points agrees", [(1, 6, 6, True), (2, -3, 0, False)]),
+    (
+        quality.reconcile_standings,
+        "true",
+        "team_id reported_points computed_points agrees",
+        [(1, 6, 6, True), (2, -3, 0, False)],
+    ),
     (
         quality.reconcile_scorers,
         "true",
@@ -111,7 +129,8 @@ def test_the_retry_list_has_failed_and_never_made_requests(spark, tmp_path):
         *(response(resource, None, at=3) for resource in ("matches", "standings")),
     ]
     data_dir = write_tables(tmp_path, api_responses=responses, plan_codes=[("PL",), ("CL",), ("ELC",)])
-    assert values(landing.pending_requests(spark, data_dir), "resource", "competition_code", "attempts", "last_status") == [
+    pending = landing.pending_requests(spark, data_dir)
+    assert values(pending, "resource", "competition_code", "attempts", "last_status") == [
         ("areas", None, 0, None),
         ("competition_detail", "CL", 2, "no_records"),
         ("competition_detail", "ELC", 0, None),
@@ -149,7 +168,9 @@ def test_tracked_changes_score_quarantine_and_release_matches_and_a_late_respons
         raw_matches=[raw_match(1, score=None), raw_match(2, status="finished"), raw_match(3)],
         api_responses=[early, stale],
         api_refetches=[mended, response("matches", [match(9)]) | {"response_id": early["response_id"]}],
-        api_deliveries=[(early["response_id"], day(2)), (early["response_id"], day(900)), (stale["response_id"], day(900))],
+        api_deliveries=[
+            (early["response_id"], day(2)), (early["response_id"], day(900)), (stale["response_id"], day(900))
+        ],
         plan_codes=[("PL",)],
     )
     changes = {row[:2]: row[2:] for row in building.daily_run_with_changes(spark, data_dir).collect()}

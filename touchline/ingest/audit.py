@@ -23,7 +23,8 @@ def audit_entries(
     traces = records(parsed, resource.name).selectExpr(*RECORD, *_REQUEST, f"{record_id} AS id", "0 AS passed")
     for passed, rows in enumerate((wanted, chosen, appended), 1):
         traces = traces.unionByName(rows.selectExpr(*RECORD, f"{passed} AS passed"), allowMissingColumns=True)
-    reason = f"""CASE WHEN passed = 3 THEN NULL WHEN passed = 2 THEN 'already_exists' WHEN passed = 0 THEN 'out_of_scope'
+    reason = f"""CASE WHEN passed = 3 THEN NULL WHEN passed = 2 THEN 'already_exists'
+        WHEN passed = 0 THEN 'out_of_scope'
         WHEN {resource.name == "top_scorers"} AND _place >= {TOP_SCORERS} THEN 'over_limit'
         WHEN {resource.name != "standings"} AND id IS NULL THEN 'no_id' ELSE 'duplicate' END"""
     traced = aggregate(traces, RECORD, **{name: f"max({name})" for name in (*_REQUEST, "id", "passed")}).selectExpr(

@@ -38,10 +38,11 @@ def person_directory(models: Models) -> DataFrame:
         scorers.selectExpr("player_id AS person_id", *_ATTRIBUTES, "'player' AS role", "_ingested_at"),
         models.dim_persons.selectExpr("*", "'detail' AS role", "NULL AS _ingested_at"),
     ]
+    best = "max(nvl2({0}, struct(role = 'detail', _ingested_at, {0}), NULL)).{0}"
     return aggregate(
         union_all(mentions).where("person_id != 0"),
         ["person_id"],
-        **{name: f"max(nvl2({name}, struct(role = 'detail', _ingested_at, {name}), NULL)).{name}" for name in _ATTRIBUTES},
+        **{name: best.format(name) for name in _ATTRIBUTES},
         has_detail="bool_or(role = 'detail')",
         **{f"is_{role}": f"bool_or(role = '{role}')" for role in ("player", "coach", "referee")},
     )
@@ -53,7 +54,9 @@ def _fields(prefix: str, suffix: str = "") -> dict[str, Field]:
 
 def _listed(column: str, role: str, prefixes: Sequence[str] = ("",)) -> str:
     """The mentions in a JSON list: its elements, or the objects at ``prefixes`` within them."""
-    fields = {name: field for number, prefix in enumerate(prefixes) for name, field in _fields(prefix, str(number)).items()}
+    fields = {
+        name: field for number, prefix in enumerate(prefixes) for name, field in _fields(prefix, str(number)).items()
+    }
     mentions = (
         f"struct({', '.join(f'entry.{name}{number} AS {name}' for name in _MENTION)}, '{role}' AS role)"
         for number in range(len(prefixes))

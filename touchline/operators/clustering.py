@@ -92,7 +92,8 @@ def _mean(axes: list[str]) -> str:
 def _best_start(points: DataFrame, axes: list[str], clusters: int) -> list[Point]:
     gridded = axes[: _GRID_CELLS.bit_length() - 1]
     side = int(_GRID_CELLS ** (1 / len(gridded)) + 1e-9) // 2
-    cell = ", ".join(f"least(greatest(floor(asinh({axis}) * {side / _GRID_REACH}), {-side}), {side - 1})" for axis in gridded)
+    steps = (f"floor(asinh({axis}) * {side / _GRID_REACH})" for axis in gridded)
+    cell = ", ".join(f"least(greatest({step}, {-side}), {side - 1})" for step in steps)
     cells = aggregate(derive(points, cell=f"array({cell})"), ["cell"], mean=_mean(axes), weight="count(*)")
     summary = sorted(cells.collect())
     if len(summary) <= clusters:

@@ -1,5 +1,6 @@
 """Bringing a fact up to date with work in proportion to what changed in its raw table."""
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from touchline.operators.joins import matching
 from touchline.plans.publish import merge_into, publish, watermark_of
 from touchline.plans.run import Run
 from touchline.schemas import SCOPE
-from touchline.storage.table import Table
+from touchline.storage.table import Newest, Table
 
 
 @dataclass(frozen=True)
@@ -70,10 +71,13 @@ class _OwnRows:
         return str(self.table.last_load())
 
     def after(self, clock: str) -> DataFrame:
-        return self.table.scan_partitions(key for key, newest in self.table.newest().items() if newest.load_id > int(clock))
+        return self._partitions(lambda newest: newest.load_id > int(clock))
 
     def ingested_since(self, time: str) -> DataFrame:
-        return self.table.scan_partitions(key for key, newest in self.table.newest().items() if newest.ingested_at >= time)
+        return self._partitions(lambda newest: newest.ingested_at >= time)
+
+    def _partitions(self, is_wanted: Callable[[Newest], bool]) -> DataFrame:
+        return self.table.scan_partitions(key for key, newest in self.table.newest().items() if is_wanted(newest))
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,8 @@ from touchline.schemas import FORECAST_SCORES, ddl
 def record_scores(run: Run, model: GoalModel, predictions: DataFrame) -> None:
     """Add the error and the log loss on the played fixtures, beside their baselines, to ``forecast_scores``."""
     scores = model.evaluate(predictions).collect()
-    run.journal("forecast_scores", summary_table(run.spark, ddl(FORECAST_SCORES), [(model.cutoff, *each) for each in scores]))
+    dated = [(model.cutoff, *score) for score in scores]
+    run.journal("forecast_scores", summary_table(run.spark, ddl(FORECAST_SCORES), dated))
     for score in scores:
         run.log("forecast_scored", **score.asDict())
     if not model.converged:

@@ -26,8 +26,9 @@ def keep_rejects(run: Run, parsed: DataFrame) -> dict[str, int]:
         known = _with_hash(run.warehouse.read("rejected_responses")).selectExpr(*_IDENTITY)
         load_id = run.warehouse.next_load_id()
         run.journal("rejected_responses", excluding(rejects, known), load_id)
-        scopes = _first_few(rejects.where("competition_code IS NOT NULL"), "resource", "competition_code", "season_year")
-        run.warn("responses_rejected", responses=counts, first_scopes=scopes, table="rejected_responses", load_id=load_id)
+        scoped = rejects.where("competition_code IS NOT NULL")
+        scopes = _first_few(scoped, "resource", "competition_code", "season_year")
+        run.warn("responses_rejected", responses=counts, first_scopes=scopes, load_id=load_id)
     return counts
 
 
@@ -38,7 +39,7 @@ def report_unknown_codes(run: Run, asked: DataFrame, competitions: DataFrame) ->
     unknown = run.journal("unknown_codes", excluding(asked.selectExpr("code AS competition_code"), known), load_id)
     if unknown:
         codes = _first_few(run.warehouse.read("unknown_codes", _load_id=load_id), "competition_code")
-        run.warn("codes_unknown", codes=unknown, first_scopes=codes, table="unknown_codes", load_id=load_id)
+        run.warn("codes_unknown", codes=unknown, first_scopes=codes, load_id=load_id)
     return unknown
 
 

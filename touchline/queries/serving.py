@@ -56,7 +56,10 @@ def serve_dashboard(
     }
     if first := served["chosen", "match_results"].first():
         served["chosen", "match_detail"] = replace(chosen, match_id=first.match_id).match_detail()
-    labelled = (rows.selectExpr(f"'{key[0]}' AS selection", f"'{key[1]}' AS report", "*") for key, rows in served.items())
+    labelled = (
+        rows.selectExpr(f"'{selection}' AS selection", f"'{name}' AS report", "*")
+        for (selection, name), rows in served.items()
+    )
     return reduce(lambda stacked, rows: stacked.unionByName(rows, allowMissingColumns=True), labelled)
 
 

@@ -47,7 +47,8 @@ def team_elo(fct_matches: DataFrame, months_per_period: int = 12) -> DataFrame:
         games = scratch.save(join_on(games, teams, ["competition_id", "period", "team_id"]), split_by="step")
         results: list[DataFrame] = []
         for step in range(1, teams.selectExpr("coalesce(max(step), 1)").first()[0] + 1):
-            starting = _with_ratings(teams.where(f"step = {step}"), [each.where(f"next_step = {step}") for each in results])
+            handed_on = [earlier.where(f"next_step = {step}") for earlier in results]
+            starting = _with_ratings(teams.where(f"step = {step}"), handed_on)
             results.append(scratch.save(_replay(starting, games.where(f"step = {step}")), split_by="next_step"))
         return checkpoint(union_all(results).where("next_step = 0").drop("next_step"))
 

@@ -53,8 +53,8 @@ class Dashboard:
         return [self.warehouse.read(f"dim_{name}") for name in names]
 
     def _fact(self, name: str, **filters: int | None) -> DataFrame:
-        table = self.warehouse.table(name)
-        wanted = {column: value for column, value in {"season_year": self.season, **filters}.items() if value is not None}
+        table, filters = self.warehouse.table(name), filters | {"season_year": self.season}
+        wanted = {column: value for column, value in filters.items() if value is not None}
         if self.competition is None:
             return table.scan(**wanted)
         ids = self.warehouse.read("dim_competitions", code=self.competition).selectExpr("competition_id")

@@ -44,8 +44,8 @@ def timeline(match_events: DataFrame, dim_persons: DataFrame) -> DataFrame:
         "match_id", "status", "home_score_full", "away_score_full", "referee_names AS referees", *_EVENT_ORDER,
         f"nvl2(event_type, row_number() OVER (PARTITION BY match_id ORDER BY {order}), 0L) AS event_no",
     )
-    for person in ("person", "additional_person"):
-        named = look_up(named, f"{person}_id", dim_persons, "person_id", spread_by="match_id", **{f"{person}_name": "name"})
+    for who in ("person", "additional_person"):
+        named = look_up(named, f"{who}_id", dim_persons, "person_id", spread_by="match_id", **{f"{who}_name": "name"})
     return named.selectExpr(
         "match_id", "event_no", "status", "home_score_full", "away_score_full", "referees", "event_type", "minute",
         "team_id", "detail", "person_id", "person_name", "additional_person_id", "additional_person_name",

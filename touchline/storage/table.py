@@ -87,7 +87,8 @@ class Table:
 
         if SEASON not in self.spec.partition_by or SEASON.source not in self.spec.declared:
             return select(self.spec.declared)
-        named = (f"CAST({SEASON.name} AS bigint) AS {name}" if name == SEASON.source else name for name in self.spec.declared)
+        from_folder = {SEASON.source: f"CAST({SEASON.name} AS bigint) AS {SEASON.source}"}
+        named = (from_folder.get(name, name) for name in self.spec.declared)
         return f"{select(named, f'{SEASON.name} != 0')} UNION ALL {select(self.spec.declared, f'{SEASON.name} = 0')}"
 
     def scan(self, /, **wanted: Value) -> DataFrame:
@@ -240,7 +241,8 @@ class Table:
         measures, written = ["count(*) AS rows"], Observation()
         noted = self._noted() if self.spec.namespace == "raw" else None
         if noted is not None:
-            measures += [f"collect_set({text_array(self._levels)}) AS filled", f"struct({', '.join(_NEWEST)}) AS newest"]
+            measures.append(f"collect_set({text_array(self._levels)}) AS filled")
+            measures.append(f"struct({', '.join(_NEWEST)}) AS newest")
             self._state.clear(f"newest/{self.name}")
         self._state.check_writer()
         rows = rows.observe(written, *map(F.expr, measures))

@@ -98,8 +98,8 @@ def _slots(first: str, last: str) -> str:
 def _sessions(slots: DataFrame) -> DataFrame:
     """The first and last response of each slot are enough to tell where sessions break."""
     ends = slots.selectExpr("resource", "stack(2, first, responses, last, 0L) AS (fetched_at, responses)")
-    sessions = derive(ends, instant=to_instant("fetched_at")).groupBy("resource", F.session_window("instant", _SESSION_GAP))
-    return sessions.agg(
+    timed = derive(ends, instant=to_instant("fetched_at"))
+    return timed.groupBy("resource", F.session_window("instant", _SESSION_GAP)).agg(
         F.expr("min(fetched_at) AS session_start"),
         F.expr("max(fetched_at) AS session_end"),
         F.expr("sum(responses) AS responses"),
