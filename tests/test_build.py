@@ -1,5 +1,8 @@
 """Building the marts: incremental merges, quarantine, the gate, and the daily job."""
 
+import json
+from itertools import pairwise
+
 import pytest
 
 from tests.builders import (
@@ -19,7 +22,7 @@ from tests.builders import (
     table_of,
     values,
 )
-from tests.comparison import bag
+from tests.comparison import bag, connect
 from touchline.models.lineage import MODELS, Models
 from touchline.operators.frames import derive
 from touchline.plans.build import build_gated, build_marts, run_checks
@@ -31,6 +34,8 @@ from touchline.plans.run import Status, start_run
 from touchline.plans.setup import as_stored
 from touchline.quality.checks import offending_rows
 from touchline.quality.rules import CHECKS, checks_on
+from touchline.queries import building
+from touchline.queries.plain_sql import statement
 from touchline.schemas import FACTS, MARTS, RAW, SCOPED_RAW
 from touchline.sources.dataset import Dataset
 from touchline.sources.landing import Landing, land, read_landed
@@ -210,3 +215,50 @@ def test_a_failed_rebuild_leaves_the_published_dimension_readable(spark, warehou
         publish(run, "dim_teams", teams)
         publish(run, "dim_teams", derive(teams, venue="if(team_id = 1, raise_error('disk full'), venue)"))
     assert values(warehouse.read("dim_teams"), "name") == ["Northbridge"]
+
+
+def candidates_after_each_tracked_run(data_dir):
+    """All mart candidates before and after both runs, from loads and full rebuilds in plain SQL."""
+    database = connect(data_dir)
+
+    def freeze(**queries):
+        for name, rows in {name: database.sql(query).to_arrow_table() for name, query in queries.items()}.items():
+            database.from_arrow(rows).create_view(name)
+
+    def candidates():
+        return database.sql(f"FROM ({statement('mart_candidates')}) WHERE content IS NOT NULL").fetchall()
+
+    refetches = f"FROM '{data_dir}/api_refetches.parquet' ANTI JOIN api_responses USING (response_id)"
+    freeze(every_response=f"FROM api_responses UNION ALL {refetches}")
+    early = f"SELECT response_id FROM '{data_dir}/api_deliveries.parquet' WHERE landed_at < '2026-03-15 06:00'"
+    gains = {name: statement(name.replace("raw_", "ingest_")) for name in RAW}
+    gains["raw_matches"] = f"""FROM ({statement("landed_match_versions")})
+        WHERE from_last = 1 AND id IN (SELECT id FROM ({statement("ingest_match_changes")}))"""
+    yield candidates()
+    for is_seen in (f"response_id IN ({early})", "true"):
+        freeze(api_responses=f"FROM every_response WHERE {is_seen}")
+        freeze(**{name: f"FROM {name} UNION ALL SELECT {', '.join(RAW[name])} FROM ({gains[name]})" for name in RAW})
+        yield candidates()
+
+
+def test_tracked_daily_runs_equal_full_rebuilds(spark, sample_dir):
+    def rows(state, mart, quarantined=False):
+        return {content for model, content, held in state if (model, held) == (mart, quarantined)}
+
+    def keys(contents, mart, is_scored=None):
+        names = ["competition_id", "season_year"] if mart == "dim_seasons" else list(MARTS[mart])[:1]
+        return {
+            tuple(row[name] for name in names)
+            for row in map(json.loads, contents)
+            if is_scored in (None, None not in (row.get("home_score_full"), row.get("away_score_full")))
+        }
+
+    expected = {}
+    for number, states in enumerate(pairwise(candidates_after_each_tracked_run(sample_dir)), 1):
+        for mart in MARTS:
+            before, held_before, after, held = (rows(state, mart, held) for state in states for held in (False, True))
+            counted = [before, after - before, before - after, after, held]
+            counted += [keys(before, mart) & keys(held, mart), keys(held_before, mart) & keys(after, mart)]
+            counted += [keys(before, mart, False) & keys(after, mart, True)]
+            expected[number, mart] = tuple(map(len, counted))
+    assert {row[:2]: row[2:] for row in building.daily_run_with_changes(spark, sample_dir).collect()} == expected

@@ -140,7 +140,7 @@ def load_new_files(run: Run, landing: Landing, plan_codes: DataFrame, options: L
     plan, run :func:`load_raw` on everything once, to take up the responses that it already has.
     """
     unread = run.scratch.save(excluding(landing.files(), run.warehouse.read("loaded_files")))
-    # Spark lists a scan's files on the driver in any case, so their names add little to what it holds.
+    # Planning a scan lists its files in one place in any case, so collecting the new names adds little.
     paths = [file.path for file in unread.collect()]
     run.log("files_found", new=len(paths))
     if not paths:

@@ -31,6 +31,8 @@ class Warehouse:
         self.lease: Lease | None = None
         self.state = State(self.root, self._check_lease)
         saved = self.state.get("layout")
+        if saved and "shards" not in saved:
+            raise ValueError(f"{self.root.location} has no shards. Import its raw tables into a new warehouse.")
         self.layout = Layout(**saved) if saved else layout or Layout()
         if layout and layout != self.layout:
             raise ValueError(f"{self.root.location} was written with {self.layout}, not {layout}.")
