@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 ID_BYTES = 4
 
 _PIECES = pa.schema(dict.fromkeys(("doc_id", "start", "length", "doc_tokens"), pa.int64()) | {"ids": pa.binary()})
-_TEXTS_AT_A_TIME = 2048
-_REMEMBERED_WORDS = 1_300_000
+_TEXTS_AT_A_TIME = 1024
+_REMEMBERED_WORDS = 690_000
 _REMEMBERED_WORD_BYTES = 40
 
 # Latin and Cyrillic letters that have one composed form and one lower case, and marks that may follow a word.
@@ -53,6 +53,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
                 encoded = zip(some["doc_id"].to_pylist(), shared.value["encoder"].encode(some["text"]))
                 pieces = (piece for doc_id, ids in encoded for piece in pieces_of(doc_id, ids + _packed([end_id])))
                 yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
+            pa.default_memory_pool().release_unused()
 
     texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(coalesce(text, '') AS BINARY) AS text")
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
