@@ -13,7 +13,8 @@ from touchline.storage.warehouse import Warehouse
 
 # Tests run thousands of tiny plans once each, so the optimising compiler only takes cores from them.
 QUICK_START_JVM = (
-    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+    "-Djdk.lang.Process.launchMechanism=vfork"
 )
 
 

@@ -119,7 +119,8 @@ class Field:
         quoted = f"""try_parse_json(regexp_replace({json_text}, r'"({_STRING_BODY})"|({_NUMBER})', '"$1$2"'))"""
         path = f"concat('$[', {place}, '].{self.path}')" if place else f"'$.{self.path}'"
         is_fraction = f"substring_index(schema_of_variant({variant}), '(', 1) IN ('DECIMAL', 'DOUBLE')"
-        return f"if({is_fraction}, try_variant_get({quoted}, {path}, 'string'), {self.convert(variant)})"
+        return f"""CASE WHEN schema_of_variant({variant}) = 'STRING' THEN CAST({variant} AS string)
+            WHEN {is_fraction} THEN try_variant_get({quoted}, {path}, 'string') ELSE {self.convert(variant)} END"""
 
     def split(self) -> tuple[str, "Field"]:
         """The first step of the path, and the same field as seen from there."""
