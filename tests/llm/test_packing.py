@@ -1,9 +1,13 @@
 """Packing: optimal patterns on small cases, and an exact round trip of every token."""
 
 import os
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations, product
+from pathlib import Path
+from textwrap import dedent
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +88,16 @@ def test_rounded_patterns_have_exactly_one_slot_per_item(items):
     assert slots == demand and plan.total() <= 1.002 * sum(size * count for size, count in demand.items()) / 128 + 3
 
 
+@pytest.mark.parametrize("classes", [128, 479])
+def test_planning_ends_in_a_process_that_has_forked_as_starting_spark_does(classes):
+    script = f"""
+        import subprocess
+        from touchline.llm.cutting_stock import plan_patterns
+        subprocess.run(["true"], preexec_fn=lambda: None)
+        plan_patterns(dict.fromkeys(range(1, {classes} + 1), 1000), {classes})"""
+    subprocess.run([sys.executable, "-c", dedent(script)], cwd=Path(__file__).parents[2], timeout=20, check=True)
+
+
 def test_encoding_word_by_word_gives_the_tokenizer_s_own_ids():
     random = np.random.default_rng(0)
     common = [*"abSTdm''.,!-<|> \t\n", "<|endoftext|>", "'re", "\u0301", "\u2028", "\u3000", "語", "😀"]

@@ -60,7 +60,7 @@ def solve_relaxation(
     target = demand + np.random.default_rng(0).uniform(1e-5, 2e-5, len(sizes))
     basis, centre = _first_basis(sizes, target, capacity), sizes / capacity
     for _ in range(_MOST_PASSES):
-        inverse = np.linalg.inv(basis.T)
+        inverse = _inverted(basis.T)
         uses, prices = np.maximum(inverse @ target, 0), inverse.sum(axis=0)
         pool = []
         for smoothing in _SMOOTHING:
@@ -87,6 +87,22 @@ def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.nda
     return np.array(basis)
 
 
+def _inverted(matrix: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination that takes the sparsest columns first and touches only the rows that change.
+
+    ``np.linalg.inv`` can hang with OpenBLAS 0.3.30 once the process has forked, as it does to start Spark.
+    """
+    size, order = len(matrix), np.argsort(np.count_nonzero(matrix, axis=0), kind="stable")
+    table = np.hstack([matrix[:, order], np.eye(size)])
+    for step in range(size):
+        pivot = step + np.abs(table[step:, step]).argmax()
+        table[[step, pivot]] = table[[pivot, step]]
+        row, changed = table[step, step:] / table[step, step], table[:, step].nonzero()[0]
+        table[changed, step:] -= np.outer(table[changed, step], row)
+        table[step, step:] = row
+    return table[np.argsort(order), size:]
+
+
 def _bring_in(columns: np.ndarray, basis: np.ndarray, inverse: np.ndarray, uses: np.ndarray) -> np.ndarray:
     """Pivot ``basis`` and ``inverse`` in place, each time on the promising column that saves the most stock."""
     prices = inverse.sum(axis=0)
