@@ -4,29 +4,51 @@ from dataclasses import dataclass
 
 from touchline.functions.literals import literal, literals
 from touchline.llm.expressions import find_all, let
-from touchline.llm.names import SCRIPTS, TITLES
+from touchline.llm.names import SCRIPTS, STREET_WORDS, TITLES
 
 
 @dataclass(frozen=True)
 class Detector:
-    """A kind of entity: the pattern of its ``value``, after a ``lead`` that identifies nobody and stays."""
+    """A kind of entity: the pattern of its ``value``, after a ``lead`` that identifies nobody and stays.
+
+    Where the pattern alone is not proof enough, the entity counts only right after a ``cue`` of bounded length.
+    """
 
     kind: str
     value: str
     lead: str = ""
+    cue: str = ""
+
+    @property
+    def pattern(self) -> str:
+        mention = f"(?:{self.lead})(?:{self.value})"
+        return f"(?={mention})(?<={self.cue}){mention}" if self.cue else mention
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]{1,4}"
 _IBAN_COUNTRIES = "AT|BE|CH|CZ|DE|DK|ES|FI|FR|GB|GR|HU|IE|IT|LU|NL|NO|PL|PT|RO|SE"
 _ASSIGNMENT = r"""(?i:(?:api|access|secret|private)[_-]?key|secret|token|passw(?:or)?d)["']? {0,3}[:=] {0,3}["']?"""
+_PHONE_CUE = r"\b(?iu:t[eé]l|phone|telephone|mobile|fax|telefon|téléphone|teléfono)[.:]{1,2} "
+
+_NAME = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}+"
+_HOUSE = r"[1-9]\d{0,3}+[a-dA-D]?"
+_WAYS = {place: f"(?:{'|'.join(words.split())})" for place, words in STREET_WORDS.items()}
+_NAMED_AFTER = rf"(?:d[eu][ls]? )?(?:l[ae] )?{_NAME}(?:[ -]{_NAME})?"
+_STREETS = (
+    rf"{_HOUSE}(?: (?:{_NAME} ){{1,3}}{_WAYS['after_name']}|,? {_WAYS['after_number']} {_NAMED_AFTER})",
+    rf"{_WAYS['before_name']} {_NAMED_AFTER},? {_HOUSE}",
+    rf"{_NAME}(?: {_WAYS['before_number']}|(?= \d)(?<={_WAYS['before_number'].lower()})) {_HOUSE}",
+)
 
 # Where several match at one place, the first wins.
 DETECTORS = (
-    Detector("email", r"[\p{LC}\d][\p{LC}\d._%+-]{0,63}+@(?:[\p{LC}\d-]{1,63}+\.){1,8}\p{LC}{2,24}"),
+    Detector("email", r"[\p{LC}\d][\p{LC}\d._%+'-]{0,63}+@(?:[\p{LC}\d-]{1,63}+\.){1,8}\p{LC}{2,24}"),
     Detector("secret", r"[\w-]{16,}+", lead="AKIA|AIza|gh[opsu]_|[sr]k_(?:live|test)_|xox[abp]-"),
     Detector("secret", r"(?=[\w+/.!@#-]{0,40}\d)[\w+/.!@#-]{7,}\w", lead=_ASSIGNMENT),
     Detector("secret", r"[\w+/.-]{19,}\w", lead="Bearer "),
+    Detector("secret", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+", lead="eyJ"),
+    Detector("secret", r"[\w+/=\r\n]{31,}[\w+/=]", lead=r"BEGIN [A-Z ]{0,12}PRIVATE KEY-----\s{1,2}"),
     Detector("secret", r"""(?<![^"'])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)"""),
     Detector("iban", rf"(?:{_IBAN_COUNTRIES})\d\d ?[A-Z\d]{{4}}(?: ?\d[A-Z\d]{{3}}){{1,6}}(?: ?\d{{1,3}})?"),
     Detector("card", r"(?<!\d\.)(?:\d{16}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})"),
@@ -36,22 +58,25 @@ DETECTORS = (
     Detector("phone", r"\(?\d(?:[ .()-]{0,2}\d){6,11}", lead=r"\+(?:[17]|[2-689]\d(?:\d(?= ))?)[ .-]?"),
     Detector("mac", "[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}(?!:)"),
     Detector("ipv6", rf"{_HEX}(?::{_HEX}){{6}}|(?:{_HEX}:){{1,5}}(?::{_HEX}){{1,5}}", lead="2[0-9A-Fa-f]{3}:"),
+    Detector("phone", r"\d(?:[ ./()-]{0,2}\d){6,11}", lead=r"\(?0?", cue=_PHONE_CUE),
+    Detector("street", "|".join(_STREETS)),
 )
 
 # These are the same entity however their characters are grouped.
 GROUPED_KINDS = ("iban", "card", "ssn", "phone", "mac")
+# These are the same entity only if they are written exactly alike.
+VERBATIM_KINDS = ("secret", "street")
 
 # Letters without case count as a border, as their scripts put no space before a number or an address.
 _END = r"(?![\p{LC}\d])"
 # No entity starts with a plain word in lower case, so most words are passed over without trying any detector.
 _START = r"(?<![\p{LC}\d])(?!\s|\p{Ll}++[,.]?\s(?![ :=]))"
-_STRUCTURED = "|".join(f"(?:{detector.lead})(?:{detector.value})" for detector in DETECTORS)
+_STRUCTURED = "|".join(detector.pattern for detector in DETECTORS)
 
 _GIVEN = {
     style: [name for script in SCRIPTS.values() for name in script.names[style].split()] for style in ("female", "male")
 }
 _TITLE = rf"(?:{'|'.join(' '.join(TITLES.values()).split())})\.? "
-_NAME = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}+"
 _NEXT_NAME = rf"(?:[ -](?:\p{{Lu}}\. |van |von )?{_NAME})"
 _FULL_NAME = (
     rf"(?=\p{{Lu}}\p{{Ll}}++\.?[ -][\p{{Lu}}v])"
@@ -91,7 +116,7 @@ def mention_pattern(words: str) -> str:
 def parse_mention(mention: str) -> str:
     """A match of :func:`mention_pattern` as ``(kind, lead, surface, entity)``.
 
-    ``entity`` is the same for all ways of writing one thing: it ignores case, except in secrets, and grouping.
+    ``entity`` is the same for all ways of writing one thing: it ignores grouping and, in most kinds, case.
     """
     cases = " ".join(
         f"WHEN {mention} RLIKE {whole} "
@@ -99,7 +124,7 @@ def parse_mention(mention: str) -> str:
         for detector in DETECTORS
         for whole in [literal(f"^({detector.lead})(?:{detector.value})$")]
     )
-    entity = f"""CASE WHEN found.kind = 'secret' THEN surface
+    entity = f"""CASE WHEN found.kind IN ({literals(VERBATIM_KINDS)}) THEN surface
         WHEN found.kind IN ({literals(GROUPED_KINDS)}) THEN lower(regexp_replace(surface, '[^0-9A-Za-z]', ''))
         ELSE {folded('surface')} END"""
     return let(

@@ -82,3 +82,11 @@ TITLES = {
     "male": "Mr Sir Herr Monsieur Señor Sr Господин Κύριος",
     "family": "Dr Prof",
 }
+
+# The words for a street, by where they stand beside its name and the house number.
+STREET_WORDS = {
+    "after_name": "Street St Avenue Ave Road Rd Boulevard Blvd Lane Drive Terrace",
+    "after_number": "rue avenue boulevard impasse allée quai",
+    "before_name": "Calle Avenida Paseo",
+    "before_number": "Straße Strasse Weg Gasse Allee Platz",
+}

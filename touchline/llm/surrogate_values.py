@@ -3,9 +3,9 @@
 import hashlib
 
 from touchline.functions.literals import literal, literals
-from touchline.llm.entities import GROUPED_KINDS
+from touchline.llm.entities import GROUPED_KINDS, VERBATIM_KINDS
 from touchline.llm.expressions import find_all, let
-from touchline.llm.names import SCRIPTS
+from touchline.llm.names import SCRIPTS, STREET_WORDS
 
 # After so many collisions, a name is made up and no longer taken from the lists.
 _LISTED_NAME_ATTEMPTS = 4
@@ -38,7 +38,7 @@ def candidate(secret: str) -> str:
     ssn = _digits("CASE WHEN i = 0 THEN '1234578' WHEN i IN (4, 8) THEN '123456789' END")
     made = f"""CASE kind WHEN 'name' THEN {_name()} WHEN 'email' THEN {email} WHEN 'phone' THEN {phone}
         WHEN 'ssn' THEN {ssn} WHEN 'card' THEN {_card()} WHEN 'iban' THEN {_iban()} WHEN 'ipv4' THEN {_ipv4()}
-        ELSE {_scramble(_widened("entity"))} END"""
+        WHEN 'street' THEN {_street()} ELSE {_scramble(_widened("entity"))} END"""
     return let(made, seed=keyed("kind", "attempt", "entity"))
 
 
@@ -50,7 +50,7 @@ def in_format_of(surface: str, surrogate: str, kind: str) -> str:
     poured = f"zip_with({groups}, {_characters(surrogate)}, (old, new) -> {after_separators})"
     recased = f"zip_with({_characters(surface)}, {_characters(surrogate)}, (old, new) -> {cased})"
     return let(
-        f"""CASE WHEN {kind} = 'secret' THEN {surrogate} WHEN capitals THEN upper(shaped)
+        f"""CASE WHEN {kind} IN ({literals(VERBATIM_KINDS)}) THEN {surrogate} WHEN capitals THEN upper(shaped)
             WHEN {kind} = 'name' THEN initcap(shaped) WHEN {kind} = 'email' THEN array_join({recased}, '')
             ELSE shaped END""",
         capitals=f"{surface} = upper({surface}) AND {surface} != lower({surface})",
@@ -59,7 +59,7 @@ def in_format_of(surface: str, surrogate: str, kind: str) -> str:
 
 
 def _characters(text: str) -> str:
-    return find_all(text, ".")
+    return find_all(text, "(?s).")
 
 
 def _random(below: str | int, *place: str, seed: str = "seed") -> str:
@@ -70,9 +70,9 @@ def _letter_of(alphabet: str, *place: str, seed: str = "seed") -> str:
     return let(f"substring(letters, 1 + {_random('length(letters)', *place, seed=seed)}, 1)", letters=alphabet)
 
 
-def _one_of(words: str) -> str:
+def _one_of(words: str, place: str = "0") -> str:
     options = words.lower().split()
-    return f"array({literals(options)})[{_random(len(options), '0')}]"
+    return f"array({literals(options)})[{_random(len(options), place)}]"
 
 
 def _widened(text: str) -> str:
@@ -127,6 +127,20 @@ def _ipv4() -> str:
     return f"array_join(transform(split(entity, '[.]'), (part, i) -> CAST({octet} AS STRING)), '.')"
 
 
+def _street() -> str:
+    """Another house in a street of the same sort, named after a common family or, after collisions, a made-up one."""
+    latin, ways = SCRIPTS["Latin"], " ".join(STREET_WORDS.values()).split()
+    endings = "|".join(STREET_WORDS["before_number"].lower().split())
+    pieces = find_all("entity", rf"\p{{Lu}}\p{{L}}+?(?=(?:{endings})?(?!\p{{L}}))|\d+|.")
+    sounds = f"if(n % 2 = 0, '{latin.vowels}', '{latin.consonants}')"
+    made_up = f"array_join(transform(sequence(1, 5 + attempt DIV 8), n -> {_letter_of(sounds, 'i', 'n')}), '')"
+    family = f"if(attempt < {_LISTED_NAME_ATTEMPTS}, {_one_of(latin.names['family'], 'i')}, {made_up})"
+    house = let(f"CAST(low + {_random('9 * low', 'i')} AS STRING)", low="CAST(pow(10, length(piece) - 1) AS INT)")
+    swapped = f"""CASE WHEN piece RLIKE '^[0-9]' THEN {house}
+        WHEN length(piece) = 1 OR piece IN ({literals(ways)}) THEN piece ELSE initcap({family}) END"""
+    return f"array_join(transform({pieces}, (piece, i) -> {swapped}), '')"
+
+
 def _name() -> str:
     """A name of the same script and style: a common one, or after collisions a made-up one that grows with them."""
     cases = []
