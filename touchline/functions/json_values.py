@@ -53,10 +53,14 @@ def element_texts(json_text: str, member: str) -> str:
     return f"if({json_text} RLIKE r'{_FRAGILE_NUMBER}', {restored}, {cut(json_text)})"
 
 
+def canonical(json_text: str) -> str:
+    """One spelling for all texts that hold the same JSON value."""
+    return f"coalesce(to_json({parse(json_text)}), 'null')"
+
+
 def same_value(left: str, right: str) -> str:
     """Whether two texts hold the same JSON value, spacing, escapes and key order aside."""
-    spelled = [f"coalesce(to_json({parse(json_text)}), 'null')" for json_text in (left, right)]
-    return f"({left} <=> {right} OR {' = '.join(spelled)})"
+    return f"({left} <=> {right} OR {canonical(left)} = {canonical(right)})"
 
 
 def list_length(json_text: str) -> str:

@@ -17,7 +17,12 @@ def text_array(values: Iterable[str]) -> str:
     return f"array({', '.join(f'CAST({value} AS string)' for value in values)})"
 
 
+def row_hash(values: Iterable[str], salt: int | str = 1) -> str:
+    """A 64-bit hash that also covers which values are null."""
+    return f"xxhash64({salt}, {', '.join(f'{value} IS NULL, {value}' for value in values)})"
+
+
 def fingerprint(values: Iterable[str]) -> str:
     """A 128-bit hash that stands in for a wide row in a shuffle. It also covers which values are null."""
-    parts = ", ".join(f"{value} IS NULL, {value}" for value in values)
-    return f"struct(xxhash64(1, {parts}) AS high, xxhash64(2, {parts}) AS low)"
+    values = list(values)
+    return f"struct({row_hash(values, 1)} AS high, {row_hash(values, 2)} AS low)"

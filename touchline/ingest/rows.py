@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from touchline.functions import json_values
-from touchline.functions.json_values import parse, same_value, struct_type
+from touchline.functions.json_values import canonical, parse, struct_type
+from touchline.functions.keys import fingerprint
 from touchline.ingest.resources import PER_SEASON, TOP_SCORERS, Resource, source_field
 from touchline.ingest.responses import records
 from touchline.ingest.scopes import in_seasons
-from touchline.operators.joins import join_on, matching
+from touchline.operators.joins import join_on, matching, possible_matches
 from touchline.operators.versions import first_per_key, last_per_key, new_or_changed
 from touchline.schemas import JSON_TYPES, RAW
 
@@ -86,9 +87,21 @@ def first_records(listed: DataFrame, resource: Resource) -> DataFrame:
 
 
 def rows_at(listed: DataFrame, resource: Resource, places: DataFrame) -> DataFrame:
-    """The raw rows of some of :func:`first_records`. Only their text moves, to drop repeated responses."""
-    chosen = matching(listed, places.selectExpr("_response_id", "_place"))
-    return shape(first_per_key(chosen, ["id"], resource.order), resource)
+    """The raw rows of the records at some places, one per key. Only their text moves, to drop repeated responses."""
+    chosen = matching(listed, places.selectExpr(*resource.key, *resource.order))
+    return shape(first_per_key(chosen, resource.key, resource.order), resource)
+
+
+def fingerprinted(listed: DataFrame, resource: Resource) -> DataFrame:
+    """The key and place of each record, with a fingerprint in place of its ``_content``."""
+    return _with_content(shape(listed, resource), resource, *resource.order)
+
+
+def _with_content(rows: DataFrame, resource: Resource, *kept: str) -> DataFrame:
+    compared = {name: kind for name, kind in RAW[resource.table].items() if name not in (*resource.key, "_ingested_at")}
+    values = (f"{canonical(name)} AS {name}" if kind in JSON_TYPES else name for name, kind in compared.items())
+    spelled = rows.selectExpr(*resource.key, *kept, *values)
+    return spelled.selectExpr(*resource.key, *kept, f"{fingerprint(compared)} AS _content")
 
 
 def latest_rows(listed: DataFrame, resource: Resource) -> DataFrame:
@@ -97,12 +110,10 @@ def latest_rows(listed: DataFrame, resource: Resource) -> DataFrame:
 
 
 def changed_rows(latest: DataFrame, resource: Resource, stored: DataFrame) -> DataFrame:
-    """Those of :func:`latest_rows` that are new, or newer than and unlike what is stored.
+    """Those :func:`latest_rows` of :func:`fingerprinted` records that are new, or newer than and unlike the stored.
 
     JSON is compared by value, so a response that only orders its keys differently adds nothing.
-    It is parsed only where all scalars agree and the texts do not.
+    Only keys and fingerprints are shuffled.
     """
-    compared = {name: kind for name, kind in RAW[resource.table].items() if name not in (*resource.key, "_ingested_at")}
-    scalars = [f"{name} <=> stored.{name}" for name, kind in compared.items() if kind not in JSON_TYPES]
-    nested = [same_value(name, f"stored.{name}") for name, kind in compared.items() if kind in JSON_TYPES]
-    return new_or_changed(latest, stored, resource.key, " AND ".join(scalars + nested))
+    rivals = _with_content(possible_matches(stored, latest.selectExpr(*resource.key)), resource, "_ingested_at")
+    return new_or_changed(latest, rivals, resource.key, "_content = stored._content")

@@ -4,7 +4,8 @@ They also keep hot keys splittable. Adaptive execution splits a skewed join only
 straight from a shuffle. With plain equality, a side that was just grouped or deduplicated on the
 join key would skip its shuffle, and the other side's hot key would stay in one task.
 
-There are no broadcast hints here: Spark broadcasts a side when it has measured it to be small.
+Spark broadcasts a side when it has measured it to be small. The only broadcast hint is on the
+filter of :func:`sift`, whose size has a fixed bound.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.frames import aggregate
+
+# A filter has at most this many 64-bit words. With three million keys it passes about 1 in 70 other rows.
+_FILTER_WORDS = 2**19
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns that both sides have, and keep the left side's copy of them."""
@@ -31,6 +37,41 @@ def excluding(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_on(rows, keys, keys.columns, "anti")
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, split rows into those that may equal a row of ``keys`` and those that cannot.
+
+    The keys go into a Bloom filter, so the first part still needs an exact join. The more keys, the
+    more other rows it holds; a matching row is never in the second.
+    """
+    types = dict(rows.dtypes)
+    hashed = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys.columns)})"
+    word = f"pmod({hashed}, {_FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, CAST(shiftright({hashed}, {start}) & 63 AS int))" for start in (32, 40, 48, 56))
+    words = aggregate(keys.selectExpr(f"{word} AS _word", f"{bits} AS _bits"), ["_word"], _bits="bit_or(_bits)")
+    marked = rows.join(F.broadcast(words), F.expr(f"{word} = _word"), "left")
+    may_match = f"(({bits}) & ~coalesce(_bits, 0)) = 0"
+    # Keys that depend on the filter keep Spark from moving the exact join in front of it.
+    tied = (f"if({may_match}, {name}, NULL) AS {name}" if name == keys.columns[0] else name for name in types)
+    return marked.where(may_match).selectExpr(*tied), marked.where(f"NOT {may_match}").selectExpr(*types)
+
+
+def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows of :func:`matching` and a few more, so that a join which follows shuffles only those."""
+    return sift(rows, keys)[0]
+
+
+def matching_wide(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """:func:`matching` for rows that cost more to shuffle than to read again. Only doubtful ones move."""
+    doubtful, certain = sift(rows, excluding(rows.selectExpr(*keys.columns), keys))
+    return certain.unionByName(matching(possible_matches(doubtful, keys), keys))
+
+
+def excluding_wide(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """:func:`excluding` for such rows, where few of them match."""
+    doubtful, certain = sift(rows, keys)
+    return certain.unionByName(excluding(doubtful, keys))
+
+
 def look_up(
     rows: DataFrame,
     column: str,

@@ -15,12 +15,12 @@ from touchline.ingest.audit import audit_entries
 from touchline.ingest.resources import PER_SEASON, RESOURCES, Resource
 from touchline.ingest.responses import of_resource, parse_responses
 from touchline.ingest.rows import (
-    changed_rows, first_records, keyed_records, latest_rows, requested, rows_at, wanted_records,
+    changed_rows, fingerprinted, first_records, keyed_records, latest_rows, requested, rows_at, wanted_records,
 )
 from touchline.ingest.scopes import competition_ids, planned_competitions
 from touchline.ingest.squads import squad_listings
 from touchline.operators.frames import derive, summary_table, union_all
-from touchline.operators.joins import excluding, matching
+from touchline.operators.joins import excluding, matching, possible_matches
 from touchline.operators.versions import first_per_key
 from touchline.plans.run import Run
 from touchline.plans.setup import as_stored
@@ -174,13 +174,12 @@ class _Load:
             wanted = self._of_squad_members(wanted)
         listed = keyed_records(wanted, resource)
         if resource.tracks_changes or resource.name in self.options.track_changes:
-            chosen = save(latest_rows(listed, resource))
-            rows = changed_rows(chosen, resource, table.scan_near(chosen.selectExpr(*resource.key)))
-            rows = new = save(rows) if self.options.audit else rows
+            chosen = save(latest_rows(fingerprinted(listed, resource), resource))
+            new = save(changed_rows(chosen, resource, table.scan_near(chosen.selectExpr(*resource.key))))
         else:
             chosen = save(first_records(listed, resource))
             new = save(excluding(chosen, self._stored_among(table.name, chosen)))
-            rows = rows_at(listed, resource, new)
+        rows = rows_at(possible_matches(listed, new.selectExpr("_response_id", "_place")), resource, new)
         self.result.appended[table.name] = table.append(as_stored(table.name, rows, self.result.load_id))
         self.run.log("rows_appended", table=table.name, rows=self.result.appended[table.name])
         if self.options.audit:

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import re
 import threading
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -11,7 +12,7 @@ from enum import IntEnum
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from touchline.files import TextFile
 from touchline.operators.frames import derive
@@ -25,6 +26,9 @@ Result = TypeVar("Result")
 
 _logger = logging.getLogger("touchline")
 
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_SPLIT_BYTES = 2**24
+
 
 class Status(IntEnum):
     """How a run ended. The value is the command line's exit code."""
@@ -91,7 +95,7 @@ def start_run(
         run = Run(warehouse, job, run_id, scratch, log_file)
         run.log("run_started")
         try:
-            with _sole_writer(run, wait_seconds, lease_seconds):
+            with _sole_writer(run, wait_seconds, lease_seconds), _small_splits(run.spark):
                 for name in warehouse.take_over():
                     run.log("rewrite_finished", table=name)
                 yield run
@@ -104,6 +108,21 @@ def start_run(
             run.log("run_ended", status=int(run.status))
 
 
+@contextmanager
+def _small_splits(spark: SparkSession) -> Iterator[None]:
+    """Give a task no more than it can sort in memory, where rows take over ten times the size of their files."""
+    chosen = spark.conf.get(_SPLIT_SETTING)
+    number, unit = re.match(r"(\d+)([kmgtp]?)", chosen.strip().lower()).groups()
+    is_too_large = int(number) * 1024 ** "bkmgtp".index(unit or "b") > _SPLIT_BYTES
+    if is_too_large:
+        spark.conf.set(_SPLIT_SETTING, _SPLIT_BYTES)
+    try:
+        yield
+    finally:
+        if is_too_large:
+            spark.conf.set(_SPLIT_SETTING, chosen)
+
+
 @contextmanager
 def _sole_writer(run: Run, wait_seconds: float, lease_seconds: float) -> Iterator[None]:
     """Hold the lease. Every write checks it first, and its loss cancels the Spark jobs that are under way."""

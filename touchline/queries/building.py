@@ -5,11 +5,11 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.functions.keys import fingerprint
+from touchline.functions.keys import row_hash
 from touchline.functions.literals import literal
 from touchline.models.results import HAS_SCORE
 from touchline.operators.frames import aggregate, derive, summary_table, union_all
-from touchline.operators.joins import excluding, matching
+from touchline.operators.joins import excluding_wide, matching_wide, sift
 from touchline.plans.build import build_gated, build_marts
 from touchline.plans.daily import load_and_build
 from touchline.plans.load import LoadOptions
@@ -23,6 +23,9 @@ from touchline.storage.warehouse import Warehouse
 
 FIRST_RUN_AT = datetime(2026, 3, 15, 6)
 
+# Columns that follow from a fact's key, and whose rows tend to change together or not at all.
+_UNITS = {"fct_match_events": ("match_id",), "fct_standings": (*SCOPE, "matchday"), "fct_top_scorers": SCOPE}
+
 
 def build_marts_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the 18 models in order. Returns which were built, failed or skipped."""
@@ -72,13 +75,13 @@ def daily_run_with_changes(spark: SparkSession, data_dir: str, first_run_at: dat
     """
     dataset = Dataset(spark, data_dir)
     warehouse = trial_warehouse(dataset, RAW)
-    refetches = excluding(dataset.table("api_refetches"), dataset.responses().selectExpr("response_id"))
+    refetches = excluding_wide(dataset.table("api_refetches"), dataset.responses().selectExpr("response_id"))
     responses = dataset.responses().unionByName(refetches)
     early = dataset.table("api_deliveries").where(f"landed_at < {literal(first_run_at)}").selectExpr("response_id")
     with start_run(warehouse, "build") as run:
         build_marts(run)
     states = [checkpoint(_snapshot(warehouse))]
-    for seen in (matching(responses, early), responses):
+    for seen in (matching_wide(responses, early), responses):
         with start_run(warehouse, "daily") as run:
             load_and_build(run, seen, dataset.plan_codes(), LoadOptions(track_changes=("matches",)))
         states.append(checkpoint(_snapshot(warehouse)))
@@ -87,12 +90,17 @@ def daily_run_with_changes(spark: SparkSession, data_dir: str, first_run_at: dat
 
 
 def _snapshot(warehouse: Warehouse) -> DataFrame:
-    """Fingerprints of the key and the content of every published and every quarantined row."""
+    """Hashes of the unit, the key and the content of every published and every quarantined row.
+
+    A key is told apart only within its unit, and a content within its key, so 64 bits each are enough.
+    """
+    keys = {mart: list(columns)[:1] for mart, columns in MARTS.items()} | {"dim_seasons": SCOPE}
     return union_all(
         warehouse.table(table).scan().selectExpr(
             f"'{mart}' AS model",
-            f"{fingerprint(SCOPE if mart == 'dim_seasons' else list(columns)[:1])} AS key",
-            f"{fingerprint(columns)} AS content",
+            f"{row_hash(_UNITS.get(mart, keys[mart]), literal(mart))} AS unit",
+            f"{row_hash(keys[mart], 1)} AS key",
+            f"{row_hash(columns, 2)} AS content",
             f"{table == mart} AS is_published",
             f"{HAS_SCORE if mart == 'fct_matches' else 'true'} AS is_scored",
         )
@@ -102,8 +110,14 @@ def _snapshot(warehouse: Warehouse) -> DataFrame:
 
 
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row per mart with the differences between two snapshots."""
+    """One row per mart with the differences between two snapshots.
+
+    A unit whose contents cancel out, and that has nothing in quarantine, is counted without a shuffle of its rows.
+    """
     both = derive(before, is_after="false").unionByName(derive(after, is_after="true"))
+    balance = "sum(if(is_after, 1, -1) * CAST(content AS decimal(19)))"
+    units = aggregate(both, ["unit"], balance=balance, is_clean="every(is_published)")
+    compared, unchanged = sift(both, units.where("balance != 0 OR NOT is_clean").selectExpr("unit"))
     states = {
         "before": "NOT is_after AND is_published",
         "after": "is_after AND is_published",
@@ -112,10 +126,11 @@ def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
         "awaited": "NOT is_after AND is_published AND NOT is_scored",
         "scored": "is_after AND is_published AND is_scored",
     }
-    rows = aggregate(both, ["model", "key", "content"], **{name: f"count_if({test})" for name, test in states.items()})
+    counts = {name: f"count_if({test})" for name, test in states.items()}
+    rows = aggregate(compared, ["model", "unit", "key", "content"], **counts)
     keys = aggregate(
         rows,
-        ["model", "key"],
+        ["model", "unit", "key"],
         added="sum(greatest(after - before, 0))",
         removed="sum(greatest(before - after, 0))",
         **{name: f"sum({name})" for name in states},
@@ -133,7 +148,9 @@ def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
         newly_scored="count_if(awaited > 0 AND scored > 0)",
     )
     marts = summary_table(before.sparkSession, "model string", [[mart] for mart in MARTS])
-    return marts.join(changes, "model", "left").fillna(0)
+    same = aggregate(unchanged.where("is_after"), ["model"], same="count(*)")
+    counted = marts.join(changes, "model", "left").join(same, "model", "left").fillna(0)
+    return derive(counted, rows_before="rows_before + same", rows_after="rows_after + same").drop("same")
 
 
 def _quarantined(warehouse: Warehouse) -> DataFrame:

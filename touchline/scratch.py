@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.files import Folder
 
+# JSON text and hexadecimal ids take little more than half the space that Snappy leaves them.
+COMPRESSION = "zstd"
+
 _SPLIT_FOLDERS = 64
 
 # Spark reads up to 4,096 rows of a row group at once, and one response can hold a megabyte.
@@ -46,7 +49,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def keep(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder that stays, since a returned result reads from it."""
     path = fresh_location(rows.sparkSession, "kept")
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -76,7 +79,8 @@ class Scratch:
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         path = self._shared.path(f"{self._name}/{unique_name('table')}")
-        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, partitionBy=partition_by)
+        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(path, partitionBy=partition_by, compression=COMPRESSION)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> "Scratch":

@@ -17,9 +17,9 @@ from touchline.files import Folder
 from touchline.functions.keys import text_array
 from touchline.functions.literals import Value, literal, literals
 from touchline.operators.frames import aggregate, union_all
-from touchline.operators.joins import excluding, matching
+from touchline.operators.joins import excluding, matching, possible_matches, sift
 from touchline.schemas import Schema, ddl, spark_type
-from touchline.scratch import unique_name
+from touchline.scratch import COMPRESSION, unique_name
 from touchline.storage.layout import SEASON, TableSpec
 from touchline.storage.state import State
 
@@ -144,43 +144,53 @@ class Table:
     def is_empty(self) -> bool:
         return self._root.is_empty(self._folder) or self.scan().isEmpty()
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows and return how many. No rows add no file to a partitioned table."""
-        return self._insert("INTO", rows)
+    def append(self, rows: DataFrame, gather: bool = True) -> int:
+        """Add rows and return how many. No rows add no file to a partitioned table.
+
+        Without ``gather`` nothing is shuffled, and each task writes a file to every partition for which
+        it has rows. That suits many rows for few partitions.
+        """
+        return self._insert("INTO", self._gathered(rows) if gather else rows)
 
     def clear(self) -> None:
         if not self.is_empty():
             self._insert("OVERWRITE", self._no_rows())
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, gather: bool = True) -> int:
         """Make ``rows``, which may come from the table, its content, and count them. A failure loses nothing."""
-        return self.append(rows) if self._root.is_empty(self._folder) else self._rewrite(rows, None)
+        if self._root.is_empty(self._folder):
+            return self.append(rows, gather=gather)
+        return self._rewrite(self._gathered(rows) if gather else rows, None)
 
     def merge(self, rows: DataFrame, *replaced: DataFrame) -> int:
         """Delete the stored rows that match a row of any ``replaced`` frame, add ``rows``, and count them.
 
         For an upsert, pass the keys of ``rows``. The frames are read twice, so they should be saved
         tables. Only partitions that lose or gain rows are rewritten, and none if no row is lost.
+        Rows that are certain to stay are copied without a shuffle.
         """
         touched = {} if self._root.is_empty(self._folder) else self._touched(rows, replaced)
         if not any(change.lost for change in touched.values()):
             return self.append(rows)
-        kept = reduce(excluding, replaced, self.scan_partitions(touched))
-        self._rewrite(union_all(part.selectExpr(*self._stored) for part in (kept, rows)), list(touched))
+        staying, moving = self.scan_partitions(touched).selectExpr(*self._stored), [rows.selectExpr(*self._stored)]
+        for keys in replaced:
+            doubtful, staying = sift(staying, keys)
+            moving.append(reduce(excluding, replaced, doubtful))
+        self._rewrite(staying.unionByName(self._gathered(union_all(moving))), list(touched))
         return sum(change.gained for change in touched.values())
 
     def delete(self, keys: DataFrame) -> None:
         """Delete the stored rows that match a row of ``keys``."""
         self.merge(self._no_rows(), keys)
 
-    def compact(self, small_files: int = 8, small_bytes: int = 2**24) -> int:
-        """Rewrite the partitions in which appends have left many small files. Returns how many."""
+    def compact(self, small_files: int = 8, small_bytes: int = 2**23) -> int:
+        """Rewrite the partitions in which appends and merges have left many small files. Returns how many."""
         files = self.scan().where(f"_metadata.file_size < {small_bytes}")
         files = files.selectExpr(f"{text_array(self._levels)} AS partition", "_metadata.file_path AS file")
         counts = aggregate(files, ["partition"], files="count(DISTINCT file)")
         crowded = [tuple(row.partition) for row in counts.where(f"files >= {small_files}").collect()]
         if crowded:
-            self._rewrite(self.scan_partitions(crowded), crowded)
+            self._rewrite(self._gathered(self.scan_partitions(crowded)), crowded)
         return len(crowded)
 
     def finish_pending(self) -> bool:
@@ -198,7 +208,8 @@ class Table:
     def _touched(self, rows: DataFrame, replaced: Sequence[DataFrame]) -> dict[Partition, Row]:
         """The rows ``gained`` and ``lost`` by each partition that changes. The layout bounds their number."""
         place = f"{text_array(self._levels)} AS partition"
-        leaving = (matching(self.scan_for(keys), keys).selectExpr(place, "false AS is_new") for keys in replaced)
+        found = (matching(possible_matches(self.scan_for(keys), keys), keys) for keys in replaced)
+        leaving = (stored.selectExpr(place, "false AS is_new") for stored in found)
         placed = union_all([rows.selectExpr(f"{self._partition} AS partition", "true AS is_new"), *leaving])
         changes = aggregate(placed, ["partition"], gained="count_if(is_new)", lost="count_if(NOT is_new)")
         return {tuple(change.partition): change for change in changes.collect()}
@@ -215,7 +226,7 @@ class Table:
         """Make ``rows`` the content of ``partitions``, or of the whole table, and count them."""
         staged, written = f"_staged/{unique_name(self.name)}", Observation()
         rows = rows.observe(written, F.expr(f"collect_set({self._partition}) AS filled"), F.expr("count(*) AS rows"))
-        rows.selectExpr(*_typed(self._stored)).write.parquet(self._root.path(staged))
+        rows.selectExpr(*_typed(self._stored)).write.parquet(self._root.path(staged), compression=COMPRESSION)
         whole_table = partitions is None or not self._levels
         emptied = [] if whole_table else sorted(set(partitions) - set(map(tuple, written.get["filled"])))
         self._state.set(f"pending/{self.name}", {"rows": staged, "whole_table": whole_table, "emptied": emptied})
@@ -223,19 +234,24 @@ class Table:
         self._root.discard(staged)
         return written.get["rows"]
 
-    def _insert(self, mode: str, rows: DataFrame, whole_table: bool = True) -> int:
-        rows = rows.selectExpr(
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(
             *_typed(self._stored),
             *(f"CAST({level.expression} AS {level.type}) AS {level.name}" for level in self.spec.partition_by),
         )
-        if self._levels:
-            # Rebalancing gives a small partition one file, and shares a hot one among many tasks.
-            rows = rows.hint("rebalance", *self._levels)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small partition one file, and shares a hot one among many tasks."""
+        placed = self._placed(rows)
+        return placed.hint("rebalance", *self._levels).drop(*self._levels) if self._levels else placed
+
+    def _insert(self, mode: str, rows: DataFrame, whole_table: bool = True) -> int:
+        rows = self._placed(rows)
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*self._levels, *self.spec.sort_by)
         # With an attempt id of its own, a write cannot commit task output left by a killed one.
         options = (
-            f"'partitionOverwriteMode' = '{'static' if whole_table else 'dynamic'}', "
+            f"'partitionOverwriteMode' = '{'static' if whole_table else 'dynamic'}', 'compression' = '{COMPRESSION}', "
             f"'mapreduce.job.application.attempt.id' = '{random.SystemRandom().randrange(1, 2**31)}'"
         )
         measures, written = ["count(*) AS rows"], Observation()
