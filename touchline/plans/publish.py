@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from touchline.plans.run import Run
-from touchline.quality.checks import duplicates, with_failed_checks
+from touchline.quality.checks import may_repeat, with_failed_checks
 from touchline.quality.rules import admission_checks
 from touchline.storage.layout import quarantine_of
 
@@ -28,7 +28,8 @@ def publish(run: Run, mart: str, candidates: DataFrame, quarantine: bool = False
         held_back = run.table(quarantine_of(mart)).replace(failing)
     elif run.warehouse.has(quarantine_of(mart)):
         run.table(quarantine_of(mart)).clear()
-    return _report(run, "mart_rebuilt", mart, run.table(mart).replace(candidates), held_back)
+    published = run.table(mart).replace(candidates, gather=run.warehouse.layout.is_fine_grained)
+    return _report(run, "mart_rebuilt", mart, published, held_back)
 
 
 def merge_into(run: Run, mart: str, candidates: DataFrame, replaced: Sequence[DataFrame], quarantine: bool) -> int:
@@ -47,11 +48,7 @@ def merge_into(run: Run, mart: str, candidates: DataFrame, replaced: Sequence[Da
 def _screen(mart: str, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The candidates that pass, and those that fail with the checks they failed."""
     # Keys seldom repeat. Testing for that on the key alone spares the whole rows a join.
-    checks = [
-        check
-        for check in admission_checks(mart)
-        if not (check.is_uniqueness and duplicates(candidates, check).isEmpty())
-    ]
+    checks = [check for check in admission_checks(mart) if not check.is_uniqueness or may_repeat(candidates, check)]
     marked = with_failed_checks(candidates, checks)
     return marked.where("size(failed_checks) = 0"), marked.where("size(failed_checks) > 0")
 

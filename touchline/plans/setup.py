@@ -22,10 +22,11 @@ def as_stored(table_name: str, rows: DataFrame, load_id: int) -> DataFrame:
     return with_scope(table_name, rows.selectExpr(*RAW[table_name], "_response_id", f"{load_id}L AS _load_id"))
 
 
-def append_exported(run: Run, table_name: str, rows: DataFrame, load_id: int | None = None) -> int:
+def append_exported(run: Run, table_name: str, rows: DataFrame, load_id: int | None = None, gather: bool = True) -> int:
     """Append rows that come from no response, as one load. Returns how many."""
     unsourced = derive(rows, _response_id="CAST(NULL AS bigint)")
-    return run.table(table_name).append(as_stored(table_name, unsourced, load_id or run.warehouse.next_load_id()))
+    stored = as_stored(table_name, unsourced, load_id or run.warehouse.next_load_id())
+    return run.table(table_name).append(stored, gather=gather)
 
 
 def import_raw(run: Run, source: RawSource, tables: Iterable[str] = RAW) -> dict[str, int]:
@@ -43,7 +44,7 @@ def import_raw(run: Run, source: RawSource, tables: Iterable[str] = RAW) -> dict
         elif not table.is_empty():
             return 0
         state.set(marker, load_id)
-        added = append_exported(run, name, source(name), load_id)
+        added = append_exported(run, name, source(name), load_id, gather=run.warehouse.layout.is_fine_grained)
         state.clear(marker)
         return added
 

@@ -5,7 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from touchline.functions.keys import text_array
+from touchline.functions.keys import row_hash, text_array
 from touchline.functions.literals import literal, literals
 from touchline.operators.frames import aggregate, derive, union_all
 from touchline.operators.joins import join_on, matching
@@ -83,6 +83,12 @@ def duplicates(rows: DataFrame, check: Check) -> DataFrame:
     return aggregate(rows.where(check.suspects), check.columns, copies="count(*)").where("copies > 1").drop("copies")
 
 
+def may_repeat(rows: DataFrame, check: Check) -> bool:
+    """False only if there are no :func:`duplicates`. It shuffles eight bytes of each key, however long that is."""
+    hashes = rows.where(check.suspects).selectExpr(f"{row_hash(check.columns)} AS key")
+    return not aggregate(hashes, ["key"], copies="count(*)").where("copies > 1").isEmpty()
+
+
 def with_failed_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Add ``failed_checks``, the labels of the checks that each row fails; empty if none."""
     columns, tests, marked = rows.columns, [], rows

@@ -96,6 +96,11 @@ class Layout:
         if min(self.buckets, self.shards) < 1:
             raise ValueError("A layout needs at least one bucket and one shard.")
 
+    @property
+    def is_fine_grained(self) -> bool:
+        """Whether there are so many partitions that a file from every task in each would be too many."""
+        return self.raw_by_day or self.buckets * self.shards > 4
+
     def tables(self) -> dict[str, TableSpec]:
         """Every table of the warehouse, by name."""
         specs = {name: self._raw(name) for name in schemas.RAW}
