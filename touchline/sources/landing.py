@@ -1,4 +1,4 @@
-"""The landing folder: JSON Lines files with one response per line.
+"""The landing folder: JSON Lines files, plain or gzipped, with one response per line.
 
 A line holds the request (``resource``, ``competition_code``, ``season_year``), a ``response_id``,
 ``fetched_at`` in ISO form (UTC unless it names a zone), and the ``body`` as a string, so that a
@@ -18,10 +18,13 @@ from touchline.scratch import unique_name
 _LINE = schemas.ddl(schemas.RESPONSES | {"fetched_at": "timestamp", "_line": "string"})
 _READ_OPTIONS = {"columnNameOfCorruptRecord": "_line", "recursiveFileLookup": "true", "timeZone": "UTC"}
 
+# One task reads a gzip file whole, so a large delivery is cut into many.
+_WRITE_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": 1000}
+
 
 def land(responses: DataFrame, folder: str) -> None:
-    """Add responses to the landing folder, as one new delivery."""
-    lines = responses.selectExpr(*schemas.RESPONSES).write
+    """Add responses to the landing folder, as one new delivery of compressed files."""
+    lines = responses.selectExpr(*schemas.RESPONSES).write.options(**_WRITE_OPTIONS)
     lines.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(f"{folder}/{unique_name('delivery')}")
 
 
