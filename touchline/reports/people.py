@@ -43,18 +43,25 @@ def scorer_leaderboard(fct_top_scorers: DataFrame, dim_persons: DataFrame, dim_t
 
 def player_season_stats(current_matches: DataFrame, dim_persons: DataFrame) -> DataFrame:
     """Each player's goals, assists, cards and substitutions in a season's finished matches."""
-    both_persons = "stack(2, person_id, true, additional_person_id, false) AS (person_id, is_main)"
+    # A match counts at a person's first place in its own array, so nothing is grouped by match.
     roles = (
         current_matches.where(FINISHED)
-        .selectExpr("match_id", *SCOPE, f"inline({EVENTS})")
-        .selectExpr("* EXCEPT (person_id)", both_persons)
+        .selectExpr(*SCOPE, f"{EVENTS} AS events")
+        .selectExpr("*", "concat(events.person_id, events.additional_person_id) AS persons")
+        .selectExpr("*", "posexplode_outer(persons) AS (place, person_id)")
         .where("person_id IS NOT NULL")
+        .selectExpr(
+            *SCOPE,
+            "person_id",
+            *(f"events[place % size(events)].{field} AS {field}" for field in ("event_type", "detail")),
+            "place < size(events) AS is_main",
+            "array_position(persons, person_id) = place + 1 AS is_first",
+        )
     )
-    # A match's events are already in one task, so this first grouping needs no shuffle.
+    # A season's matches lie in all tasks. Counting before the shuffle would hold most players in each of them.
     counts = {name: f"count_if({test})" for name, test in _PLAYER_COUNTS.items()}
-    per_match = aggregate(roles, ["match_id", *SCOPE, "person_id"], **counts)
-    sums = {name: f"sum({name})" for name in _PLAYER_COUNTS}
-    totals = aggregate(per_match, [*SCOPE, "person_id"], matches_with_events="count(*)", **sums)
+    player = [*SCOPE, "person_id"]
+    totals = aggregate(roles.repartition(*player), player, matches_with_events="count_if(is_first)", **counts)
     return look_up(totals, "person_id", dim_persons, "person_id", person_name="name").selectExpr(
         *SCOPE, "person_id", "person_name", "matches_with_events", *_PLAYER_COUNTS
     )
